@@ -275,7 +275,7 @@ def _rooms_after(actions: DataFrame, outcomes: DataFrame, tables: Tables) -> Dat
         .groupBy(*same_room)
         .agg(F.max("left").alias("left"))
     )
-    vacated = lookup(all_rooms, last_left, same_room, "inner").select(
+    vacated = lookup(all_rooms.where("active"), last_left, same_room, "inner").select(
         "room_id", "left.*", F.lit("dirty").alias("status"), F.lit(DIRTY_COLOR).alias("color")
     )
     last_set = checkpointed(

@@ -50,7 +50,8 @@ class Snapshot:
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """A table's rows. Before its first write, no rows in the shape of ``like``."""
         if name in self:
-            return self._combine(name, self.tables[name]["parts"], keep_removals=False)
+            parts = self.tables[name]["parts"]
+            return self._combine(name, parts, keep_removals=False).drop("_removed")
         if like is None:
             raise KeyError(f"{self.folder.location} holds no table {name!r}")
         return like.limit(0)
@@ -89,7 +90,7 @@ class Snapshot:
                 .where(F.col("_age") == 1)
                 .drop("_part", "_age")
             )
-        return rows if keep_removals else rows.where(~F.col("_removed")).drop("_removed")
+        return rows if keep_removals else rows.where(~F.col("_removed"))
 
 
 class Draft(Snapshot):
