@@ -87,7 +87,7 @@ def occupancy_forecast(
 def guest_segments(
     spark: SparkSession, source: Source, target: str | None = None, *, count: int = 5
 ) -> DataFrame:
-    """Sort guests into segments by how often they come, how long they stay and how early they book."""
+    """Segment guests by how often they come, how long they stay and how early they book."""
     sorted_guests = segments.guest_segments(Tables(spark, source).folios, count)
     return deliver(sorted_guests, target, "guest_segments")
 

@@ -45,9 +45,12 @@ def bill_invoices_to_drivers(
     Publishes the whole ``invoices`` table.
     """
     tables = Tables(spark, source)
-    billed = invoices.bill_invoices_to_drivers(tables.desk_actions, tables.invoices, tables.vehicles)
-    deliver(billed.select(tables.invoices.columns), target, "invoices")
-    return billed.select("invoice_id", "vehicle_id", "partner_id", "previous_partner_id", "rebilled")
+    stored = tables.invoices
+    billed = invoices.bill_invoices_to_drivers(tables.desk_actions, stored, tables.vehicles)
+    deliver(billed.select(stored.columns), target, "invoices")
+    return billed.select(
+        "invoice_id", "vehicle_id", "partner_id", "previous_partner_id", "rebilled"
+    )
 
 
 def print_invoice_lines(

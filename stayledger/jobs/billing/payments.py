@@ -38,11 +38,16 @@ def payment_drafts(spark: SparkSession, source: Source, target: str | None = Non
     return deliver(drafts, target, "payment_drafts")
 
 
-def non_draft_payments(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """List the payments past the draft stage, whose receipts can be printed again."""
+def non_draft_payments(
+    spark: SparkSession, source: Source, target: str | None = None, *, first: int | None = None
+) -> DataFrame:
+    """List the payments whose receipts can be printed again: all, or the ``first`` few by id."""
     posted = payments.non_draft_payments(Tables(spark, source).payments)
     shown = ["name", "folio_id", "payment_date", "amount", "currency", "state"]
-    return deliver(unique_payments(posted, *shown), target, "non_draft_payments")
+    listed = unique_payments(posted, *shown)
+    if first is not None:
+        listed = listed.orderBy("payment_id").limit(first)
+    return deliver(listed, target, "non_draft_payments")
 
 
 def cashier_close(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

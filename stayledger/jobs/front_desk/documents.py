@@ -24,8 +24,9 @@ def print_receipts(spark: SparkSession, source: Source, target: str | None = Non
     printed = post_draft_payments(lookup(tables.payments, asked_for, "payment_id", "left_semi"))
     receipts = _receipts(printed, tables)
     if target:
+        posted = post_draft_payments(unique_payments(tables.payments), asked_for)
         with publishing(spark, target) as out:
-            out.replace("payments", post_draft_payments(unique_payments(tables.payments), asked_for))
+            out.replace("payments", posted)
             receipts = out.replace("receipts", receipts)
     return receipts
 

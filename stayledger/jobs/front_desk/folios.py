@@ -48,9 +48,10 @@ def apply_folio_edits(spark: SparkSession, source: Source, target: str | None =
     tables = Tables(spark, source)
     edited = folios.apply_folio_edits(tables.desk_actions, tables.folios)
     if target:
+        unusable = folios.unusable_edits(tables.desk_actions, tables.folios)
         with publishing(spark, target) as out:
             out.replace("folios", edited.drop("changed"))
-            out.replace("edit_quarantine", folios.unusable_edits(tables.desk_actions, tables.folios))
+            out.replace("edit_quarantine", unusable)
     return edited.select("folio_id", *folios.EDITABLE_COLUMNS, "changed")
 
 
@@ -98,28 +99,20 @@ def restricted_deletes(spark: SparkSession, source: Source, target: str | None =
     Publishes ``folios`` and ``vehicles`` without the deleted rows, and ``blocked_deletes``.
     """
     tables = Tables(spark, source)
-
-    def judge(record_type: str, records: DataFrame, dependents: DataFrame) -> DataFrame:
-        key = f"{record_type}_id"
+    blockers = {"folio": unique_payments(tables.payments, "folio_id"), "vehicle": tables.invoices}
+    judged, survivors = [], {}
+    for record_type, dependents in blockers.items():
+        table, key = f"{record_type}s", f"{record_type}_id"
+        records = getattr(tables, table)
         requested = targets_of(tables.desk_actions, f"delete_{record_type}", key)
-        judged = folios.restricted_deletes(requested, records, dependents, key)
-        return judged.select(F.lit(record_type).alias("record_type"), "*").withColumnRenamed(
-            key, "record_id"
-        )
-
-    outcomes = union_all(
-        judge("folio", tables.folios, unique_payments(tables.payments, "folio_id")),
-        judge("vehicle", tables.vehicles, tables.invoices),
-    )
-
-    def survivors(record_type: str, records: DataFrame) -> DataFrame:
-        key = f"{record_type}_id"
-        gone = outcomes.where((F.col("record_type") == record_type) & (F.col("outcome") == "deleted"))
-        return records.join(gone.withColumnRenamed("record_id", key), key, "left_anti")
-
+        decided = folios.restricted_deletes(requested, records, dependents, key)
+        survivors[table] = records.join(decided.where("outcome = 'deleted'"), key, "left_anti")
+        labelled = decided.select(F.lit(record_type).alias("record_type"), "*")
+        judged.append(labelled.withColumnRenamed(key, "record_id"))
+    outcomes = union_all(*judged)
     if target:
         with publishing(spark, target) as out:
-            out.replace("folios", survivors("folio", tables.folios))
-            out.replace("vehicles", survivors("vehicle", tables.vehicles))
-            out.replace("blocked_deletes", outcomes.where(F.col("outcome") == "blocked"))
+            for table, rows in survivors.items():
+                out.replace(table, rows)
+            out.replace("blocked_deletes", outcomes.where("outcome = 'blocked'"))
     return outcomes

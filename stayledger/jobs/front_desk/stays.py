@@ -55,7 +55,7 @@ def extend_stays(spark: SparkSession, source: Source, target: str | None = None)
     tables = Tables(spark, source)
     actions = tables.pending_actions().where(F.col("kind") == "add_day")
     presses = presses_of(actions, "add_day", "folio_id")
-    moved = stays.extend_stays(presses, tables.folios, tables.folio_lines, tables.hotels)
+    moved = stays.extend_stays(presses, tables.folios, tables.hotels)
     if target:
         with publishing(spark, target) as out:
             _store_changes(moved, tables, out)
@@ -66,7 +66,7 @@ def extend_stays(spark: SparkSession, source: Source, target: str | None = None)
 
     return (
         records(moved.folios, "folio", "folio_id", "nights")
-        .union(records(moved.lines, "line", "line_id", "qty"))
+        .union(records(stays.move_lines(tables.folio_lines, moved.moves), "line", "line_id", "qty"))
         .toDF("record_type", "record_id", "folio_id", "checkout_date", "quantity")
     )
 
@@ -107,5 +107,6 @@ def checkout_folios(spark: SparkSession, source: Source, target: str | None = No
 
 def _store_changes(changes: stays.StayChanges, tables: Tables, out: Draft) -> None:
     folios = changes.folios.select(tables.folios.columns)
+    lines = stays.move_lines(tables.folio_lines, changes.moves, keep_others=True)
     out.replace("folios", apply_updates(tables.folios, folios, "folio_id"))
-    out.replace("folio_lines", apply_updates(tables.folio_lines, changes.lines, "line_id"))
+    out.replace("folio_lines", lines)

@@ -1,7 +1,8 @@
 WITH lines AS (
     SELECT warehouse_id, f.currency, coalesce(qty, 0) AS typed, coalesce(price_unit, 0) AS price,
         epoch(l.checkout_date - l.checkin_date) AS span,
-        coalesce(additional_hours > 0 AND fmod(span, 86400) / 3600 >= additional_hours, false) AS late,
+        coalesce(additional_hours > 0 AND fmod(span, 86400) / 3600 >= additional_hours, false)
+            AS late,
         ceil(span / 86400)::BIGINT + late::BIGINT AS nights
     FROM folio_lines l JOIN folios f USING (folio_id) LEFT JOIN hotels USING (warehouse_id)
     WHERE kind = 'room' AND state IS DISTINCT FROM 'cancel'

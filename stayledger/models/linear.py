@@ -23,7 +23,8 @@ def fit_weights(
     """The weight of each feature and the intercept, from rows that are not empty."""
     vector = array_to_vector(F.array(*map(_as_number, features.values())))
     model = estimator.fit(rows.select(vector.alias("features"), _as_number(label).alias("label")))
-    return {INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}
+    weights = dict(zip(features, model.coefficients.toArray().tolist()))
+    return {INTERCEPT: model.intercept, **weights}
 
 
 def linear_score(weights: Mapping[str, float], features: Mapping[str, Column]) -> Column:

@@ -37,7 +37,8 @@ def menu_recommendations(dishes_ordered: DataFrame, places: int) -> DataFrame:
     far_enough = F.sequence(F.lit(1).cast("long"), F.col("dishes") + places)
     preference = F.struct((F.col("taste") == EVERYONE).alias("is_fallback"), "rank")
     untried = (
-        lookup(diners.withColumn("rank", F.explode(far_enough)), rankings, ["taste", "rank"], "inner")
+        diners.withColumn("rank", F.explode(far_enough))
+        .transform(lookup, rankings, ["taste", "rank"], "inner")
         .groupBy("partner_id", "dish")
         .agg(F.min(preference).alias("preference"))
         .join(tried, ["partner_id", "dish"], "left_anti")

@@ -13,9 +13,9 @@ from stayledger.functions.columns import differs, is_true, or_zero
 from stayledger.functions.dates import plus_days, seconds_between
 from stayledger.operators.feeds import actions_of
 from stayledger.operators.rooms import rooms_of
-from stayledger.operators.stays import is_room_line, stay_duration
+from stayledger.operators.stays import rented_rooms, stay_duration
 from stayledger.plans.joins import lookup, salted_join
-from stayledger.plans.periods import Period, condense, conflict_join
+from stayledger.plans.periods import Period, condense, conflict_join, conflicts_within
 
 BOOKED = Period("check_in", "check_out")
 WANTED = Period("checkin_date", "checkout_date")
@@ -72,8 +72,9 @@ def room_offers(
     def is_free(room: Column) -> Column:
         return or_zero("taken").bitwiseAND(_bit_of(room["room_id"])) == 0
 
+    asking = searches.select("action_id", "warehouse_id")
     return (
-        salted_join(searches.select("action_id", "warehouse_id"), pages, "warehouse_id", "action_id")
+        salted_join(asking, pages, "warehouse_id", spread_by="action_id")
         .join(taken, ["action_id", "page"], "left")
         .select(
             "action_id",
@@ -143,20 +144,16 @@ def free_room_counts(searches: DataFrame, products: DataFrame, bookings: DataFra
 
 def double_bookings(bookings: DataFrame) -> DataFrame:
     """Each pair of active bookings that claim one room at the same time."""
-    other = Period("other_check_in", "other_check_out")
     claims = active_bookings(bookings).select("room_id", "booking_id", "folio_id", *BOOKED)
-    rivals = claims.toDF("room_id", "other_booking_id", "other_folio_id", *other)
-    overlap = seconds_between(F.greatest(BOOKED.start, other.start), F.least(BOOKED.end, other.end))
-    return (
-        conflict_join(claims, BOOKED, rivals, other, ["room_id"])
-        .where(F.col("booking_id") < F.col("other_booking_id"))
-        .select(
-            "booking_id",
-            "other_booking_id",
-            "room_id",
-            is_true(F.col("folio_id") == F.col("other_folio_id")).alias("same_folio"),
-            F.when(BOOKED.is_sound() & other.is_sound(), overlap).alias("overlap_seconds"),
-        )
+    one = Period("first.check_in", "first.check_out")
+    other = Period("second.check_in", "second.check_out")
+    overlap = seconds_between(F.greatest(one.start, other.start), F.least(one.end, other.end))
+    return conflicts_within(claims, BOOKED, ["room_id"], "booking_id").select(
+        "first.booking_id",
+        F.col("second.booking_id").alias("other_booking_id"),
+        "room_id",
+        is_true(F.col("first.folio_id") == F.col("second.folio_id")).alias("same_folio"),
+        F.when(one.is_sound() & other.is_sound(), overlap).alias("overlap_seconds"),
     )
 
 
@@ -168,10 +165,7 @@ def extension_conflicts(
     extensions = presses.join(folios.where(F.col("checkout_date").isNotNull()), "folio_id").select(
         "folio_id", "checkout_date", plus_days("checkout_date", "presses").alias("new_checkout")
     )
-    rented = folio_lines.where(is_room_line()).select(
-        "folio_id", F.col("product_id").alias("room_id")
-    )
-    wanted = lookup(rented, extensions, "folio_id", "inner").distinct()
+    wanted = lookup(rented_rooms(folio_lines), extensions, "folio_id", "inner")
     held = active_bookings(bookings).withColumnRenamed("folio_id", "other_folio_id")
     return (
         conflict_join(wanted, added, held, BOOKED, ["room_id"])

@@ -4,7 +4,7 @@ Every payment that names a folio counts at face value, whatever its state, direc
 Filter the payments first to count fewer.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.columns import differs
@@ -41,16 +41,17 @@ def open_balances(folios: DataFrame, payments: DataFrame) -> DataFrame:
     return folio_balance(folios, payments).where(F.col("amount_balance") > 0)
 
 
-def with_totals_from_lines(folios: DataFrame, folio_lines: DataFrame) -> DataFrame:
-    """Folios whose saved totals are replaced by the sums of their lines, 0 without lines."""
+def with_totals_from_lines(
+    folios: DataFrame, folio_lines: DataFrame, where: Column | None = None
+) -> DataFrame:
+    """Folios with the sums of their lines as totals: all, or those that meet a condition."""
     sums = folio_lines.groupBy("folio_id").agg(
         F.sum(line_net()).alias("_net"), F.sum(line_tax()).alias("_tax")
     )
-    return (
-        folios.join(sums, "folio_id", "left")
-        .withColumns({"amount_untaxed": money("_net"), "amount_tax": money("_tax")})
-        .select(folios.columns)
-    )
+    fresh = {"amount_untaxed": money("_net"), "amount_tax": money("_tax")}
+    if where is not None:
+        fresh = {name: F.when(where, new).otherwise(F.col(name)) for name, new in fresh.items()}
+    return folios.join(sums, "folio_id", "left").withColumns(fresh).select(folios.columns)
 
 
 def recompute_folio_amounts(

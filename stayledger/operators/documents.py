@@ -25,11 +25,9 @@ def translate_labels(rows: DataFrame, catalogue: DataFrame, column: str) -> Data
     """
     entries = catalogue.withColumnRenamed("msgid", column)
     translation = F.nullif("msgstr", F.lit(""))
-    return (
-        lookup(rows, entries, ["warehouse_id", "lang", column])
-        .withColumns({"shown": F.coalesce(translation, column), "translated": translation.isNotNull()})
-        .drop("msgstr")
-    )
+    wording = {"shown": F.coalesce(translation, column), "translated": translation.isNotNull()}
+    found = lookup(rows, entries, ["warehouse_id", "lang", column])
+    return found.withColumns(wording).drop("msgstr")
 
 
 def receipt_company_amount(payments: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -76,7 +74,9 @@ def registration_cards(
 ) -> DataFrame:
     """A registration card for each folio: the guest, the first room and the stay."""
     details = ["country", "birthday_date", "vat", "street", "city", "phone", "email", "lang"]
-    guests = partners.select("partner_id", F.col("name").alias("guest_name"), *details, "company_id")
+    guests = partners.select(
+        "partner_id", F.col("name").alias("guest_name"), *details, "company_id"
+    )
     firms = partners.select(F.col("partner_id").alias("company_id"), F.col("name").alias("company"))
     return (
         stay_duration(folio_adults(folios), hotels)

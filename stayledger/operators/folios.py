@@ -7,7 +7,7 @@ from stayledger.functions.columns import differs, first_that_applies, is_one_of,
 from stayledger.functions.dates import date_of
 from stayledger.functions.guests import companions
 from stayledger.functions.money import money
-from stayledger.functions.records import json_members, text_setting
+from stayledger.functions.records import text_setting, with_json_members
 from stayledger.functions.states import REACHABLE_FOLIO_STATES, action_flags, leave_draft
 from stayledger.operators.feeds import actions_of
 from stayledger.plans.graphs import chain_ends
@@ -101,10 +101,12 @@ def final_states(judged_requests: DataFrame) -> DataFrame:
     )
 
 
-def edit_settings(new_value: Column) -> dict[str, Column]:
-    """Per editable column, ``struct(value)`` if a JSON edit sets or clears it; otherwise null."""
-    members = json_members(new_value, EDITABLE_COLUMNS)
-    return {name: text_setting(members[name]) for name in EDITABLE_COLUMNS}
+def with_edit_settings(actions: DataFrame) -> DataFrame:
+    """Actions with ``sets_<column>``: ``struct(value)`` for an edit that sets or clears it."""
+    edit = F.when(F.col("kind") == "edit_folio", F.col("new_value"))
+    members = with_json_members(actions, edit, EDITABLE_COLUMNS)
+    settings = {f"sets_{name}": text_setting(F.col("members")[name]) for name in EDITABLE_COLUMNS}
+    return members.withColumns(settings).drop("members")
 
 
 def setting_or_stored(setting: Column, column: str) -> Column:
@@ -114,18 +116,15 @@ def setting_or_stored(setting: Column, column: str) -> Column:
 
 def apply_folio_edits(desk_actions: DataFrame, folios: DataFrame) -> DataFrame:
     """All folios after their edits, and whether they ``changed``. The latest setting wins."""
+
+    def latest_setting(name: str) -> Column:
+        setting = F.col(f"sets_{name}")
+        return F.max_by(setting, F.when(setting.isNotNull(), F.struct("ts", "action_id")))
+
     settings = (
-        desk_actions.where(F.col("kind") == "edit_folio")
-        .withColumns(edit_settings(F.col("new_value")))
+        with_edit_settings(desk_actions.where(F.col("kind") == "edit_folio"))
         .groupBy("folio_id")
-        .agg(
-            *(
-                F.max_by(name, F.when(F.col(name).isNotNull(), F.struct("ts", "action_id"))).alias(
-                    f"set_{name}"
-                )
-                for name in EDITABLE_COLUMNS
-            )
-        )
+        .agg(*(latest_setting(name).alias(f"set_{name}") for name in EDITABLE_COLUMNS))
     )
     values = F.struct(*EDITABLE_COLUMNS)
     edited = {name: setting_or_stored(F.col(f"set_{name}"), name) for name in EDITABLE_COLUMNS}
@@ -140,12 +139,10 @@ def unusable_edits(desk_actions: DataFrame, folios: DataFrame) -> DataFrame:
     """Edits that are no JSON object or name no folio, with the ``error``."""
     edits = actions_of(desk_actions, "edit_folio", "ts", "folio_id", "new_value")
     error = first_that_applies(
-        {
-            "not_a_json_object": json_members("new_value", EDITABLE_COLUMNS).isNull(),
-            "unknown_folio": ~F.col("is_known"),
-        }
+        {"not_a_json_object": F.col("members").isNull(), "unknown_folio": ~F.col("is_known")}
     )
-    checked = flagged_lookup(edits, folios.select("folio_id"), "folio_id", "is_known")
+    parsed = with_json_members(edits, F.col("new_value"), EDITABLE_COLUMNS)
+    checked = flagged_lookup(parsed, folios.select("folio_id"), "folio_id", "is_known")
     return checked.select(*edits.columns, error.alias("error")).where(F.col("error").isNotNull())
 
 
@@ -173,7 +170,9 @@ def folio_ids_in_use(*tables: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_folios(desk_actions: DataFrame, folios: DataFrame, ids_in_use: DataFrame) -> DataFrame:
+def duplicate_folios(
+    desk_actions: DataFrame, folios: DataFrame, ids_in_use: DataFrame
+) -> DataFrame:
     """A new draft for each request to copy a known folio, with the ``action_id`` that made it.
 
     A copy keeps guest, hotel, dates, notes and companions, and has no lines or payments.
@@ -214,7 +213,7 @@ def rebooking_chains(folios: DataFrame) -> DataFrame:
 def restricted_deletes(
     targets: DataFrame, records: DataFrame, dependents: DataFrame, key: str
 ) -> DataFrame:
-    """The ``outcome`` of deleting each distinct target: unknown, blocked by dependents, or deleted."""
+    """The ``outcome`` for each distinct target: unknown, blocked by dependents, or deleted."""
     counts = dependents.groupBy(key).agg(F.count("*").alias("dependents"))
     outcome = first_that_applies(
         {

@@ -9,7 +9,7 @@ from stayledger.functions.columns import differs, or_zero
 from stayledger.functions.dates import month_of, seconds_between
 from stayledger.functions.states import ROOM_STATUSES
 from stayledger.plans.joins import lookup
-from stayledger.plans.ordered import Ordering, following, position, previous, running, total
+from stayledger.plans.ordered import Ordered, following, position, previous, running, total
 
 # A spell is identified by its first report. Filters on these columns reach the stored files.
 SPELL_KEY = ("room_id", "valid_from", "action_id")
@@ -33,13 +33,13 @@ def status_reports(desk_actions: DataFrame) -> DataFrame:
 
 def status_spells(reports: DataFrame) -> DataFrame:
     """One row per run of equal statuses among distinct reports, with the ``next_status``."""
-    ordering = Ordering(["room_id"], ["ts", "action_id"])
-    first_reports = ordering.scan(
-        ordering.slice(reports), before=previous("status"), remaining=position(from_end=True)
-    ).where(differs("status", F.col("before")))
-    return ordering.scan(
-        first_reports, spell_no=position(), next=following(F.struct("ts", "status", "remaining"))
-    ).select(
+    first_reports = (
+        Ordered.of(reports, ["room_id"], ["ts", "action_id"])
+        .scan(before=previous("status"), remaining=position(from_end=True))
+        .where(differs("status", F.col("before")))
+        .scan(next=following(F.struct("ts", "status", "remaining")), spell_no=position())
+    )
+    return first_reports.rows.select(
         "room_id",
         "spell_no",
         "status",

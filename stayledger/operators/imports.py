@@ -18,7 +18,7 @@ ROOM_FIELDS = ["name", "active", "capacity", "list_price", "isroom", "rental"]
 
 
 def load_rooms(import_lines: DataFrame) -> DataFrame:
-    """Every line of the room files: its typed ``record``, or else its ``error`` and ``bad_field``."""
+    """Every line of the room files: its typed ``record``, or an ``error`` and ``bad_field``."""
     layout = FILE_LAYOUTS["rooms"]
     missing = first_that_applies({name: raw_field("rooms", name) == "" for name in ("id", "name")})
     unreadable = first_that_applies(
@@ -36,7 +36,8 @@ def load_rooms(import_lines: DataFrame) -> DataFrame:
         records(import_lines, "rooms")
         .withColumn("bad_field", F.coalesce(missing, unreadable))
         .withColumn("error", error)
-        .select(*LINE, "error", "bad_field", F.when(F.col("error").isNull(), record).alias("record"))
+        .withColumn("record", F.when(F.col("error").isNull(), record))
+        .select(*LINE, "error", "bad_field", "record")
     )
 
 

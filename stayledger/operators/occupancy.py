@@ -31,7 +31,7 @@ def nightly_counts(stays: DataFrame, first_night: Column, last_night: Column) ->
 
 
 def night_audit(bookings: DataFrame, products: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Each hotel's occupancy on every night from its first booked one to its last, in local time."""
+    """Each hotel's occupancy on every local night from its first booked one to its last."""
     zones = hotels.select("warehouse_id", zone_or_utc("tz").alias("zone"))
     rooms = rooms_of(products)
     stays = lookup(

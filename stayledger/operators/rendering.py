@@ -89,9 +89,8 @@ def render_receipts(receipts: DataFrame) -> DataFrame:
     return (
         _in_readers_language(receipts)
         .withColumn("rows", F.concat_ws("", *rows))
-        .select(
-            "payment_id", "lang", is_foreign.alias("is_foreign"), fill(PAGE, body=body).alias("html")
-        )
+        .withColumns({"is_foreign": is_foreign, "html": fill(PAGE, body=body)})
+        .select("payment_id", "lang", "is_foreign", "html")
     )
 
 

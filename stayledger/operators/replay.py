@@ -37,14 +37,14 @@ from stayledger.functions.states import (
     toggled_status,
 )
 from stayledger.operators import folios, invoices, rooms, stays
-from stayledger.operators.balances import TOTALS, with_totals_from_lines
+from stayledger.operators.balances import with_totals_from_lines
 from stayledger.operators.feeds import actions_of, targets_of, unique_payments
 from stayledger.operators.housekeeping import status_reports
 from stayledger.operators.payments import post_draft_payments
 from stayledger.plans.joins import lookup
 from stayledger.plans.lineage import checkpointed
 from stayledger.plans.merges import apply_updates, union_all, with_fresh_ids
-from stayledger.plans.ordered import Ordering, latest, previous, running, total
+from stayledger.plans.ordered import Ordered, latest, previous, running, total
 from stayledger.sources.tables import Tables
 
 IN_TIME = ["ts", "action_id"]
@@ -90,11 +90,13 @@ def overview(tables: Mapping[str, DataFrame]) -> DataFrame:
         return table.select(F.lit(record_type).alias("record_type"), record_id, *columns)
 
     billed, stay = ["folio_id", "partner_id", "state"], ["folio_id", "checkout_date"]
+    folio_total = stored_total().alias("amount")
+    invoice_total = F.col("amount_total_signed").alias("amount")
     return union_all(
-        records(tables["folios"], "folio", *billed, "checkout_date", stored_total().alias("amount")),
+        records(tables["folios"], "folio", *billed, "checkout_date", folio_total),
         records(tables["folio_lines"], "line", *stay, "qty", line_charge().alias("amount")),
         records(tables["payments"], "payment", *billed, "amount"),
-        records(tables["invoices"], "invoice", *billed, F.col("amount_total_signed").alias("amount")),
+        records(tables["invoices"], "invoice", *billed, invoice_total),
         records(tables["vehicles"], "vehicle", F.col("driver_id").alias("partner_id")),
         records(rooms.rooms_of(tables["products"]), "room", F.col("status").alias("state")),
     )
@@ -131,31 +133,29 @@ def _folio_timeline(actions: DataFrame, deleted: DataFrame, tables: Tables) -> D
     has_checkout = F.col("checkout_date").isNotNull()
     departs, extends = _is("checkout") & has_checkout, _is("add_day") & has_checkout
 
-    settings = folios.edit_settings(F.when(_is("edit_folio"), F.col("new_value")))
-    for column, condition, value in (
-        ("hotel_policy", departs, CHECKED_OUT),
-        ("invoice_status", _is("create_invoice"), "invoiced"),
-    ):
-        forced = F.struct(F.lit(value).alias("value"))
-        settings[column] = F.when(condition, forced).otherwise(settings[column])
+    def also_sets(column: str, value: str, condition: Column) -> dict[str, Column]:
+        setting = F.when(condition, F.struct(F.lit(value).alias("value")))
+        return {f"sets_{column}": F.coalesce(setting, f"sets_{column}")}
 
-    ordering = Ordering(["folio_id"], IN_TIME)
-    events = ordering.slice(
+    events = (
         lookup(relevant, stored.join(deleted, "folio_id", "left"), "folio_id", "inner")
         .where(~is_true(F.col("deleted_at") < _moment()))
-        .withColumns({f"sets_{column}": setting for column, setting in settings.items()})
-    )
-    edited = ordering.scan(
-        events,
-        days=total(extends.cast("int")),
-        **{f"set_{column}": latest(f"sets_{column}") for column in settings},
+        .transform(folios.with_edit_settings)
+        .withColumns(also_sets("hotel_policy", CHECKED_OUT, departs))
+        .withColumns(also_sets("invoice_status", "invoiced", _is("create_invoice")))
     )
+    settings = {f"set_{name}": latest(f"sets_{name}") for name in folios.EDITABLE_COLUMNS}
     invoice_status = folios.setting_or_stored(F.col("set_invoice_status"), "invoice_status")
     ends_stay = departs & differs(invoice_status, "invoiced")
-    ended = ordering.scan(edited, end=latest(F.when(ends_stay, F.struct("ts", "days"))))
-    checkout = plus_days(F.coalesce("end.ts", "checkout_date"), F.col("days") - or_zero("end.days"))
+    timeline = (
+        Ordered.of(events, ["folio_id"], IN_TIME)
+        .scan(days=total(extends.cast("int")), **settings)
+        .scan(end=latest(F.when(ends_stay, F.struct("ts", "days"))))
+    )
+    days_since_end = F.col("days") - or_zero("end.days")
+    checkout = plus_days(F.coalesce("end.ts", "checkout_date"), days_since_end)
     accepted = _is("set_state") & F.col("new_value").isin(*REACHABLE_FOLIO_STATES)
-    return ended.select(
+    return timeline.rows.select(
         *IN_TIME,
         "kind",
         "folio_id",
@@ -163,20 +163,19 @@ def _folio_timeline(actions: DataFrame, deleted: DataFrame, tables: Tables) -> D
         F.when(accepted, F.col("new_value")).alias("to_state"),
         departs.alias("departs"),
         (ends_stay | extends).alias("moves_checkout"),
-        F.struct(
-            checkout.alias("checkout_date"), *(F.col(f"set_{c}").alias(c) for c in settings)
-        ).alias("after"),
+        F.struct(checkout.alias("checkout_date"), *settings).alias("after"),
     )
 
 
 def _values_after() -> dict[str, Column]:
-    after = F.col("after")
-    edited = {name: folios.setting_or_stored(after[name], name) for name in folios.EDITABLE_COLUMNS}
-    return {"checkout_date": after["checkout_date"], **edited}
+    return {"checkout_date": F.col("after.checkout_date")} | {
+        name: folios.setting_or_stored(F.col(f"after.set_{name}"), name)
+        for name in folios.EDITABLE_COLUMNS
+    }
 
 
 def _folio_outcomes(timeline: DataFrame, stored: DataFrame) -> DataFrame:
-    """Touched folios in their final form, with when they first moved (``now``) and last ``left``."""
+    """Touched folios as they end up, with when they first moved (``now``) and last ``left``."""
     state_requests = F.when(F.col("to_state").isNotNull(), _moment())
     state = F.coalesce("to_state", F.when(F.col("printed"), leave_draft("state", "sent")), "state")
     return (
@@ -195,13 +194,12 @@ def _folio_outcomes(timeline: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _changed_stays(outcomes: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
     """All stored folios and all lines, with the outcomes merged in."""
-    moved = outcomes.where(F.col("now").isNotNull())
-    lines = stays.move_lines(tables.folio_lines, stays.folio_additional_hours(moved, tables.hotels))
-    totals = with_totals_from_lines(moved.select("folio_id", *TOTALS), lines)
-    changed = apply_updates(outcomes.select(tables.folios.columns), totals, "folio_id")
+    moved = F.col("now").isNotNull()
+    moves = stays.folio_additional_hours(outcomes.where(moved), tables.hotels)
+    changed = with_totals_from_lines(outcomes, stays.move_lines(tables.folio_lines, moves), moved)
     return (
-        apply_updates(tables.folios, changed, "folio_id"),
-        apply_updates(tables.folio_lines, lines, "line_id"),
+        apply_updates(tables.folios, changed.select(tables.folios.columns), "folio_id"),
+        stays.move_lines(tables.folio_lines, moves, keep_others=True),
     )
 
 
@@ -243,9 +241,8 @@ def _vehicle_deletions(actions: DataFrame, stored_invoices: DataFrame) -> DataFr
     )
     changes = running(changes, ["invoice_id"], IN_TIME, before=previous(F.struct("vehicle_id")))
     requests = actions_of(actions, "delete_vehicle", "ts", "vehicle_id")
-    events = union_all(
-        changes.where(differs("vehicle_id", old_vehicle)).select(*IN_TIME, F.inline(moves)), requests
-    ).where(F.col("vehicle_id").isNotNull())
+    swaps = changes.where(differs("vehicle_id", old_vehicle)).select(*IN_TIME, F.inline(moves))
+    events = union_all(swaps, requests).where(F.col("vehicle_id").isNotNull())
     at_first = stored_invoices.groupBy("vehicle_id").agg(F.count("*").alias("at_first"))
     return (
         running(events, ["vehicle_id"], IN_TIME, gained=total("change"))

@@ -16,8 +16,8 @@ from stayledger.plans.ranking import first_places
 def restaurant_order_drafts(
     desk_actions: DataFrame, folios: DataFrame, folio_lines: DataFrame
 ) -> DataFrame:
-    """An order prefilled with guest and first room, or an ``error``, for each request to add one."""
-    rooms = first_room_line(folio_lines).select("folio_id", "room_id", F.lit(True).alias("is_folio"))
+    """An order prefilled with guest and first room, or an ``error``, for each request."""
+    rooms = first_room_line(folio_lines).withColumn("is_folio", F.lit(True))
     guests = folios.select("folio_id", "partner_id").join(rooms, "folio_id", "left")
     error = first_that_applies(
         {"unknown_folio": ~F.col("is_known"), "no_room_line": F.col("is_folio").isNull()}
@@ -79,5 +79,6 @@ def menu_best_sellers(orders: DataFrame, places: int) -> DataFrame:
             F.count_distinct("order_id").alias("order_count"),
         )
     )
-    best = first_places(sales, ["warehouse_id", "month"], [F.desc("quantity"), "dish"], places)
-    return best.select("warehouse_id", "month", "place", "dish", "quantity", "revenue", "order_count")
+    chart = ["warehouse_id", "month"]
+    best = first_places(sales, chart, [F.desc("quantity"), "dish"], places)
+    return best.select(*chart, "place", "dish", "quantity", "revenue", "order_count")

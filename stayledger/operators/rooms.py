@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.columns import is_true, or_zero
 from stayledger.functions.states import DIRTY_COLOR, toggled_status
-from stayledger.operators.stays import is_room_line
+from stayledger.operators.stays import rented_rooms
 from stayledger.plans.joins import lookup
 from stayledger.plans.merges import apply_updates
 
@@ -49,15 +49,17 @@ def room_status_board(products: DataFrame) -> DataFrame:
     return lookup(board, lookup(in_hotel, in_chain, "status"), ["warehouse_id", "status"])
 
 
-def vacated_room_names(leaving: DataFrame, folio_lines: DataFrame, products: DataFrame) -> DataFrame:
+def vacated_room_names(
+    leaving: DataFrame, folio_lines: DataFrame, products: DataFrame
+) -> DataFrame:
     """The rows of ``leaving``, one per folio, once for each ``name`` of a room that it rents.
 
-    Rooms are told by the name of the line's product, which is only unique within a hotel.
+    Rooms are told by the name of the line's product, which means something only within a hotel.
     """
-    lines = folio_lines.where(is_room_line()).select("folio_id", "product_id")
-    rented = lookup(lines, leaving.where(F.col("warehouse_id").isNotNull()), "folio_id", "inner")
-    named = lookup(rented, products.select("product_id", "name"), "product_id", "inner")
-    return named.drop("product_id").distinct()
+    in_hotels = leaving.where(F.col("warehouse_id").isNotNull())
+    rented = lookup(rented_rooms(folio_lines), in_hotels, "folio_id", "inner")
+    names = products.select(F.col("product_id").alias("room_id"), "name")
+    return lookup(rented, names, "room_id", "inner").drop("room_id").distinct()
 
 
 def mark_rooms_dirty(leaving: DataFrame, folio_lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ BOOKINGS_PER_WAVE = 500_000
 def assign_rooms(
     bookings: DataFrame, products: DataFrame, bookings_per_wave: int = BOOKINGS_PER_WAVE
 ) -> DataFrame:
-    """Each sound booking with the room it gets: its own, the free one with the least id, or none."""
+    """Each sound booking with its room: its own, the free one with the least id, or none."""
     rooms = rooms_of(products).where(F.col("warehouse_id").isNotNull())
     stays = lookup(
         active_bookings(bookings).where(BOOKED.is_sound()).select("booking_id", "room_id", *BOOKED),

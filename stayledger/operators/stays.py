@@ -9,7 +9,7 @@ from stayledger.functions import clocks
 from stayledger.functions.columns import ColumnOrName, differs, or_zero
 from stayledger.functions.dates import billable_nights, is_late, plus_days
 from stayledger.functions.states import CHECKED_OUT
-from stayledger.operators.balances import TOTALS, with_totals_from_lines
+from stayledger.operators.balances import with_totals_from_lines
 from stayledger.operators.feeds import actions_of
 from stayledger.plans.joins import lookup
 
@@ -17,13 +17,14 @@ STAY = ("checkin_date", "checkout_date", "additional_hours")
 
 
 class StayChanges(NamedTuple):
-    """The folios and folio lines that an operation changed, as whole rows with their new values.
+    """The ``folios`` that an operation changed, and the ``moves`` that their lines must follow.
 
-    The folios also carry their billable ``nights``.
+    The folios are whole rows with their new values and billable ``nights``. The moves are for
+    :func:`move_lines`.
     """
 
     folios: DataFrame
-    lines: DataFrame
+    moves: DataFrame
 
 
 def is_room_line() -> Column:
@@ -82,6 +83,12 @@ def room_line_nights(folio_lines: DataFrame, folios: DataFrame, hotels: DataFram
     )
 
 
+def rented_rooms(folio_lines: DataFrame) -> DataFrame:
+    """The distinct ``(folio_id, room_id)`` of the room lines."""
+    pairs = folio_lines.where(is_room_line()).select("folio_id", "product_id")
+    return pairs.dropna().distinct().withColumnRenamed("product_id", "room_id")
+
+
 def first_room_line(folio_lines: DataFrame) -> DataFrame:
     """Per folio with a room line, the ``room_id``, ``room`` and ``rate`` of the earliest one."""
     room = F.struct(
@@ -120,40 +127,40 @@ def default_stay_dates(clock_readings: DataFrame) -> DataFrame:
     return clock_readings.withColumns(now).withColumns(defaults).drop(*now)
 
 
-def move_lines(folio_lines: DataFrame, moved_folios: DataFrame) -> DataFrame:
+def move_lines(folio_lines: DataFrame, moves: DataFrame, keep_others: bool = False) -> DataFrame:
     """The lines of folios whose check-out has moved, now ending with their folio.
 
-    ``moved_folios`` has the new ``checkout_date``, ``additional_hours`` and the time of the change
-    as ``now``. Room lines are billed for their own nights, and start ``now`` if they had no
-    check-in. Other lines keep their quantity.
+    ``moves`` has a folio's new ``checkout_date``, its ``additional_hours`` and the time of the
+    change as ``now``. Room lines are billed for their own nights, and start ``now`` if they had no
+    check-in. Other lines keep their quantity. ``keep_others`` adds the lines of all other folios.
     """
-    moves = moved_folios.select("folio_id", "checkout_date", "additional_hours", "now")
+    new = moves.select(
+        "folio_id", F.col("checkout_date").alias("moved_to"), "additional_hours", "now"
+    )
+    rebilled = is_room_line() & F.col("moved_to").isNotNull()
+    dates = {
+        "checkin_date": F.coalesce("checkin_date", F.when(rebilled, F.col("now"))),
+        "checkout_date": F.coalesce("moved_to", "checkout_date"),
+    }
     return (
-        lookup(folio_lines.drop("checkout_date"), moves, "folio_id", "inner")
-        .withColumn("checkin_date", F.coalesce("checkin_date", F.when(is_room_line(), F.col("now"))))
-        .withColumn("qty", F.when(is_room_line(), billable_nights(*STAY)).otherwise(F.col("qty")))
+        lookup(folio_lines, new, "folio_id", "left" if keep_others else "inner")
+        .withColumns(dates)
+        .withColumn("qty", F.when(rebilled, billable_nights(*STAY)).otherwise(F.col("qty")))
         .select(folio_lines.columns)
     )
 
 
-def extended_folios(presses: DataFrame, folios: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Folios with a check-out that is moved a day on for each of their ``presses``."""
-    moved = presses.join(folios.where(F.col("checkout_date").isNotNull()), "folio_id")
-    return stay_duration(
-        moved.withColumn("checkout_date", plus_days("checkout_date", "presses")), hotels
+def extend_stays(presses: DataFrame, folios: DataFrame, hotels: DataFrame) -> StayChanges:
+    """Move check-outs a day on for each of ``(folio_id, presses, now)``, free room or not."""
+    pressed = presses.join(folios.where(F.col("checkout_date").isNotNull()), "folio_id")
+    moved = stay_duration(
+        pressed.withColumn("checkout_date", plus_days("checkout_date", "presses")), hotels
     )
-
-
-def extend_stays(
-    presses: DataFrame, folios: DataFrame, folio_lines: DataFrame, hotels: DataFrame
-) -> StayChanges:
-    """Add days to stays, given ``(folio_id, presses, now)``. Availability is not checked."""
-    moved = extended_folios(presses, folios, hotels)
-    return StayChanges(moved.select(*folios.columns, "nights"), move_lines(folio_lines, moved))
+    return StayChanges(folios=moved, moves=moved)
 
 
 def departures(desk_actions: DataFrame, folios: DataFrame) -> DataFrame:
-    """Folios that have a check-out date and were checked out, with the first such time as ``now``."""
+    """Folios with a check-out date that were checked out, with the first such time as ``now``."""
     first = (
         desk_actions.where(F.col("kind") == "checkout")
         .groupBy("folio_id")
@@ -170,11 +177,7 @@ def checkout_folios(leaving: DataFrame, folio_lines: DataFrame, hotels: DataFram
     """
     repriced = differs("invoice_status", "invoiced")
     checkout = F.when(repriced, F.col("now")).otherwise(F.col("checkout_date"))
-    ended = stay_duration(leaving.withColumn("checkout_date", checkout), hotels).withColumns(
-        {"hotel_policy": F.lit(CHECKED_OUT), "saved": F.struct(*TOTALS)}
-    )
-    lines = move_lines(folio_lines, ended.where(repriced))
-    priced = with_totals_from_lines(ended, lines).withColumns(
-        {name: F.when(repriced, F.col(name)).otherwise(F.col("saved")[name]) for name in TOTALS}
-    )
-    return StayChanges(priced.select(*leaving.drop("now").columns, "nights"), lines)
+    ended = stay_duration(leaving.withColumn("checkout_date", checkout), hotels)
+    moves = ended.where(repriced)
+    priced = with_totals_from_lines(ended, move_lines(folio_lines, moves), where=repriced)
+    return StayChanges(priced.withColumn("hotel_policy", F.lit(CHECKED_OUT)), moves)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from stayledger.functions.columns import is_true
 from stayledger.plans.joins import lookup
 from stayledger.plans.lineage import checkpointed
+from stayledger.plans.merges import union_all
 from stayledger.plans.ordered import lowest, running, total
-from stayledger.plans.periods import Period, conflict_join
+from stayledger.plans.periods import Period, conflict_join, conflicts_within
 
 # A key with more periods than this is crowded.
 MOST_PERIODS_TO_LIST = 500
@@ -22,37 +23,47 @@ MOST_PERIODS_TO_LIST = 500
 def count_earlier_conflicts(
     rows: DataFrame, period: Period, keys: Sequence[str], row_id: str
 ) -> DataFrame:
-    """Rows that conflict with rows of their key and a smaller id: ``conflicts`` and ``first_id``."""
+    """Per row, its ``conflicts`` with smaller ids under its key, if any, and the ``first_id``."""
     own = Period("start", "end")
     periods = rows.select(*keys, row_id, *period).toDF(*keys, "id", *own)
     sizes = periods.groupBy(*keys).agg(F.count("*").alias("crowd"))
-    crowded = sizes.where(F.col("crowd") > MOST_PERIODS_TO_LIST)
-    # Counting finds a conflict once per end that proves it, and a backward period may have two.
-    countable = F.col("crowd").isNotNull() & ~is_true(F.col("start") > F.col("end"))
-    periods = checkpointed(lookup(periods, crowded, keys).withColumn("counted", countable))
-    found = _listed(periods, own, keys)
-    if not periods.where("counted").isEmpty():
-        found = found.unionByName(_counted(periods.where("counted"), own, keys))
+    crowds = checkpointed(sizes.where(F.col("crowd") > MOST_PERIODS_TO_LIST))
+    if crowds.isEmpty():
+        found = _listed(periods, own, keys)
+    else:
+        crowded = lookup(periods, crowds, keys, "inner")
+        # Counting finds a conflict once per end that proves it, and a backward period may have two.
+        is_backward = is_true(F.col("start") > F.col("end"))
+        found = union_all(
+            _listed(lookup(periods, crowds, keys, "left_anti"), own, keys),
+            _listed_against(crowded.where(is_backward), crowded, own, keys),
+            _counted(crowded.where(~is_backward), own, keys),
+        )
     return found.groupBy(*keys, F.col("id").alias(row_id)).agg(
         F.sum("conflicts").alias("conflicts"), F.min("first_id").alias("first_id")
     )
 
 
 def _listed(periods: DataFrame, own: Period, keys: Sequence[str]) -> DataFrame:
-    """One row for each conflict in which at least one period is not ``counted``."""
+    pairs = conflicts_within(periods, own, keys, "id")
+    return pairs.select(*keys, *_one_conflict("first.id", "second.id"))
+
+
+def _listed_against(
+    backward: DataFrame, periods: DataFrame, own: Period, keys: Sequence[str]
+) -> DataFrame:
     other = Period("other_start", "other_end")
-    others = periods.select(*keys, "id", *own, "counted").toDF(*keys, "other_id", *other, "counted")
-    uncounted = periods.where(~F.col("counted")).select(*keys, "id", *own)
-    return (
-        conflict_join(uncounted, own, others, other, keys)
-        .where(F.col("counted") | (F.col("other_id") < F.col("id")))
-        .select(
-            *keys,
-            F.greatest("id", "other_id").alias("id"),
-            F.lit(1).cast("long").alias("conflicts"),
-            F.least("id", "other_id").alias("first_id"),
-        )
-    )
+    others = periods.select(*keys, "id", *own).toDF(*keys, "other_id", *other)
+    pairs = conflict_join(backward, own, others, other, keys)
+    return pairs.select(*keys, *_one_conflict("id", "other_id"))
+
+
+def _one_conflict(*ids: str) -> list[Column]:
+    return [
+        F.greatest(*ids).alias("id"),
+        F.lit(1).alias("conflicts"),
+        F.least(*ids).alias("first_id"),
+    ]
 
 
 def _counted(periods: DataFrame, own: Period, keys: Sequence[str]) -> DataFrame:
@@ -89,9 +100,11 @@ def _counted(periods: DataFrame, own: Period, keys: Sequence[str]) -> DataFrame:
         place(F.when(has_between & (below % 2 == 0), below + 1), covers=True),
         place(F.when(has_between & (above % 2 == 1), above - 1), covers=True),
     )
+    runs = numbered.groupBy(*keys, "id", "crowd").agg(
+        F.min("started").alias("number"), F.max("started").alias("last")
+    )
     in_blocks = (
-        numbered.groupBy(*keys, "id", "crowd")
-        .agg(F.min("started").alias("number"), F.max("started").alias("last"))
+        checkpointed(runs)
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.ceil(F.log2("crowd")).cast("int"))))
         .select(*keys, "id", "level", F.inline(places))
         .where(F.col("block").isNotNull())

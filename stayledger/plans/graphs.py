@@ -16,7 +16,7 @@ LINKS_PER_CHUNK = 2_000_000
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """For links ``(node, other)``, each node with its ``group``, the least member, and its ``size``.
+    """For links ``(node, other)``, each node's ``group``, named by its least node, and ``size``.
 
     Each pass brings a node's links together, lets every task shrink the clusters it can see to
     one representative each, and goes on with the links between representatives. Representatives

@@ -1,13 +1,13 @@
 """Running totals, numbering and neighbours within groups of any size.
 
 A window sends all rows of a key to one task, and the house account alone can hold a third of a
-table. Here the rows are cut into even, consecutive slices by key and order, so a hot key spans
-many slices. Windows run inside each slice, and a one-row summary per slice carries the result
-across the cuts. The answer is exactly that of the plain window.
+table. So a small sample first finds the hot keys, and their rows are cut into even, consecutive
+slices. Windows run inside each slice, and a one-row summary per slice carries the result across
+the cuts. The answer is exactly that of the plain window, which is all that other keys pay for.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,12 @@ from stayledger.plans.joins import lookup
 from stayledger.plans.lineage import checkpointed
 
 SLICE = "_slice"
+UNCUT = -1
+
+# A key is hot if it has more rows than this setting, and more than an average shuffle partition.
+HOT_KEY_ROWS = "spark.stayledger.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 50_000
+SAMPLES_PER_HOT_KEY = 100
 
 
 @dataclass(frozen=True)
@@ -40,10 +46,10 @@ class Measure:
 def total(value: ColumnOrName, looks_ahead: bool = False) -> Measure:
     """The sum up to and including this row, or from this row to the last."""
     return Measure(
-        as_column(value),
+        or_zero(value),
         fold=F.sum,
         summarize=lambda values, _: F.sum(values),
-        combine=lambda local, carried: or_zero(local) + or_zero(carried),
+        combine=lambda local, carried: local + or_zero(carried),
         looks_ahead=looks_ahead,
     )
 
@@ -80,54 +86,69 @@ def following(value: ColumnOrName) -> Measure:
     return _nearest(value, includes_row=False, looks_ahead=True)
 
 
-class Ordering:
+@dataclass(frozen=True)
+class Ordered:
     """Rows grouped by ``keys``, null being a key, and sorted by ``order``, which has no ties.
 
-    Use it directly to compute measures that depend on earlier ones: :meth:`slice` once, then
-    :meth:`scan` as often as needed, adding columns or dropping rows in between.
+    Use it directly for measures that build on earlier ones; all scans share the same slices.
     """
 
-    def __init__(self, keys: Sequence[str], order: Sequence[str]):
-        self.keys = list(keys)
-        self.order = list(order)
-
-    def slice(self, rows: DataFrame) -> DataFrame:
-        # The cuts come from a sample, so they are saved: every reader must see the same ones.
-        ranged = rows.repartitionByRange(*self.keys, *self.order)
-        return checkpointed(ranged.withColumn(SLICE, F.spark_partition_id()))
-
-    def scan(self, sliced: DataFrame, **measures: Measure) -> DataFrame:
+    sliced: DataFrame
+    keys: list[str]
+    order: list[str]
+    has_cuts: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
+        is_hot = _in_hot_key(rows, keys, order)
+        sliced = rows.withColumn(SLICE, F.lit(UNCUT))
+        if is_hot is not None:
+            # Spark picks the cuts at random, so they are saved: every reader must see the same.
+            ranged = rows.where(is_hot).repartitionByRange(*keys, *order)
+            cut = checkpointed(ranged.withColumn(SLICE, F.spark_partition_id()))
+            sliced = sliced.where(~is_hot).unionByName(cut)
+        return cls(sliced, list(keys), list(order), has_cuts=is_hot is not None)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.sliced.drop(SLICE)
+
+    def where(self, condition: Column) -> "Ordered":
+        return replace(self, sliced=self.sliced.where(condition))
+
+    def scan(self, **measures: Measure) -> "Ordered":
+        """Add one column per measure."""
         group = [*self.keys, SLICE]
-        local = {
+        within_slice = {
             name: measure.over(measure.value, group, self.order, measure.includes_row)
             for name, measure in measures.items()
         }
-        whole = {
-            name: measure.combine(F.col(name), F.col("_carried")[name])
-            for name, measure in measures.items()
-        }
-        carried = F.broadcast(self._carried(sliced, measures))
-        return lookup(sliced.withColumns(local), carried, group).withColumns(whole).drop("_carried")
-
-    def _carried(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        """What each slice of a key inherits from that key's other slices.
-
-        Only the first and the last key of a slice can continue in another, so this has at most
-        two rows per shuffle partition however large the input is, and is safe to broadcast.
+        scanned = self.sliced.withColumns(within_slice)
+        if self.has_cuts:
+            carried = F.col("_carried")
+            scanned = (
+                lookup(scanned, F.broadcast(self._carried(measures)), group)
+                .withColumns({n: m.combine(F.col(n), carried[n]) for n, m in measures.items()})
+                .drop("_carried")
+            )
+        return replace(self, sliced=scanned)
+
+    def _carried(self, measures: dict[str, Measure]) -> DataFrame:
+        """What each slice of a hot key inherits from that key's other slices.
+
+        There are no more hot keys than shuffle partitions, and no more cuts either. So this has at
+        most two rows per partition however large the input is, and is safe to broadcast.
         """
         place = F.struct(*self.order)
-        summaries = sliced.groupBy(*self.keys, SLICE).agg(
-            *(m.summarize(m.value, place).alias(name) for name, m in measures.items())
-        )
         inherited = [
             measure.over(F.col(name), self.keys, [SLICE], includes_row=False).alias(name)
             for name, measure in measures.items()
         ]
-        slices_of_key = F.count("*").over(Window.partitionBy(*self.keys))
         return (
-            summaries.withColumns({"_carried": F.struct(*inherited), "_slices": slices_of_key})
-            .where(F.col("_slices") > 1)
-            .select(*self.keys, SLICE, "_carried")
+            self.sliced.where(F.col(SLICE) != UNCUT)
+            .groupBy(*self.keys, SLICE)
+            .agg(*(m.summarize(m.value, place).alias(name) for name, m in measures.items()))
+            .select(*self.keys, SLICE, F.struct(*inherited).alias("_carried"))
         )
 
 
@@ -135,8 +156,29 @@ def running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
     """Add one column per measure, computed per key in ascending ``order``."""
-    ordering = Ordering(keys, order)
-    return ordering.scan(ordering.slice(rows), **measures).drop(SLICE)
+    return Ordered.of(rows, keys, order).scan(**measures).rows
+
+
+def _in_hot_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
+    """A condition that holds for the rows of hot keys; None if there are none.
+
+    The sample is a filter on a hash, which Spark pushes below joins and aggregates to the scans.
+    """
+    settings = rows.sparkSession.conf
+    least_rows = int(settings.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    every = max(1, least_rows // SAMPLES_PER_HOT_KEY)
+    fingerprint = f"xxhash64({', '.join(['0', *keys])})"
+    largest = dict(
+        rows.where(F.xxhash64(*keys, *order) % every == 0)
+        .rollup(F.expr(fingerprint))
+        .count()
+        .orderBy(F.desc("count"))
+        .take(partitions + 1)
+    )
+    limit = max(least_rows / every, largest.pop(None, 0) / partitions)
+    hot = [f"{key}L" for key, samples in largest.items() if samples > limit]
+    return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 
 
 def _nearest(value: ColumnOrName, includes_row: bool, looks_ahead: bool) -> Measure:

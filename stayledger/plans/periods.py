@@ -15,6 +15,8 @@ from stayledger.functions.dates import epoch_seconds
 GRIDS = (11, 17, 23, 29)
 CELLS_PER_PERIOD = 16
 
+START, END = 0, 1
+
 
 class Period(NamedTuple):
     """The names of two timestamp columns. Both ends belong to the period.
@@ -43,19 +45,35 @@ def conflict_join(
     conflict, so it appears once without a second shuffle. Other column names must not clash.
     """
     first_proof = (
-        F.when(right_period.contains(left_period.start), 0)
-        .when(left_period.contains(right_period.start), 1)
-        .when(right_period.contains(left_period.end), 2)
-        .when(left_period.contains(right_period.end), 3)
+        F.when(right_period.contains(left_period.start), F.col("_left") == START)
+        .when(left_period.contains(right_period.start), F.col("_right") == START)
+        .when(right_period.contains(left_period.end), F.col("_left") == END)
+        .when(left_period.contains(right_period.end), F.col("_right") == END)
     )
-    left_cells = _in_cells(left, left_period, side=0)
-    # Size estimates ignore the growth from rows to cells and would allow too large a broadcast.
-    right_cells = _in_cells(right, right_period, side=1).hint("merge")
-    cell = ["_probing_side", "_grid", "_cell"]
-    return (
-        left_cells.join(right_cells, [*on, *cell])
-        .where(first_proof == F.coalesce("_end_0", "_end_1"))
-        .drop(*cell, "_end_0", "_end_1")
+    left_cells = _in_cells(left, left_period, "_left", probe_lane=0, cover_lane=1)
+    right_cells = _in_cells(right, right_period, "_right", probe_lane=1, cover_lane=0)
+    return _meet(left_cells, right_cells, on, first_proof)
+
+
+def conflicts_within(rows: DataFrame, period: Period, on: Sequence[str], row_id: str) -> DataFrame:
+    """Each conflicting pair of rows once, as structs: ``first`` has the lesser id, then ``second``.
+
+    A conflict looks the same from both rows, so one side only probes and the other only covers.
+    """
+    whole_row = F.struct(*(column for column in rows.columns if column not in on))
+    one, other = (Period(*(f"{side}.{end}" for end in period)) for side in ("one", "other"))
+    probes = _in_cells(rows.select(*on, whole_row.alias("one")), one, "_left", probe_lane=0)
+    covers = _in_cells(rows.select(*on, whole_row.alias("other")), other, "_right", cover_lane=0)
+    in_order = F.col("one")[row_id] < F.col("other")[row_id]
+    # Periods that start together find each other, and themselves.
+    found_once = in_order | ~is_true(one.contains(other.start))
+    first_proof = F.when(other.contains(one.start), (F.col("_left") == START) & found_once).when(
+        other.contains(one.end), F.col("_left") == END
+    )
+    return _meet(probes, covers, on, first_proof).select(
+        *on,
+        F.when(in_order, F.col("one")).otherwise(F.col("other")).alias("first"),
+        F.when(in_order, F.col("other")).otherwise(F.col("one")).alias("second"),
     )
 
 
@@ -70,8 +88,8 @@ def condense(rows: DataFrame, period: Period, keys: Sequence[str]) -> DataFrame:
     start, end = period
     is_sound = is_true(period.is_sound())
     length = epoch_seconds(end) - epoch_seconds(start)
-    roundness = F.floor(F.log2(length + 1)).cast("int")
-    round_instant = F.call_function("shiftleft", _cell_of(end, roundness), roundness)
+    roundness = F.pow(2, F.floor(F.log2(length + 1))).cast("long")
+    round_instant = epoch_seconds(end) - F.pmod(epoch_seconds(end), roundness)
     starts = F.when(is_sound, F.array(start)).otherwise(F.array(start, end))
     return (
         rows.select(
@@ -87,40 +105,51 @@ def condense(rows: DataFrame, period: Period, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _in_cells(rows: DataFrame, period: Period, side: int) -> DataFrame:
-    """Each row once per cell that it covers, and once per grid for each end that it probes with.
+def _in_cells(
+    rows: DataFrame,
+    period: Period,
+    end_column: str,
+    probe_lane: int | None = None,
+    cover_lane: int | None = None,
+) -> DataFrame:
+    """Each row once per grid for each end that it probes with, and once per cell that it covers.
 
-    Two sound periods conflict only if one holds the other's start, so only broken periods probe
-    with their end as well.
+    Rows meet only within a lane. Two sound periods conflict only if one holds the other's start,
+    so only broken periods probe with their end as well.
     """
 
-    def visit(probing_side: int, end: int | None, grid: Column, first: Column, last: Column):
+    def visit(lane: int, end: int | None, grids: Column, first: Column, last: Column) -> Column:
         return F.struct(
-            F.lit(probing_side).alias("_probing_side"),
-            F.lit(end).cast("int").alias(f"_end_{side}"),
-            grid.alias("_grid"),
-            F.call_function("shiftright", first, grid).alias("_first"),
-            F.call_function("shiftright", last, grid).alias("_last"),
+            F.lit(lane).alias("_lane"),
+            F.lit(end).cast("int").alias(end_column),
+            grids.alias("_grids"),
+            first.alias("_first"),
+            last.alias("_last"),
         )
 
     start, end = F.col("_from"), F.col("_to")
     is_sound = is_true(period.is_sound())
-    loose_end = F.when(~is_sound, end)
-    own_grid = F.coalesce(
-        *(F.when(end - start < CELLS_PER_PERIOD << grid, grid) for grid in GRIDS[:-1]),
-        F.lit(GRIDS[-1]),
-    )
-    visits = [visit(1 - side, None, own_grid, F.when(is_sound, start), end)]
-    for grid in map(F.lit, GRIDS):
-        visits.append(visit(side, side, grid, start, start))
-        visits.append(visit(side, side + 2, grid, loose_end, loose_end))
+    visits = []
+    if probe_lane is not None:
+        all_grids, loose_end = F.lit(list(GRIDS)), F.when(~is_sound, end)
+        visits.append(visit(probe_lane, START, all_grids, start, start))
+        visits.append(visit(probe_lane, END, all_grids, loose_end, loose_end))
+    if cover_lane is not None:
+        fitting = (F.when(end - start < CELLS_PER_PERIOD << grid, grid) for grid in GRIDS)
+        own_grid = F.array(F.coalesce(*fitting, F.lit(GRIDS[-1])))
+        visits.append(visit(cover_lane, None, own_grid, F.when(is_sound, start), end))
+    cells = F.expr("sequence(shiftright(_first, _grid), shiftright(_last, _grid))")
     return (
         rows.withColumns({"_from": epoch_seconds(period.start), "_to": epoch_seconds(period.end)})
         .select(*rows.columns, F.inline(F.array(*visits)))
-        .withColumn("_cell", F.explode(F.sequence("_first", "_last")))
-        .drop("_first", "_last")
+        .where(F.col("_first").isNotNull())
+        .withColumn("_grid", F.explode("_grids"))
+        .withColumn("_cell", F.explode(cells))
+        .select(*rows.columns, end_column, F.expr("(_cell * 64 + _grid) * 2 + _lane AS _slot"))
     )
 
 
-def _cell_of(instant: str, grid: Column) -> Column:
-    return F.call_function("shiftright", epoch_seconds(instant), grid)
+def _meet(left: DataFrame, right: DataFrame, on: Sequence[str], proof: Column) -> DataFrame:
+    # Size estimates ignore the growth from rows to cells and would allow too large a broadcast.
+    met = left.join(right.hint("merge"), [*on, "_slot"])
+    return met.where(proof).drop("_slot", "_left", "_right")

@@ -4,7 +4,7 @@ Cut a text into segments: two edits can spoil at most two of them. For each choi
 the text before, between and after them is a *signature*, and a text within two edits shows one of
 these signatures at a predictable place. This extends the partition filter of Li, Deng, Wang and
 Feng, "Pass-Join: A Partition-based Method for Similarity Joins". More segments make signatures
-longer and so rarer, and a block gets more of them the more texts it holds.
+longer and so rarer, and a block is cut finer for as long as too many of its texts share one.
 """
 
 from collections.abc import Sequence
@@ -13,48 +13,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.plans.joins import lookup
+from stayledger.plans.lineage import checkpointed
+from stayledger.plans.merges import union_all
 
-# A block of n texts gets 3 segments, and one more for each factor of 8 in n, up to 10.
-FEWEST_SEGMENTS = 3
-MOST_SEGMENTS = 10
-BLOCK_GROWTH_PER_SEGMENT = 8.0
+SEGMENT_COUNTS = (3, 5, 10, 20, 40)
+
+# A block is crowded if, on average, more texts than this share each signature of a text.
+MOST_SHARING = 100
 
 # By how much an edit to each of the two segments can lengthen it, if the text gets no shorter.
 GROWTHS = ((0, 0), (1, -1), (-1, 1), (0, 1), (1, 0), (1, 1))
 
 
 def pairs_within_two_edits(texts: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Each pair of distinct values of ``text`` in one block, once, with ``other_text`` and ``edits``."""
-    extra = F.floor(F.log(BLOCK_GROWTH_PER_SEGMENT, F.count("*"))).cast("int")
-    sizes = texts.groupBy(*block).agg(
-        F.least(extra + FEWEST_SEGMENTS, F.lit(MOST_SEGMENTS)).alias("segments")
-    )
-    cut = (
-        lookup(texts, sizes, block, "inner")
-        .withColumn("length", F.length("text"))
+    """Each close pair among a block's distinct values of ``text``: ``other_text`` and ``edits``."""
+    settled = []
+    for segments in SEGMENT_COUNTS:
+        texts = texts.withColumn("segments", F.lit(segments))
+        if segments == SEGMENT_COUNTS[-1] or (crowded := _crowded_blocks(texts, block)).isEmpty():
+            break
+        settled.append(lookup(texts, crowded, block, "left_anti"))
+        texts = lookup(texts, crowded, block, "left_semi")
+    return _close_pairs(_segment_choices(union_all(texts, *settled)), block)
+
+
+def _segment_choices(texts: DataFrame) -> DataFrame:
+    return (
+        texts.withColumn("length", F.length("text"))
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("segments") - 2)))
         .withColumn("second", F.explode(F.sequence(F.col("first") + 1, F.col("segments") - 1)))
     )
-    as_written = cut.select(
-        *block, _signature(0, 0).alias("signature"), F.col("text").alias("other_text")
+
+
+def _crowded_blocks(texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    sharing = F.col("count").cast("double")
+    return checkpointed(
+        _segment_choices(texts)
+        .groupBy(*block, _signature(block, 0, 0))
+        .count()
+        .groupBy(*block)
+        .agg((F.sum(sharing * sharing) / F.sum(sharing)).alias("sharing"))
+        .where(F.col("sharing") > MOST_SHARING)
     )
-    variants = F.array_distinct(F.array(*(_signature(*growth) for growth in GROWTHS)))
-    as_edited = cut.select(*block, F.explode(variants).alias("signature"), "text")
 
-    def rank(text: str) -> Column:
-        return F.struct(F.length(text).alias("length"), F.col(text).alias("text"))
 
+def _close_pairs(choices: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Compare each text with the shorter or earlier ones whose signature it shows."""
+    as_written = choices.select(
+        _signature(block, 0, 0).alias("signature"), *block, F.col("text").alias("other_text")
+    )
+    variants = F.array_distinct(F.array(*(_signature(block, *growth) for growth in GROWTHS)))
+    as_edited = choices.select(F.explode(variants).alias("signature"), *block, "text")
+    text, other = F.col("text"), F.col("other_text")
     # Size estimates ignore the growth from texts to signatures, so no broadcast is allowed.
     return (
-        as_edited.join(as_written.hint("merge"), [*block, "signature"])
-        .where(rank("text") > rank("other_text"))
-        .select(*block, "text", "other_text", F.levenshtein("text", "other_text", 2).alias("edits"))
+        as_edited.join(as_written.hint("merge"), ["signature", *block])
+        .where((text > other) | (F.length(text) > F.length(other)))
+        .drop("signature")
+        .withColumn("edits", F.levenshtein("text", "other_text", 2))
         .where(F.col("edits") > 0)
         .distinct()
     )
 
 
-def _signature(first_growth: int, second_growth: int) -> Column:
+def _signature(block: Sequence[str], first_growth: int, second_growth: int) -> Column:
     """The signature of the text that this one came from, if its two segments grew by so much."""
     text = F.col("text")
     length = F.col("length") - (first_growth + second_growth)
@@ -66,4 +88,4 @@ def _signature(first_growth: int, second_growth: int) -> Column:
     before = F.left(text, edge(first))
     between = text.substr(edge(first + 1) + first_growth + 1, edge(second) - edge(first + 1))
     after = F.right(text, length - edge(second + 1))
-    return F.xxhash64(length, first, second, before, between, after)
+    return F.xxhash64(*block, length, first, second, before, between, after)

@@ -16,10 +16,8 @@ def all_jobs() -> dict[str, Job]:
     """Every function of ``(spark, source, target)`` in the job and streaming packages, by name."""
     found = {}
     for package in (jobs, streaming):
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if list(inspect.signature(function).parameters)[:3] == ["spark", "source", "target"]:
-                    found[name] = function
+        for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            found.update(inspect.getmembers(import_module(entry.name), _is_job))
     return found
 
 
@@ -30,3 +28,8 @@ def defining_sql(job: Job) -> str | None:
     """
     file = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
+
+
+def _is_job(member: object) -> bool:
+    parameters = list(inspect.signature(member).parameters) if inspect.isfunction(member) else []
+    return parameters[:3] == ["spark", "source", "target"]

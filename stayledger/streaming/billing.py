@@ -50,8 +50,15 @@ def stream_folio_balance(
 ) -> DataFrame:
     """Keep the balance of every folio with a payment current as payments arrive."""
     tables = Tables(spark, source)
+    totals = tables.folios.select("folio_id", stored_total().alias("total"))
+
+    def update_balances(paid: DataFrame, out: Draft) -> None:
+        balance = money(F.col("total") - F.col("amount_payments")).alias("amount_balance")
+        known = BALANCES.staged(paid, out).join(totals, "folio_id")
+        BALANCES.upsert(known.select(*paid.columns, balance), out)
+
     payments = tables.stream("payments", pace.files_per_batch).where(F.col("folio_id").isNotNull())
-    balances = (
+    paid_so_far = (
         unique_payments(payments, "folio_id", "amount", "create_date")
         .groupBy("folio_id")
         .agg(
@@ -59,11 +66,8 @@ def stream_folio_balance(
             money_sum("amount").alias("amount_payments"),
             F.max("create_date").alias("last_payment_at"),
         )
-        .join(tables.folios.select("folio_id", stored_total().alias("total")), "folio_id")
-        .withColumn("amount_balance", money(F.col("total") - F.col("amount_payments")))
-        .drop("total")
     )
-    return maintain(BALANCES, balances, target, pace)
+    return maintain(BALANCES, paid_so_far, target, pace, update_balances)
 
 
 def stream_folio_totals(
@@ -112,7 +116,7 @@ def stream_checkout_payments(
     tables = Tables(spark, source)
     actions = tables.stream("desk_actions", pace.files_per_batch)
     payments = tables.stream("payments", pace.files_per_batch)
-    received = payments.where(F.col("payment_type") == "inbound").withColumn("ts", F.col("create_date"))
+    received = payments.where("payment_type = 'inbound'").withColumnRenamed("create_date", "ts")
     events = union_all(
         actions_of(actions, "checkout", "folio_id", "ts"),
         unique_payments(received, "folio_id", "ts", "amount"),

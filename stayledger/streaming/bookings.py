@@ -11,7 +11,7 @@ from stayledger.operators.availability import (
     room_searches,
 )
 from stayledger.operators.feeds import presses_of
-from stayledger.operators.stays import extended_folios
+from stayledger.operators.stays import extend_stays
 from stayledger.plans.conflict_counts import count_earlier_conflicts
 from stayledger.plans.joins import lookup
 from stayledger.sources.snapshots import Draft
@@ -42,7 +42,7 @@ def stream_room_searches(
     tables = Tables(spark, source)
 
     def answer(searches: DataFrame, out: Draft) -> None:
-        arrived = out.replace("latest_searches", searches)
+        arrived = ANSWERS.staged(searches, out)
         out.append(ANSWERS.name, free_room_counts(arrived, tables.products, tables.bookings))
 
     searches = room_searches(tables.stream("desk_actions", pace.files_per_batch))
@@ -56,8 +56,8 @@ def stream_stay_extensions(
     tables = Tables(spark, source)
 
     def extend(presses: DataFrame, out: Draft) -> None:
-        arrived = out.replace("latest_add_day_presses", presses)
-        moved = extended_folios(arrived, tables.folios, tables.hotels)
+        arrived = EXTENSIONS.staged(presses, out)
+        moved = extend_stays(arrived, tables.folios, tables.hotels).folios
         days_added = F.col("presses").alias("days_added")
         EXTENSIONS.upsert(moved.select("folio_id", days_added, "checkout_date", "nights"), out)
 

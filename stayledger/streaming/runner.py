@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from stayledger.plans.lineage import scratch_folder
 from stayledger.sources.snapshots import Draft, Snapshot
@@ -34,8 +35,15 @@ class LiveTable:
     columns: str
     key: Sequence[str]
 
+    def staged(self, batch: DataFrame, out: Draft) -> DataFrame:
+        """A batch, stored before it is joined to a static table.
+
+        Spark then knows its size, and can broadcast a small batch instead of shuffling that table.
+        """
+        return out.replace(f"{self.name}_last_batch", batch)
+
     def upsert(self, rows: DataFrame, out: Draft, remove: DataFrame | None = None) -> None:
-        out.upsert(self.name, rows, self.key, remove)
+        out.upsert(self.name, rows.select(StructType.fromDDL(self.columns).names), self.key, remove)
 
 
 def maintain(
@@ -77,5 +85,4 @@ def maintain(
         .start()
         .awaitTermination()
     )
-    no_rows = spark.createDataFrame([], table.columns)
-    return Snapshot(spark, folder).read(table.name, like=no_rows).select(no_rows.columns)
+    return Snapshot(spark, folder).read(table.name, like=spark.createDataFrame([], table.columns))

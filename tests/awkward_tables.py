@@ -257,8 +257,8 @@ class _Maker(random.Random):
 
     def order(self, key):
         def entry():
-            quantity, rate = self.one_of([1, 1, 2, 0, -1]), self.maybe(self.money())
-            return self.maybe({"name": self.one_of(DISHES), "item_qty": quantity, "item_rate": rate})
+            qty, rate = self.one_of([1, 1, 2, 0, -1]), self.maybe(self.money())
+            return self.maybe({"name": self.one_of(DISHES), "item_qty": qty, "item_rate": rate})
 
         return {
             "order_id": key,
@@ -275,7 +275,8 @@ class _Maker(random.Random):
         if self.random() < 0.4:
             return self.choice(ODD_EDITS)
         columns = self.sample(["notes", "hotel_policy", "invoice_status", "color"], k=2)
-        return json.dumps({c: self.choice(["invoiced", "null", "", None, 5, ["a"]]) for c in columns})
+        values = ["invoiced", "null", "", None, 5, ["a"]]
+        return json.dumps({column: self.choice(values) for column in columns})
 
     def action(self, key):
         kind = self.choice(ACTION_KINDS)

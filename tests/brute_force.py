@@ -23,7 +23,8 @@ def nights(checkin, checkout, threshold) -> int:
     if checkin is None or checkout is None:
         return 0
     span = checkout - checkin
-    return math.ceil(span / DAY) + ((threshold or 0) > 0 and span % DAY >= timedelta(hours=threshold))
+    late = (threshold or 0) > 0 and span % DAY >= timedelta(hours=threshold)
+    return math.ceil(span / DAY) + late
 
 
 def line_amounts(line: dict) -> tuple[Decimal, Decimal]:
@@ -49,7 +50,8 @@ def edit_distance(one: str, other: str) -> int:
     for row, letter in enumerate(one, 1):
         costs = [row]
         for column, rival in enumerate(other):
-            costs.append(min(above[column] + (letter != rival), above[column + 1] + 1, costs[-1] + 1))
+            replaced = above[column] + (letter != rival)
+            costs.append(min(replaced, above[column + 1] + 1, costs[-1] + 1))
         above = costs
     return above[-1]
 

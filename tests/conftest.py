@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from stayledger.plans.ordered import HOT_KEY_ROWS
 from stayledger.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
@@ -30,21 +31,25 @@ def configure(spark):
 
     def change(settings):
         for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Keep tiny inputs in many partitions, and join them by shuffling."""
+    """Keep tiny inputs in many partitions, join them by shuffling and cut their hot keys."""
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            HOT_KEY_ROWS: "1",
         }
     )
 

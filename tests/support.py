@@ -79,9 +79,9 @@ def run_sql(folder: Path, sql: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, folder: Path, sql: str) -> None:
     """The same columns, types and rows; only doubles may differ, by rounding."""
     actual, expected = result.toArrow(), run_sql(folder, sql)
-    assert actual.column_names == expected.column_names
-    assert list(map(_plain_type, actual.schema.types)) == list(map(_plain_type, expected.schema.types))
-    actual_rows, expected_rows = (in_order(zip(*t.to_pydict().values())) for t in (actual, expected))
+    assert _columns(actual) == _columns(expected)
+    actual_rows = in_order(zip(*actual.to_pydict().values()))
+    expected_rows = in_order(zip(*expected.to_pydict().values()))
     assert len(actual_rows) == len(expected_rows)
     for row, wanted in zip(actual_rows, expected_rows):
         assert row == tuple(
@@ -90,5 +90,8 @@ def assert_matches_sql(result: DataFrame, folder: Path, sql: str) -> None:
         )
 
 
-def _plain_type(declared: pa.DataType) -> str:
-    return f"list<{declared.value_type}>" if pa.types.is_list(declared) else str(declared)
+def _columns(table: pa.Table) -> list[tuple]:
+    return [
+        (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type)
+        for field in table.schema
+    ]

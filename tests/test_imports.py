@@ -93,7 +93,11 @@ def test_rooms_are_upserted_by_external_id(spark, extract, tmp_path):
     assert tuples(imported) == in_order(expected.values())
 
     after = by_id(published(spark, tmp_path, "products"))
-    added = {(r["warehouse_id"], r["external_id"]): r for k, r in after.items() if k not in products}
+    added = {
+        (row["warehouse_id"], row["external_id"]): row
+        for key, row in after.items()
+        if key not in products
+    }
     for room in dicts(imported.drop("amenities")):
         if room["product_id"] is None:
             new = added.pop((room["warehouse_id"], room["external_id"]))

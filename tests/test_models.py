@@ -179,7 +179,8 @@ def test_suggestions_beat_the_most_popular_dishes(spark, large):
     hits = popular_hits = 0
     for partner, suggested in suggestions(spark, large).items():
         hits += bool(later[partner] & set(suggested))
-        popular_hits += bool(later[partner] & set([d for d in popular if d not in tried[partner]][:3]))
+        untried = [dish for dish in popular if dish not in tried[partner]]
+        popular_hits += bool(later[partner] & set(untried[:3]))
     assert hits >= 1.3 * popular_hits
 
 
@@ -199,7 +200,8 @@ def test_amounts_with_a_slipped_decimal_point_rank_high(spark, data_dir, tmp_pat
     for payment in slipped:
         payment["amount"] *= 100
     scores = predictions.payment_anomaly_scores(spark, write_extract(tmp_path, **tables))
-    top = {key for _, key in tuples(scores, "score", "payment_id")[-len(tables["payments"]) // 20 :]}
+    ascending = tuples(scores, "score", "payment_id")
+    top = {key for _, key in ascending[-len(ascending) // 20 :]}
     assert sum(payment["payment_id"] in top for payment in slipped) >= 0.8 * len(slipped)
 
 

@@ -38,11 +38,11 @@ def random_periods(seed: int, count: int) -> list[tuple]:
 
 def test_running_measures_equal_the_plain_window(spark):
     rng = random.Random(1)
-    rows = [
-        (rng.choice([0, 0, 0, None, None, rng.randrange(30)]), rng.choice([1, 1, 2, None]), n, value)
-        for n in range(600)
-        for value in [rng.randrange(-9, 9) if rng.random() < 0.03 else None]
-    ]
+    rows = []
+    for number in range(600):
+        key = rng.choice([0, 0, 0, None, None, rng.randrange(30)])
+        rare_value = rng.randrange(-9, 9) if rng.random() < 0.03 else None
+        rows.append((key, rng.choice([1, 1, 2, None]), number, rare_value))
     table = spark.createDataFrame(rows, "key long, time long, id long, value long")
     result = ordered.running(
         table,
@@ -76,7 +76,7 @@ def test_running_measures_equal_the_plain_window(spark):
 
 def test_one_key_at_one_instant_is_still_cut_into_even_slices(spark):
     table = spark.range(8000).withColumns({"key": F.col("id") * 0, "time": F.col("id") * 0})
-    sliced = ordered.Ordering(["key"], ["time", "id"]).slice(table)
+    sliced = ordered.Ordered.of(table, ["key"], ["time", "id"]).sliced
     assert max(size for _, size in tuples(sliced.groupBy(ordered.SLICE).count())) < 2000
 
 
@@ -85,7 +85,9 @@ def test_conflict_join_finds_each_conflict_once(spark, condensed):
     mine, theirs = random_periods(1, 250), random_periods(2, 250)
     left = spark.createDataFrame(mine, PERIODS)
     right = spark.createDataFrame(theirs, PERIODS).toDF("key", "their_id", *THEIRS)
-    expected = [(a[1], b[1]) for a in mine for b in theirs if a[0] == b[0] and conflict(a[2:], b[2:])]
+    expected = [
+        (a[1], b[1]) for a in mine for b in theirs if a[0] == b[0] and conflict(a[2:], b[2:])
+    ]
     if condensed:
         in_rooms = right.withColumn("their_id", F.col("their_id") % 25)
         right = condense(in_rooms, THEIRS, ["key", "their_id"])
@@ -107,7 +109,7 @@ def test_earlier_conflicts_are_the_same_listed_or_counted(spark, monkeypatch, mo
     periods = random_periods(3, 400)
     expected = []
     for key, own_id, *period in periods:
-        rivals = [p[1] for p in periods if p[0] == key and p[1] < own_id and conflict(period, p[2:])]
+        rivals = [p[1] for p in periods[:own_id] if p[0] == key and conflict(period, p[2:])]
         if rivals:
             expected.append((key, own_id, len(rivals), min(rivals)))
     table = spark.createDataFrame(periods, PERIODS)
@@ -144,9 +146,9 @@ def test_chain_ends_with_long_tails_and_loops_of_many_lengths(spark):
     assert tuples(graphs.chain_ends(pointers)) == in_order(expected)
 
 
-@pytest.mark.parametrize("segments", [3, 8])
-def test_no_pair_within_two_edits_is_missed(spark, monkeypatch, segments):
-    monkeypatch.setattr(spelling, "FEWEST_SEGMENTS", segments)
+@pytest.mark.parametrize("most_sharing", [1.5, 100])
+def test_no_pair_within_two_edits_is_missed(spark, monkeypatch, most_sharing):
+    monkeypatch.setattr(spelling, "MOST_SHARING", most_sharing)
     rng, letters = random.Random(6), "ab é😀"
     texts = set()
     for block in range(40):

@@ -209,14 +209,15 @@ def test_night_audit_replaces_its_months_and_keeps_the_others(spark, tmp_path):
             ],
         )
         occupancy.night_audit(spark, source, tmp_path / "out")
-        return [night for (night,) in tuples(published(spark, tmp_path / "out", "night_audit"), "night")]
+        audit = published(spark, tmp_path / "out", "night_audit")
+        return [night for (night,) in tuples(audit, "night")]
 
     assert nights_after("a", 31, 32) == [date(2019, 1, 31), date(2019, 2, 1)]
     assert nights_after("b", 40) == [date(2019, 1, 31), date(2019, 2, 9)]
 
 
 def test_a_back_dated_payment_restates_later_months(spark, tmp_path):
-    charge = {"line_id": 1, "folio_id": 1, "qty": 1, "price_unit": cents(90), "create_date": day(70)}
+    charge = {"folio_id": 1, "qty": 1, "price_unit": cents(90), "create_date": day(70)}
     late = {"payment_id": 1, "folio_id": 1, "amount": cents(40), "payment_date": date(2019, 1, 9)}
     for name, feed, closing in (("a", [], [90]), ("b", [late], [-40, -40, 50])):
         source = write_extract(

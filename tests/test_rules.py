@@ -69,7 +69,7 @@ def test_default_checkout_is_not_moved_by_that_nights_clock_change(spark):
 
 
 def test_tax_rounds_halves_away_from_zero(spark):
-    cases = [(qty, cents("0.05"), cents("0.1"), cents(tax)) for qty, tax in [(1, 0.01), (-5, -0.03)]]
+    cases = [(qty, cents(0.05), cents(0.1), cents(tax)) for qty, tax in [(1, 0.01), (-5, -0.03)]]
     check(spark, "qty long, price_unit decimal(18,2), tax_rate decimal(6,4)", cases, line_tax())
 
 
