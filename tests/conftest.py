@@ -8,6 +8,10 @@ from stayledger.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--seed", type=int, default=7, help="seed of the awkward tables")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -17,6 +21,12 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny jobs gain nothing from large memory pages or optimised code.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -60,8 +70,8 @@ def data_dir():
 
 
 @pytest.fixture(scope="session")
-def awkward(spark, tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=7)
+def awkward(spark, tmp_path_factory, pytestconfig):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), pytestconfig.getoption("seed"))
 
 
 @pytest.fixture(params=["supplied", "awkward"])

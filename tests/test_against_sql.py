@@ -1,5 +1,7 @@
 """Every job that has an SQL statement beside it returns exactly what that statement does."""
 
+import re
+
 import pytest
 
 from stayledger.registry import all_jobs, defining_sql
@@ -7,8 +9,20 @@ from tests.support import assert_matches_sql
 
 STATED = {name: job for name, job in all_jobs().items() if defining_sql(job)}
 
+NEVER_PLANNED = "CartesianProduct|NestedLoopJoin|EvalPython"
+
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, extract, name):
-    job = STATED[name]
-    assert_matches_sql(job(spark, extract), extract, defining_sql(job))
+def test_job_matches_its_sql_with_a_plan_that_scales(spark, extract, capsys, name):
+    result = STATED[name](spark, extract)
+    result.explain()
+    assert not re.search(NEVER_PLANNED, capsys.readouterr().out)
+    assert_matches_sql(result, extract, defining_sql(STATED[name]))
+
+
+def test_filters_and_column_choices_reach_the_files(spark, data_dir, capsys):
+    STATED["checkout_folios"](spark, data_dir / "sf0.001").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(kind,checkout)" in plan
+    assert "ReadSchema: struct<payment_id:bigint,folio_id:bigint,amount:decimal(18,2)>" in plan
+    assert "notes" not in plan

@@ -4,7 +4,7 @@ import pytest
 
 from stayledger.cli import build_parser, main
 from stayledger.registry import all_jobs
-from tests.support import published, tuples
+from tests.support import published, stored, tuples
 
 
 def test_every_job_is_listed_with_what_it_does():
@@ -21,6 +21,13 @@ def test_options_reach_the_job_and_its_tables_are_named(spark, data_dir, tmp_pat
     assert {checkin.month for (checkin,) in tuples(stays, "checkin_date")} == {2}
 
 
+def test_the_first_payment_to_reprint(spark, data_dir, tmp_path):
+    source = data_dir / "sf0.001"
+    main(["non_draft_payments", "--source", str(source), "--target", str(tmp_path), "--first", "1"])
+    first = min(row["payment_id"] for row in stored(source, "payments") if row["state"] != "draft")
+    assert tuples(published(spark, tmp_path, "non_draft_payments"), "payment_id") == [(first,)]
+
+
 def test_a_stream_takes_its_pace_from_the_options(spark, data_dir, tmp_path):
     folders = ["--source", str(data_dir / "sf0.001"), "--target", str(tmp_path)]
     main(["stream_room_status", *folders, "--files-per-batch", "1"])
