@@ -6,7 +6,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.functions.columns import ColumnOrName, as_column
-from stayledger.functions.dates import date_of, hours
+from stayledger.functions.dates import date_of, hours, timestamp
 
 # A new stay starts 20 minutes from now and ends a day after today's check-out hour.
 CHECKIN_DELAY = "INTERVAL 20 MINUTES"
@@ -43,7 +43,7 @@ def parse_wall_time(text: ColumnOrName, pattern: str | None = None) -> Column:
         return F.when(text.rlike(WALL_TIME), text.try_cast("timestamp_ntz"))
     as_if_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
     since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(as_if_utc)
-    return F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch
+    return timestamp("1970-01-01") + since_epoch
 
 
 def to_utc(local: ColumnOrName, zone: ColumnOrName) -> Column:

@@ -3,6 +3,8 @@
 Nothing here converts to a zoned timestamp, so the session's time zone never affects a result.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,8 +34,13 @@ def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return seconds.cast("double") / SECONDS_PER_DAY
 
 
+def timestamp(moment: date | str | None) -> Column:
+    """A constant UTC timestamp from a datetime, a date or their ISO text."""
+    return F.lit(moment and str(moment)).cast("timestamp_ntz")
+
+
 def epoch_seconds(moment: ColumnOrName) -> Column:
-    return seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+    return seconds_between(timestamp("1970-01-01"), moment)
 
 
 def date_of(moment: ColumnOrName) -> Column:
@@ -45,11 +52,6 @@ def month_of(moment: ColumnOrName) -> Column:
     return F.trunc(date_of(moment), "month")
 
 
-def midnight(day: str) -> Column:
-    """The first instant of an ISO date."""
-    return F.lit(day).cast("date").cast("timestamp_ntz")
-
-
 def block_start(moment: ColumnOrName, block_hours: int) -> Column:
     """The start of the block that holds a timestamp, when each day is cut into equal blocks."""
     hour = F.hour(moment)

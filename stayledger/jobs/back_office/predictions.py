@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.functions.dates import midnight
+from stayledger.functions.dates import timestamp
 from stayledger.models import anomalies, forecast, segments, tastes
 from stayledger.models.cancellations import CancellationModel
 from stayledger.models.rates import RoomRateModel, priced_room_lines
@@ -29,7 +29,7 @@ def cancellation_risk(
     """
     folios = Tables(spark, source).folios.where(F.col("state").isNotNull())
     folios = folios.withColumn("cancelled", F.col("state") == "cancel")
-    is_past = F.col("date_order") < midnight(learn_before)
+    is_past = F.col("date_order") < timestamp(learn_before)
     if saved_model:
         model = CancellationModel.load(Snapshot(spark, saved_model))
     else:
@@ -57,7 +57,7 @@ def room_rate_model(
     """
     tables = Tables(spark, source)
     lines = priced_room_lines(tables.folio_lines, tables.products)
-    is_past = F.col("create_date") < midnight(learn_before)
+    is_past = F.col("create_date") < timestamp(learn_before)
     if saved_model:
         model = RoomRateModel.load(Snapshot(spark, saved_model))
     else:
@@ -102,7 +102,7 @@ def menu_recommendations(
 ) -> DataFrame:
     """Suggest to each diner dishes they have not ordered yet, learned from everyone's orders."""
     orders = Tables(spark, source).restaurant_orders.where(
-        F.col("partner_id").isNotNull() & (F.col("o_date") < midnight(learn_before))
+        F.col("partner_id").isNotNull() & (F.col("o_date") < timestamp(learn_before))
     )
     suggestions = tastes.menu_recommendations(dishes_sold(orders), places)
     return deliver(suggestions, target, "menu_recommendations")

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH decided AS (
     SELECT DISTINCT action_id, a.folio_id, ts, state, new_value AS to_state,
         CASE WHEN new_value = 'draft' THEN 'reset_to_draft'
             WHEN f.folio_id IS NULL THEN 'unknown_folio'
@@ -9,5 +9,5 @@ WITH judged AS (
 SELECT action_id, folio_id, to_state, reason IS NULL AS accepted, reason,
     coalesce(last_value(if(reason IS NULL, to_state, NULL) IGNORE NULLS) OVER in_order, state)
         AS state_after
-FROM judged
+FROM decided
 WINDOW in_order AS (PARTITION BY folio_id ORDER BY ts, action_id)

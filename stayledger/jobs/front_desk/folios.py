@@ -31,13 +31,13 @@ def apply_state_requests(
     Publishes the whole ``folios`` table and ``refused_state_requests``.
     """
     tables = Tables(spark, source)
-    judged = folios.judge_state_requests(tables.desk_actions, tables.folios)
+    decided = folios.decide_state_requests(tables.desk_actions, tables.folios)
     if target:
         with publishing(spark, target) as out:
-            states = folios.final_states(judged)
+            states = folios.final_states(decided)
             out.replace("folios", apply_updates(tables.folios, states, "folio_id"))
-            out.replace("refused_state_requests", judged.where(~F.col("accepted")))
-    return judged.drop("ts")
+            out.replace("refused_state_requests", decided.where(~F.col("accepted")))
+    return decided.drop("ts")
 
 
 def apply_folio_edits(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -100,7 +100,7 @@ def restricted_deletes(spark: SparkSession, source: Source, target: str | None =
     """
     tables = Tables(spark, source)
     blockers = {"folio": unique_payments(tables.payments, "folio_id"), "vehicle": tables.invoices}
-    judged, survivors = [], {}
+    per_type, survivors = [], {}
     for record_type, dependents in blockers.items():
         table, key = f"{record_type}s", f"{record_type}_id"
         records = getattr(tables, table)
@@ -108,8 +108,8 @@ def restricted_deletes(spark: SparkSession, source: Source, target: str | None =
         decided = folios.restricted_deletes(requested, records, dependents, key)
         survivors[table] = records.join(decided.where("outcome = 'deleted'"), key, "left_anti")
         labelled = decided.select(F.lit(record_type).alias("record_type"), "*")
-        judged.append(labelled.withColumnRenamed(key, "record_id"))
-    outcomes = union_all(*judged)
+        per_type.append(labelled.withColumnRenamed(key, "record_id"))
+    outcomes = union_all(*per_type)
     if target:
         with publishing(spark, target) as out:
             for table, rows in survivors.items():

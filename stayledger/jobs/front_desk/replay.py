@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.functions.dates import date_of, midnight
+from stayledger.functions.dates import date_of, timestamp
 from stayledger.jobs.billing.invoices import LINK, LINKS
 from stayledger.operators.invoices import link_payments_to_invoices
 from stayledger.operators.replay import REBUILT_TABLES, overview, replay
@@ -48,4 +48,4 @@ def _next_step(pending: DataFrame, days: int | None) -> DataFrame | None:
     end = pending.agg(F.date_add(date_of(F.min("ts")), days or 0)).first()[0]
     if end is None:
         return None
-    return pending.where(F.col("ts") < midnight(end.isoformat())) if days else pending
+    return pending.where(F.col("ts") < timestamp(end)) if days else pending

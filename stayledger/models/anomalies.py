@@ -7,7 +7,7 @@ hardly move. A payment's score is the length of its deviations taken together.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.columns import or_zero
@@ -59,17 +59,10 @@ def payment_anomaly_scores(payments: DataFrame, folios: DataFrame, hotels: DataF
     largest = F.greatest(
         *(F.struct(F.col(name).alias("size"), F.lit(name).alias("view")) for name in VIEWS)
     )
-    ranked = running(
-        scored.select(
-            *shown,
-            score.alias("score"),
-            F.when(score > 0, largest["view"]).alias("reason"),
-            (-score).alias("ordinariness"),
-        ),
-        ["warehouse_id"],
-        ["ordinariness", "payment_id"],
-        rank_in_hotel=position(),
-    )
+    reason = F.when(score > 0, largest["view"]).alias("reason")
+    scores = scored.select(*shown, score.alias("score"), reason, (-score).alias("ordinariness"))
+    order = ["ordinariness", "payment_id"]
+    ranked = running(checkpointed(scores), ["warehouse_id"], order, rank_in_hotel=position())
     return ranked.drop("ordinariness")
 
 
@@ -91,7 +84,7 @@ def _measured(payments: DataFrame, folios: DataFrame, hotels: DataFrame) -> Data
 
 
 def _norms(measured: DataFrame, view: View) -> DataFrame:
-    quartiles: Column = F.percentile_approx(view.measure, [0.25, 0.5, 0.75], 1000)
+    quartiles = F.percentile_approx(view.measure, [0.25, 0.5, 0.75], 1000)
     spread = F.greatest((quartiles[2] - quartiles[0]) / NORMAL_QUARTILE_RANGE, F.lit(LEAST_SPREAD))
     return (
         measured.groupBy(*view.peers)

@@ -1,6 +1,6 @@
 """Rooms filled per hotel and night: a recent level times a weekly pattern."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.dates import date_of
@@ -37,7 +37,7 @@ def occupancy_forecast(
     )
 
 
-def _rooms_per_night(bookings: DataFrame, products: DataFrame, end) -> DataFrame:
+def _rooms_per_night(bookings: DataFrame, products: DataFrame, end: Column) -> DataFrame:
     """Each hotel's count for every night from its first booked one until just before ``end``."""
     rooms = products.select(F.col("product_id").alias("room_id"), "warehouse_id").dropna()
     first, last = date_of("check_in"), F.date_sub(F.least(date_of("check_out"), end), 1)

@@ -32,7 +32,7 @@ def menu_recommendations(dishes_ordered: DataFrame, places: int) -> DataFrame:
         .groupBy("taste", "dish")
         .agg((-F.count("*")).alias("fewer_diners"))
     )
-    rankings = running(liking, ["taste"], ["fewer_diners", "dish"], rank=position())
+    rankings = running(checkpointed(liking), ["taste"], ["fewer_diners", "dish"], rank=position())
     # Going as far down a ranking as a diner has tried dishes, plus the places, always suffices.
     far_enough = F.sequence(F.lit(1).cast("long"), F.col("dishes") + places)
     preference = F.struct((F.col("taste") == EVERYONE).alias("is_fallback"), "rank")

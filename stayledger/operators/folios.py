@@ -64,7 +64,7 @@ def mark_folios_sent(folios: DataFrame, targets: DataFrame | None = None) -> Dat
     return update_targets(folios, targets, "folio_id", state=leave_draft("state", "sent"))
 
 
-def judge_state_requests(desk_actions: DataFrame, folios: DataFrame) -> DataFrame:
+def decide_state_requests(desk_actions: DataFrame, folios: DataFrame) -> DataFrame:
     """Each request to change a folio's state: whether it is accepted, and the state after it.
 
     Going back to draft is always refused. A refusal marks the request and stops nothing.
@@ -78,9 +78,9 @@ def judge_state_requests(desk_actions: DataFrame, folios: DataFrame) -> DataFram
             "unknown_state": ~is_one_of(to_state, *REACHABLE_FOLIO_STATES),
         }
     )
-    judged = flagged_lookup(requests, folios.select("folio_id", "state"), "folio_id", "is_known")
+    found = flagged_lookup(requests, folios.select("folio_id", "state"), "folio_id", "is_known")
     return running(
-        judged, ["folio_id"], ["ts", "action_id"], set_to=latest(F.when(reason.isNull(), to_state))
+        found, ["folio_id"], ["ts", "action_id"], set_to=latest(F.when(reason.isNull(), to_state))
     ).select(
         "action_id",
         "folio_id",
@@ -92,10 +92,10 @@ def judge_state_requests(desk_actions: DataFrame, folios: DataFrame) -> DataFram
     )
 
 
-def final_states(judged_requests: DataFrame) -> DataFrame:
+def final_states(decided_requests: DataFrame) -> DataFrame:
     """The ``state`` that the last accepted request leaves each folio in."""
     return (
-        judged_requests.where("accepted")
+        decided_requests.where("accepted")
         .groupBy("folio_id")
         .agg(F.max_by("to_state", F.struct("ts", "action_id")).alias("state"))
     )

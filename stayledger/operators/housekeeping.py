@@ -2,13 +2,14 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.columns import differs, or_zero
 from stayledger.functions.dates import month_of, seconds_between
 from stayledger.functions.states import ROOM_STATUSES
 from stayledger.plans.joins import lookup
+from stayledger.plans.lineage import checkpointed
 from stayledger.plans.ordered import Ordered, following, position, previous, running, total
 
 # A spell is identified by its first report. Filters on these columns reach the stored files.
@@ -90,7 +91,7 @@ def housekeeping_turnaround(spells: DataFrame, products: DataFrame) -> DataFrame
         .agg(F.count("*").alias("times"))
     )
     ranked = running(
-        durations,
+        checkpointed(durations),
         group,
         ["seconds"],
         up_to=total("times"),
@@ -98,7 +99,7 @@ def housekeeping_turnaround(spells: DataFrame, products: DataFrame) -> DataFrame
     )
     count = F.col("up_to") + F.col("from_here") - F.col("times")
 
-    def percentile(percent: int):
+    def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("up_to") * 100 >= count * percent, F.col("seconds")))
 
     return ranked.groupBy(*group).agg(

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -69,7 +69,7 @@ def broken_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     return lookup(present, _target_keys(tables), ["target", "value"], "left_anti")
 
 
-def _label(reference: Reference):
+def _label(reference: Reference) -> Column:
     return F.struct(*(F.lit(text).alias(name) for name, text in reference._asdict().items()))
 
 

@@ -10,6 +10,7 @@ from stayledger.functions.states import ISSUED_INVOICE_STATES, invoice_state_cla
 from stayledger.operators.feeds import unique_payments
 from stayledger.operators.payments import non_draft_payments
 from stayledger.plans.joins import lookup, salted_join
+from stayledger.plans.lineage import checkpointed
 from stayledger.plans.merges import apply_updates, union_all
 from stayledger.plans.ordered import latest, position, running, total
 
@@ -81,7 +82,7 @@ def invoice_settlement(payments: DataFrame, invoices: DataFrame) -> DataFrame:
     payment_end, invoice_end = F.col("payment.end"), F.col("invoice.end")
     overlap_end = F.least(payment_end, invoice_end)
     return (
-        running(stretches, account, ["start", "side"], **current)
+        running(checkpointed(stretches), account, ["start", "side"], **current)
         .where((payment_end > F.col("start")) & (invoice_end > F.col("start")))
         .select(
             F.col("payment.id").alias("payment_id"),

@@ -1,6 +1,6 @@
 """Guest accounts over time: statements, month-end closing and receivables."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.columns import differs, first_that_applies
@@ -27,7 +27,7 @@ QUANTILE_SKETCH_SIZE = 8192
 def folio_statement(folios: DataFrame, folio_lines: DataFrame, payments: DataFrame) -> DataFrame:
     """The charges and payments of each known folio in time order, with the running balance."""
 
-    def entries(rows, entry_type, entry_id, amount):
+    def entries(rows: DataFrame, entry_type: str, entry_id: str, amount: Column) -> DataFrame:
         return rows.select(
             F.lit(entry_type).alias("entry_type"),
             F.col(entry_id).alias("entry_id"),
@@ -187,7 +187,7 @@ def approx_balance_quantiles(folios: DataFrame, payments: DataFrame) -> DataFram
         )
     )
 
-    def quantile(share: float):
+    def quantile(share: float) -> Column:
         in_cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(share))
         return money(in_cents.cast("decimal(18,0)") / 100)
 

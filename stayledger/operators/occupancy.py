@@ -12,6 +12,7 @@ from stayledger.operators.rooms import rooms_of
 from stayledger.operators.stays import STAY, folio_additional_hours, is_room_line
 from stayledger.plans.calendar import fill_gaps
 from stayledger.plans.joins import lookup
+from stayledger.plans.lineage import checkpointed
 from stayledger.plans.ordered import highest_before, running, total
 
 
@@ -95,7 +96,7 @@ def peak_rooms_booked(bookings: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"))
     )
     return (
-        running(changes, group, instant, held=total("change"))
+        running(checkpointed(changes), group, instant, held=total("change"))
         .groupBy(*group)
         .agg(
             F.max("held").alias("peak_rooms"),

@@ -223,7 +223,7 @@ def _opened_folios(actions: DataFrame, timeline: DataFrame, tables: Tables) -> D
     )
     taken = folios.folio_ids_in_use(*tables.having("folio_id"))
     opened = union_all(copies, blanks).withColumns(folios.new_folio_values())
-    return with_fresh_ids(opened, "folio_id", IN_TIME, taken).drop(*IN_TIME)
+    return with_fresh_ids(checkpointed(opened), "folio_id", IN_TIME, taken).drop(*IN_TIME)
 
 
 def _vehicle_deletions(actions: DataFrame, stored_invoices: DataFrame) -> DataFrame:
@@ -245,7 +245,7 @@ def _vehicle_deletions(actions: DataFrame, stored_invoices: DataFrame) -> DataFr
     events = union_all(swaps, requests).where(F.col("vehicle_id").isNotNull())
     at_first = stored_invoices.groupBy("vehicle_id").agg(F.count("*").alias("at_first"))
     return (
-        running(events, ["vehicle_id"], IN_TIME, gained=total("change"))
+        running(checkpointed(events), ["vehicle_id"], IN_TIME, gained=total("change"))
         .where(F.col("change").isNull())
         .transform(lookup, at_first, "vehicle_id")
         .where(or_zero("at_first") + F.col("gained") == 0)
@@ -290,13 +290,9 @@ def _rooms_after(actions: DataFrame, outcomes: DataFrame, tables: Tables) -> Dat
         .groupBy("room_id")
         .agg(F.count("*").alias("presses"))
     )
-    updates = (
-        all_rooms.join(last_set, "room_id", "left")
-        .join(presses, "room_id", "left")
-        .select(
-            F.col("room_id").alias("product_id"),
-            toggled_status(F.coalesce("set_status", "status"), "presses").alias("status"),
-            F.coalesce("set_color", "color").alias("color"),
-        )
-    )
-    return apply_updates(tables.products, updates, "product_id")
+    final = {
+        "status": toggled_status(F.coalesce("set_status", "status"), "presses"),
+        "color": F.coalesce("set_color", "color"),
+    }
+    touched = all_rooms.join(last_set, "room_id", "left").join(presses, "room_id", "left")
+    return rooms.update_rooms(tables.products, touched.withColumns(final), *final)

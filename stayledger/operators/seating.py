@@ -64,7 +64,7 @@ def _seat_in_waves(stays: DataFrame, rooms: DataFrame, bookings_per_wave: int) -
     """
     capacity = rooms.groupBy(*POOL).agg(F.count("*").alias("rooms"))
     at_the_door = running(stays, [*POOL, "check_in"], ["booking_id"], place=position())
-    at_the_door = lookup(at_the_door, capacity, POOL)
+    at_the_door = checkpointed(lookup(at_the_door, capacity, POOL))
     has_a_chance = F.col("place") <= or_zero("rooms")
     queue = running(
         at_the_door.where(has_a_chance).select(stays.columns), POOL, QUEUE, place=position()

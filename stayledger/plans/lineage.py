@@ -1,6 +1,7 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+    in_use = context.getCheckpointDir()
+    if named := spark.conf.get("spark.checkpoint.dir", None):
+        if urlparse(named).path.rstrip("/") + "/" not in (in_use or ""):
+            context.setCheckpointDir(named)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="stayledger-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="stayledger-"))
     return context.getCheckpointDir()
 
 

@@ -155,7 +155,11 @@ class Ordered:
 def running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
-    """Add one column per measure, computed per key in ascending ``order``."""
+    """Add one column per measure, computed per key in ascending ``order``.
+
+    ``rows`` is read for the sample as well. If its keys or order come out of costly work, which no
+    filter can be pushed below, checkpoint it first.
+    """
     return Ordered.of(rows, keys, order).scan(**measures).rows
 
 
@@ -173,11 +177,12 @@ def _in_hot_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> C
         rows.where(F.xxhash64(*keys, *order) % every == 0)
         .rollup(F.expr(fingerprint))
         .count()
+        .where(F.col("count") * every > least_rows)
         .orderBy(F.desc("count"))
         .take(partitions + 1)
     )
-    limit = max(least_rows / every, largest.pop(None, 0) / partitions)
-    hot = [f"{key}L" for key, samples in largest.items() if samples > limit]
+    average_partition = largest.pop(None, 0) / partitions
+    hot = [f"{key}L" for key, samples in largest.items() if samples > average_partition]
     return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 
 

@@ -1,5 +1,6 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,10 +11,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.location).getFileSystem(
-            spark._jsc.hadoopConfiguration()
-        )
+        self._arrays = spark._jvm.org.apache.commons.lang3.ArrayUtils
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._files = self._resolve("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -21,12 +21,14 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._resolve(name))
 
-    def names_in(self, name: str = "") -> list[str]:
-        """The entries of a subfolder in sorted order; none if it does not exist."""
-        if not self.has(name):
+    def names_like(self, pattern: str, subfolder: str = "") -> list[str]:
+        """The sorted names in a subfolder that match a regular expression."""
+        if not self.has(subfolder):
             return []
-        entries = self._files.listStatus(self._resolve(name))
-        return sorted(entry.getPath().getName() for entry in entries)
+        entries = self._files.listStatus(self._resolve(subfolder))
+        # Fetched as one text, since a stream's folder can hold many thousands of entries.
+        paths = self._arrays.toString(self._hadoop.FileUtil.stat2Paths(entries))
+        return sorted(re.findall(rf"/({pattern})(?=,|}}$)", paths))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._resolve(name))
@@ -47,4 +49,4 @@ class Folder:
             raise FileExistsError(self.path(name))
 
     def _resolve(self, name: str):
-        return self._hadoop_path(self.path(name))
+        return self._hadoop.Path(self.path(name))

@@ -36,7 +36,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder)
-        manifests = [name for name in self.folder.names_in(MANIFESTS) if name.endswith(".json")]
+        manifests = self.folder.names_like(r"\d{8}\.json", MANIFESTS)
         manifest = {"version": 0, "tables": {}, "marks": {}}
         if manifests:
             manifest = json.loads(self.folder.read_text(f"{MANIFESTS}/{manifests[-1]}"))
@@ -67,8 +67,8 @@ class Snapshot:
         }
         return [
             self.folder.path(name)
-            for name in self.folder.names_in()
-            if _version_prefix(0) < name < _version_prefix(self.version) and name not in used
+            for name in self.folder.names_like(r"v\d{8}-[0-9a-f]{8}")
+            if name < _version_prefix(self.version) and name not in used
         ]
 
     def _read_part(self, name: str, part: dict) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.functions.dates import block_start, hours
+from stayledger.functions.dates import block_start, hours, timestamp
 from stayledger.functions.money import line_net, line_tax, money, money_sum, stored_total
 from stayledger.operators.feeds import actions_of, unique_payments
 from stayledger.operators.payments import non_draft_payments, takings
@@ -127,12 +127,9 @@ def stream_checkout_payments(
 def _match_checkouts(events: DataFrame, out: Draft) -> None:
     arrived = out.append("checkout_events", events)
     reach, ts = hours(CHECKOUT_REACH_HOURS), F.col("ts")
+    earliest, latest = map(timestamp, arrived.agg(F.min(ts), F.max(ts)).first())
     # A new row affects check-outs within reach, and those need the payments within their reach.
-    recent = out.read("checkout_events").where(
-        ts.between(
-            arrived.agg(F.min(ts) - reach * 2).scalar(), arrived.agg(F.max(ts) + reach * 2).scalar()
-        )
-    )
+    recent = out.read("checkout_events").where(ts.between(earliest - reach * 2, latest + reach * 2))
     touched = arrived.groupBy("folio_id").agg(F.min(ts).alias("first"), F.max(ts).alias("last"))
     margin = F.when(F.col("action_id").isNotNull(), reach).otherwise(reach * 2)
     affected = lookup(recent, touched, "folio_id", "inner").where(

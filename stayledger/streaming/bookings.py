@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.functions.columns import or_zero
+from stayledger.functions.dates import timestamp
 from stayledger.operators.availability import (
     BOOKED,
+    WANTED,
     active_bookings,
     free_room_counts,
     room_searches,
@@ -14,6 +16,7 @@ from stayledger.operators.feeds import presses_of
 from stayledger.operators.stays import extend_stays
 from stayledger.plans.conflict_counts import count_earlier_conflicts
 from stayledger.plans.joins import lookup
+from stayledger.plans.periods import Period
 from stayledger.sources.snapshots import Draft
 from stayledger.sources.tables import Source, Tables
 from stayledger.streaming.runner import CATCH_UP, LiveTable, Pace, maintain
@@ -43,7 +46,8 @@ def stream_room_searches(
 
     def answer(searches: DataFrame, out: Draft) -> None:
         arrived = ANSWERS.staged(searches, out)
-        out.append(ANSWERS.name, free_room_counts(arrived, tables.products, tables.bookings))
+        nearby = _within_span(tables.bookings, arrived, WANTED)
+        out.append(ANSWERS.name, free_room_counts(arrived, tables.products, nearby))
 
     searches = room_searches(tables.stream("desk_actions", pace.files_per_batch))
     return maintain(ANSWERS, searches, target, pace, answer)
@@ -111,7 +115,18 @@ def _neighbours(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     first, last = F.least(*BOOKED), F.greatest(*BOOKED)
     spans = arrived.groupBy("room_id").agg(F.min(first).alias("from"), F.max(last).alias("to"))
     return (
-        lookup(earlier, spans, "room_id", "inner")
+        lookup(_within_span(earlier, arrived, BOOKED), spans, "room_id", "inner")
         .where((first <= F.col("to")) & (last >= F.col("from")))
         .select(earlier.columns)
     )
+
+
+def _within_span(bookings: DataFrame, batch: DataFrame, period: Period) -> DataFrame:
+    """Bookings that reach into the time a batch spans. Files of past stays are not even read."""
+    span = batch.agg(F.min(F.least(*period)), F.max(F.greatest(*period))).first()
+    earliest, latest = map(timestamp, span)
+    check_in, check_out = map(F.col, BOOKED)
+    return bookings.where(
+        ((check_in <= latest) | (check_out <= latest))
+        & ((check_in >= earliest) | (check_out >= earliest))
+    )

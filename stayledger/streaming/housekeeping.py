@@ -1,9 +1,9 @@
 """Room statuses and overdue cleaning, following the housekeepers' reports."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.functions.dates import hours
+from stayledger.functions.dates import hours, timestamp
 from stayledger.operators.housekeeping import SPELL_KEY, status_reports
 from stayledger.sources.snapshots import Draft
 from stayledger.sources.tables import Source, Tables
@@ -52,13 +52,13 @@ def stream_dirty_room_alerts(
 def _alert(reports: DataFrame, out: Draft) -> None:
     arrived, changes = record_reports(reports, out, prefix="watched_")
     time_before = out.marks.get(LATEST_REPORT)
-    latest = F.greatest(F.max("ts"), _timestamp(time_before))
+    latest = F.greatest(F.max("ts"), timestamp(time_before))
     out.marks[LATEST_REPORT] = arrived.agg(latest.cast("string")).first()[0]
-    now = _timestamp(out.marks[LATEST_REPORT])
+    now = timestamp(out.marks[LATEST_REPORT])
 
     to_check = changes.rebuilt
     if time_before is not None:
-        not_due_before = F.col("valid_from") >= _timestamp(time_before) - hours(CLEANING_HOURS)
+        not_due_before = F.col("valid_from") >= timestamp(time_before) - hours(CLEANING_HOURS)
         waiting = out.read(f"watched_{SPELLS}").where(not_due_before & F.col("valid_to").isNull())
         to_check = to_check.unionByName(waiting).dropDuplicates(list(SPELL_KEY))
     dirty_for = F.coalesce("valid_to", now) - F.col("valid_from")
@@ -70,7 +70,3 @@ def _alert(reports: DataFrame, out: Draft) -> None:
         F.col("valid_to").alias("cleared_at"),
     )
     ALERTS.upsert(alerts, out, remove=changes.outdated.where(F.col("status") == "dirty"))
-
-
-def _timestamp(text: str | None) -> Column:
-    return F.lit(text).cast("timestamp_ntz")

@@ -23,6 +23,7 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             # Thousands of tiny jobs gain nothing from large memory pages or optimised code.
             "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"

@@ -9,8 +9,10 @@ import pytest
 
 from stayledger.jobs.back_office import catalogue
 from stayledger.jobs.front_desk.documents import translate_labels
+from stayledger.operators.imports import load_rooms
 from stayledger.sources.hotel_files import read_lines
-from stayledger.sources.schemas import FILE_LAYOUTS, FLAG, INTEGER, PRICE
+from stayledger.sources.schemas import FILE_LAYOUTS, FLAG, ID_LIST, INTEGER, PRICE
+from stayledger.sources.tables import Tables
 from tests.support import by_id, dicts, in_order, published, stored, tuples
 
 TYPES = {
@@ -64,6 +66,21 @@ def test_room_files_are_validated_line_by_line(spark, extract, tmp_path):
     ]
 
 
+def test_good_room_lines_have_all_their_fields_typed(spark, extract):
+    def value(record, name):
+        declared = FILE_LAYOUTS["rooms"][name]
+        if declared == ID_LIST:
+            return [piece for piece in record[name].split(",") if piece]
+        return typed("rooms", record, name) if declared in TYPES else record[name] or None
+
+    loaded = load_rooms(Tables(spark, extract).import_lines).where("error IS NULL")
+    assert tuples(loaded, "line_id", "record") == [
+        (line["line_id"], {name: value(record, name) for name in record})
+        for line, record in records(extract, "rooms")
+        if room_error(record) == (None, None)
+    ]
+
+
 def test_rooms_are_upserted_by_external_id(spark, extract, tmp_path):
     products = by_id(stored(extract, "products"))
     known = {

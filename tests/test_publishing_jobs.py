@@ -161,14 +161,14 @@ def test_links_are_stored_once_and_are_then_no_longer_new(spark, awkward, tmp_pa
 
 
 def test_state_requests_leave_the_last_accepted_state(spark, awkward, tmp_path):
-    judged = by_id(folios.apply_state_requests(spark, awkward, tmp_path))
+    decided = by_id(folios.apply_state_requests(spark, awkward, tmp_path))
     expected, actions = by_id(stored(awkward, "folios")), by_id(stored(awkward, "desk_actions"))
-    for key in sorted(judged, key=lambda key: (actions[key]["ts"], key)):
-        if judged[key]["accepted"]:
-            expected[judged[key]["folio_id"]]["state"] = judged[key]["to_state"]
+    for key in sorted(decided, key=lambda key: (actions[key]["ts"], key)):
+        if decided[key]["accepted"]:
+            expected[decided[key]["folio_id"]]["state"] = decided[key]["to_state"]
     assert by_id(published(spark, tmp_path, "folios")) == expected
     refused = tuples(published(spark, tmp_path, "refused_state_requests"), "action_id", "reason")
-    assert refused == sorted((key, row["reason"]) for key, row in judged.items() if row["reason"])
+    assert refused == sorted((key, row["reason"]) for key, row in decided.items() if row["reason"])
 
 
 def test_only_unblocked_records_are_deleted(spark, awkward, tmp_path):
