@@ -1,5 +1,6 @@
 """What the jobs leave in their target, on a first run, on a rerun and on top of their own work."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -57,11 +58,17 @@ def test_only_the_reported_changes_reach_the_table_and_only_once(
     assert by_id(published(spark, tmp_path, table)) == expected
 
 
-@pytest.mark.parametrize("name", all_jobs())
-def test_every_job_copes_with_empty_tables(spark, tmp_path, name):
-    result = all_jobs()[name](spark, write_extract(tmp_path / "in"), tmp_path / "out")
-    assert result.count() == (8 if name == "broken_references" else 0)
-    assert Snapshot(spark, tmp_path / "out").tables or name == "replay_front_desk"
+def test_every_job_copes_with_empty_tables(spark, tmp_path):
+    source, jobs = write_extract(tmp_path / "in"), all_jobs()
+
+    def rows_and_tables(name):
+        rows = jobs[name](spark, source, tmp_path / name).count()
+        return rows, bool(Snapshot(spark, tmp_path / name).tables)
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        outcomes = dict(zip(jobs, pool.map(rows_and_tables, jobs)))
+    exceptions = {"broken_references": (8, True), "replay_front_desk": (0, False)}
+    assert outcomes == dict.fromkeys(jobs, (0, True)) | exceptions
 
 
 def three_nights(key: int, **folio) -> tuple[dict, dict, dict]:

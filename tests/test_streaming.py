@@ -15,6 +15,11 @@ from tests.support import arrow_table, assert_matches_sql, cents, day, tuples
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    configure({"spark.sql.shuffle.partitions": "3"})
+
+
 def arrive(folder, name, rows):
     """Add one file to a table that is a directory."""
     directory = folder / f"{name}.parquet"
