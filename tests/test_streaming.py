@@ -1,5 +1,8 @@
 """Streams end in the batch result, however their input is split and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +11,7 @@ from stayledger.registry import all_jobs, defining_sql
 from stayledger.sources.schemas import TABLES
 from stayledger.sources.snapshots import Draft, Snapshot
 from stayledger.streaming.billing import stream_checkout_payments
-from stayledger.streaming.housekeeping import stream_dirty_room_alerts
+from stayledger.streaming.housekeeping import stream_dirty_room_alerts, stream_room_status
 from stayledger.streaming.runner import Pace
 from tests.support import arrow_table, assert_matches_sql, cents, day, tuples
 
@@ -61,6 +64,34 @@ def test_shuffled_batches_and_two_kinds_of_stop(spark, awkward, tmp_path, monkey
     assert_matches_sql(result, awkward, defining_sql(job))
 
 
+def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
+    source, target = tmp_path / "in", tmp_path / "out"
+    report = {"kind": "room_status", "room_id": 1, "ts": day(1)}
+    arrive(source, "desk_actions", [report | {"action_id": 1, "new_value": "dirty"}])
+    arrive(tmp_path, "desk_actions", [report | {"action_id": 2, "new_value": "available"}])
+
+    def wait_for(version):
+        deadline = time.monotonic() + 120
+        while Snapshot(spark, target).version < version:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(interval="1 second")
+        running = pool.submit(stream_room_status, spark, source, target, pace=pace)
+        try:
+            wait_for(1)
+            (tmp_path / "desk_actions.parquet/0.parquet").rename(
+                source / "desk_actions.parquet/1.parquet"
+            )
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert tuples(running.result(), "status") == [("available",)]
+
+
 def test_a_late_payment_clears_the_unpaid_flag(spark, tmp_path):
     source, target = tmp_path / "in", tmp_path / "out"
     checkout = {"action_id": 1, "kind": "checkout", "folio_id": 5, "ts": day(1)}
