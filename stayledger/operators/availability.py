@@ -165,7 +165,7 @@ def extension_conflicts(
     extensions = presses.join(folios.where(F.col("checkout_date").isNotNull()), "folio_id").select(
         "folio_id", "checkout_date", plus_days("checkout_date", "presses").alias("new_checkout")
     )
-    wanted = lookup(rented_rooms(folio_lines), extensions, "folio_id", "inner")
+    wanted = rented_rooms(extensions, folio_lines)
     held = active_bookings(bookings).withColumnRenamed("folio_id", "other_folio_id")
     return (
         conflict_join(wanted, added, held, BOOKED, ["room_id"])

@@ -56,8 +56,7 @@ def vacated_room_names(
 
     Rooms are told by the name of the line's product, which means something only within a hotel.
     """
-    in_hotels = leaving.where(F.col("warehouse_id").isNotNull())
-    rented = lookup(rented_rooms(folio_lines), in_hotels, "folio_id", "inner")
+    rented = rented_rooms(leaving.where(F.col("warehouse_id").isNotNull()), folio_lines)
     names = products.select(F.col("product_id").alias("room_id"), "name")
     return lookup(rented, names, "room_id", "inner").drop("room_id").distinct()
 

@@ -83,10 +83,12 @@ def room_line_nights(folio_lines: DataFrame, folios: DataFrame, hotels: DataFram
     )
 
 
-def rented_rooms(folio_lines: DataFrame) -> DataFrame:
-    """The distinct ``(folio_id, room_id)`` of the room lines."""
-    pairs = folio_lines.where(is_room_line()).select("folio_id", "product_id")
-    return pairs.dropna().distinct().withColumnRenamed("product_id", "room_id")
+def rented_rooms(folios: DataFrame, folio_lines: DataFrame) -> DataFrame:
+    """Each of the given folios once for every distinct ``room_id`` on its room lines."""
+    rooms = folio_lines.where(is_room_line() & F.col("product_id").isNotNull()).select(
+        "folio_id", F.col("product_id").alias("room_id")
+    )
+    return lookup(rooms, folios, "folio_id", "inner").distinct()
 
 
 def first_room_line(folio_lines: DataFrame) -> DataFrame:

@@ -25,6 +25,19 @@ SETTINGS = {
 def build_session(
     name: str = "stayledger", overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Master, memory and shuffle width are left to ``spark-submit``."""
+    """Start a session. Master, memory and a cluster's shuffle width come from ``spark-submit``."""
     settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    fit_shuffles_to_machine(spark)
+    return spark
+
+
+def fit_shuffles_to_machine(spark: SparkSession) -> None:
+    """Give a local session that has not chosen a shuffle width one partition per core.
+
+    Adaptive execution cannot merge a stream's partitions, and by default each batch would open and
+    save 200 state stores.
+    """
+    width, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(width, None) is None:
+        spark.conf.set(width, context.defaultParallelism)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from stayledger.plans.lineage import scratch_folder
+from stayledger.session import fit_shuffles_to_machine
 from stayledger.sources.snapshots import Draft, Snapshot
 
 BatchHandler = Callable[[DataFrame, Draft], None]
@@ -60,6 +61,7 @@ def maintain(
     stop, it is recognised and changes nothing. Without a target a scratch folder is used.
     """
     spark = changes.sparkSession
+    fit_shuffles_to_machine(spark)
     folder = str(target or scratch_folder(spark))
     progress = f"{table.name}.batch"
 

@@ -117,7 +117,9 @@ def test_earlier_conflicts_are_the_same_listed_or_counted(spark, monkeypatch, mo
     assert tuples(found) == in_order(expected)
 
 
-def test_connected_groups_with_a_long_chain_a_hub_and_loners(spark):
+def test_connected_groups_with_a_long_chain_a_hub_and_loners(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    monkeypatch.setattr(graphs, "LINKS_PER_CHUNK", 200)
     rng = random.Random(4)
     links = [(n, n + 1) for n in range(-200, 400)] + [(1000, n) for n in range(1001, 1400)]
     links += [(rng.randrange(2000, 2400), rng.randrange(2000, 2400)) for _ in range(220)]
