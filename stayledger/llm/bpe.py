@@ -8,8 +8,7 @@ Every position is abandoned at most once, so time is linear even in a word of a
 
 import json
 import sys
-from array import array
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from math import inf
 
 import ahocorasick
@@ -153,10 +152,7 @@ class BytePairCodec:
 
     @cached_property
     def encode_texts(self) -> SegmentEncoder:
-        return SegmentEncoder(self._encode_segments)
-
-    def _encode_segments(self, segments: list[str]) -> list[bytes]:
-        return [array("I", self.encode_text(segment)).tobytes() for segment in segments]
+        return SegmentEncoder(partial(map, self.encode_text))
 
     @cached_property
     def _compatibility(self):

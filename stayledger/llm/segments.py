@@ -6,16 +6,23 @@ other characters, as byte-level BPE does, since no token then reaches across a s
 """
 
 import os
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from stayledger.llm.arrays import as_binaries, bounds_of, factorize, from_binaries, ranges
+from stayledger.llm.arrays import as_binaries, bounds_of, factorize, from_binaries, mix, ranges
 
-# The most segments whose tokens one worker remembers, at about 150 bytes each.
-REMEMBERED_SEGMENTS = 690_000
+# What one worker remembers: 2 ** 21 slots of 32 bytes, and 32 MB of ids.
+SLOT_BITS = 21
+REMEMBERED_IDS = 1 << 23
+
+_KEY_BYTES = 24
 
 # The white space of Unicode beyond ASCII.
 _WIDE_BLANKS = [chr(point) for point in range(0x80, 0x3001) if chr(point).isspace()]
@@ -30,31 +37,59 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
 
 class SegmentEncoder:
-    """Encodes columns of texts through a function from segments to their ids as uint32 bytes."""
+    """Encodes columns of texts, given a function from segments to their ids.
+
+    Segments of up to 23 bytes are remembered in a table of fixed size, where a newcomer takes the
+    slot that its hash names. A slot holds the segment itself, so a hit is never mistaken.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and each text's bounds among them. Null is empty."""
+        """The ids of all texts as uint32, and each text's bounds among them. Null is empty."""
+        if len(self._pool) > REMEMBERED_IDS:
+            self._forget()
         data, text_bounds = from_binaries(texts)
         cuts = _segment_bounds(data, text_bounds)
-        segments, codes = factorize(as_binaries(data, cuts))
-        pool, pool_bounds = from_binaries(pa.array(self._look_up(segments.tolist()), pa.binary()))
-        counts = np.diff(pool_bounds)[codes] >> 2
-        ids = pool.view(np.uint32)[ranges(pool_bounds[codes] >> 2, counts)]
+        lengths = np.minimum(np.diff(cuts), _KEY_BYTES)
+        keys = _keys(data, cuts[:-1], lengths)
+        slots = (mix(mix(keys[:, 0] + keys[:, 2]) + keys[:, 1]) >> (64 - SLOT_BITS)).view(np.int64)
+        entries = self._table.take(slots, axis=0)
+        missing = np.flatnonzero(reduce(or_, (entries[:, i] != keys[:, i] for i in range(3))))
+
+        segments, codes = factorize(as_binaries(data, cuts).take(missing))
+        entries[missing, :3] = keys[missing]
+        entries[missing, 3] = self._learn(segments)[codes]
+        whole = missing[lengths[missing] < _KEY_BYTES]
+        self._table[slots[whole]] = entries[whole]
+
+        spans = entries[:, 3].view(np.int64)
+        starts, counts = spans >> 32, spans & 0xFFFFFFFF
+        ids = np.frombuffer(self._pool, np.uint32)[ranges(starts, counts)]
         return ids, bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
 
-    def _look_up(self, segments: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, segments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > REMEMBERED_SEGMENTS:
-            self._known = {key: ids for key, ids in zip(segments, found) if ids is not None}
-        fresh = self._encode([segments[place].decode(errors="replace") for place in missing])
-        for place, ids in zip(missing, fresh):
-            found[place] = self._known[segments[place]] = ids
-        return found
+    def _learn(self, segments: np.ndarray) -> np.ndarray:
+        """Add segments' ids to the pool. Gives their starts and counts as halves of an integer."""
+        bounds = [len(self._pool)]
+        for ids in self._encode([segment.decode(errors="replace") for segment in segments]):
+            self._pool.fromlist(ids)
+            bounds.append(len(self._pool))
+        return np.array(bounds[:-1], np.int64) << 32 | np.diff(bounds)
+
+    def _forget(self) -> None:
+        self._table = np.zeros((1 << SLOT_BITS, 4), np.uint64)
+        self._pool = array("I")
+
+
+def _keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each segment's first bytes and then its length, as three 64-bit integers."""
+    windows = sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)
+    masks = np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 0xFF
+    keys = windows[starts] & masks.take(lengths, axis=0)
+    keys[:, -1] = lengths
+    return keys.view(np.uint64)
 
 
 def _segment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
