@@ -79,6 +79,10 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
 
+def one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    return as_lists(values, np.array([0, len(values)]))
+
+
 def as_binaries(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """The bytes of each row of an array."""
     offsets = pa.array(bounds * data.itemsize, pa.int32()).buffers()[1]

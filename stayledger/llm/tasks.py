@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -53,12 +53,33 @@ def map_texts(
     rows: DataFrame, compute: Step, schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Turn chunks of rows, measured by their ``text``, into any number of rows of ``schema``."""
+    return fold_texts(rows, partial(map, compute), schema, chunk_bytes)
+
+
+def fold_texts(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """As :func:`map_texts`, for a function that gets all the chunks of a task one after another."""
+    layout = _prepare(rows.sparkSession, schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (batch[part] for batch in batches for part in _chunks(batch["text"], chunk_bytes))
+        return (_batch(columns, layout) for columns in compute(chunks))
+
+    return rows.mapInArrow(run, schema)
+
+
+def map_rows(rows: DataFrame, compute: Step, schema: str) -> DataFrame:
+    """Turn each row, which holds a whole block of data, into rows of ``schema``."""
     layout = _prepare(rows.sparkSession, schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in _chunks(batch["text"], chunk_bytes):
-                yield _batch(compute(batch[chunk]), layout)
+            for row in range(len(batch)):
+                yield _batch(compute(batch[row : row + 1]), layout)
 
     return rows.mapInArrow(run, schema)
 
