@@ -1,26 +1,45 @@
 """Each operator applied to a folder of tables, with the settings used in production.
 
 The folder holds ``documents.parquet`` (doc_id, text), ``embeddings.parquet`` (vec_id, embedding,
-label) and ``labels.parquet`` (doc_id, toxic).
+label) and ``labels.parquet`` (doc_id, toxic). Tokenizers are read from ``$TOKENIZER_DIR``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.llm import bpe, minhash, quality, sharding, substrings
+from stayledger.llm import bpe, packing
+from stayledger.llm.embeddings import link_embeddings
+from stayledger.llm.language_model import score_texts, train_language_model
+from stayledger.llm.licenses import scan_licenses
+from stayledger.llm.minhash import near_duplicates
+from stayledger.llm.quality import measure_quality
+from stayledger.llm.scratch import Scratch
 from stayledger.llm.segments import read_tokenizer
+from stayledger.llm.sharding import assign_shards
+from stayledger.llm.substrings import remove_repeats
+from stayledger.llm.subwords import SubwordModel
+from stayledger.llm.toxicity import fit_toxicity, score_toxicity
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
+END_ID = 0
 SHARDS = 64
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every text without the paragraphs and passages that it repeats from earlier documents."""
-    return substrings.remove_repeats(_texts(spark, folder))
+    return remove_repeats(_texts(spark, folder))
+
+
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's group of near copies within its label, by a cosine of 0.93."""
+    return link_embeddings(read_table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every text states, with where and how completely."""
+    return scan_licenses(_texts(spark, folder)).drop("text")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,18 +56,72 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: 85 % of their three-word shingles in common."""
-    return minhash.near_duplicates(_texts(spark, folder), width=3, threshold=0.85)
+    return near_duplicates(_texts(spark, folder), width=3, threshold=0.85)
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every text's measures of repetition, and whether it is worth keeping."""
-    return quality.measure_quality(_texts(spark, folder)).drop("text")
+    return measure_quality(_texts(spark, folder)).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's toxicity, by a model that has not seen the labels of the held-out fifth."""
+    docs = _texts(spark, folder)
+    scored = score_toxicity(docs, toxicity_model(docs, folder))
+    return scored.select("doc_id", _unseen_label().alias("held_out"), "score", "predicted")
+
+
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    return place_pieces(_texts(spark, folder))
 
 
 def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the shard it belongs in."""
-    return sharding.assign_shards(read_table(spark, folder, "documents"), SHARDS)
+    return assign_shards(read_table(spark, folder, "documents"), SHARDS)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's log probability under a trigram model of all but a held-out seventh."""
+    docs, held_out = _texts(spark, folder), _in_fold(2, of=7)
+    with Scratch(spark) as scratch:
+        model = train_language_model(docs.where(~held_out), scratch.path("model"))
+        scores = score_texts(docs, model)
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def toxicity_model(docs: DataFrame, folder: str) -> SubwordModel:
+    """A model of these documents' labels in the folder, a fifth being held out to judge it by."""
+    labels = read_table(docs.sparkSession, folder, "labels")
+    return fit_toxicity(docs, labels.where(~_unseen_label()))
+
+
+def place_pieces(docs: DataFrame) -> DataFrame:
+    """Pack documents, carrying a checksum of each piece's ids instead of the ids."""
+    pieces = packing.cut_pieces(docs, read_tokenizer(WORD_TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
+
+
+def _unseen_label() -> Column:
+    return _in_fold(0, of=5)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

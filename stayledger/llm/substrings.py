@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm.arrays import as_lists, owners, row_sums, run_bounds, slices
@@ -11,6 +11,7 @@ from stayledger.llm.passages import repeated_passages
 from stayledger.llm.similar_sets import TaskSizes
 from stayledger.llm.tasks import Columns, per_row, with_fields
 from stayledger.llm.words import Words
+from stayledger.plans.merges import union_all
 
 _SCHEMA = (
     "text string, n_words long, n_removed_words long, "
@@ -40,16 +41,29 @@ def remove_repeats(
     text, end excluded) are added in place of any such columns. Repeats within one document stay,
     and repeated rows get the same answer. Null texts and rows without an id are left as they are.
     """
-    spans = repeated_paragraphs(docs, least_words, width, threshold, recall, sizes).unionByName(
-        repeated_passages(docs, least_words)
-    )
-    cuts = spans.groupBy("doc_id", "version").agg(
-        F.collect_set(F.struct("first_word", "end_word")).alias("removed_spans")
-    )
-    rows = docs.drop("removed_spans")
-    same_text = (rows["doc_id"] == cuts["doc_id"]) & (F.hash("text") == cuts["version"])
-    marked = rows.join(cuts, same_text, "left").drop(cuts["doc_id"], cuts["version"])
-    return with_fields(marked, per_row(marked, F.struct("text", "removed_spans"), _cut, _SCHEMA))
+    paragraphs = repeated_paragraphs(docs, least_words, width, threshold, recall, sizes)
+    marked, cut, spans = _mark(docs, paragraphs, repeated_passages(docs, least_words))
+    return with_fields(marked, cut).drop(spans)
+
+
+def drop_repeats(
+    docs: DataFrame, least_words: int = 50, width: int = 5, threshold: float = 0.8
+) -> DataFrame:
+    """As :func:`remove_repeats`, but only ``text`` changes, and rows that lose every word go."""
+    paragraphs = repeated_paragraphs(docs, least_words, width, threshold)
+    marked, cut, spans = _mark(docs, paragraphs, repeated_passages(docs, least_words))
+    # A filter on the new text would be pushed below it, and every text be cut twice.
+    unless_emptied = F.filter(F.array(cut["text"]), lambda text: spans.isNull() | (text != ""))
+    return marked.withColumn("text", F.explode(unless_emptied)).drop(spans)
+
+
+def _mark(docs: DataFrame, *found: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """The rows with their spans to remove, the result of removing them, and the spans' column."""
+    span = F.struct("first_word", "end_word")
+    cuts = union_all(*found).groupBy("doc_id", "version").agg(F.collect_set(span).alias("spans"))
+    same_text = (docs["doc_id"] == cuts["doc_id"]) & (F.hash("text") == cuts["version"])
+    marked = docs.join(cuts, same_text, "left").drop(cuts["doc_id"], cuts["version"])
+    return marked, per_row(marked, F.struct("text", cuts["spans"]), _cut, _SCHEMA), cuts["spans"]
 
 
 def _cut(marked: pa.StructArray) -> Columns:
