@@ -124,7 +124,7 @@ def _describe_spans(docs: DataFrame, scheme: Scheme) -> DataFrame:
 
 
 def _listed_nodes(spans: DataFrame, scheme: Scheme) -> DataFrame:
-    """The nodes that may have a link, with their shortest ``lists`` and their total ``overlap``."""
+    """The nodes that may link, with their least ``doc_id``, shortest ``lists`` and ``overlap``."""
     distinct = spans.groupBy("digest", "keys").agg(F.min("node").alias("node"))
     postings = distinct.select("node", F.explode("keys").alias("key"))
     lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
@@ -139,8 +139,11 @@ def _listed_nodes(spans: DataFrame, scheme: Scheme) -> DataFrame:
     # Two nodes with n keys in common share one outside the n - 1 longest lists of each.
     kept = F.size("shared") - scheme.least_shared(F.col("n_shingles")).cast("int") + 1
     lists = F.slice("shared.key", 1, kept).alias("lists")
+    origins = spans.groupBy("digest", "n_shingles").agg(
+        F.min("node").alias("node"), F.min("doc_id").alias("doc_id")
+    )
     return (
-        shared.join(spans, "node")
+        shared.join(origins, "node")
         .where(kept > 0)
         .select("node", "doc_id", "digest", "overlap", lists)
     )
