@@ -145,14 +145,14 @@ def free_room_counts(searches: DataFrame, products: DataFrame, bookings: DataFra
 def double_bookings(bookings: DataFrame) -> DataFrame:
     """Each pair of active bookings that claim one room at the same time."""
     claims = active_bookings(bookings).select("room_id", "booking_id", "folio_id", *BOOKED)
-    one = Period("first.check_in", "first.check_out")
-    other = Period("second.check_in", "second.check_out")
+    one = Period("first_check_in", "first_check_out")
+    other = Period("second_check_in", "second_check_out")
     overlap = seconds_between(F.greatest(one.start, other.start), F.least(one.end, other.end))
     return conflicts_within(claims, BOOKED, ["room_id"], "booking_id").select(
-        "first.booking_id",
-        F.col("second.booking_id").alias("other_booking_id"),
+        F.col("first_booking_id").alias("booking_id"),
+        F.col("second_booking_id").alias("other_booking_id"),
         "room_id",
-        is_true(F.col("first.folio_id") == F.col("second.folio_id")).alias("same_folio"),
+        is_true(F.col("first_folio_id") == F.col("second_folio_id")).alias("same_folio"),
         F.when(one.is_sound() & other.is_sound(), overlap).alias("overlap_seconds"),
     )
 

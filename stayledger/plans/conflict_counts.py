@@ -46,7 +46,7 @@ def count_earlier_conflicts(
 
 def _listed(periods: DataFrame, own: Period, keys: Sequence[str]) -> DataFrame:
     pairs = conflicts_within(periods, own, keys, "id")
-    return pairs.select(*keys, *_one_conflict("first.id", "second.id"))
+    return pairs.select(*keys, *_one_conflict("first_id", "second_id"))
 
 
 def _listed_against(

@@ -56,25 +56,34 @@ def conflict_join(
 
 
 def conflicts_within(rows: DataFrame, period: Period, on: Sequence[str], row_id: str) -> DataFrame:
-    """Each conflicting pair of rows once, as structs: ``first`` has the lesser id, then ``second``.
+    """Each conflicting pair of rows once, as ``first_<column>`` and ``second_<column>``.
 
-    A conflict looks the same from both rows, so one side only probes and the other only covers.
+    The first has the lesser id. A conflict looks the same from both rows, so one side only probes
+    and the other only covers.
     """
-    whole_row = F.struct(*(column for column in rows.columns if column not in on))
-    one, other = (Period(*(f"{side}.{end}" for end in period)) for side in ("one", "other"))
-    probes = _in_cells(rows.select(*on, whole_row.alias("one")), one, "_left", probe_lane=0)
-    covers = _in_cells(rows.select(*on, whole_row.alias("other")), other, "_right", cover_lane=0)
-    in_order = F.col("one")[row_id] < F.col("other")[row_id]
+    carried = [column for column in rows.columns if column not in on]
+
+    def side(name: str) -> tuple[DataFrame, Period]:
+        renamed = rows.withColumnsRenamed({column: f"{name}_{column}" for column in carried})
+        return renamed, Period(*(f"{name}_{end}" for end in period))
+
+    (ones, one), (others, other) = side("one"), side("other")
+    probes = _in_cells(ones, one, "_left", probe_lane=0)
+    covers = _in_cells(others, other, "_right", cover_lane=0)
+    in_order = F.col(f"one_{row_id}") < F.col(f"other_{row_id}")
     # Periods that start together find each other, and themselves.
     found_once = in_order | ~is_true(one.contains(other.start))
     first_proof = F.when(other.contains(one.start), (F.col("_left") == START) & found_once).when(
         other.contains(one.end), F.col("_left") == END
     )
-    return _meet(probes, covers, on, first_proof).select(
-        *on,
-        F.when(in_order, F.col("one")).otherwise(F.col("other")).alias("first"),
-        F.when(in_order, F.col("other")).otherwise(F.col("one")).alias("second"),
+    by_id = (
+        F.when(takes_one, F.col(f"one_{column}"))
+        .otherwise(F.col(f"other_{column}"))
+        .alias(f"{place}_{column}")
+        for place, takes_one in (("first", in_order), ("second", ~in_order))
+        for column in carried
     )
+    return _meet(probes, covers, on, first_proof).select(*on, *by_id)
 
 
 def condense(rows: DataFrame, period: Period, keys: Sequence[str]) -> DataFrame:
