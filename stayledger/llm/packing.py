@@ -4,9 +4,8 @@
 ids. Ids travel as binary columns of little-endian unsigned 32-bit integers.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stayledger.llm.arrays import as_binaries, bounds_of, owners, ranges
+from stayledger.llm.arrays import as_binaries, bounds_of, from_lists, owners, ranges
 from stayledger.llm.complements import Pattern, plan_sequences
 from stayledger.llm.scratch import detached
 from stayledger.llm.segments import SegmentEncoder
@@ -124,22 +123,18 @@ class _Tokenizer:
     def __init__(self, settings: str, splits_words: bool):
         self._settings, self._splits_words = settings, splits_words
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._splits_words:
-            return self._by_segment(texts)
-        each = list(self._encode_each(texts.fill_null("").to_pylist()))
-        return np.fromiter(chain.from_iterable(each), np.uint32), bounds_of(list(map(len, each)))
+    @cached_property
+    def encode(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+        """A function from texts to all their ids, and each text's bounds among them."""
+        library = Tokenizer.from_str(self._settings)
+        library.no_truncation()
+        library.no_padding()
 
-    def _encode_each(self, texts: list[str]) -> Iterator[list[int]]:
-        return (self._library.encode(text, add_special_tokens=False).ids for text in texts)
+        def each(texts: list[str]) -> Iterator[list[int]]:
+            return (library.encode(text, add_special_tokens=False).ids for text in texts)
 
-    @cached_property
-    def _by_segment(self) -> SegmentEncoder:
-        return SegmentEncoder(self._encode_each)
+        def whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            lists = list(each(texts.fill_null("").to_pylist()))
+            return from_lists(pa.array(lists, pa.list_(pa.uint32())))
 
-    @cached_property
-    def _library(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._settings)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        return SegmentEncoder(each) if self._splits_words else whole
