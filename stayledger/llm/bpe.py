@@ -15,12 +15,12 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from tokenizers import Regex, normalizers
 
 from stayledger.llm.arrays import as_lists, bounds_of, from_lists, ranges, run_bounds, slices
 from stayledger.llm.segments import SegmentEncoder
-from stayledger.llm.tasks import Columns, per_row
+from stayledger.llm.tasks import Columns, per_row, with_fields
 
 # The most token pairs whose compatibility one worker remembers.
 REMEMBERED_PAIRS = 1 << 18
@@ -36,13 +36,12 @@ def encode(docs: DataFrame, tokenizer: str, output: str = "ids") -> DataFrame:
     but a special token written in a text gets its id. A null text is empty, and bytes that are not
     UTF-8 count as U+FFFD. Every row is encoded alone, whatever its other columns hold.
     """
-    codec = docs.sparkSession.sparkContext.broadcast(BytePairCodec(tokenizer))
+    return docs.withColumn(output, _encoded(docs, tokenizer, and_back=False)["ids"])
 
-    def to_ids(texts: pa.Array) -> Columns:
-        ids, bounds = codec.value.encode_texts(texts)
-        return {"ids": as_lists(ids.view(np.int32), bounds)}
 
-    return docs.withColumn(output, per_row(docs, "text", to_ids, "ids array<int>")["ids"])
+def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Add ``ids`` as :func:`encode` does and the text ``decoded`` from them, in one pass."""
+    return with_fields(docs, _encoded(docs, tokenizer, and_back=True))
 
 
 def decode(rows: DataFrame, tokenizer: str, output: str = "text") -> DataFrame:
@@ -59,6 +58,32 @@ def decode(rows: DataFrame, tokenizer: str, output: str = "text") -> DataFrame:
     return rows.withColumn(output, per_row(rows, "ids", to_text, "text string")["text"])
 
 
+def _encoded(docs: DataFrame, tokenizer: str, and_back: bool) -> Column:
+    shared = docs.sparkSession.sparkContext.broadcast(_Worker(BytePairCodec(tokenizer)))
+
+    def convert(texts: pa.Array) -> Columns:
+        ids, bounds = shared.value.encode(texts)
+        lists = as_lists(ids.view(np.int32), bounds)
+        return {"ids": lists, "decoded": shared.value.table.decode(lists) if and_back else None}
+
+    return per_row(docs, "text", convert, "ids array<int>" + and_back * ", decoded string")
+
+
+class _Worker:
+    """What a worker builds from a broadcast codec, and keeps from one task to the next."""
+
+    def __init__(self, codec: "BytePairCodec"):
+        self._codec = codec
+
+    @cached_property
+    def encode(self) -> SegmentEncoder:
+        return self._codec.bulk_encoder()
+
+    @cached_property
+    def table(self) -> "OffsetTable":
+        return OffsetTable(self._codec.tokens)
+
+
 class OffsetTable:
     """The bytes of all tokens end to end, and where those of each id begin."""
 
@@ -90,6 +115,8 @@ class BytePairCodec:
             if token not in self.tokens:
                 self.tokens[token] = bytes(map(alphabet.get, text))
         self._bytes = [vocabulary[character] for character in alphabet]
+        self._id_span = max(self.tokens) + 1
+        self._compatibility: dict[int, bool] = {}
         self._pair_ranks: dict[tuple[int, int], int] = {}
         # For each token, the rank of the merge that makes it, and its two parts.
         self._splits = dict.fromkeys(self._bytes, (-1, None, None))
@@ -123,7 +150,7 @@ class BytePairCodec:
         longest = [None] * len(piece)
         for last, (token, length) in self._automaton.iter(piece.decode("latin-1")):
             longest[last + 1 - length] = token
-        spellings, shorter, compatible = self.tokens, self._shorter, self._compatibility
+        spellings, shorter = self.tokens, self._shorter
         ids, dead_ends, place, token = [], set(), 0, longest[0]
         while True:
             if token is None:
@@ -132,7 +159,7 @@ class BytePairCodec:
                 place, token = place - len(spellings[undone]), shorter[undone]
                 continue
             end = place + len(spellings[token])
-            if end in dead_ends or ids and not compatible(ids[-1], token):
+            if end in dead_ends or ids and not self._may_follow(ids[-1], token):
                 token = shorter[token]
                 continue
             ids.append(token)
@@ -150,14 +177,17 @@ class BytePairCodec:
                     ids += self.encode_piece(piece.encode())
         return ids
 
-    @cached_property
-    def encode_texts(self) -> SegmentEncoder:
+    def bulk_encoder(self) -> SegmentEncoder:
         return SegmentEncoder(partial(map, self.encode_text))
 
-    @cached_property
-    def _compatibility(self):
-        """The table of compatible pairs, filled in as pairs come up."""
-        return lru_cache(REMEMBERED_PAIRS)(self.compatible)
+    def _may_follow(self, left: int, right: int) -> bool:
+        """Look in the table of compatible pairs, which is filled in as pairs come up."""
+        pair = left * self._id_span + right
+        if (known := self._compatibility.get(pair)) is None:
+            if len(self._compatibility) >= REMEMBERED_PAIRS:
+                self._compatibility.clear()
+            known = self._compatibility[pair] = self.compatible(left, right)
+        return known
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -189,12 +219,13 @@ def _piece_pattern() -> regex.Pattern:
 
     Its Unicode tables can be older or newer than those of the regex module.
     """
-    points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1]
-    everything = points.astype("<u4").tobytes().decode("utf-32-le")
+    points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
+    pages = [page.tobytes().decode("utf-32-le") for page in np.array_split(points, 64)]
     classes = {}
     for name in "LN":
-        theirs = normalizers.Replace(Regex(rf"\P{{{name}}}+"), "").normalize_str(everything)
-        ours = regex.sub(rf"\P{{{name}}}+", "", everything)
+        others = rf"\P{{{name}}}+"
+        theirs = "".join(map(normalizers.Replace(Regex(others), "").normalize_str, pages))
+        ours = regex.sub(others, "", "".join(pages))
         members = [np.frombuffer(text.encode("utf-32-le"), "<u4") for text in (theirs, ours)]
         differing = np.setxor1d(*members, assume_unique=True)
         runs = (differing[run] for run in slices(run_bounds(differing - np.arange(len(differing)))))

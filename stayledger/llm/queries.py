@@ -44,13 +44,11 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every text's token count, and digests of its ids and of the text that they decode to."""
-    tokenizer = read_tokenizer(BYTE_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(_texts(spark, folder), tokenizer), tokenizer)
-    return decoded.select(
+    return bpe.round_trip(_texts(spark, folder), read_tokenizer(BYTE_TOKENIZER)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -35,32 +35,37 @@ def codec(tokenizer):
     return BytePairCodec(tokenizer)
 
 
-def assert_same_ids(codec, library, texts):
-    ids, bounds = codec.encode_texts(pa.array(texts, pa.string()))
+@pytest.fixture(scope="module")
+def encoder(codec):
+    return codec.bulk_encoder()
+
+
+def assert_same_ids(encoder, library, texts):
+    ids, bounds = encoder(pa.array(texts, pa.string()))
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids[span].tolist() for span in slices(bounds)] == expected
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)))
-def test_any_text_gets_the_ids_of_the_library(codec, library, texts):
-    assert_same_ids(codec, library, texts)
+def test_any_text_gets_the_ids_of_the_library(encoder, library, texts):
+    assert_same_ids(encoder, library, texts)
 
 
-def test_words_that_need_backtracking_and_all_planes_of_unicode(codec, library):
+def test_words_that_need_backtracking_and_all_planes_of_unicode(codec, encoder, library):
     rng = random.Random(1)
     spellings = [text.decode() for text in codec.tokens.values() if text.isalpha()]
     texts = ["".join(rng.choices(spellings, k=rng.randint(2, 6))) for _ in range(3000)]
     texts += [mark * count for mark in ("a", "ab", "-", "=", "0", "\n") for count in range(1, 140)]
     texts += ["".join(rng.choices("abcdefg", k=100_000)), "!" * 100_000]
     texts += ["'s".join(map(chr, [*range(0, 0xD800, 7), *range(0xE000, 0x35000, 7)]))]
-    assert_same_ids(codec, library, texts)
+    assert_same_ids(encoder, library, texts)
 
 
 def test_a_tiny_memory_of_segments_changes_nothing(tokenizer, library, monkeypatch):
     monkeypatch.setattr(segments, "SLOT_BITS", 3)
     monkeypatch.setattr(segments, "REMEMBERED_IDS", 500)
-    rng, forgetful = random.Random(2), BytePairCodec(tokenizer)
+    rng, forgetful = random.Random(2), BytePairCodec(tokenizer).bulk_encoder()
     words = ["x" * size + end for size in (1, 20, 21, 22, 23, 30) for end in ("", "a", "b", "\x00")]
     for _ in range(30):
         assert_same_ids(forgetful, library, [" ".join(rng.choices(words, k=30))])
