@@ -2,12 +2,14 @@
 
 Each *view* measures one thing about a payment, on a log scale, against a group of peers. What is
 usual is the peers' median and their spread between quartiles, which the unusual payments themselves
-hardly move. A payment's score is the length of its deviations taken together.
+hardly move. Few peers say little, so their norm leans on that of the whole chain, and a new clerk
+or a small hotel is audited like any other. A payment's score is the length of its deviations taken
+together.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.columns import or_zero
@@ -19,8 +21,8 @@ from stayledger.plans.joins import lookup
 from stayledger.plans.lineage import checkpointed
 from stayledger.plans.ordered import position, running
 
-# Fewer peers than this say nothing about what is usual.
-LEAST_PEERS = 8
+# A group's norm is blended with the chain's, which counts as this many further peers.
+PRIOR_PEERS = 5
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 NORMAL_QUARTILE_RANGE = 1.349
@@ -30,18 +32,23 @@ LEAST_SPREAD = 0.5
 
 
 class View(NamedTuple):
-    """A measure, the columns that make payments peers, and whether a low value is unusual too."""
+    """A measure, and whether a low value is unusual too.
+
+    Payments are comparable across the chain if they agree in ``alike``, and peers if also in
+    ``local``.
+    """
 
     measure: str
-    peers: tuple[str, ...]
+    alike: tuple[str, ...]
+    local: tuple[str, ...]
     two_sided: bool
 
 
 VIEWS = {
-    "amount_for_hotel": View("log_amount", ("warehouse_id", "currency"), two_sided=True),
-    "amount_for_clerk": View("log_amount", ("create_uid", "currency"), two_sided=False),
-    "share_of_folio": View("log_share", ("currency", "billed_in"), two_sided=False),
-    "back_dated": View("log_days_back", ("warehouse_id",), two_sided=False),
+    "amount_for_hotel": View("log_amount", ("currency",), ("warehouse_id",), two_sided=True),
+    "amount_for_clerk": View("log_amount", ("currency",), ("create_uid",), two_sided=False),
+    "share_of_folio": View("log_share", ("currency", "billed_in"), (), two_sided=False),
+    "back_dated": View("log_days_back", (), ("warehouse_id",), two_sided=False),
 }
 
 
@@ -51,7 +58,7 @@ def payment_anomaly_scores(payments: DataFrame, folios: DataFrame, hotels: DataF
     measured = checkpointed(_measured(payments, folios, hotels))
     scored = measured
     for name, view in VIEWS.items():
-        scored = lookup(scored, _norms(measured, view), view.peers)
+        scored = lookup(scored, _norms(measured, view), [*view.alike, *view.local])
         deviation = or_zero((F.col(view.measure) - F.col("usual")) / F.col("spread"))
         size = F.abs(deviation) if view.two_sided else F.greatest(deviation, F.lit(0.0))
         scored = scored.withColumn(name, size).drop("usual", "spread")
@@ -84,11 +91,21 @@ def _measured(payments: DataFrame, folios: DataFrame, hotels: DataFrame) -> Data
 
 
 def _norms(measured: DataFrame, view: View) -> DataFrame:
+    """What is ``usual`` among each group of peers, and their ``spread``."""
     quartiles = F.percentile_approx(view.measure, [0.25, 0.5, 0.75], 1000)
     spread = F.greatest((quartiles[2] - quartiles[0]) / NORMAL_QUARTILE_RANGE, F.lit(LEAST_SPREAD))
-    return (
-        measured.groupBy(*view.peers)
-        .agg(quartiles[1].alias("usual"), spread.alias("spread"), F.count(view.measure).alias("n"))
-        .where(F.col("n") >= LEAST_PEERS)
-        .drop("n")
+    trust = F.count(view.measure) / (F.count(view.measure) + PRIOR_PEERS)
+    norm = F.struct(quartiles[1].alias("usual"), spread.alias("spread"), trust.alias("trust"))
+    own = measured.groupBy(*view.alike, *view.local).agg(norm.alias("own"))
+    chain = measured.groupBy(*view.alike).agg(norm.alias("chain"))
+    both = lookup(own, chain, view.alike) if view.alike else own.withColumn("chain", chain.scalar())
+
+    def blended(level: str, field: str, prior: Column | float) -> Column:
+        return prior + F.col(level)["trust"] * (F.col(level)[field] - prior)
+
+    return both.select(
+        *view.alike,
+        *view.local,
+        blended("own", "usual", F.col("chain.usual")).alias("usual"),
+        blended("own", "spread", blended("chain", "spread", LEAST_SPREAD)).alias("spread"),
     )

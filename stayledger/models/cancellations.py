@@ -38,7 +38,10 @@ class CancellationModel:
         seen, cancelled = folios.agg(F.count("*"), F.count_if("cancelled")).first()
         base_rate = (cancelled + 0.5) / (seen + 1)
         record = F.struct(F.count("*").alias("folios"), F.count_if("cancelled").alias("cancelled"))
-        records = {key: folios.groupBy(key).agg(record.alias(f"{key}_record")) for key in TRACKED}
+        records = {
+            key: checkpointed(folios.groupBy(key).agg(record.alias(f"{key}_record")))
+            for key in TRACKED
+        }
         if cancelled in (0, seen):
             return cls({INTERCEPT: log(base_rate / (1 - base_rate))}, base_rate, records)
         features = _features(base_rate, own_outcome=F.col("cancelled").cast("int"))

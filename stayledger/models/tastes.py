@@ -15,7 +15,9 @@ from stayledger.plans.ordered import position, running
 from stayledger.plans.ranking import first_places
 
 TASTES = 16
-DISH_BUCKETS = 1 << 12
+
+# The features widen with the menu, so that about one dish in this many shares its feature.
+FEATURES_PER_DISH = 32
 
 # The ranking over all diners, for someone who has tried everything that their own cluster likes.
 EVERYONE = -1
@@ -49,13 +51,13 @@ def menu_recommendations(dishes_ordered: DataFrame, places: int) -> DataFrame:
 
 def _tastes(tried: DataFrame) -> DataFrame:
     """Each diner's cluster, ``taste``, and number of distinct ``dishes``."""
-    bucket = F.pmod(F.xxhash64("dish"), F.lit(DISH_BUCKETS))
     diners = checkpointed(
         tried.groupBy("partner_id").agg(
-            F.count("*").alias("dishes"), F.collect_set(bucket).alias("buckets")
+            F.count("*").alias("dishes"), F.collect_list("dish").alias("tried")
         )
     )
-    hashing = HashingTF(numFeatures=4 * DISH_BUCKETS, inputCol="buckets", outputCol="features")
+    width = FEATURES_PER_DISH * tried.select("dish").distinct().count()
+    hashing = HashingTF(numFeatures=width, inputCol="tried", outputCol="features")
     profiles = hashing.transform(diners)
     model = KMeans(k=TASTES, distanceMeasure="cosine", seed=1, maxIter=10, tol=0.001).fit(profiles)
     return model.transform(profiles).select(

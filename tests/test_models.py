@@ -205,6 +205,24 @@ def test_amounts_with_a_slipped_decimal_point_rank_high(spark, data_dir, tmp_pat
     assert sum(payment["payment_id"] in top for payment in slipped) >= 0.8 * len(slipped)
 
 
+def test_a_hundredfold_payment_ranks_first_among_however_few(spark, tmp_path):
+    payments = [
+        {
+            "payment_id": 100 * size + n,
+            "warehouse_id": size,
+            "create_uid": size,
+            "currency": f"C{size}",
+            "amount": cents(100 + n if n < size - 1 else 10_000),
+        }
+        for size in (3, 7, 8)
+        for n in range(size)
+    ]
+    newcomer = {"payment_id": 1, "warehouse_id": 1, "currency": "C8", "amount": cents(10_000)}
+    source = write_extract(tmp_path, payments=[*payments, newcomer])
+    first = predictions.payment_anomaly_scores(spark, source).where("rank_in_hotel = 1")
+    assert tuples(first.where("score > 2.5"), "payment_id") == [(1,), (302,), (706,), (807,)]
+
+
 def test_every_payment_is_scored_and_ranked_within_its_hotel(spark, extract):
     scores = predictions.payment_anomaly_scores(spark, extract)
     assert set(by_id(scores)) == set(by_id(stored(extract, "payments")))
