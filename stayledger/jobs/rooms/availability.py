@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayledger.operators import availability, seating
 from stayledger.operators.feeds import presses_of
+from stayledger.plans.lineage import checkpointed
 from stayledger.sources.snapshots import deliver
 from stayledger.sources.tables import Source, Tables
 
@@ -11,7 +12,7 @@ from stayledger.sources.tables import Source, Tables
 def quote_stays(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Answer every room search with the billable nights and the hotel's rooms that are free."""
     tables = Tables(spark, source)
-    searches = availability.room_searches(tables.desk_actions)
+    searches = _searches(tables)
     quotes = availability.quote_stays(searches, tables.hotels, tables.products, tables.bookings)
     return deliver(quotes, target, "stay_quotes")
 
@@ -19,7 +20,7 @@ def quote_stays(spark: SparkSession, source: Source, target: str | None = None)
 def available_rooms(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Fill the room picker of every search: one row per free room, with its list price."""
     tables = Tables(spark, source)
-    searches = availability.room_searches(tables.desk_actions)
+    searches = _searches(tables)
     free = availability.available_rooms(searches, tables.products, tables.bookings)
     return deliver(free, target, "available_rooms")
 
@@ -29,7 +30,7 @@ def cheapest_free_rooms(
 ) -> DataFrame:
     """Tell for every search how many rooms of each type are free, and which is the cheapest."""
     tables = Tables(spark, source)
-    searches = availability.room_searches(tables.desk_actions)
+    searches = _searches(tables)
     offers = availability.cheapest_free_rooms(searches, tables.products, tables.bookings)
     return deliver(offers, target, "cheapest_free_rooms")
 
@@ -37,7 +38,7 @@ def cheapest_free_rooms(
 def booking_conflicts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """List for every room search the bookings that stand in its way."""
     tables = Tables(spark, source)
-    searches = availability.room_searches(tables.desk_actions)
+    searches = _searches(tables)
     conflicts = availability.booking_conflicts(searches, tables.products, tables.bookings)
     return deliver(conflicts, target, "booking_conflicts")
 
@@ -65,3 +66,8 @@ def assign_rooms(spark: SparkSession, source: Source, target: str | None = None)
     tables = Tables(spark, source)
     seats = seating.assign_rooms(tables.bookings, tables.products)
     return deliver(seats, target, "room_assignments")
+
+
+def _searches(tables: Tables) -> DataFrame:
+    """The searches, picked out of the feed once for the several steps that need them."""
+    return checkpointed(availability.room_searches(tables.desk_actions))

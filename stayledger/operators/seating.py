@@ -11,15 +11,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.columns import first_that_applies, or_zero
+from stayledger.functions.columns import first_that_applies, is_true, or_zero
 from stayledger.operators.availability import BOOKED, active_bookings
 from stayledger.operators.rooms import rooms_of
 from stayledger.plans.joins import lookup
 from stayledger.plans.lineage import checkpointed
 from stayledger.plans.merges import apply_updates, union_all
-from stayledger.plans.ordered import position, running
+from stayledger.plans.ordered import (
+    Ordered,
+    highest_before,
+    hot_key_rows,
+    latest,
+    position,
+    running,
+)
 
 POOL = ["warehouse_id", "category"]
+LOT = [*POOL, "lot"]
 QUEUE = ["check_in", "booking_id"]
 
 # The most bookings of one pool that a task holds at a time.
@@ -30,24 +38,26 @@ def assign_rooms(
     bookings: DataFrame, products: DataFrame, bookings_per_wave: int = BOOKINGS_PER_WAVE
 ) -> DataFrame:
     """Each sound booking with its room: its own, the free one with the least id, or none."""
-    rooms = rooms_of(products).where(F.col("warehouse_id").isNotNull())
+    in_hotels = rooms_of(products).where(F.col("warehouse_id").isNotNull())
+    rooms = in_hotels.withColumn("lot", F.lit(0).cast("long"))
     stays = lookup(
         active_bookings(bookings).where(BOOKED.is_sound()).select("booking_id", "room_id", *BOOKED),
-        rooms.select("room_id", *POOL),
+        rooms.select("room_id", *LOT),
         "room_id",
         "inner",
     )
     empty_rooms = rooms.where("active").select(
-        *POOL, "room_id", F.lit(None).cast("timestamp_ntz").alias("held_until")
+        *LOT, "room_id", F.lit(None).cast("timestamp_ntz").alias("held_until")
     )
-    long_queues = stays.groupBy(*POOL).count().where(F.col("count") > bookings_per_wave)
+    is_long = F.col("count") > _lot_size(stays, bookings_per_wave)
+    long_queues = checkpointed(stays.groupBy(*POOL).count().where(is_long))
     if long_queues.isEmpty():
         seated = _seat(stays, empty_rooms)
     else:
         queued = lookup(stays, long_queues, POOL, "left_semi")
         seated = union_all(
             _seat(lookup(stays, long_queues, POOL, "left_anti"), empty_rooms),
-            _seat_in_waves(queued, empty_rooms, bookings_per_wave),
+            _seat_long_queues(queued, empty_rooms, bookings_per_wave),
         )
     assigned = F.col("assigned_room_id")
     outcome = first_that_applies(
@@ -56,34 +66,48 @@ def assign_rooms(
     return seated.select("booking_id", assigned, outcome.alias("outcome"))
 
 
-def _seat_in_waves(stays: DataFrame, rooms: DataFrame, bookings_per_wave: int) -> DataFrame:
-    """Seat queues too long for one task a stretch at a time, handing the rooms on in between.
+def _seat_long_queues(stays: DataFrame, rooms: DataFrame, bookings_per_wave: int) -> DataFrame:
+    """Seat queues too long for one task, in lots that do not depend on each other.
 
     Of bookings that start at the same instant, no more can be seated than the pool has rooms. The
-    others are turned away up front and in parallel, which is most of an overbooked pool.
+    others are turned away up front, which is most of an overbooked pool. The rest is cut where all
+    earlier guests have left, since the rooms start empty there. Only a lot that has no such moment
+    for longer than a task can hold is seated in waves, with the rooms handed on in between.
     """
     capacity = rooms.groupBy(*POOL).agg(F.count("*").alias("rooms"))
     at_the_door = running(stays, [*POOL, "check_in"], ["booking_id"], place=position())
     at_the_door = checkpointed(lookup(at_the_door, capacity, POOL))
     has_a_chance = F.col("place") <= or_zero("rooms")
-    queue = running(
-        at_the_door.where(has_a_chance).select(stays.columns), POOL, QUEUE, place=position()
+    all_left = ~is_true(F.col("held_until") >= F.col("check_in"))
+    lot_size = _lot_size(stays, bookings_per_wave)
+    queue = checkpointed(
+        Ordered.of(at_the_door.where(has_a_chance).select(stays.columns), POOL, QUEUE)
+        .scan(place=position(), held_until=highest_before("check_out"))
+        .scan(fresh_start=latest(F.when(all_left, F.col("place") - 1)))
+        .rows.withColumn("lot", F.floor(F.col("fresh_start") / lot_size))
+        .withColumn("wave", F.expr(f"(place - 1 - lot * {lot_size}) div {bookings_per_wave}"))
     )
-    queue = checkpointed(queue)
+    lots = queue.select(LOT).distinct()
+    rooms = lookup(rooms.drop("lot"), lots, POOL, "inner")
     seated = [at_the_door.where(~has_a_chance).select(stays.columns)]
-    longest = queue.agg(or_zero(F.max("place"))).first()[0]
-    for served in range(0, longest, bookings_per_wave):
-        wave = queue.where(F.col("place").between(served + 1, served + bookings_per_wave))
-        seated.append(checkpointed(_seat(wave.drop("place"), rooms)))
-        holds = (
-            seated[-1]
-            .groupBy(F.col("assigned_room_id").alias("room_id"))
-            .agg(F.max("check_out").alias("held_until"))
-        )
-        rooms = checkpointed(apply_updates(rooms, holds, "room_id"))
+    for wave in range(queue.agg(or_zero(F.max("wave") + 1)).first()[0]):
+        if wave:
+            holds = (
+                seated[-1]
+                .groupBy("lot", F.col("assigned_room_id").alias("room_id"))
+                .agg(F.max("check_out").alias("held_until"))
+            )
+            rooms = checkpointed(apply_updates(rooms, holds, ["lot", "room_id"]))
+        waiting = queue.where(F.col("wave") == wave).select(stays.columns)
+        seated.append(checkpointed(_seat(waiting, rooms)))
     return union_all(*seated)
 
 
+def _lot_size(stays: DataFrame, bookings_per_wave: int) -> int:
+    """About how many bookings go together; a lot may overrun and still fit in one wave."""
+    return max(1, min(hot_key_rows(stays), bookings_per_wave // 2))
+
+
 def _seat(stays: DataFrame, rooms: DataFrame) -> DataFrame:
     """Stays with their ``assigned_room_id``, given rooms that may be ``held_until`` some time."""
     queue_order = [(column, "ascending") for column in QUEUE]
@@ -116,5 +140,5 @@ def _seat(stays: DataFrame, rooms: DataFrame) -> DataFrame:
 
     schema = stays.withColumn("assigned_room_id", F.lit(None).cast("long")).schema
     # Both sides descend from the products table, so one needs columns of its own.
-    pools = rooms.toDF(*rooms.columns).groupBy(*POOL)
-    return stays.groupBy(*POOL).cogroup(pools).applyInArrow(seat_pool, schema)
+    pools = rooms.toDF(*rooms.columns).groupBy(*LOT)
+    return stays.groupBy(*LOT).cogroup(pools).applyInArrow(seat_pool, schema)

@@ -100,7 +100,7 @@ class Ordered:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
-        is_hot = _in_hot_key(rows, keys, order)
+        is_hot = in_hot_key(rows, keys, order, hot_key_rows(rows))
         sliced = rows.withColumn(SLICE, F.lit(UNCUT))
         if is_hot is not None:
             # Spark picks the cuts at random, so they are saved: every reader must see the same.
@@ -163,26 +163,36 @@ def running(
     return Ordered.of(rows, keys, order).scan(**measures).rows
 
 
-def _in_hot_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of hot keys; None if there are none.
+def hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
-    The sample is a filter on a hash, which Spark pushes below joins and aggregates to the scans.
+
+def in_hot_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    identity: Sequence[str],
+    least_rows: int,
+    least_share: float = 1.0,
+) -> Column | None:
+    """A condition that holds for the rows of the hottest keys; None if no key is hot.
+
+    A hot key has over ``least_rows`` rows, and over ``least_share`` of those in an average shuffle
+    partition. At most one key per partition is named. The sample is a filter on a hash of the key
+    and ``identity``, which Spark pushes below joins and aggregates to the scans.
     """
-    settings = rows.sparkSession.conf
-    least_rows = int(settings.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     every = max(1, least_rows // SAMPLES_PER_HOT_KEY)
     fingerprint = f"xxhash64({', '.join(['0', *keys])})"
     largest = dict(
-        rows.where(F.xxhash64(*keys, *order) % every == 0)
+        rows.where(F.xxhash64(*keys, *identity) % every == 0)
         .rollup(F.expr(fingerprint))
         .count()
         .where(F.col("count") * every > least_rows)
         .orderBy(F.desc("count"))
         .take(partitions + 1)
     )
-    average_partition = largest.pop(None, 0) / partitions
-    hot = [f"{key}L" for key, samples in largest.items() if samples > average_partition]
+    enough = least_share * largest.pop(None, 0) / partitions
+    hot = [f"{key}L" for key, samples in largest.items() if samples > enough]
     return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 
 

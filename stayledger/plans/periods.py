@@ -1,6 +1,7 @@
 """Finding conflicts between periods of time without comparing every pair."""
 
 from collections.abc import Sequence
+from math import isqrt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.columns import is_true
 from stayledger.functions.dates import epoch_seconds
+from stayledger.plans.ordered import hot_key_rows, in_hot_key
 
 # Grids of time whose cells last 2**n seconds: about half an hour, 36 hours, 97 days and 17 years.
 # A period lies on the finest grid that covers it with few cells, so that a mistyped year costs no
@@ -15,6 +17,9 @@ from stayledger.functions.dates import epoch_seconds
 GRIDS = (11, 17, 23, 29)
 CELLS_PER_PERIOD = 16
 
+# Pairs grow with the square of a slot's rows, so it is crowded long before a key would be hot.
+CROWD_DIVISOR = 100
+
 START, END = 0, 1
 
 
@@ -159,6 +164,26 @@ def _in_cells(
 
 
 def _meet(left: DataFrame, right: DataFrame, on: Sequence[str], proof: Column) -> DataFrame:
+    """Join two sides by slot, with the pairs of crowded slots spread over all tasks.
+
+    A crowded slot is small going in and huge coming out, which adaptive execution cannot see. Its
+    pairs are cut into a square of tiles: a row of either side goes to one row or column of tiles.
+    """
+    key = [*on, "_slot"]
+    least_rows = hot_key_rows(left) // CROWD_DIVISOR
+    if (is_crowded := in_hot_key(left, key, left.columns, least_rows, least_share=0)) is not None:
+        partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        side = F.when(is_crowded, 2 * isqrt(partitions)).otherwise(1)
+        key += ["_across", "_down"]
+
+        def tiled(rows: DataFrame, own: str, every: str) -> DataFrame:
+            return (
+                rows.withColumn(own, F.pmod(F.hash(*rows.columns), side))
+                .withColumn(every, F.explode(F.sequence(F.lit(0), side - 1)))
+                .repartition(partitions, *key)
+            )
+
+        left, right = tiled(left, "_down", "_across"), tiled(right, "_across", "_down")
     # Size estimates ignore the growth from rows to cells and would allow too large a broadcast.
-    met = left.join(right.hint("merge"), [*on, "_slot"])
-    return met.where(proof).drop("_slot", "_left", "_right")
+    met = left.join(right.hint("merge"), key)
+    return met.where(proof).drop("_slot", "_left", "_right", "_across", "_down")
