@@ -62,8 +62,7 @@ def duplicate_folios(spark: SparkSession, source: Source, target: str | None = N
     """
     tables = Tables(spark, source)
     actions = tables.pending_actions().where(F.col("kind") == "duplicate")
-    taken = folios.folio_ids_in_use(*tables.having("folio_id"))
-    copies = folios.duplicate_folios(actions, tables.folios, taken)
+    copies = folios.duplicate_folios(actions, tables.folios, tables.ids_in_use("folios"))
     if target:
         with publishing(spark, target) as out:
             out.replace("folios", union_all(tables.folios, copies.drop("action_id")))
@@ -100,19 +99,20 @@ def restricted_deletes(spark: SparkSession, source: Source, target: str | None =
     """
     tables = Tables(spark, source)
     blockers = {"folio": unique_payments(tables.payments, "folio_id"), "vehicle": tables.invoices}
-    per_type, survivors = [], {}
+    per_type, deleted = [], {}
     for record_type, dependents in blockers.items():
         table, key = f"{record_type}s", f"{record_type}_id"
         records = getattr(tables, table)
         requested = targets_of(tables.desk_actions, f"delete_{record_type}", key)
         decided = folios.restricted_deletes(requested, records, dependents, key)
-        survivors[table] = records.join(decided.where("outcome = 'deleted'"), key, "left_anti")
+        deleted[table] = decided.where("outcome = 'deleted'").select(key)
         labelled = decided.select(F.lit(record_type).alias("record_type"), "*")
         per_type.append(labelled.withColumnRenamed(key, "record_id"))
     outcomes = union_all(*per_type)
     if target:
         with publishing(spark, target) as out:
-            for table, rows in survivors.items():
-                out.replace(table, rows)
+            for table, ids in deleted.items():
+                out.replace(table, getattr(tables, table).join(ids, ids.columns, "left_anti"))
+            tables.record_removed(out, **deleted)
             out.replace("blocked_deletes", outcomes.where("outcome = 'blocked'"))
     return outcomes

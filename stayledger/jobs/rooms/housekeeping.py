@@ -7,7 +7,7 @@ from stayledger.operators.feeds import actions_of, presses_of
 from stayledger.operators.stays import departures
 from stayledger.sources.snapshots import deliver, publishing
 from stayledger.sources.tables import Source, Tables
-from stayledger.streaming.status_history import REPORTS, SPELLS, record_reports
+from stayledger.streaming.status_history import SPELLS, record_reports, unseen_reports
 
 
 def room_status_board(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -54,9 +54,8 @@ def room_status_history(
     reports = housekeeping.status_reports(Tables(spark, source).desk_actions).distinct()
     if target:
         with publishing(spark, target) as out:
-            unseen = reports.join(out.read(REPORTS, like=reports), "action_id", "left_anti")
-            record_reports(unseen, out)
-            spells = out.read(SPELLS)
+            record_reports(unseen_reports(reports, out), out)
+        spells = out.read(SPELLS)
     else:
         spells = housekeeping.status_spells(reports)
     return spells.select("room_id", "spell_no", "status", "valid_from", "valid_to", "reports")

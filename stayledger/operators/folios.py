@@ -12,7 +12,7 @@ from stayledger.functions.states import REACHABLE_FOLIO_STATES, action_flags, le
 from stayledger.operators.feeds import actions_of
 from stayledger.plans.graphs import chain_ends
 from stayledger.plans.joins import flagged_lookup, lookup
-from stayledger.plans.merges import union_all, update_targets, with_fresh_ids
+from stayledger.plans.merges import update_targets, with_fresh_ids
 from stayledger.plans.ordered import latest, running
 
 EDITABLE_COLUMNS = ("notes", "hotel_policy", "invoice_status")
@@ -158,18 +158,6 @@ def new_folio_values() -> dict[str, Column]:
     }
 
 
-def folio_ids_in_use(*tables: DataFrame) -> DataFrame:
-    """Ids that a new folio must avoid, lest it inherit rows that point at a folio now gone."""
-    return union_all(
-        *(
-            table.select(F.col(column).alias("folio_id"))
-            for table in tables
-            for column in ("folio_id", "copied_from")
-            if column in table.columns
-        )
-    )
-
-
 def duplicate_folios(
     desk_actions: DataFrame, folios: DataFrame, ids_in_use: DataFrame
 ) -> DataFrame:

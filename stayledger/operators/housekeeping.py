@@ -10,11 +10,9 @@ from stayledger.functions.dates import month_of, seconds_between
 from stayledger.functions.states import ROOM_STATUSES
 from stayledger.plans.joins import lookup
 from stayledger.plans.lineage import checkpointed
+from stayledger.plans.merges import union_all
 from stayledger.plans.ordered import Ordered, following, position, previous, running, total
 
-# A spell is identified by its first report. Filters on these columns reach the stored files.
-SPELL_KEY = ("room_id", "valid_from", "action_id")
-
 
 class SpellChanges(NamedTuple):
     """Spells to take out of a history, and the spells that take their place."""
@@ -52,28 +50,38 @@ def status_spells(reports: DataFrame) -> DataFrame:
     )
 
 
-def merge_reports(spells: DataFrame, all_reports: DataFrame, arrived: DataFrame) -> SpellChanges:
+def merge_reports(spells: DataFrame, reports: DataFrame, arrived: DataFrame) -> SpellChanges:
     """How a history of ``spells`` changes by the reports that have ``arrived`` since.
 
     Only the end of a room's history is rebuilt, from the spell that its earliest new report falls
-    in. That is the current spell, unless the report is late. ``all_reports`` includes the new ones.
+    in. That is the current spell, unless the report is late. ``reports`` includes the new ones.
+    Neither it nor ``spells`` needs anything that was over before the earliest new report: the start
+    of an interrupted spell stands in for all its reports up to then.
     """
-    earliest = arrived.groupBy("room_id").agg(F.min("ts").alias("earliest"))
-    outdated = lookup(spells, earliest, "room_id", "inner").where(
-        F.col("valid_to").isNull() | (F.col("valid_to") >= F.col("earliest"))
+    news = arrived.groupBy("room_id").agg(F.min("ts").alias("earliest"), F.count("*").alias("new"))
+    earliest, new = F.col("earliest"), F.col("new")
+    outdated = checkpointed(
+        lookup(spells, news, "room_id", "inner").where(
+            F.col("valid_to").isNull() | (F.col("valid_to") >= earliest)
+        )
     )
-    interrupted = outdated.where(F.col("valid_from") < F.col("earliest")).select(
-        "room_id",
-        F.struct(F.col("valid_from").alias("ts"), "action_id").alias("resume_at"),
-        (F.col("spell_no") - 1).alias("spells_kept"),
+    is_interrupted = F.col("valid_from") < earliest
+    stand_ins = outdated.where(is_interrupted).withColumnRenamed("valid_from", "ts")
+    later = lookup(reports, news, "room_id", "inner").where(F.col("ts") >= earliest)
+    tail = checkpointed(union_all(later, stand_ins).select(reports.columns))
+
+    before = outdated.groupBy("room_id").agg(
+        (F.min("spell_no") - 1).alias("spells_kept"), (F.sum("reports") + F.max(new)).alias("due")
     )
-    resume = earliest.join(interrupted, "room_id", "left")
-    tail = lookup(all_reports, resume, "room_id", "inner").where(
-        F.col("resume_at").isNull() | (F.struct("ts", "action_id") >= F.col("resume_at"))
+    carried = before.join(tail.groupBy("room_id").count(), "room_id")
+    left_out = F.when(F.col("spell_no") == 1, F.col("due") - F.col("count"))
+    rebuilt = lookup(status_spells(tail), carried, "room_id").withColumns(
+        {
+            "spell_no": F.col("spell_no") + or_zero("spells_kept"),
+            "reports": F.col("reports") + or_zero(left_out),
+        }
     )
-    rebuilt = lookup(status_spells(tail.select(all_reports.columns)), interrupted, "room_id")
-    renumbered = rebuilt.withColumn("spell_no", F.col("spell_no") + or_zero("spells_kept"))
-    return SpellChanges(outdated.select(spells.columns), renumbered.select(spells.columns))
+    return SpellChanges(outdated.select(spells.columns), rebuilt.select(spells.columns))
 
 
 def housekeeping_turnaround(spells: DataFrame, products: DataFrame) -> DataFrame:

@@ -67,16 +67,11 @@ def import_rooms(room_records: DataFrame, products: DataFrame) -> DataFrame:
     return room_defaults(rooms).fillna({"active": True})
 
 
-def upsert_rooms(products: DataFrame, imported: DataFrame) -> DataFrame:
+def upsert_rooms(products: DataFrame, imported: DataFrame, ids_in_use: DataFrame) -> DataFrame:
     """The products table with the known rooms of ``imported`` updated and the new ones added."""
     rooms = imported.drop("amenities").withColumn("kind", F.lit("room"))
-    is_new = F.col("product_id").isNull()
-    added = with_fresh_ids(
-        rooms.where(is_new),
-        "product_id",
-        ["warehouse_id", "external_id"],
-        taken=products.select("product_id"),
-    )
+    is_new, in_order = F.col("product_id").isNull(), ["warehouse_id", "external_id"]
+    added = with_fresh_ids(rooms.where(is_new), "product_id", in_order, ids_in_use)
     return union_all(apply_updates(products, rooms.where(~is_new), "product_id"), added)
 
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from stayledger.plans.joins import Key, flagged_lookup, key_columns, lookup
 from stayledger.plans.ordered import position, running
 
+# Records made here are numbered far above those of the hotels' own systems, which go on counting.
+FIRST_FRESH_ID = 10**15
+
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -58,7 +61,16 @@ def replace_groups(table: DataFrame | None, rows: DataFrame, key: Key) -> DataFr
 def with_fresh_ids(
     rows: DataFrame, column: str, order: Sequence[str], taken: DataFrame
 ) -> DataFrame:
-    """Number rows in ``order``, starting above every id in the one column of ``taken``."""
-    highest = taken.agg(F.greatest(F.max(taken.columns[0]), F.lit(0))).scalar()
+    """Give rows, in ``order``, the ids from ``FIRST_FRESH_ID`` up that are not among ``taken``.
+
+    Nothing depends on the highest id in use, so a stray one can neither overflow nor be reused.
+    """
+    number = F.col("_number")
     numbered = running(rows, [], order, _number=position())
-    return numbered.withColumn(column, highest + F.col("_number")).drop("_number")
+    blocked = taken.toDF("id").where(F.col("id") >= FIRST_FRESH_ID).distinct()
+    if not (skipped := blocked.count()):
+        return numbered.withColumn(column, number + (FIRST_FRESH_ID - 1)).drop("_number")
+    enough = rows.sparkSession.range(FIRST_FRESH_ID, FIRST_FRESH_ID + rows.count() + skipped)
+    free = running(enough.join(blocked, "id", "left_anti"), [], ["id"], _number=position())
+    paired = numbered.join(free.select(number, F.col("id").alias("_fresh")), "_number")
+    return paired.withColumn(column, F.col("_fresh")).drop("_number", "_fresh")

@@ -1,9 +1,12 @@
 """A Spark session with the settings the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -29,16 +32,28 @@ def build_session(
     """Start a session. Master, memory and a cluster's shuffle width come from ``spark-submit``."""
     settings = {**SETTINGS, **(overrides or {})}
     spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
-    fit_shuffles_to_machine(spark)
+    if _has_no_local_width(spark):
+        spark.conf.set(SHUFFLE_WIDTH, spark.sparkContext.defaultParallelism)
     return spark
 
 
-def fit_shuffles_to_machine(spark: SparkSession) -> None:
-    """Give a local session that has not chosen a shuffle width one partition per core.
+@contextmanager
+def shuffles_fitted_to_machine(spark: SparkSession) -> Iterator[None]:
+    """For a moment, give a local session that has chosen no shuffle width a partition per core.
 
-    Adaptive execution cannot merge a stream's partitions, and by default each batch would open and
-    save 200 state stores.
+    A stream keeps the settings it was started with. Adaptive execution cannot merge its partitions,
+    and by default each batch would open and save 200 state stores.
     """
-    width, context = "spark.sql.shuffle.partitions", spark.sparkContext
-    if context.master.startswith("local") and spark.conf.get(width, None) is None:
-        spark.conf.set(width, context.defaultParallelism)
+    if not _has_no_local_width(spark):
+        yield
+        return
+    spark.conf.set(SHUFFLE_WIDTH, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_WIDTH)
+
+
+def _has_no_local_width(spark: SparkSession) -> bool:
+    is_local = spark.sparkContext.master.startswith("local")
+    return is_local and spark.conf.get(SHUFFLE_WIDTH, None) is None

@@ -1,6 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
 import re
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,31 @@ class Folder:
         paths = self._arrays.toString(self._hadoop.FileUtil.stat2Paths(entries))
         return sorted(re.findall(rf"/({pattern})(?=,|}}$)", paths))
 
+    def files(self, name: str = "") -> Iterator[str]:
+        """The path of every file at or below a name, hidden ones too."""
+        found = self._files.listFiles(self._resolve(name), True)
+        while found.hasNext():
+            yield found.next().getPath().toString()
+
+    def describe(self, name: str) -> str:
+        """A text that changes when the files at or below a name do."""
+        entries = self._arrays.toString(self._files.listStatus(self._resolve(name)))
+        details = re.findall(r"path=(.*?); isDirectory=.*?modification_time=(\d+)", entries)
+        summary = self._files.getContentSummary(self._resolve(name))
+        return f"{sorted(details)} {summary.getFileCount()} {summary.getLength()}"
+
+    def qualified(self, name: str = "") -> str:
+        """A path as :meth:`files` gives it: absolute, and with its file system."""
+        return self._files.makeQualified(self._resolve(name)).toString()
+
+    def copy_here(self, path: str, name: str) -> str:
+        """Copy a file, from any file system, to a new name in this folder."""
+        original, settings = self._hadoop.Path(path), self._files.getConf()
+        ends = original.getFileSystem(settings), original, self._files, self._resolve(name)
+        moves = overwrites = False
+        self._hadoop.FileUtil.copy(*ends, moves, overwrites, settings)
+        return self.qualified(name)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._resolve(name))
         try:

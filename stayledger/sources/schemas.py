@@ -55,6 +55,29 @@ TABLES = {
         raw_line string""",
 }
 
+# For the tables that jobs add records to, the columns that point at their ids.
+REFERENCES = {
+    "folios": [
+        ("folios", "copied_from"),
+        ("folio_lines", "folio_id"),
+        ("bookings", "folio_id"),
+        ("payments", "folio_id"),
+        ("invoices", "folio_id"),
+        ("restaurant_orders", "folio_id"),
+        ("desk_actions", "folio_id"),
+    ],
+    "products": [
+        ("folio_lines", "product_id"),
+        ("bookings", "room_id"),
+        ("desk_actions", "room_id"),
+    ],
+    "invoices": [
+        ("folio_lines", "invoice_id"),
+        ("payments", "invoice_ids"),
+        ("desk_actions", "invoice_id"),
+    ],
+}
+
 TEXT = StringType()
 FLAG = BooleanType()
 INTEGER = IntegerType()

@@ -5,29 +5,31 @@ a new subfolder and then adds one small manifest that names the folders of every
 
     _manifests/00000002.json
     v00000002-5f1c09aa/folios/part-*.parquet
-    v00000002-5f1c09aa/folio_lines/part-*.parquet
+    v00000002-5f1c09aa/live_folio_balances/segment=12/part-*.parquet
 
-Readers follow the highest manifest. A run that stops early leaves no manifest, and so no trace.
-A folder takes one writer at a time.
+Readers follow the highest manifest, and a table is simply the rows in its folders. A run that stops
+early leaves no manifest, and so no trace. A folder takes one writer at a time.
+
+A table that takes many small changes is kept in numbered *segments*, such as weeks, with a folder
+for each. A change rewrites the segments that it touches and does not open the others.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stayledger.plans.joins import lookup
+from stayledger.plans.lineage import checkpointed
 from stayledger.plans.merges import union_all
 from stayledger.sources.folders import Folder
+from stayledger.sources.segments import segments_of
 
 MANIFESTS = "_manifests"
-
-# This many parts of one tier become one part of the next. A table that takes many small changes
-# so keeps few parts, and no change has to rewrite the whole table.
-PARTS_PER_TIER = 8
+SEGMENT = "segment"
 
 
 class Snapshot:
@@ -47,17 +49,21 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """A table's rows. Before its first write, no rows in the shape of ``like``."""
+    def read(
+        self, name: str, like: DataFrame | None = None, segments: Container[int] | None = None
+    ) -> DataFrame:
+        """A table's rows, or some segments'. Before its first write, none, shaped as ``like``."""
         if name in self:
             parts = self.tables[name]["parts"]
-            return self._combine(name, parts, keep_removals=False).drop("_removed")
+            if segments is not None:
+                parts = [part for part in parts if part[SEGMENT] in segments]
+            return self._read(name, parts)
         if like is None:
             raise KeyError(f"{self.folder.location} holds no table {name!r}")
         return like.limit(0)
 
     def paths(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table, oldest first."""
+        """The Parquet folders that make up a table."""
         return [self.folder.path(part["path"]) for part in self.tables[name]["parts"]]
 
     def unused_paths(self) -> list[str]:
@@ -71,107 +77,109 @@ class Snapshot:
             if name < _version_prefix(self.version) and name not in used
         ]
 
-    def _read_part(self, name: str, part: dict) -> DataFrame:
+    def _read(self, name: str, parts: list[dict]) -> DataFrame:
         schema = StructType.fromJson(self.tables[name]["schema"])
-        rows = self.spark.read.schema(schema).parquet(self.folder.path(part["path"]))
-        return rows.select(schema.names)
-
-    def _combine(self, name: str, parts: list[dict], keep_removals: bool) -> DataFrame:
-        key = self.tables[name]["key"]
-        frames = [self._read_part(name, part) for part in parts]
-        if not key:
-            return union_all(*frames)
-        rows = frames[0]
-        if len(frames) > 1:
-            newest_first = Window.partitionBy(*key).orderBy(F.desc("_part"), "_removed")
-            rows = (
-                union_all(*(frame.withColumn("_part", F.lit(n)) for n, frame in enumerate(frames)))
-                .withColumn("_age", F.row_number().over(newest_first))
-                .where(F.col("_age") == 1)
-                .drop("_part", "_age")
-            )
-        return rows if keep_removals else rows.where(~F.col("_removed"))
+        reader = self.spark.read.schema(schema)
+        paths = [self.folder.path(part["path"]) for part in parts]
+        if self.tables[name]["split_by"]:
+            return union_all(*map(reader.parquet, paths)).select(schema.names)
+        return reader.parquet(*paths)
 
 
 class Draft(Snapshot):
     """The next snapshot of a folder. It sees its own changes; nobody else does until published.
 
-    Each change is written at once and returns its rows as read back, so later steps of a job can
-    build on them without computing them again.
+    Each change is written at once and returns its rows as stored, so later steps of a job can build
+    on them without computing them again. A draft changes each table at most once.
+
+    ``attempt``, eight hex digits that stand for a run's input, lets the run resume: tables that a
+    stopped run with the same digits finished are taken over instead of being computed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, attempt: str | None = None):
         super().__init__(spark, folder)
         self.version += 1
-        self._subfolder = _version_prefix(self.version) + uuid4().hex[:8]
+        self._resumes = attempt is not None
+        self._subfolder = _version_prefix(self.version) + (attempt or uuid4().hex[:8])
 
     def replace(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, with one subfolder per value of ``split_by``."""
+        self.drop(name)
+        return self.append(name, rows, split_by)
+
+    def drop(self, name: str) -> None:
         self.tables.pop(name, None)
-        return self._add_part(name, rows, (), split_by)
 
     def append(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table."""
-        return self._add_part(name, rows, (), split_by)
+        parts = self._parts(name, rows, split_by)
+        parts.append({"path": self._write(name, rows, split_by)})
+        return self._read(name, parts[-1:])
 
     def insert_new(
         self, name: str, rows: DataFrame, key: Sequence[str], split_by: Sequence[str] = ()
     ) -> DataFrame:
         """Add the rows whose key the table does not hold yet."""
         if name in self:
-            rows = rows.join(self.read(name), list(key), "left_anti").select(rows.columns)
+            rows = lookup(rows, self.read(name).select(*key), key, "left_anti")
         return self.append(name, rows, split_by)
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        segment: Column,
+        remove: DataFrame | None = None,
     ) -> DataFrame:
-        """Take the keys in ``remove`` out of a table, then add or replace ``rows`` by key."""
-        changes = rows.withColumn("_removed", F.lit(False))
-        if remove is not None and name in self:
-            removals = remove.select(*key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        written = self._add_part(name, changes, key, ())
-        return written.where(~F.col("_removed")).drop("_removed")
+        """Take the rows in ``remove`` out of a segmented table, then add or replace ``rows``.
+
+        ``segment`` must give the same number for all rows that ever have the same key.
+        """
+        parts, merged, touched = self._parts(name, rows, ()), rows, set()
+        if has_history := bool(parts):
+            rows = checkpointed(rows)
+            changed = rows if remove is None else union_all(rows, checkpointed(remove))
+            touched = segments_of(changed, segment)
+            stored = self.read(name, segments=touched)
+            merged = lookup(stored, changed.select(*key), key, "left_anti").unionByName(rows)
+        path = self._write(name, merged.withColumn(SEGMENT, segment), [SEGMENT])
+        parts[:] = [part for part in parts if part[SEGMENT] not in touched] + [
+            {"path": f"{path}/{folder}", SEGMENT: int(folder.partition("=")[2])}
+            for folder in self.folder.names_like(rf"{SEGMENT}=\d+", path)
+        ]
+        return rows if has_history else self.read(name)
 
     def publish(self) -> None:
         manifest = {"version": self.version, "tables": self.tables, "marks": self.marks}
         self.folder.create_text(f"{MANIFESTS}/{self.version:08d}.json", json.dumps(manifest))
 
-    def _add_part(
-        self, name: str, rows: DataFrame, key: Sequence[str], split_by: Sequence[str]
-    ) -> DataFrame:
-        layout = {"schema": rows.schema.jsonValue(), "key": list(key), "split_by": list(split_by)}
-        table = self.tables.setdefault(name, {**layout, "parts": []})
-        same_columns = StructType.fromJson(table["schema"]).simpleString() == (
-            rows.schema.simpleString()
-        )
-        if not same_columns or table["key"] != layout["key"]:
-            raise ValueError(f"table {name!r} was published with other columns or another key")
-        part = self._write(name, rows, tier=0)
-        table["parts"].append(part)
-        self._merge_small_parts(name)
-        return self._read_part(name, part)
-
-    def _merge_small_parts(self, name: str) -> None:
-        parts = self.tables[name]["parts"]
-        while len(parts) >= PARTS_PER_TIER and parts[-PARTS_PER_TIER]["tier"] == parts[-1]["tier"]:
-            has_older = len(parts) > PARTS_PER_TIER
-            merged = self._combine(name, parts[-PARTS_PER_TIER:], keep_removals=has_older)
-            parts[-PARTS_PER_TIER:] = [self._write(name, merged, parts[-1]["tier"] + 1)]
-
-    def _write(self, name: str, rows: DataFrame, tier: int) -> dict:
-        path = f"{self._subfolder}/{name}" + (f"-merged-{tier}" if tier else "")
-        split_by = self.tables[name]["split_by"]
+    def _parts(self, name: str, rows: DataFrame, split_by: Sequence[str]) -> list[dict]:
+        layout = {"schema": rows.schema.jsonValue(), "split_by": list(split_by), "parts": []}
+        table = self.tables.setdefault(name, layout)
+        if StructType.fromJson(table["schema"]).simpleString() != rows.schema.simpleString():
+            raise ValueError(f"table {name!r} was published with other columns")
+        return table["parts"]
+
+    def _write(self, name: str, rows: DataFrame, split_by: Sequence[str]) -> str:
+        path = f"{self._subfolder}/{name}"
+        receipt = f"{path}.finished"
+        if self._resumes:
+            if self.folder.has(receipt):
+                return self.folder.read_text(receipt)
+            path = f"{path}-{uuid4().hex[:8]}"
         if split_by:
             rows = rows.hint("rebalance", *split_by)
         rows.write.partitionBy(*split_by).parquet(self.folder.path(path))
-        return {"path": path, "tier": tier}
+        if self._resumes:
+            self.folder.create_text(receipt, path)
+        return path
 
 
 @contextmanager
-def publishing(spark: SparkSession, folder: str) -> Iterator[Draft]:
+def publishing(spark: SparkSession, folder: str, attempt: str | None = None) -> Iterator[Draft]:
     """Collect changes to a folder's tables, and publish them together if nothing fails."""
-    draft = Draft(spark, folder)
+    draft = Draft(spark, folder, attempt)
     yield draft
     draft.publish()
 

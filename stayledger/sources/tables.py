@@ -1,16 +1,22 @@
 """The input of a job: the chain's tables, found by name in one or more folders."""
 
 from collections.abc import Sequence
+from hashlib import sha256
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from stayledger.sources.schemas import TABLES
+from stayledger.plans.joins import lookup
+from stayledger.plans.merges import union_all
+from stayledger.sources.schemas import REFERENCES, TABLES
 from stayledger.sources.snapshots import Draft, Snapshot
 
 Source = str | PathLike | Sequence[str | PathLike]
 
 APPLIED_ACTIONS = "applied_actions"
+REMOVED_RECORDS = "removed_records"
 
 
 def source_folders(source: Source) -> list[str]:
@@ -21,8 +27,9 @@ class Tables:
     """Reads ``tables.folios``, ``tables.payments`` and so on with their declared schemas.
 
     A folder is an extract, with one ``<table>.parquet`` file or directory per table, or the target
-    of an earlier job. Given several folders, the last one that holds a table supplies it, so
-    ``[extract, changes]`` is the extract as those jobs left it.
+    of an earlier job. Given several folders, a record comes from the last one that holds it, so
+    ``[extract, changes]`` is the extract as those jobs left it, plus whatever the extract has
+    gained since. Records that a job deleted stay deleted, and an extract hides all before it.
     """
 
     def __init__(self, spark: SparkSession, source: Source):
@@ -40,18 +47,44 @@ class Tables:
 
     def find(self, name: str) -> DataFrame | None:
         """A table of the extract or one that a job published; None if no folder holds it."""
-        for layer in self._layers:
-            if name in layer:
-                return layer.read(name)
-            if name in TABLES and layer.folder.has(f"{name}.parquet"):
+        table = None
+        for layer in reversed(self._suppliers(name)):
+            if name not in layer:
                 path = layer.folder.path(f"{name}.parquet")
-                return self.spark.read.schema(TABLES[name]).parquet(path)
-        return None
+                table = self.spark.read.schema(TABLES[name]).parquet(path)
+            elif table is None:
+                table = layer.read(name)
+            else:
+                newer = layer.read(name)
+                settled = newer.select(newer.columns[0])
+                if REMOVED_RECORDS in layer:
+                    settled = settled.union(_removed_from(name, layer.read(REMOVED_RECORDS)))
+                table = union_all(newer, lookup(table, settled, newer.columns[0], "left_anti"))
+        return table
 
-    def having(self, column: str) -> list[DataFrame]:
-        """Those of the chain's tables that are present and have a column."""
-        found = (self.find(name) for name, schema in TABLES.items() if column in schema.split())
-        return [table for table in found if table is not None]
+    def fingerprint(self, *names: str) -> str:
+        """A digest that changes whenever the files behind any of these tables do."""
+        descriptions = [
+            layer.paths(name) if name in layer else layer.folder.describe(f"{name}.parquet")
+            for name in names
+            for layer in self._suppliers(name)
+        ]
+        return sha256(repr(descriptions).encode()).hexdigest()
+
+    def ids_in_use(self, name: str) -> DataFrame:
+        """The ids that a table has or had, and any that the tables present point at in it.
+
+        A new record must avoid them all, or it would inherit the rows that name a record now gone.
+        """
+        own = getattr(self, name)
+        ids = [own.select(own.columns[0])]
+        for table, column in REFERENCES.get(name, ()):
+            if (rows := self.find(table)) is not None:
+                is_list = isinstance(rows.schema[column].dataType, ArrayType)
+                ids.append(rows.select(F.explode(column) if is_list else column))
+        if (removed := self.find(REMOVED_RECORDS)) is not None:
+            ids.append(_removed_from(name, removed))
+        return union_all(*(column.toDF("id") for column in ids))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table of the extract as a stream of the files that arrive in it."""
@@ -77,6 +110,30 @@ class Tables:
         earlier = self.find(APPLIED_ACTIONS)
         out.replace(APPLIED_ACTIONS, applied if earlier is None else earlier.unionByName(applied))
 
+    def record_removed(self, out: Draft, **ids: DataFrame) -> None:
+        """Note, by table, the ids of deleted records, lest the extract bring them back."""
+        removed = [
+            rows.select(F.lit(name).alias("table"), F.col(rows.columns[0]).alias("id"))
+            for name, rows in ids.items()
+        ]
+        if (earlier := self.find(REMOVED_RECORDS)) is not None:
+            removed.append(earlier)
+        out.replace(REMOVED_RECORDS, union_all(*removed))
+
+    def _suppliers(self, name: str) -> list[Snapshot]:
+        """The folders that a table is read from, the last one first."""
+        found = []
+        for layer in self._layers:
+            if name in layer or name in TABLES and layer.folder.has(f"{name}.parquet"):
+                found.append(layer)
+                if name not in layer or name not in TABLES:
+                    break
+        return found
+
     def _missing(self, name: str) -> FileNotFoundError:
         folders = ", ".join(layer.folder.location for layer in self._layers)
         return FileNotFoundError(f"no table {name!r} in {folders}")
+
+
+def _removed_from(name: str, removed: DataFrame) -> DataFrame:
+    return removed.where(F.col("table") == name).select("id")

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.functions.dates import block_start, hours, timestamp
+from stayledger.functions.dates import block_start, hours
 from stayledger.functions.money import line_net, line_tax, money, money_sum, stored_total
 from stayledger.operators.feeds import actions_of, unique_payments
 from stayledger.operators.payments import non_draft_payments, takings
 from stayledger.plans.joins import lookup
 from stayledger.plans.merges import union_all
 from stayledger.plans.ordered import running, total
+from stayledger.sources.segments import segments_of, week_of
 from stayledger.sources.snapshots import Draft
 from stayledger.sources.tables import Source, Tables
 from stayledger.streaming.runner import CATCH_UP, LiveTable, Pace, maintain
@@ -36,12 +37,14 @@ SHIFTS = LiveTable(
     """warehouse_id bigint, currency string, shift_start timestamp_ntz, payments bigint,
     received decimal(18,2), paid_out decimal(18,2)""",
     key=["warehouse_id", "currency", "shift_start"],
+    dated_by="shift_start",
 )
 CHECKOUTS = LiveTable(
     "live_checkout_payments",
     """action_id bigint, folio_id bigint, checkout_at timestamp_ntz, payments bigint,
     amount_paid decimal(18,2), unpaid boolean""",
     key=["action_id"],
+    dated_by="checkout_at",
 )
 
 
@@ -111,7 +114,7 @@ def stream_checkout_payments(
     """Match check-outs to the payments taken within two hours, and flag those with none.
 
     A stream-to-stream outer join could not take its flag back when a payment comes late. Both
-    feeds are therefore kept in a table, and the check-outs near each batch are matched again.
+    feeds are therefore kept by week, and the check-outs near each batch are matched again.
     """
     tables = Tables(spark, source)
     actions = tables.stream("desk_actions", pace.files_per_batch)
@@ -125,17 +128,19 @@ def stream_checkout_payments(
 
 
 def _match_checkouts(events: DataFrame, out: Draft) -> None:
-    arrived = out.append("checkout_events", events)
-    reach, ts = hours(CHECKOUT_REACH_HOURS), F.col("ts")
-    earliest, latest = map(timestamp, arrived.agg(F.min(ts), F.max(ts)).first())
-    # A new row affects check-outs within reach, and those need the payments within their reach.
-    recent = out.read("checkout_events").where(ts.between(earliest - reach * 2, latest + reach * 2))
-    touched = arrived.groupBy("folio_id").agg(F.min(ts).alias("first"), F.max(ts).alias("last"))
-    margin = F.when(F.col("action_id").isNotNull(), reach).otherwise(reach * 2)
-    affected = lookup(recent, touched, "folio_id", "inner").where(
-        ts.between(F.col("first") - margin, F.col("last") + margin)
+    """Match again the check-outs within a block of time of a new row, a block being the reach."""
+    arrived = out.upsert("checkout_events", events, ["action_id", "payment_id"], week_of("ts"))
+    block, step = block_start("ts", CHECKOUT_REACH_HOURS), F.col("step")
+    nearby = (
+        arrived.withColumn("step", F.explode(F.sequence(F.lit(-2), F.lit(2))))
+        .groupBy("folio_id", (block + hours(CHECKOUT_REACH_HOURS) * step).alias("block"))
+        .agg(F.min(F.abs(step)).alias("distance"))
     )
-    CHECKOUTS.upsert(_payments_around_checkouts(affected), out)
+    recent = out.read("checkout_events", segments=segments_of(nearby, week_of("block")))
+    # Those check-outs need the payments of one block more on either side.
+    affected = lookup(recent.withColumn("block", block), nearby, ["folio_id", "block"], "inner")
+    needed = affected.where("distance <= 1 OR action_id IS NULL")
+    CHECKOUTS.upsert(_payments_around_checkouts(needed), out)
 
 
 def _payments_around_checkouts(events: DataFrame) -> DataFrame:

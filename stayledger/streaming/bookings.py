@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.functions.columns import or_zero
-from stayledger.functions.dates import timestamp
 from stayledger.operators.availability import (
     BOOKED,
     WANTED,
@@ -16,11 +15,15 @@ from stayledger.operators.feeds import presses_of
 from stayledger.operators.stays import extend_stays
 from stayledger.plans.conflict_counts import count_earlier_conflicts
 from stayledger.plans.joins import lookup
-from stayledger.plans.periods import Period
+from stayledger.plans.lineage import checkpointed
+from stayledger.sources.segments import period_segment, segments_meeting, segments_of
 from stayledger.sources.snapshots import Draft
 from stayledger.sources.tables import Source, Tables
 from stayledger.streaming.runner import CATCH_UP, LiveTable, Pace, maintain
 
+SEARCHED_BOOKINGS = "searched_bookings"
+CLAIMS = "room_claims"
+
 ANSWERS = LiveTable(
     "live_search_answers",
     "action_id bigint, rooms bigint, free_rooms bigint, lowest_price decimal(18,2)",
@@ -41,13 +44,22 @@ ALERTS = LiveTable(
 def stream_room_searches(
     spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Answer each room search once, with the number of free rooms and their lowest price."""
+    """Answer each room search once, with the number of free rooms and their lowest price.
+
+    The bookings are filed by date in the target, anew whenever a run finds their files changed, and
+    a batch reads only the dates that it asks about.
+    """
     tables = Tables(spark, source)
+    edition, claims = tables.fingerprint("bookings"), _claims(tables.bookings)
 
     def answer(searches: DataFrame, out: Draft) -> None:
+        if out.marks.get(SEARCHED_BOOKINGS) != edition:
+            out.drop(SEARCHED_BOOKINGS)
+            out.upsert(SEARCHED_BOOKINGS, claims, ["booking_id"], period_segment(BOOKED))
+            out.marks[SEARCHED_BOOKINGS] = edition
         arrived = ANSWERS.staged(searches, out)
-        nearby = _within_span(tables.bookings, arrived, WANTED)
-        out.append(ANSWERS.name, free_room_counts(arrived, tables.products, nearby))
+        nearby = out.read(SEARCHED_BOOKINGS, segments=segments_meeting(arrived, WANTED))
+        ANSWERS.upsert(free_room_counts(arrived, tables.products, nearby), out)
 
     searches = room_searches(tables.stream("desk_actions", pace.files_per_batch))
     return maintain(ANSWERS, searches, target, pace, answer)
@@ -74,8 +86,12 @@ def stream_double_booking_alerts(
 ) -> DataFrame:
     """Warn of each booking that claims a room which a booking with a smaller id holds."""
     bookings = Tables(spark, source).stream("bookings", pace.files_per_batch)
-    claims = active_bookings(bookings).where(F.col("room_id").isNotNull())
-    return maintain(ALERTS, claims.select("booking_id", "room_id", *BOOKED), target, pace, _alert)
+    return maintain(ALERTS, _claims(bookings), target, pace, _alert)
+
+
+def _claims(bookings: DataFrame) -> DataFrame:
+    claiming = active_bookings(bookings).where(F.col("room_id").isNotNull())
+    return claiming.select("booking_id", "room_id", *BOOKED, "status")
 
 
 def _alert(claims: DataFrame, out: Draft) -> None:
@@ -84,13 +100,14 @@ def _alert(claims: DataFrame, out: Draft) -> None:
     These are the conflicts among the new bookings and their neighbours in room and time, less
     those that the neighbours already had among themselves.
     """
-    earlier = out.read("room_claims") if "room_claims" in out else None
-    arrived = out.append("room_claims", claims)
+    arrived = ALERTS.staged(claims, out)
     compared = arrived.withColumn("sign", F.lit(1))
-    if earlier is not None:
+    if CLAIMS in out:
+        earlier = out.read(CLAIMS, segments=segments_meeting(arrived, BOOKED))
         twice = _neighbours(earlier, arrived).withColumn("sign", F.explode(F.lit([1, -1])))
         compared = compared.unionByName(twice)
-    added = (
+    out.upsert(CLAIMS, arrived, ["booking_id"], period_segment(BOOKED))
+    added = checkpointed(
         count_earlier_conflicts(compared, BOOKED, ["room_id", "sign"], "booking_id")
         .groupBy("booking_id", "room_id")
         .agg(
@@ -99,7 +116,7 @@ def _alert(claims: DataFrame, out: Draft) -> None:
         )
         .where(F.col("conflicts") > 0)
     )
-    raised = out.read(ALERTS.name, like=added).join(added, "booking_id", "left_semi")
+    raised = out.read(ALERTS.name, like=added, segments=segments_of(added, ALERTS.segment()))
     before = raised.select("booking_id", F.struct("conflicts", "first_booking_id").alias("before"))
     alerts = added.join(before, "booking_id", "left").withColumns(
         {
@@ -115,18 +132,7 @@ def _neighbours(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     first, last = F.least(*BOOKED), F.greatest(*BOOKED)
     spans = arrived.groupBy("room_id").agg(F.min(first).alias("from"), F.max(last).alias("to"))
     return (
-        lookup(_within_span(earlier, arrived, BOOKED), spans, "room_id", "inner")
+        lookup(earlier, spans, "room_id", "inner")
         .where((first <= F.col("to")) & (last >= F.col("from")))
         .select(earlier.columns)
     )
-
-
-def _within_span(bookings: DataFrame, batch: DataFrame, period: Period) -> DataFrame:
-    """Bookings that reach into the time a batch spans. Files of past stays are not even read."""
-    span = batch.agg(F.min(F.least(*period)), F.max(F.greatest(*period))).first()
-    earliest, latest = map(timestamp, span)
-    check_in, check_out = map(F.col, BOOKED)
-    return bookings.where(
-        ((check_in <= latest) | (check_out <= latest))
-        & ((check_in >= earliest) | (check_out >= earliest))
-    )

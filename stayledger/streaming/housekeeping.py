@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.functions.dates import hours, timestamp
-from stayledger.operators.housekeeping import SPELL_KEY, status_reports
+from stayledger.operators.housekeeping import status_reports
 from stayledger.sources.snapshots import Draft
 from stayledger.sources.tables import Source, Tables
 from stayledger.streaming.runner import CATCH_UP, LiveTable, Pace, maintain
-from stayledger.streaming.status_history import SPELLS, record_reports
+from stayledger.streaming.status_history import CURRENT, KEY, SPELLS, record_reports
 
 # A room that stays dirty for longer than this raises an alert.
 CLEANING_HOURS = 4
@@ -23,7 +23,8 @@ STATUSES = LiveTable(
 ALERTS = LiveTable(
     "live_dirty_room_alerts",
     "action_id bigint, room_id bigint, dirty_since timestamp_ntz, cleared_at timestamp_ntz",
-    key=["action_id"],
+    key=KEY,
+    dated_by="dirty_since",
 )
 
 
@@ -59,14 +60,17 @@ def _alert(reports: DataFrame, out: Draft) -> None:
     to_check = changes.rebuilt
     if time_before is not None:
         not_due_before = F.col("valid_from") >= timestamp(time_before) - hours(CLEANING_HOURS)
-        waiting = out.read(f"watched_{SPELLS}").where(not_due_before & F.col("valid_to").isNull())
-        to_check = to_check.unionByName(waiting).dropDuplicates(list(SPELL_KEY))
-    dirty_for = F.coalesce("valid_to", now) - F.col("valid_from")
-    overdue = to_check.where((F.col("status") == "dirty") & (dirty_for > hours(CLEANING_HOURS)))
-    alerts = overdue.select(
+        waiting = out.read(f"watched_{SPELLS}", segments=[CURRENT]).where(not_due_before)
+        to_check = waiting.unionByName(to_check).dropDuplicates(KEY)
+    dirty_for = F.coalesce("cleared_at", now) - F.col("dirty_since")
+    overdue = _dirty_spells(to_check).where(dirty_for > hours(CLEANING_HOURS))
+    ALERTS.upsert(overdue, out, remove=_dirty_spells(changes.outdated))
+
+
+def _dirty_spells(spells: DataFrame) -> DataFrame:
+    return spells.where(F.col("status") == "dirty").select(
         "action_id",
         "room_id",
         F.col("valid_from").alias("dirty_since"),
         F.col("valid_to").alias("cleared_at"),
     )
-    ALERTS.upsert(alerts, out, remove=changes.outdated.where(F.col("status") == "dirty"))

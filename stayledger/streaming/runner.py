@@ -3,11 +3,12 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from stayledger.plans.lineage import scratch_folder
-from stayledger.session import fit_shuffles_to_machine
+from stayledger.session import shuffles_fitted_to_machine
+from stayledger.sources.segments import id_range, week_of
 from stayledger.sources.snapshots import Draft, Snapshot
 
 BatchHandler = Callable[[DataFrame, Draft], None]
@@ -30,11 +31,15 @@ CATCH_UP = Pace()
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The table that a stream keeps current."""
+    """The table that a stream keeps current, in segments by the week of ``dated_by`` or by id."""
 
     name: str
     columns: str
     key: Sequence[str]
+    dated_by: str | None = None
+
+    def segment(self) -> Column:
+        return week_of(self.dated_by) if self.dated_by else id_range(self.key[0])
 
     def staged(self, batch: DataFrame, out: Draft) -> DataFrame:
         """A batch, stored before it is joined to a static table.
@@ -44,7 +49,8 @@ class LiveTable:
         return out.replace(f"{self.name}_last_batch", batch)
 
     def upsert(self, rows: DataFrame, out: Draft, remove: DataFrame | None = None) -> None:
-        out.upsert(self.name, rows.select(StructType.fromDDL(self.columns).names), self.key, remove)
+        shown = rows.select(StructType.fromDDL(self.columns).names)
+        out.upsert(self.name, shown, self.key, self.segment(), remove)
 
 
 def maintain(
@@ -61,7 +67,6 @@ def maintain(
     stop, it is recognised and changes nothing. Without a target a scratch folder is used.
     """
     spark = changes.sparkSession
-    fit_shuffles_to_machine(spark)
     folder = str(target or scratch_folder(spark))
     progress = f"{table.name}.batch"
 
@@ -79,12 +84,13 @@ def maintain(
         out.publish()
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    (
+    writer = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/_streams/{table.name}")
         .trigger(**trigger)
         .foreachBatch(publish_batch)
-        .start()
-        .awaitTermination()
     )
+    with shuffles_fitted_to_machine(spark):
+        query = writer.start()
+    query.awaitTermination()
     return Snapshot(spark, folder).read(table.name, like=spark.createDataFrame([], table.columns))

@@ -1,13 +1,32 @@
-"""The stored history of room statuses, which new reports are merged into."""
+"""The stored history of room statuses, which new reports are merged into.
+
+Reports are filed by their week, and spells by the week in which they ended. The current spells, one
+per room, have the last segment to themselves. A batch reads nothing from before its earliest week.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stayledger.operators.housekeeping import SPELL_KEY, SpellChanges, merge_reports, status_spells
+from stayledger.operators.housekeeping import SpellChanges, merge_reports, status_spells
+from stayledger.sources.segments import WEEKS, segments_of, week_of
 from stayledger.sources.snapshots import Draft
 
 REPORTS = "room_status_reports"
 SPELLS = "room_status_history"
 
+CURRENT = WEEKS
+
+# A report is identified by its action, and a spell by its first report.
+KEY = ["action_id"]
+
+
+def unseen_reports(reports: DataFrame, out: Draft) -> DataFrame:
+    """Those of the reports that the history does not hold yet."""
+    if REPORTS not in out:
+        return reports
+    same_weeks = out.read(REPORTS, segments=segments_of(reports, week_of("ts")))
+    return reports.join(same_weeks, KEY, "left_anti")
+
 
 def record_reports(
     new_reports: DataFrame, out: Draft, prefix: str = ""
@@ -18,11 +37,14 @@ def record_reports(
     apart by a ``prefix`` to the table names.
     """
     reports, spells = prefix + REPORTS, prefix + SPELLS
-    arrived = out.append(reports, new_reports)
+    arrived = out.upsert(reports, new_reports, KEY, week_of("ts"))
     if spells in out:
-        outdated, rebuilt = merge_reports(out.read(spells), out.read(reports), arrived)
+        since = range(min(segments_of(arrived, week_of("ts")), default=CURRENT), CURRENT + 1)
+        recent = (out.read(name, segments=since) for name in (spells, reports))
+        outdated, rebuilt = merge_reports(*recent, arrived)
     else:
         rebuilt = status_spells(arrived)
         outdated = rebuilt.limit(0)
-    stored = out.upsert(spells, rebuilt, SPELL_KEY, remove=outdated)
+    ended_in = F.when(F.col("valid_to").isNull(), CURRENT).otherwise(week_of("valid_to"))
+    stored = out.upsert(spells, rebuilt, KEY, ended_in, remove=outdated)
     return arrived, SpellChanges(outdated, stored)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stayledger.plans import conflict_counts, graphs, ordered, spelling
 from stayledger.plans.joins import lookup, salted_join
-from stayledger.plans.merges import apply_updates, replace_groups, with_fresh_ids
+from stayledger.plans.merges import FIRST_FRESH_ID, apply_updates, replace_groups, with_fresh_ids
 from stayledger.plans.periods import Period, condense, conflict_join
 from tests.brute_force import components, conflict, edit_distance
 from tests.support import in_order, tuples
@@ -210,7 +210,11 @@ def test_replace_groups_keeps_only_the_groups_not_sent_again(spark):
     assert tuples(replace_groups(old, new, "g")) == [(None, "f"), (1, "e"), (2, "c")]
 
 
-def test_fresh_ids_follow_the_highest_one_taken(spark):
-    numbered = with_fresh_ids(spark.range(50), "new_id", ["id"], taken=spark.range(100))
-    assert tuples(numbered) == [(n, 100 + n) for n in range(50)]
-    assert tuples(with_fresh_ids(spark.range(1), "new_id", ["id"], spark.range(0))) == [(0, 1)]
+def test_fresh_ids_skip_those_that_are_taken(spark):
+    def fresh(*taken):
+        in_use = spark.createDataFrame([(key,) for key in taken], "id long")
+        numbered = with_fresh_ids(spark.range(4), "new_id", ["id"], in_use)
+        return [new_id - FIRST_FRESH_ID for _, new_id in tuples(numbered, "id", "new_id")]
+
+    assert fresh() == fresh(None, -5, 99) == [0, 1, 2, 3]
+    assert fresh(FIRST_FRESH_ID, FIRST_FRESH_ID + 2, FIRST_FRESH_ID + 2, 2**63 - 1) == [1, 3, 4, 5]

@@ -3,8 +3,8 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from stayledger.sources import snapshots
 from stayledger.sources.snapshots import Draft, Snapshot, deliver, publishing
 from stayledger.sources.tables import Tables
 from tests.support import published, tuples, write_extract
@@ -42,25 +42,31 @@ def test_rows_of_another_shape_cannot_be_appended(spark, tmp_path):
         Draft(spark, tmp_path).append("ids", spark.range(1).toDF("number"))
 
 
-def test_upserts_and_removals_survive_the_merging_of_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(snapshots, "PARTS_PER_TIER", 3)
-    rng, keys, expected = random.Random(1), [None, *range(7)], {}
-    for version in range(13):
-        removed, changed = rng.sample(keys, 3), dict.fromkeys(rng.sample(keys, 2), version)
+def test_upserts_rewrite_only_the_segments_they_touch(spark, tmp_path):
+    rng, keys, expected, before = random.Random(1), [None, *range(11)], {}, {}
+    for version in range(7):
+        removed, changed = rng.sample(keys, 2), dict.fromkeys(rng.sample(keys, 2), version)
         expected = {key: value for key, value in expected.items() if key not in removed} | changed
         with publishing(spark, tmp_path) as out:
             rows = spark.createDataFrame(list(changed.items()), "key long, value long")
             remove = spark.createDataFrame([(key,) for key in removed], "key long")
-            out.upsert("table", rows, ["key"], remove)
-        current = tuples(published(spark, tmp_path, "table"))
+            out.upsert("table", rows, ["key"], F.expr("coalesce(key div 2, 0)"), remove)
+        current = tuples(spark.read.parquet(*out.paths("table")))
         assert len(current) == len(expected) and dict(current) == expected
-    assert len(Snapshot(spark, tmp_path).paths("table")) == 3
+        after = {int(path.rpartition("=")[2]): path for path in out.paths("table")}
+        untouched = set(before) - {(key or 0) // 2 for key in [*removed, *changed]}
+        assert all(after[segment] == before[segment] for segment in untouched)
+        before = after
 
 
-def test_later_source_folders_take_precedence(spark, tmp_path):
-    extract = write_extract(tmp_path / "in", hotels=[{"warehouse_id": 1}], folios=[{"folio_id": 1}])
-    deliver(Tables(spark, extract).folios.limit(0), tmp_path / "out", "folios")
-    layered = Tables(spark, [extract, tmp_path / "out"])
-    assert (layered.hotels.count(), layered.folios.count()) == (1, 0)
+def test_a_target_overrides_the_records_it_knows_and_lets_new_ones_through(spark, tmp_path):
+    old = Tables(spark, write_extract(tmp_path / "old", folios=[{"folio_id": 1}, {"folio_id": 2}]))
+    with publishing(spark, tmp_path / "out") as out:
+        out.replace("folios", old.folios.where("folio_id = 1").fillna({"notes": "changed"}))
+        old.record_removed(out, folios=old.folios.where("folio_id = 2"))
+    grown = write_extract(tmp_path / "new", folios=[{"folio_id": key} for key in (1, 2, 3)])
+    layered = Tables(spark, [grown, tmp_path / "out"])
+    assert tuples(layered.folios, "folio_id", "notes") == [(1, "changed"), (3, None)]
+    assert Tables(spark, [tmp_path / "out", grown]).folios.count() == 3
     with pytest.raises(FileNotFoundError, match="no table 'hotels'"):
         Tables(spark, tmp_path / "out").hotels.count()

@@ -2,13 +2,16 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from stayledger.registry import all_jobs, defining_sql
 from stayledger.sources.schemas import TABLES
+from stayledger.sources.segments import IDS_PER_RANGE
 from stayledger.sources.snapshots import Draft, Snapshot
 from stayledger.streaming.billing import stream_checkout_payments
 from stayledger.streaming.housekeeping import stream_dirty_room_alerts, stream_room_status
@@ -117,3 +120,73 @@ def test_a_silent_room_raises_an_alert_and_a_late_report_withdraws_it(spark, tmp
     assert alerts_after(2, 20, 4, "occupied") == []
     assert alerts_after(3, 20, 5, "occupied") == [(1, 10, day(0), None)]
     assert alerts_after(4, 10, 3, "available") == []
+
+
+def daily_activity(folder, first_id: int, days: range, with_bookings: bool):
+    """On each of these days, a search, a check-out, a payment, two reports and two bookings."""
+    actions, payments, bookings = [], [], []
+    for number, when in enumerate(days):
+        key, stay = first_id + 10 * number, (day(when), day(when + 1))
+        at_desk = {"ts": day(when), "folio_id": 1, "room_id": 1, "warehouse_id": 1}
+        kinds = [("search_rooms", None), ("checkout", None)]
+        kinds += [("room_status", "available"), ("room_status", "dirty")]
+        for offset, (kind, status) in enumerate(kinds):
+            actions.append(at_desk | {"action_id": key + offset, "kind": kind, "new_value": status})
+        payments.append(
+            {"payment_id": key, "folio_id": 1, "payment_type": "inbound", "create_date": day(when)}
+        )
+        for offset in range(2):
+            claim = {"booking_id": key + offset, "room_id": 1}
+            bookings.append(claim | dict(zip(("check_in", "check_out"), stay)))
+    arrive(folder, "desk_actions", actions)
+    arrive(folder, "payments", payments)
+    if with_bookings:
+        arrive(folder, "bookings", bookings)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "room_status_history",
+        "stream_dirty_room_alerts",
+        "stream_checkout_payments",
+        "stream_double_booking_alerts",
+        "stream_room_searches",
+    ],
+)
+def test_a_batch_opens_none_of_the_old_history(spark, tmp_path, monkeypatch, name):
+    job, source, target = all_jobs()[name], tmp_path / "in", tmp_path / "out"
+    room = {"product_id": 1, "warehouse_id": 1, "kind": "room", "active": True}
+    arrive(source, "products", [room])
+    daily_activity(source, 0, range(100), with_bookings=True)
+    job(spark, source, target)
+    old_rows = {file: pq.read_metadata(file).num_rows for file in target.glob("v*/**/*.parquet")}
+
+    opened, read = set(), DataFrameReader.parquet
+
+    def note_files(reader, *paths):
+        opened.update(file for path in paths for file in Path(path).rglob("*.parquet"))
+        return read(reader, *paths)
+
+    def stop_noting(draft, publish=Draft.publish):
+        monkeypatch.undo()
+        publish(draft)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", note_files)
+    monkeypatch.setattr(Draft, "publish", stop_noting)
+    daily_activity(source, IDS_PER_RANGE, range(150, 151), name == "stream_double_booking_alerts")
+    if name == "room_status_history":
+        source = tmp_path / "delivery"
+        daily_activity(source, IDS_PER_RANGE, range(150, 151), with_bookings=False)
+    job(spark, source, target)
+    # The one old row that may be read is the room's current spell.
+    assert sum(old_rows.values()) >= 300 and Snapshot(spark, target).version == 2
+    assert sum(old_rows.get(file, 0) for file in opened) <= 1
+
+
+def test_a_stream_leaves_the_callers_settings_as_they_were(spark, data_dir):
+    own = spark.newSession()
+    own.conf.unset("spark.sql.shuffle.partitions")
+    before = own.conf.getAll
+    stream_room_status(own, data_dir / "sf0.001")
+    assert own.conf.getAll == before
