@@ -10,16 +10,23 @@ import pytest
 from stayledger.jobs.back_office import catalogue
 from stayledger.jobs.front_desk.documents import translate_labels
 from stayledger.operators.imports import load_rooms
-from stayledger.sources.hotel_files import read_lines
+from stayledger.plans.merges import FIRST_FRESH_ID
+from stayledger.sources.hotel_files import read_files
 from stayledger.sources.schemas import FILE_LAYOUTS, FLAG, ID_LIST, INTEGER, PRICE
 from stayledger.sources.tables import Tables
-from tests.support import by_id, dicts, in_order, published, stored, tuples
+from tests.support import by_id, dicts, in_order, published, stored, tuples, write_extract
 
 TYPES = {
     FLAG: ("True|False", "True".__eq__),
     INTEGER: (r"-?\d{1,9}", int),
     PRICE: (r"-?\d{1,16}(\.\d\d?)?", Decimal),
 }
+TEA = ",,True,Tea,2,False,\n"
+ROOM = "room_7" + "," * 13 + "007" + "," * 10 + "\n"
+
+
+def header(kind: str) -> str:
+    return ",".join(FILE_LAYOUTS[kind]) + "\n"
 
 
 def records(folder, kind):
@@ -197,7 +204,7 @@ def test_files_read_back_as_their_lines_even_when_split(spark, configure, data_d
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     columns = ["file_name", "line_no", "warehouse_id", "kind", "raw_line"]
     lines = stored(data_dir / "sf0.01", "import_lines")
-    assert tuples(read_lines(spark, files), *columns) == in_order(
+    assert tuples(read_files(spark, files).lines, *columns) == in_order(
         tuple(map(line.get, columns)) for line in lines
     )
 
@@ -212,14 +219,46 @@ def test_a_menu_file_is_loaded_once(spark, data_dir, files, tmp_path):
     errors = [error for (error,) in tuples(catalogue.import_menu(spark, source), "error")]
     catalogue.import_menu(spark, source, target, files=files)
     (files / "h999").mkdir()
-    (files / "h999/menu_1.csv").write_text("header\n" + ",,True,Tea,2,False,\n" * 2 + ",,,,,,\n")
+    (files / "h999/menu_1.csv").write_text(header("menu") + TEA * 2 + ",,,,,,\n")
     for _ in range(2):
         catalogue.import_menu(spark, source, target, files=files)
     assert published(spark, target, "menu").count() == errors.count(None) + 2
     assert published(spark, target, "menu_quarantine").count() == sum(map(bool, errors)) + 1
 
 
-def test_a_file_outside_a_hotels_folder_is_reported(spark, tmp_path):
-    (tmp_path / "menu_1.csv").write_text("header\n")
-    with pytest.raises(Exception, match="not at h<hotel>"):
-        read_lines(spark, tmp_path).collect()
+def test_every_file_is_staged_or_quarantined_whatever_its_name(spark, tmp_path):
+    source, folder, target = write_extract(tmp_path / "in"), tmp_path / "sent", tmp_path / "out"
+    menus = ["menu.csv", "menu_2.CSV", "menu_old.csv", "_menu", ".menu", "año/a+b [1] {x,y} 5%"]
+    contents = dict.fromkeys(menus, header("menu") + TEA + "too,few\n")
+    contents |= {"our.room.csv": header("rooms") + ROOM, "empty": "", "rooms_1.csv": "who\nknows"}
+    for name, text in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+    expected = [(name, "menu", None, 2, 1, 1) for name in menus] + [
+        ("our.room.csv", "rooms", None, 1, 1, 0),
+        ("empty", None, "no_header", 0, 0, 0),
+        ("rooms_1.csv", None, "unknown_layout", 1, 0, 1),
+    ]
+    report = catalogue.load_export_files(spark, source, target, files=folder, hotel=3)
+    assert tuples(report) == in_order((3, *file) for file in expected)
+    catalogue.load_export_files(spark, source, target, files=folder / "menu.csv", hotel=3)
+
+    refused = tuples(published(spark, target, "file_quarantine"), "file_name")
+    assert refused == [("empty",), ("rooms_1.csv",)]
+    assert published(spark, target, "line_quarantine").count() == len(menus) + 1
+    assert tuples(catalogue.import_menu(spark, [source, target]), "name") == [("Tea",)] * len(menus)
+    assert tuples(catalogue.import_rooms(spark, [source, target]), "name") == [("007",)]
+
+
+def test_an_import_reports_the_files_it_cannot_place(spark, tmp_path):
+    strays = [{"booking_id": n, "room_id": room} for n, room in enumerate([2, FIRST_FRESH_ID])]
+    source = write_extract(tmp_path / "in", products=[{"product_id": 1}], bookings=strays)
+    (tmp_path / "sent/h4").mkdir(parents=True)
+    for name in ("sent/h4/our.room.csv", "sent/whose.csv"):
+        (tmp_path / name).write_text(header("rooms") + ROOM)
+    with pytest.warns(UserWarning, match="1 of the files"):
+        catalogue.import_rooms(spark, source, tmp_path / "out", files=tmp_path / "sent")
+    refused = published(spark, tmp_path / "out", "file_quarantine")
+    assert tuples(refused, "file_name", "error") == [("whose.csv", "no_hotel")]
+    products = tuples(published(spark, tmp_path / "out", "products"), "product_id", "warehouse_id")
+    assert products == [(1, None), (FIRST_FRESH_ID + 1, 4)]
