@@ -11,9 +11,11 @@ from stayledger.sources.tables import Source, Tables
 def balance_reconciliation(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Find balances that drafts, refunds or foreign payments distort, and what is really owed."""
+    """Find balances that stale totals, drafts, refunds or currencies distort, and the true ones."""
     tables = Tables(spark, source)
-    distorted = audits.balance_reconciliation(tables.folios, tables.payments, tables.hotels)
+    distorted = audits.balance_reconciliation(
+        tables.folios, tables.folio_lines, tables.payments, tables.hotels
+    )
     return deliver(distorted, target, "balance_reconciliation")
 
 

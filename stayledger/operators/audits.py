@@ -8,52 +8,74 @@ from stayledger.functions.dates import month_of
 from stayledger.functions.money import array_money_sum, line_charge, money, money_sum, stored_total
 from stayledger.functions.states import CHECKED_OUT
 from stayledger.operators.availability import BOOKED, active_bookings
+from stayledger.operators.balances import with_totals_from_lines
 from stayledger.operators.feeds import unique_payments
-from stayledger.operators.payments import with_company_currency
+from stayledger.operators.payments import payments_in_company_currency
 from stayledger.plans.joins import lookup
 from stayledger.plans.merges import union_all
 from stayledger.plans.ordered import highest_before, running
 
 
-def balance_reconciliation(folios: DataFrame, payments: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Folios whose ``desk_balance`` is not their ``true_balance``, and the payments behind that.
+def balance_reconciliation(
+    folios: DataFrame, folio_lines: DataFrame, payments: DataFrame, hotels: DataFrame
+) -> DataFrame:
+    """Folios whose ``desk_balance`` is not their ``true_balance``, and what is behind that.
 
-    The desk counts every payment at face value. In truth a draft has paid nothing, a refund gives
-    money back, and a foreign payment is worth what its journal lines debit in the folio's currency.
-    One that has no such lines is left out and counted as ``unvalued``.
+    The desk takes the saved total and every payment at face value. In truth the lines are owed, a
+    draft has paid nothing, a refund gives money back, and a foreign payment is worth what its
+    journal lines debit in the folio's currency, or else its amount at the latest booked rate. With
+    neither it is ``unvalued``, and the true balance is unknown and null.
     """
+    saved = folios.withColumn("saved_total", stored_total())
+    counts = ["drafts", "refunds", "converted", "unvalued"]
+    owed = money(stored_total() - or_zero("collected"))
+    return (
+        with_totals_from_lines(saved, folio_lines)
+        .join(_payments_by_worth(folios, payments, hotels), "folio_id", "left")
+        .fillna(0, counts)
+        .select(
+            "folio_id",
+            "currency",
+            money(F.col("saved_total") - or_zero("face_value")).alias("desk_balance"),
+            F.when(F.col("unvalued") == 0, owed).alias("true_balance"),
+            (F.col("saved_total") != stored_total()).alias("stale_total"),
+            *counts,
+        )
+        .where(differs("desk_balance", F.col("true_balance")))
+    )
+
+
+def _payments_by_worth(folios: DataFrame, payments: DataFrame, hotels: DataFrame) -> DataFrame:
+    """Per folio, its payments' ``face_value``, what they really ``collected``, and their kinds."""
     paid = unique_payments(
-        with_company_currency(payments.where(F.col("folio_id").isNotNull()), hotels).withColumns(
+        payments.withColumns(
             {
                 "posted": differs("state", "draft"),
                 "sign": F.when(F.col("payment_type") == "outbound", -1).otherwise(1),
                 "debit": array_money_sum("move_lines.debit"),
             }
         ),
-        *("folio_id", "amount", "currency", "company_currency", "posted", "sign", "debit"),
-    )
-    bills = folios.select(
-        "folio_id", F.col("currency").alias("billed_in"), stored_total().alias("total")
+        *("folio_id", "amount", "currency", "posted", "sign", "debit"),
     )
-    posted, billed_in = F.col("posted"), F.col("billed_in")
-    is_foreign = differs("currency", billed_in)
+    rates = payments_in_company_currency(payments, hotels).drop("currency")
+    bills = folios.select("folio_id", F.col("currency").alias("billed_in"))
+    posted, is_foreign = F.col("posted"), differs("currency", F.col("billed_in"))
+    at_carried_rate = F.floor(F.col("company_amount") * 100 + 0.5).cast("decimal(20,0)") / 100
+    exchanged = F.when(F.col("basis") == "booked", F.col("debit")).otherwise(at_carried_rate)
     value = F.when(~is_foreign, F.col("amount")).when(
-        (F.col("company_currency") == billed_in) & (F.col("debit") > 0), F.col("debit")
+        F.col("company_currency") == F.col("billed_in"), exchanged
     )
-    collected = F.sum(F.when(posted, F.col("sign") * value))
     return (
-        lookup(paid, bills, "folio_id", "inner")
-        .groupBy("folio_id", billed_in.alias("currency"), "total")
+        lookup(paid.join(rates, "payment_id", "left"), bills, "folio_id", "inner")
+        .groupBy("folio_id")
         .agg(
-            money(F.col("total") - F.sum("amount")).alias("desk_balance"),
-            money(F.col("total") - or_zero(collected)).alias("true_balance"),
+            F.sum("amount").alias("face_value"),
+            F.sum(F.when(posted, F.col("sign") * value)).alias("collected"),
             F.count_if(~posted).alias("drafts"),
             F.count_if(posted & (F.col("sign") < 0)).alias("refunds"),
             F.count_if(posted & is_foreign & value.isNotNull()).alias("converted"),
             F.count_if(posted & value.isNull()).alias("unvalued"),
         )
-        .where(F.col("desk_balance") != F.col("true_balance"))
-        .drop("total")
     )
 
 
