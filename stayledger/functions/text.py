@@ -10,6 +10,11 @@ from stayledger.functions.columns import ColumnOrName, as_column, is_true
 HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
 
+def readers_language(lang: ColumnOrName) -> Column:
+    """A partner's language; English if it is missing or empty."""
+    return F.coalesce(F.nullif(lang, F.lit("")), F.lit("en"))
+
+
 def is_spanish(lang: ColumnOrName) -> Column:
     lang = as_column(lang)
     return is_true((lang == "es") | lang.startswith("es_"))

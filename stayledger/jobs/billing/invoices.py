@@ -3,13 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.operators import invoices
+from stayledger.operators import billing_run, invoices
+from stayledger.operators.invoices import LINK, LINKS
+from stayledger.plans.lineage import checkpointed
 from stayledger.plans.merges import replace_groups
 from stayledger.sources.snapshots import deliver, publishing
 from stayledger.sources.tables import Source, Tables
 
-LINKS = "payment_invoices"
-LINK = ["payment_id", "invoice_id"]
+
+def invoice_folios(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Invoice the unbilled charges of confirmed folios, and link their payments to the invoices.
+
+    Publishes the whole ``invoices``, ``folios``, ``folio_lines`` and ``payments`` tables, and the
+    folios that cannot be billed as ``billing_quarantine``. Stacked on these, it bills no more.
+    """
+    tables = Tables(spark, source)
+    bills = billing_run.bills_due(
+        tables.folios, tables.folio_lines, tables.payments, tables.ids_in_use("invoices")
+    )
+    if target:
+        bills = checkpointed(bills)
+        with publishing(spark, target) as out:
+            for name, table in billing_run.tables_after_billing(bills, tables).items():
+                out.replace(name, table)
+            out.replace("billing_quarantine", bills.where("error IS NOT NULL"))
+    return bills
 
 
 def link_payments_to_invoices(

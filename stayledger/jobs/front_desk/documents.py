@@ -1,4 +1,4 @@
-"""Receipts, registration cards and the wording on them."""
+"""Receipts, registration cards, invoices and the wording on them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from stayledger.operators import documents, rendering
 from stayledger.operators.feeds import targets_of, unique_payments
 from stayledger.operators.folios import mark_folios_sent
 from stayledger.operators.imports import label_catalogue
+from stayledger.operators.invoices import invoice_line_labels
 from stayledger.operators.payments import post_draft_payments
 from stayledger.plans.joins import lookup
 from stayledger.sources.snapshots import deliver, publishing
@@ -22,7 +23,7 @@ def print_receipts(spark: SparkSession, source: Source, target: str | None = Non
     tables = Tables(spark, source)
     asked_for = targets_of(tables.desk_actions, "print_receipt", "payment_id")
     printed = post_draft_payments(lookup(tables.payments, asked_for, "payment_id", "left_semi"))
-    receipts = _receipts(printed, tables)
+    receipts = _receipts(printed, tables).drop("warehouse_id")
     if target:
         posted = post_draft_payments(unique_payments(tables.payments), asked_for)
         with publishing(spark, target) as out:
@@ -34,7 +35,7 @@ def print_receipts(spark: SparkSession, source: Source, target: str | None = Non
 def render_receipts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Produce a printable HTML receipt for every payment, filed in one folder per language."""
     tables = Tables(spark, source)
-    pages = rendering.render_receipts(_receipts(tables.payments, tables))
+    pages = rendering.render_receipts(_receipts(tables.payments, tables), _labels(tables))
     return deliver(pages, target, "receipt_pages", split_by=["lang"])
 
 
@@ -73,10 +74,23 @@ def render_registration_cards(
 ) -> DataFrame:
     """Produce a printable HTML registration card for every folio, filed by language."""
     tables = Tables(spark, source)
-    pages = rendering.render_registration_cards(_cards(tables.folios, tables), tables.hotels)
+    cards = _cards(tables.folios, tables)
+    pages = rendering.render_registration_cards(cards, tables.hotels, _labels(tables))
     return deliver(pages, target, "registration_card_pages", split_by=["lang"])
 
 
+def render_invoices(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Produce a printable HTML page for every invoice, worded by its hotel's label files."""
+    tables = Tables(spark, source)
+    catalogue = label_catalogue(tables.import_lines)
+    lines = invoice_line_labels(tables.folio_lines.where("invoice_id IS NOT NULL"), tables.products)
+    invoices = documents.invoice_documents(
+        tables.invoices, lines, tables.folios, tables.partners, tables.payments, catalogue
+    )
+    pages = rendering.render_invoices(invoices, catalogue)
+    return deliver(pages, target, "invoice_pages", split_by=["lang"])
+
+
 def translate_labels(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Show each payment's means of payment in the payer's language, or else as it is stored."""
     tables = Tables(spark, source)
@@ -106,3 +120,9 @@ def _receipts(printed: DataFrame, tables: Tables) -> DataFrame:
 
 def _cards(folios: DataFrame, tables: Tables) -> DataFrame:
     return documents.registration_cards(folios, tables.partners, tables.folio_lines, tables.hotels)
+
+
+def _labels(tables: Tables) -> DataFrame | None:
+    """The hotels' own wording, if the source has their files."""
+    lines = tables.find("import_lines")
+    return None if lines is None else label_catalogue(lines)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayledger.operators import restaurant
+from stayledger.operators import restaurant, room_charges
+from stayledger.operators.balances import folio_balance
 from stayledger.plans.lineage import checkpointed
+from stayledger.plans.merges import apply_updates, replace_groups, union_all
 from stayledger.sources.snapshots import deliver, publishing
 from stayledger.sources.tables import Source, Tables
 
@@ -36,6 +38,43 @@ def restaurant_order_totals(
     return priced
 
 
+def charge_restaurant_orders(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Post the orders charged to rooms to their folios, and bring totals and balances up to date.
+
+    Publishes the whole ``folios`` and ``folio_lines`` tables, ``charge_quarantine``, and
+    ``charged_orders`` with each posted order and its lines. Stacked on these, it skips those.
+    """
+    tables = Tables(spark, source)
+    orders, earlier = tables.restaurant_orders, tables.find("charged_orders")
+    if earlier is not None:
+        orders = orders.join(earlier, "order_id", "left_anti")
+    decided = room_charges.decide_orders(orders, tables.folios)
+    if target:
+        decided = checkpointed(decided)
+    charged = room_charges.charged_folios(decided, tables.folios)
+    if target:
+        lines = checkpointed(room_charges.service_lines(decided, tables.ids_in_use("folio_lines")))
+        posted = decided.where("error IS NULL").select("order_id")
+        posted = posted.join(lines.select("order_id", "line_id"), "order_id", "left")
+        totals = charged.select("folio_id", "amount_untaxed")
+        with publishing(spark, target) as out:
+            out.replace("folios", apply_updates(tables.folios, totals, "folio_id"))
+            out.replace("folio_lines", union_all(tables.folio_lines, lines.drop("order_id")))
+            out.replace("charged_orders", replace_groups(earlier, posted, "order_id"))
+            out.replace("charge_quarantine", decided.where("error IS NOT NULL").drop("charges"))
+    return folio_balance(charged, tables.payments).select(
+        "folio_id",
+        "orders_posted",
+        "orders_refused",
+        "lines_added",
+        "amount_charged",
+        "amount_total",
+        "amount_balance",
+    )
+
+
 def menu_best_sellers(
     spark: SparkSession, source: Source, target: str | None = None, *, places: int = 5
 ) -> DataFrame:

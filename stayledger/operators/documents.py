@@ -1,10 +1,11 @@
-"""What receipts and registration cards show, gathered into one row per document."""
+"""What receipts, registration cards and invoices show, gathered into one row per document."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.columns import differs
 from stayledger.functions.money import last_journal_amount
+from stayledger.functions.text import readers_language
 from stayledger.operators.balances import TOTALS, folio_balance
 from stayledger.operators.feeds import unique_payments
 from stayledger.operators.guests import folio_adults
@@ -51,7 +52,7 @@ def payment_receipts(
     The balance is the folio's current one, after all ``payments``, not the one at the time.
     """
     own = ["state", "reference", "partner_type", "payment_date", "journal", "amount", "currency"]
-    converted = ["company_currency", "company_amount"]
+    at_hotel = ["company_currency", "company_amount", "warehouse_id"]
     payers = partners.select(
         "partner_id", F.col("name").alias("partner_name"), "street", "city", "vat", "lang"
     )
@@ -60,12 +61,12 @@ def payment_receipts(
     )
     receipts = unique_payments(
         receipt_company_amount(printed, hotels).withColumnRenamed("name", "reference"),
-        *("partner_id", "folio_id", *own, *converted),
+        *("partner_id", "folio_id", *own, *at_hotel),
     )
     return (
         receipts.transform(lookup, bills, "folio_id")
         .transform(lookup, payers, "partner_id")
-        .select("payment_id", *own, *payers.columns[1:], *bills.columns[1:], *converted)
+        .select("payment_id", *own, *payers.columns[1:], *bills.columns[1:], *at_hotel)
     )
 
 
@@ -100,3 +101,36 @@ def registration_cards(
             "warehouse_id",
         )
     )
+
+
+def invoice_documents(
+    invoices: DataFrame,
+    labelled_lines: DataFrame,
+    folios: DataFrame,
+    partners: DataFrame,
+    payments: DataFrame,
+    catalogue: DataFrame,
+) -> DataFrame:
+    """Each invoice with its reader and hotel, its ``charges`` and the ``payments`` that list it.
+
+    A printed invoice is one value, so its lines do come together, in order of their ids.
+    """
+    readers = partners.select("partner_id", F.col("name").alias("partner_name"), "lang")
+    heads = (
+        invoices.transform(lookup, folios.select("folio_id", "warehouse_id"), "folio_id")
+        .transform(lookup, readers, "partner_id")
+        .withColumn("lang", readers_language("lang"))
+    )
+    listed = unique_payments(payments, "journal", "amount", "currency", "invoice_ids").withColumn(
+        "invoice_id", F.explode(F.array_distinct("invoice_ids"))
+    )
+    addressed = lookup(listed, heads.select("invoice_id", "warehouse_id", "lang"), "invoice_id")
+
+    def gathered(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(*columns))).alias(name)
+        return rows.where(F.col("invoice_id").isNotNull()).groupBy("invoice_id").agg(in_order)
+
+    charges = gathered(labelled_lines, "charges", "line_id", "label", "qty", "price_unit")
+    worded = translate_labels(addressed, catalogue, "journal")
+    paid = gathered(worded, "payments", "payment_id", "shown", "amount", "currency")
+    return heads.join(charges, "invoice_id", "left").join(paid, "invoice_id", "left")

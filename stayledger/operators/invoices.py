@@ -17,6 +17,10 @@ from stayledger.plans.ordered import latest, position, running, total
 # Printed before the description of a room charge.
 ROOM_PREFIX = "Habitación: "
 
+# The published table of links between payments and invoices, and its columns.
+LINKS = "payment_invoices"
+LINK = ["payment_id", "invoice_id"]
+
 
 def new_invoices(desk_actions: DataFrame, invoices: DataFrame) -> DataFrame:
     """The distinct ``(folio_id, invoice_id)`` of known invoices that the desk made for a folio."""

@@ -1,15 +1,19 @@
-"""Receipts and registration cards as printable HTML, built by column expressions."""
+"""Receipts, registration cards and invoices as printable HTML, built by column expressions.
+
+Captions are translated by the hotel's label ``catalogue``. Where it has no entry, receipts and
+cards have Spanish wording of their own, and everything else stays in English.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.columns import differs
+from stayledger.functions.columns import differs, or_zero
 from stayledger.functions.money import format_money
-from stayledger.functions.text import fill, html_text, is_spanish
+from stayledger.functions.text import fill, html_text, is_spanish, readers_language
 from stayledger.plans.joins import lookup
 
-DEFAULT_LANG = "en"
-
 PAGE = '<!DOCTYPE html><html><head><meta charset="utf-8"></head><body>{body}</body></html>'
 ROW = "<tr><th>{label}</th><td>{value}</td></tr>"
 AMOUNT = '<data value="{exact}">{styled}</data>'
@@ -22,8 +26,16 @@ CARD = (
     '<table style="white-space:pre-line">{rows}</table>'
     "<p>{signature}: ____________________</p><footer>{terms}</footer>"
 )
+INVOICE = (
+    "<h1>{title}</h1><table>{rows}</table><table>{charges}</table>"
+    "<h2>{payments_title}</h2><table>{payments}</table>"
+)
+INVOICE_CAPTIONS = (
+    *("Invoice", "Number", "Date", "Customer", "Total", "Description", "Quantity", "Unit price"),
+    *("Payments", "Payment", "Means of payment", "Amount", "Currency"),
+)
 
-# The wording of the documents for readers of Spanish. Everyone else gets the English.
+# The captions of receipts and cards, with their wording for readers of Spanish.
 SPANISH = {
     "Address": "Dirección",
     "Adults": "Adultos",
@@ -58,7 +70,7 @@ SPANISH = {
 }
 
 
-def render_receipts(receipts: DataFrame) -> DataFrame:
+def render_receipts(receipts: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """One page per receipt, with a copy for the guest and a copy for the hotel."""
     is_foreign = differs("currency", F.col("company_currency"))
     rows = [
@@ -87,14 +99,16 @@ def render_receipts(receipts: DataFrame) -> DataFrame:
         rows=F.col("rows"),
     )
     return (
-        _in_readers_language(receipts)
+        _in_readers_language(receipts, catalogue)
         .withColumn("rows", F.concat_ws("", *rows))
         .withColumns({"is_foreign": is_foreign, "html": fill(PAGE, body=body)})
         .select("payment_id", "lang", "is_foreign", "html")
     )
 
 
-def render_registration_cards(cards: DataFrame, hotels: DataFrame) -> DataFrame:
+def render_registration_cards(
+    cards: DataFrame, hotels: DataFrame, catalogue: DataFrame | None = None
+) -> DataFrame:
     """One page per card, between its hotel's name and its hotel's terms."""
     stationery = hotels.select(
         "warehouse_id", html_text("name").alias("hotel"), html_text("card_terms").alias("terms")
@@ -125,18 +139,74 @@ def render_registration_cards(cards: DataFrame, hotels: DataFrame) -> DataFrame:
         signature=_worded("Signature"),
         terms=F.col("terms"),
     )
-    return lookup(_in_readers_language(cards), stationery, "warehouse_id").select(
+    return lookup(_in_readers_language(cards, catalogue), stationery, "warehouse_id").select(
         "folio_id", "lang", fill(PAGE, body=body).alias("html")
     )
 
 
-def _in_readers_language(documents: DataFrame) -> DataFrame:
-    lang = F.coalesce(F.nullif("lang", F.lit("")), F.lit(DEFAULT_LANG))
-    return documents.withColumns({"lang": lang, "reads_spanish": is_spanish("lang")})
+def render_invoices(invoices: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """One page per invoice document, with its ``title``, number of ``lines`` and ``paid_by``."""
+
+    def listing(items: str, **fields: str) -> Column:
+        def cells(tag: str, values: Iterable[Column]) -> Column:
+            marked = (fill(f"<{tag}>{{value}}</{tag}>", value=value) for value in values)
+            return fill("<tr>{cells}</tr>", cells=F.concat(*marked))
+
+        body = F.transform(items, lambda item: cells("td", (html_text(item[f]) for f in fields)))
+        return F.concat_ws("", cells("th", map(_worded, fields.values())), body)
+
+    rows = [
+        _row("Number", html_text("number")),
+        _row("Date", html_text("date_invoice")),
+        _row("Customer", html_text("partner_name")),
+        _row("Total", html_text("amount_total_signed")),
+        _row("Currency", html_text("currency")),
+    ]
+    paid = {"payment_id": "Payment", "shown": "Means of payment", "amount": "Amount"}
+    body = fill(
+        INVOICE,
+        title=_worded("Invoice"),
+        rows=F.concat(*rows),
+        charges=listing("charges", label="Description", qty="Quantity", price_unit="Unit price"),
+        payments_title=_worded("Payments"),
+        payments=listing("payments", **paid, currency="Currency"),
+    )
+    journals = F.sort_array(F.array_distinct(F.array_compact("payments.shown")))
+    return (
+        _with_captions(invoices.withColumn("reads_spanish", F.lit(False)), catalogue)
+        .withColumn("title", _caption("Invoice"))
+        .withColumn("lines", or_zero(F.array_size("charges")).cast("long"))
+        .withColumn("paid_by", F.coalesce(journals, F.array().cast("array<string>")))
+        .withColumn("html", fill(PAGE, body=body))
+        .select("invoice_id", "lang", "title", "lines", "paid_by", "html")
+    )
+
+
+def _in_readers_language(documents: DataFrame, catalogue: DataFrame | None) -> DataFrame:
+    readers = {"lang": readers_language("lang"), "reads_spanish": is_spanish("lang")}
+    return _with_captions(documents.withColumns(readers), catalogue)
+
+
+def _with_captions(documents: DataFrame, catalogue: DataFrame | None) -> DataFrame:
+    """Documents with a map of the ``captions`` that their hotel has in their language."""
+    if catalogue is None:
+        return documents.withColumn("captions", F.lit(None).cast("map<string,string>"))
+    reader = ["warehouse_id", "lang"]
+    captions = (
+        catalogue.where(F.col("msgid").isin(*SPANISH, *INVOICE_CAPTIONS))
+        .groupBy(reader)
+        .agg(F.map_from_entries(F.collect_list(F.struct("msgid", "msgstr"))).alias("captions"))
+    )
+    return lookup(documents, captions, reader)
+
+
+def _caption(english: str) -> Column:
+    built_in = F.when(F.col("reads_spanish"), SPANISH.get(english, english)).otherwise(english)
+    return F.coalesce(F.col("captions")[english], built_in)
 
 
 def _worded(english: str) -> Column:
-    return F.when(F.col("reads_spanish"), SPANISH[english]).otherwise(english)
+    return html_text(_caption(english))
 
 
 def _row(label: str, value: Column) -> Column:

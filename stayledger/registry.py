@@ -3,7 +3,8 @@
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +27,7 @@ def defining_sql(job: Job) -> str | None:
 
     It lies beside the job's module as ``<job>.sql``, and the tests hold the job to it.
     """
-    file = resources.files(inspect.getmodule(job).__package__) / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None
 
 
