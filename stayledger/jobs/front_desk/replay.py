@@ -1,51 +1,52 @@
 """Replaying the whole feed of desk actions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stayledger.functions.dates import date_of, timestamp
-from stayledger.jobs.billing.invoices import LINK, LINKS
-from stayledger.operators.invoices import link_payments_to_invoices
+from stayledger.operators.invoices import LINKS
 from stayledger.operators.replay import REBUILT_TABLES, overview, replay
-from stayledger.plans.merges import replace_groups
-from stayledger.sources.snapshots import publishing
-from stayledger.sources.tables import Source, Tables, source_folders
-
-
-def replay_front_desk(
-    spark: SparkSession,
-    source: Source,
-    target: str | None = None,
-    *,
-    days_per_step: int | None = None,
-) -> DataFrame:
+from stayledger.sources.folders import Folder
+from stayledger.sources.schemas import TABLES
+from stayledger.sources.snapshots import Snapshot, publishing
+from stayledger.sources.tables import APPLIED_ACTIONS, Source, Tables, source_folders
+
+PROGRESS = "replay"
+
+
+def replay_front_desk(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Apply all desk actions in time order, each seeing the effects of the earlier ones.
 
-    Returns one row per folio, line, payment, invoice, vehicle and room as it ends up. Publishes
-    those whole tables, ``payment_invoices`` and ``applied_actions``, once per ``days_per_step``
-    days of actions if that is given. A run goes on from whatever the target already holds, so it
-    resumes after a stop. An action that arrives after later ones were published is applied on top.
+    Returns one row per folio, line, payment, invoice, link, vehicle and room as it ends up, and
+    publishes those whole tables. A late action or payment can change what any later action did, so
+    a run always starts from the sources, never from its own earlier result. It does nothing if they
+    have not changed, and after a stop it keeps the tables that it had finished.
     """
     if not target:
         tables = Tables(spark, source)
-        return overview(replay(tables.pending_actions(), tables).tables)
-    while True:
-        tables = Tables(spark, [*source_folders(source), target])
-        actions = _next_step(tables.pending_actions(), days_per_step)
-        if actions is None:
-            return overview({name: getattr(tables, name) for name in REBUILT_TABLES})
-        rebuilt = replay(actions, tables)
-        links = link_payments_to_invoices(tables.payments, rebuilt.new_invoices).select(LINK)
-        with publishing(spark, target) as out:
-            for name, table in rebuilt.tables.items():
-                out.replace(name, table)
-            out.replace(LINKS, replace_groups(tables.find(LINKS), links, LINK))
-            tables.record_applied(actions, out)
-
-
-def _next_step(pending: DataFrame, days: int | None) -> DataFrame | None:
-    """The pending actions of the earliest ``days`` days, or all; None if there are none."""
-    end = pending.agg(F.date_add(date_of(F.min("ts")), days or 0)).first()[0]
-    if end is None:
-        return None
-    return pending.where(F.col("ts") < timestamp(end)) if days else pending
+        return overview(replay(tables.pending_actions(), tables))
+    current = Snapshot(spark, target)
+    own = current.folder.qualified()
+    others = [path for path in source_folders(source) if Folder(spark, path).qualified() != own]
+    tables = Tables(spark, others)
+    edition = tables.fingerprint(*TABLES, LINKS, APPLIED_ACTIONS)
+    progress = current.marks.get(PROGRESS, {"edition": None, "tables": {}})
+    if progress["tables"] != _rebuilt_parts(current):
+        raise ValueError(f"other jobs have changed {target}; name it as a source of a new target")
+    if progress["edition"] != edition:
+        with publishing(spark, target, attempt=edition[:8]) as current:
+            actions = tables.pending_actions()
+            rebuilt = replay(actions, tables, keep=current.replace)
+            tables.record_applied(actions, current)
+            tables.record_removed(
+                current,
+                **{
+                    name: getattr(tables, name).join(table, table.columns[0], "left_anti")
+                    for name, table in rebuilt.items()
+                    if name in ("folios", "folio_lines", "vehicles")
+                },
+            )
+            current.marks[PROGRESS] = {"edition": edition, "tables": _rebuilt_parts(current)}
+    return overview({name: current.read(name) for name in (*REBUILT_TABLES, LINKS)})
+
+
+def _rebuilt_parts(snapshot: Snapshot) -> dict:
+    return {name: snapshot.tables[name]["parts"] for name in REBUILT_TABLES if name in snapshot}

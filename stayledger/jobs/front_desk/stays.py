@@ -74,23 +74,28 @@ def extend_stays(spark: SparkSession, source: Source, target: str | None = None)
 def checkout_folios(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Check guests out: end and re-price their stays, dirty their rooms and ask for the balance.
 
-    Publishes the whole ``folios``, ``folio_lines`` and ``products`` tables, ``payment_requests``
-    with one row per folio that owes something, and ``applied_actions``.
+    Publishes the whole ``folios``, ``folio_lines`` and ``products`` tables, ``departures`` with the
+    time at which each guest left, ``payment_requests`` for those of them who owe something now, and
+    ``applied_actions``. Stacked on its own output, it ignores a further press for a guest who has
+    left, and redoes the check-out if an earlier press arrives late.
     """
     tables = Tables(spark, source)
     actions = tables.pending_actions().where(F.col("kind") == "checkout")
-    leaving = stays.departures(actions, tables.folios)
+    departed = tables.find("departures")
+    leaving = stays.departures(actions, tables.folios, departed)
     ended = stays.checkout_folios(leaving, tables.folio_lines, tables.hotels)
     settled = balances.folio_balance(ended.folios, tables.payments)
     if target:
         settled = checkpointed(settled)
         dirtied = rooms.mark_rooms_dirty(settled, tables.folio_lines, tables.products)
-        requests = balances.checkout_payment_requests(settled)
+        times = settled.select("folio_id", F.col("now").alias("left_at"))
         with publishing(spark, target) as out:
             _store_changes(ended._replace(folios=settled), tables, out)
             out.replace("products", rooms.update_rooms(tables.products, dirtied, "status", "color"))
-            earlier = tables.find("payment_requests")
-            out.replace("payment_requests", replace_groups(earlier, requests, "folio_id"))
+            departed = out.replace("departures", replace_groups(departed, times, "folio_id"))
+            gone = out.read("folios").join(departed, "folio_id", "left_semi")
+            owed = balances.folio_balance(gone, tables.payments)
+            out.replace("payment_requests", balances.checkout_payment_requests(owed))
             tables.record_applied(actions, out)
     balance = F.col("amount_balance")
     return settled.select(

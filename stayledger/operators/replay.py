@@ -20,8 +20,7 @@ action that sets it outright and the number of relative changes after that, and
 aggregates and ordered scans, which Spark can spread even when one record has most of the actions.
 """
 
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +42,7 @@ from stayledger.operators.housekeeping import status_reports
 from stayledger.operators.payments import post_draft_payments
 from stayledger.plans.joins import lookup
 from stayledger.plans.lineage import checkpointed
-from stayledger.plans.merges import apply_updates, union_all, with_fresh_ids
+from stayledger.plans.merges import apply_updates, replace_groups, union_all, with_fresh_ids
 from stayledger.plans.ordered import Ordered, latest, previous, running, total
 from stayledger.sources.tables import Tables
 
@@ -51,54 +50,63 @@ IN_TIME = ["ts", "action_id"]
 FOLIO_ACTIONS = ("set_state", "print_card", "edit_folio", "add_day", "checkout", "duplicate")
 REBUILT_TABLES = ("folios", "folio_lines", "payments", "invoices", "vehicles", "products")
 
+# Stores a finished table under its name, and returns it as stored.
+Keeper = Callable[[str, DataFrame], DataFrame]
 
-class Rebuilt(NamedTuple):
-    """The tables after a replay by name, and the ``(folio_id, invoice_id)`` that it invoiced."""
 
-    tables: dict[str, DataFrame]
-    new_invoices: DataFrame
+def replay(actions: DataFrame, tables: Tables, keep: Keeper | None = None) -> dict[str, DataFrame]:
+    """Apply ``actions``, which may repeat and come in any order, to ``tables``.
 
-
-def replay(actions: DataFrame, tables: Tables) -> Rebuilt:
-    """Apply ``actions``, which may repeat and come in any order, to ``tables``."""
-    deleted_folios = _folio_deletions(actions, tables)
+    Returns the rebuilt tables by name, with ``payment_invoices``.
+    """
+    keep = keep or (lambda name, table: checkpointed(table) if name == "folio_lines" else table)
+    deleted_folios = checkpointed(_folio_deletions(actions, tables))
+    deleted_vehicles = checkpointed(_vehicle_deletions(actions, tables.invoices))
     timeline = checkpointed(_folio_timeline(actions, deleted_folios, tables))
     outcomes = checkpointed(_folio_outcomes(timeline, tables.folios))
-    stored_folios, lines = _changed_stays(outcomes, tables)
-    deleted_vehicles = checkpointed(_vehicle_deletions(actions, tables.invoices))
+    lines = keep("folio_lines", _lines_after(outcomes, deleted_folios, tables))
+    repriced = with_totals_from_lines(outcomes, lines, where=F.col("now").isNotNull())
+    changed = apply_updates(tables.folios, repriced.select(tables.folios.columns), "folio_id")
     printed = targets_of(actions, "print_receipt", "payment_id")
-    rebuilt = {
+    invoiced = timeline.where(_is("create_invoice")).select("folio_id", "invoice_id").distinct()
+    links = invoices.link_payments_to_invoices(tables.payments, invoiced).select(invoices.LINK)
+    others = {
         "folios": union_all(
-            stored_folios.join(deleted_folios, "folio_id", "left_anti"),
+            changed.join(deleted_folios, "folio_id", "left_anti"),
             _opened_folios(actions, timeline, tables),
         ),
-        "folio_lines": lookup(lines, deleted_folios, "folio_id", "left_anti"),
         "payments": post_draft_payments(unique_payments(tables.payments), printed),
         "invoices": _rebilled_invoices(actions, deleted_vehicles, tables),
         "vehicles": tables.vehicles.join(deleted_vehicles, "vehicle_id", "left_anti"),
         "products": _rooms_after(actions, outcomes, tables),
+        invoices.LINKS: replace_groups(tables.find(invoices.LINKS), links, invoices.LINK),
     }
-    invoiced = timeline.where(_is("create_invoice")).select("folio_id", "invoice_id").distinct()
-    return Rebuilt(rebuilt, invoiced)
+    return {"folio_lines": lines} | {name: keep(name, table) for name, table in others.items()}
 
 
 def overview(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per record of the rebuilt tables, with the columns that desk actions can change."""
+    """One row per record of the rebuilt tables, with every column that a desk action can set.
+
+    A ``link`` is a payment, by its id, with one of its invoices.
+    """
 
     def records(table: DataFrame, record_type: str, *columns: Column | str) -> DataFrame:
         record_id = F.col(table.columns[0]).alias("record_id")
         return table.select(F.lit(record_type).alias("record_type"), record_id, *columns)
 
-    billed, stay = ["folio_id", "partner_id", "state"], ["folio_id", "checkout_date"]
+    billed = ["folio_id", "partner_id", "state"]
+    stay = ["folio_id", "checkin_date", "checkout_date"]
+    room_status = F.col("status").alias("state")
     folio_total = stored_total().alias("amount")
     invoice_total = F.col("amount_total_signed").alias("amount")
     return union_all(
-        records(tables["folios"], "folio", *billed, "checkout_date", folio_total),
+        records(tables["folios"].drop("name"), "folio", "*", folio_total),
         records(tables["folio_lines"], "line", *stay, "qty", line_charge().alias("amount")),
         records(tables["payments"], "payment", *billed, "amount"),
-        records(tables["invoices"], "invoice", *billed, invoice_total),
+        records(tables["invoices"], "invoice", *billed, "vehicle_id", invoice_total),
+        records(tables[invoices.LINKS], "link", "invoice_id"),
         records(tables["vehicles"], "vehicle", F.col("driver_id").alias("partner_id")),
-        records(rooms.rooms_of(tables["products"]), "room", F.col("status").alias("state")),
+        records(rooms.rooms_of(tables["products"]), "room", room_status, "color"),
     )
 
 
@@ -192,15 +200,12 @@ def _folio_outcomes(timeline: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _changed_stays(outcomes: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """All stored folios and all lines, with the outcomes merged in."""
-    moved = F.col("now").isNotNull()
-    moves = stays.folio_additional_hours(outcomes.where(moved), tables.hotels)
-    changed = with_totals_from_lines(outcomes, stays.move_lines(tables.folio_lines, moves), moved)
-    return (
-        apply_updates(tables.folios, changed.select(tables.folios.columns), "folio_id"),
-        stays.move_lines(tables.folio_lines, moves, keep_others=True),
-    )
+def _lines_after(outcomes: DataFrame, deleted: DataFrame, tables: Tables) -> DataFrame:
+    """The lines that remain, moved with their folios, in a single join of that largest table."""
+    moves = stays.folio_additional_hours(outcomes.where(F.col("now").isNotNull()), tables.hotels)
+    fates = stays.line_moves(moves).join(deleted, "folio_id", "full")
+    remaining = lookup(tables.folio_lines, fates, "folio_id").where(F.col("deleted_at").isNull())
+    return stays.follow_moves(remaining).select(tables.folio_lines.columns)
 
 
 def _opened_folios(actions: DataFrame, timeline: DataFrame, tables: Tables) -> DataFrame:
@@ -221,7 +226,7 @@ def _opened_folios(actions: DataFrame, timeline: DataFrame, tables: Tables) -> D
         F.col("default_checkin").alias("checkin_date"),
         F.col("default_checkout").alias("checkout_date"),
     )
-    taken = folios.folio_ids_in_use(*tables.having("folio_id"))
+    taken = tables.ids_in_use("folios")
     opened = union_all(copies, blanks).withColumns(folios.new_folio_values())
     return with_fresh_ids(checkpointed(opened), "folio_id", IN_TIME, taken).drop(*IN_TIME)
 

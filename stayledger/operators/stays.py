@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayledger.functions import clocks
 from stayledger.functions.columns import ColumnOrName, differs, or_zero
-from stayledger.functions.dates import billable_nights, is_late, plus_days
+from stayledger.functions.dates import billable_nights, is_late, plus_days, timestamp
 from stayledger.functions.states import CHECKED_OUT
 from stayledger.operators.balances import with_totals_from_lines
 from stayledger.operators.feeds import actions_of
@@ -136,20 +136,25 @@ def move_lines(folio_lines: DataFrame, moves: DataFrame, keep_others: bool = Fal
     change as ``now``. Room lines are billed for their own nights, and start ``now`` if they had no
     check-in. Other lines keep their quantity. ``keep_others`` adds the lines of all other folios.
     """
-    new = moves.select(
-        "folio_id", F.col("checkout_date").alias("moved_to"), "additional_hours", "now"
-    )
+    joined = lookup(folio_lines, line_moves(moves), "folio_id", "left" if keep_others else "inner")
+    return follow_moves(joined).select(folio_lines.columns)
+
+
+def line_moves(moves: DataFrame) -> DataFrame:
+    """What lines need to know of their folio's move, under names that they do not have."""
+    moved_to = F.col("checkout_date").alias("moved_to")
+    return moves.select("folio_id", moved_to, "additional_hours", "now")
+
+
+def follow_moves(lines: DataFrame) -> DataFrame:
+    """Lines that are joined to :func:`line_moves`, with their new dates and quantities."""
     rebilled = is_room_line() & F.col("moved_to").isNotNull()
     dates = {
         "checkin_date": F.coalesce("checkin_date", F.when(rebilled, F.col("now"))),
         "checkout_date": F.coalesce("moved_to", "checkout_date"),
     }
-    return (
-        lookup(folio_lines, new, "folio_id", "left" if keep_others else "inner")
-        .withColumns(dates)
-        .withColumn("qty", F.when(rebilled, billable_nights(*STAY)).otherwise(F.col("qty")))
-        .select(folio_lines.columns)
-    )
+    nights = F.when(rebilled, billable_nights(*STAY)).otherwise(F.col("qty"))
+    return lines.withColumns(dates).withColumn("qty", nights)
 
 
 def extend_stays(presses: DataFrame, folios: DataFrame, hotels: DataFrame) -> StayChanges:
@@ -161,13 +166,22 @@ def extend_stays(presses: DataFrame, folios: DataFrame, hotels: DataFrame) -> St
     return StayChanges(folios=moved, moves=moved)
 
 
-def departures(desk_actions: DataFrame, folios: DataFrame) -> DataFrame:
-    """Folios with a check-out date that were checked out, with the first such time as ``now``."""
+def departures(
+    desk_actions: DataFrame, folios: DataFrame, departed: DataFrame | None = None
+) -> DataFrame:
+    """Folios with a check-out date that were checked out, with the first such time as ``now``.
+
+    Those that have already ``departed``, as ``(folio_id, left_at)``, count again only for a press
+    that was made before then.
+    """
     first = (
         desk_actions.where(F.col("kind") == "checkout")
         .groupBy("folio_id")
         .agg(F.min("ts").alias("now"))
     )
+    if departed is not None:
+        compared = first.join(departed, "folio_id", "left")
+        first = compared.where("left_at IS NULL OR now < left_at").drop("left_at")
     return folios.where(F.col("checkout_date").isNotNull()).join(first, "folio_id")
 
 
@@ -175,11 +189,12 @@ def checkout_folios(leaving: DataFrame, folio_lines: DataFrame, hotels: DataFram
     """End the stays of the folios in ``leaving`` at their ``now``, and flag them as checked out.
 
     They are priced again from their shortened or lengthened lines. Folios that are already
-    invoiced keep their dates, lines and totals.
+    invoiced keep their dates, lines and totals. A line without a check-in is given none, so that a
+    check-out can be redone for another time.
     """
     repriced = differs("invoice_status", "invoiced")
     checkout = F.when(repriced, F.col("now")).otherwise(F.col("checkout_date"))
     ended = stay_duration(leaving.withColumn("checkout_date", checkout), hotels)
-    moves = ended.where(repriced)
+    moves = ended.where(repriced).withColumn("now", timestamp(None))
     priced = with_totals_from_lines(ended, move_lines(folio_lines, moves), where=repriced)
     return StayChanges(priced.withColumn("hotel_policy", F.lit(CHECKED_OUT)), moves)

@@ -10,6 +10,7 @@ from stayledger.jobs.billing import balances, invoices, ledgers, payments
 from stayledger.jobs.front_desk import documents, folios, stays
 from stayledger.jobs.guests.restaurant import restaurant_order_totals
 from stayledger.jobs.rooms import housekeeping, occupancy
+from stayledger.plans.merges import FIRST_FRESH_ID
 from stayledger.registry import all_jobs, defining_sql
 from stayledger.sources.snapshots import Snapshot
 from tests.support import (
@@ -67,8 +68,7 @@ def test_every_job_copes_with_empty_tables(spark, tmp_path):
 
     with ThreadPoolExecutor(max_workers=6) as pool:
         outcomes = dict(zip(jobs, pool.map(rows_and_tables, jobs)))
-    exceptions = {"broken_references": (8, True), "replay_front_desk": (0, False)}
-    assert outcomes == dict.fromkeys(jobs, (0, True)) | exceptions
+    assert outcomes == dict.fromkeys(jobs, (0, True)) | {"broken_references": (8, True)}
 
 
 def three_nights(key: int, **folio) -> tuple[dict, dict, dict]:
@@ -126,6 +126,30 @@ def test_checkout_reprices_dirties_and_asks_for_the_balance_once(spark, tmp_path
         assert requests == [(1, 9, "inbound", 150), (2, 9, "inbound", 250)]
 
 
+@pytest.mark.parametrize("days", [(2, 6), (6, 2), (6, 1)])
+def test_presses_in_two_runs_give_the_checkout_of_one_run(spark, tmp_path, days):
+    presses = [(number, "checkout", 1, day(when)) for number, when in enumerate(days)]
+    both, target = stay_extract(tmp_path / "both", presses), tmp_path / "out"
+    stays.checkout_folios(spark, stay_extract(tmp_path / "first", presses[:1]), target)
+    stays.checkout_folios(spark, [both, target], target)
+    snapshot, nights = Snapshot(spark, target), min(days) - 1
+    folio = snapshot.read("folios").where("folio_id = 1")
+    assert tuples(folio, "checkout_date", "amount_untaxed") == [(day(min(days)), 100 * nights)]
+    assert tuples(snapshot.read("folio_lines").where("line_id = 1"), "qty") == [(nights,)]
+    assert tuples(snapshot.read("payment_requests"), "amount") == [(50,)] * nights
+
+
+def test_a_copy_takes_no_id_that_a_stray_row_points_at(spark, tmp_path):
+    source = write_extract(
+        tmp_path,
+        folios=[{"folio_id": 1}],
+        bookings=[{"booking_id": 1, "folio_id": 2**63 - 1}],
+        payments=[{"payment_id": 1, "folio_id": FIRST_FRESH_ID}],
+        desk_actions=[{"action_id": 1, "kind": "duplicate", "folio_id": 1, "ts": day(1)}],
+    )
+    assert tuples(folios.duplicate_folios(spark, source), "new_folio_id") == [(FIRST_FRESH_ID + 1,)]
+
+
 def test_each_press_adds_one_day_however_often_the_job_runs(spark, tmp_path):
     presses = [(1, "add_day", 1, day(2)), (2, "add_day", 1, day(2)), (3, "add_day", 3, day(2))]
     first = stay_extract(tmp_path / "first", presses + presses)

@@ -2,12 +2,15 @@
 
 import pytest
 
+from stayledger.jobs.front_desk.documents import print_receipts
 from stayledger.jobs.front_desk.replay import replay_front_desk
 from stayledger.operators.replay import REBUILT_TABLES
+from stayledger.plans.merges import FIRST_FRESH_ID
 from stayledger.sources.schemas import TABLES
 from stayledger.sources.snapshots import Draft, Snapshot
+from stayledger.sources.tables import Tables
 from tests import brute_force
-from tests.support import by_id, in_order, published, stored, tuples
+from tests.support import by_id, day, in_order, published, stored, tuples, write_extract
 
 
 class Desk:
@@ -19,12 +22,7 @@ class Desk:
             for key, payment in self.payments.items()
             for invoice_id in set(payment["invoice_ids"] or []) - {None}
         }
-        self.last_folio_id = max(
-            row.get(column) or 0
-            for name in TABLES
-            for row in getattr(self, name).values()
-            for column in ("folio_id", "copied_from")
-        )
+        self.last_folio_id = FIRST_FRESH_ID - 1
         self.blank_folio = dict.fromkeys(next(iter(self.folios.values())))
         for action in brute_force.in_time_order(list(self.desk_actions.values())):
             folio = self.folios.get(action["folio_id"])
@@ -157,19 +155,57 @@ def test_replay_equals_one_action_at_a_time(spark, extract, tmp_path):
     assert tuples(replay_front_desk(spark, extract)) == tuples(result)
 
 
-def test_replay_in_steps_resumes_after_a_stop(spark, awkward, tmp_path, monkeypatch):
-    publish = Draft.publish
+def test_a_stopped_replay_keeps_the_tables_it_finished(spark, awkward, tmp_path, monkeypatch):
+    replace = Draft.replace
 
-    def stop_at_the_second_step(draft):
-        if draft.version == 2:
+    def stop_at_the_invoices(draft, name, rows):
+        if name == "invoices":
             raise InterruptedError
-        publish(draft)
+        return replace(draft, name, rows)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Draft, "publish", stop_at_the_second_step)
-        replay_front_desk(spark, awkward, tmp_path, days_per_step=8)
-    replay_front_desk(spark, awkward, tmp_path, days_per_step=8)
+        patched.setattr(Draft, "replace", stop_at_the_invoices)
+        replay_front_desk(spark, awkward, tmp_path)
+    finished = list(tmp_path.glob("v*/folios-*"))
+    assert len(finished) == 1 and not Snapshot(spark, tmp_path).tables
     replay_front_desk(spark, awkward, tmp_path)
+    replay_front_desk(spark, [awkward, tmp_path], tmp_path)
 
-    assert Snapshot(spark, tmp_path).version == 2
+    assert Snapshot(spark, tmp_path).version == 1
+    assert list(tmp_path.glob("v*/folios-*")) == finished
     assert_holds_the_desks_tables(spark, tmp_path, Desk(awkward))
+
+
+def test_three_deliveries_with_late_rows_give_the_tables_of_one_run(spark, awkward, tmp_path):
+    growing = ("desk_actions", "payments", "folio_lines", "folios")
+    for delivered in (1, 2, 3):
+        tables = {name: stored(awkward, name) for name in TABLES}
+        for name in growing:
+            tables[name] = [row for n, row in enumerate(tables[name]) if n % 3 < delivered]
+        replay_front_desk(spark, write_extract(tmp_path / "in", **tables), tmp_path / "out")
+    assert_holds_the_desks_tables(spark, tmp_path / "out", Desk(awkward))
+
+
+def test_a_new_payment_saves_its_folio_even_below_another_jobs_output(spark, tmp_path):
+    folios = [{"folio_id": 1}, {"folio_id": 2}]
+    print_receipts(spark, write_extract(tmp_path / "old", folios=folios), tmp_path / "printed")
+    actions = [
+        {"action_id": 1, "kind": "delete_folio", "folio_id": 1},
+        {"action_id": 2, "kind": "delete_folio", "folio_id": 2},
+        {"action_id": 3, "kind": "edit_folio", "folio_id": 1, "new_value": '{"notes": "VIP"}'},
+    ]
+    grown = write_extract(
+        tmp_path / "new",
+        folios=folios,
+        payments=[{"payment_id": 7, "folio_id": 1, "invoice_ids": [4]}],
+        desk_actions=[action | {"ts": day(1)} for action in actions],
+    )
+    result = replay_front_desk(spark, [grown, tmp_path / "printed"], tmp_path / "out")
+    assert tuples(result, "record_type", "record_id", "notes", "invoice_id") == [
+        ("folio", 1, "VIP", None),
+        ("link", 7, None, 4),
+        ("payment", 7, None, None),
+    ]
+    assert tuples(Tables(spark, [grown, tmp_path / "out"]).folios, "folio_id") == [(1,)]
+    with pytest.raises(ValueError, match="other jobs have changed"):
+        replay_front_desk(spark, grown, tmp_path / "printed")
