@@ -66,6 +66,8 @@ def like_a_cluster(configure):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample extracts")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
