@@ -24,7 +24,9 @@ MOST_TEMPLATE_CHARACTERS = 32 << 20
 
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _FILTER_MASK = (1 << 20) - 1
-_MATCHES = "matches array<struct<license string, form string, coverage double, start long, end long>>"
+_MATCHES = (
+    "matches array<struct<license string, form string, coverage double, start long, end long>>"
+)
 
 
 def scan_licenses(
@@ -130,7 +132,7 @@ def banded_alignment(
 ) -> tuple[int, list[int]]:
     """The best local alignment's score, and the places in ``text`` of its equal pairs.
 
-    Smith-Waterman alignment in which ``template[i]`` may only face ``text[i + low : i + high + 1]``.
+    Smith-Waterman alignment where ``template[i]`` may only face ``text[i + low : i + high + 1]``.
     """
     places = np.arange(len(template))[:, None] + np.arange(low, high + 1)
     inside = (places >= 0) & (places < len(text))

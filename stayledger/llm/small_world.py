@@ -64,7 +64,7 @@ class SmallWorld:
         return rows, nodes
 
     def _descend(self, queries: np.ndarray, level: int, beam: int) -> list[tuple]:
-        """The closest nodes in every layer, the lowest first: ``beam`` up to ``level``, else one."""
+        """The closest nodes per layer, the lowest first: ``beam`` up to ``level``, else one."""
         found = [(np.zeros((len(queries), 1), np.int32), None)]
         for layer in reversed(range(len(self._links))):
             width = beam if layer <= level else 1

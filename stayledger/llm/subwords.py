@@ -75,7 +75,7 @@ class SubwordModel:
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled bags. Entry ``i`` is the ``shares[i]`` that ``subwords[i]`` has of its text's bag."""
+    """Labelled bags. Entry ``i`` is the ``shares[i]`` that ``subwords[i]`` has of its bag."""
 
     labels: np.ndarray
     bounds: np.ndarray

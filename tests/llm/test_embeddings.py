@@ -35,7 +35,7 @@ def brute_force(rows) -> list[tuple]:
 def test_links_equal_brute_force(spark, like_a_cluster, shard_size):
     rng = np.random.default_rng(1)
     alone = rng.normal(size=(500, 24))
-    crowds = [alone[n] + rng.normal(size=(90, 24)) * noise for n, noise in enumerate([0, 0.05, 0.3])]
+    crowds = [alone[n] + rng.normal(0, noise, (90, 24)) for n, noise in enumerate([0, 0.05, 0.3])]
     pairs = alone[10:110] + rng.normal(size=(100, 24)) * 0.38
     chain = alone[5] + np.cumsum(rng.normal(size=(60, 24)) * 0.3, axis=0)
     vectors = np.concatenate([alone, *crowds, pairs, chain, alone[:20] * 1e-20])
@@ -53,7 +53,8 @@ def test_odd_vectors_link_with_nothing(spark):
     linked = [(2, [1, 0], 0), (2, [1, 0], 0), (1, [3e38, 1e37], 0), (40, [2], 0), (41, [5], 0)]
     rows = table(spark, [(None, [1, 0], 0), *linked, *alone]).selectExpr("*", "1 AS kept", "2 cell")
     expected = [(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False)]
-    expected += [(key, 0, key, True) for key, _, _ in alone] + [(40, 1, 40, True), (41, 1, 40, False)]
+    expected += [(key, 0, key, True) for key, _, _ in alone]
+    expected += [(40, 1, 40, True), (41, 1, 40, False)]
     assert tuples(link_embeddings(rows), *RESULT) == [(None, 0, None, True), *expected]
     assert link_embeddings(table(spark, [])).count() == 0
 

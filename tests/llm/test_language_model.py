@@ -30,7 +30,7 @@ class CountedModel:
 
     def steps(self, text):
         tokens, reach = [END, *words_of(text, lower=True), END], len(self.discounts)
-        return [(tuple(tokens[max(at - reach, 0) : at]), tokens[at]) for at in range(1, len(tokens))]
+        return [(tuple(tokens[max(n - reach, 0) : n]), tokens[n]) for n in range(1, len(tokens))]
 
     def probability(self, history, token, stored_as=float):
         words = self.after[()]
@@ -66,7 +66,7 @@ def chatter(rng: random.Random, count: int) -> str:
 @pytest.mark.parametrize(
     ("discounts", "shard_size", "scheme"), [((0.9, 1.0), 400, "file://"), ((1, 0.5, 0.7), 1000, "")]
 )
-def test_scores_equal_plain_counting(spark, like_a_cluster, tmp_path, discounts, shard_size, scheme):
+def test_scores_equal_counting(spark, like_a_cluster, tmp_path, discounts, shard_size, scheme):
     rng, path = random.Random(1), f"{scheme}{tmp_path}/model"
     learned = [*ODD_TEXTS, *(chatter(rng, n) for n in range(100))]
     train_language_model(documents(spark, learned), path, discounts, shard_size)

@@ -16,7 +16,8 @@ NOTICES = {it.license: it.text for it in STANDARD_TEMPLATES if it.form == "notic
 
 
 def matches_in(spark, texts, **options) -> list[list[dict]]:
-    return [row["matches"] for row in in_id_order(scan_licenses(documents(spark, texts), **options))]
+    scanned = scan_licenses(documents(spark, texts), **options)
+    return [row["matches"] for row in in_id_order(scanned)]
 
 
 def test_every_template_is_told_from_its_relatives_and_located(spark):
@@ -84,4 +85,5 @@ def test_supplied_documents(spark, data_dir):
     found = dict(tuples(license_scan(spark, data_dir / "sf0.01"), "doc_id", "licenses"))
     assert any(found.values())
     for doc in stored(data_dir / "sf0.01", "documents"):
-        assert found[doc["doc_id"]] == [name for name, said in phrases.items() if said in doc["text"]]
+        stated = [name for name, phrase in phrases.items() if phrase in doc["text"]]
+        assert found[doc["doc_id"]] == stated

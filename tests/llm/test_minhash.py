@@ -32,7 +32,8 @@ def hard_corpus() -> list[tuple]:
     texts += [chain := edited(rng, chain, 3) for _ in range(25)]
     # Of 20 shingles, 17 are exactly the threshold and 16 are too few.
     texts += [tie := prose(rng, 22), tie[:19], short := prose(rng, 22), short[:18]]
-    texts += [long := prose(rng, 60_000), edited(rng, long, 500), long[:30_000] + prose(rng, 30_000)]
+    long = prose(rng, 60_000)
+    texts += [long, edited(rng, long, 500), long[:30_000] + prose(rng, 30_000)]
     texts = [*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS]
     return list(zip(rng.sample(range(-500, 500), len(texts)), texts))
 
