@@ -67,6 +67,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         list(_places(plan_sequences(counts, capacity))),
         "length long, first_rank long, end_rank long, first_sequence long, run long, offset long",
     )
+    # A plan has a few patterns per possible length, so the capacity bounds this broadcast.
     rank, nth = F.col("rank"), F.col("rank") - F.col("first_rank")
     return (
         _ranked(pieces)

@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache, partial
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -154,4 +155,4 @@ def _ship_library(context: SparkContext) -> None:
         for module in sorted(package.rglob("*.py")):
             modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     folder = Scratch(SparkSession.active())
-    context.addPyFile(folder.create_file(f"{package.name}-tasks.zip", archive.getvalue()))
+    context.addPyFile(folder.create_file(f"{package.name}-{uuid4().hex}.zip", archive.getvalue()))
