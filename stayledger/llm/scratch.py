@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stayledger.plans.lineage import checkpointed, scratch_folder
 from stayledger.sources.folders import Folder
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Unless the session says otherwise, a step frees its shuffles and hands Python small batches.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 # Cells can be megabytes long and hashes never repeat, so sizes are checked after every row, row
 # groups are small and there are no dictionaries.
@@ -55,25 +59,24 @@ class Scratch(Folder):
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a path that does not exist yet, and read them back."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _as_step(rows.sparkSession):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def detached(rows: DataFrame) -> DataFrame:
     """A checkpoint of a result, which no longer needs the scratch tables it came from."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _as_step(rows.sparkSession):
         return checkpointed(rows.select("*"))
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_FREE_SHUFFLES, None)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def _as_step(spark: SparkSession) -> Iterator[None]:
+    unset = [key for key in _STEP_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STEP_SETTINGS[key])
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(_FREE_SHUFFLES)
-        else:
-            spark.conf.set(_FREE_SHUFFLES, before)
+        for key in unset:
+            spark.conf.unset(key)
