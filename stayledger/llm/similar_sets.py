@@ -6,7 +6,7 @@ Documents and paragraphs differ only in their :class:`Scheme`. The steps are:
 2. Nodes are listed under their keys. One that shares too few keys is done. The others stay in their
    shortest lists, as many as it takes for any two similar nodes to have one in common. This keeps
    stock phrases from bringing unrelated texts together.
-3. Each node is compared with one *leader*, the most central node of most of its lists. That settles
+3. Each node is compared with one *leader*, the most central node in any of its lists. That settles
    a group of near copies, however large, in one comparison per member.
 4. Nodes that share a list or a leader and are not yet known to be connected are screened by their
    sketches, in tiles of bounded size. Those that pass meet again with their full sets, block
@@ -168,11 +168,11 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, scheme: Scheme) -> DataFrame:
 def _meet_leaders(nodes: DataFrame, sets: DataFrame, similarity: Jaccard) -> DataFrame:
     """Each node with its ``leader`` and a ``label``: the leader if they link, or else itself."""
     entries = nodes.select("node", "overlap", F.explode("lists").alias("list"))
-    central = entries.groupBy("list").agg(F.max(F.struct("overlap", "node")).node.alias("leader"))
+    central = entries.groupBy("list").agg(F.max(F.struct("overlap", "node")).alias("central"))
     led = (
         lookup(entries, central, "list", "inner")
         .groupBy("node")
-        .agg(F.mode("leader", True).alias("leader"), F.collect_list("list").alias("lists"))
+        .agg(F.max("central")["node"].alias("leader"), F.collect_list("list").alias("lists"))
     )
     pairs = lookup(led.join(sets, "node"), sets.toDF("leader", "leading"), "leader", "inner")
     linked = similarity.links(F.col("shingles"), F.col("leading"))
