@@ -27,26 +27,32 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """Spans that cover exactly the windows which also occur under a smaller ``doc_id``.
 
     The columns are ``doc_id``, ``version``, ``first_word`` and ``end_word``; spans may overlap.
-    Where all stretches with one value hold the same words, their first document settles them all.
-    Only the others, such as the two ends of a quotation, are compared window by window.
+    A stretch that equals the first one with its value is settled at once. Only the others, such as
+    the two ends of a quotation, are compared window by window.
     """
     docs = versioned(docs).where(F.col("doc_id").isNotNull())
     schema = "doc_id long, version int, first_word int, windows int, least long, content long"
     with Scratch(docs.sparkSession) as scratch:
         cut = partial(_stretches, least_words=least_words)
         stretches = scratch.store(map_texts(docs, cut, schema))
-        alike = (F.min("content") == F.max("content")).alias("alike")
-        colliding = scratch.store(_with_first_doc(stretches, ["least"], alike).drop("content"))
+        original = F.min_by("content", "doc_id").alias("original")
+        varied = (F.min("content") < F.max("content")).alias("varied")
+        colliding = scratch.store(
+            _with_first_doc(stretches, ["least"], original, varied)
+            .withColumn("copied", F.expr("content = original AND doc_id > first_doc"))
+            .where("copied OR varied")
+            .drop("content", "original", "varied")
+        )
 
         unsettled = (
-            colliding.where(~F.col("alike"))
+            colliding.where(~F.col("copied"))
             .groupBy(_TEXT)
             .agg(F.collect_list(F.struct("first_word", "windows", "least")).alias("stretches"))
         )
         expand = partial(_windows, least_words=least_words)
         windows = scratch.store(map_texts(docs.join(unsettled, _TEXT), expand, schema))
         repeats = _with_first_doc(windows, ["least", "content"]).unionByName(
-            colliding.where("alike"), allowMissingColumns=True
+            colliding.where("copied"), allowMissingColumns=True
         )
         end = F.col("first_word") + F.col("windows") + (least_words - 1)
         return detached(
