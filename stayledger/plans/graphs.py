@@ -24,8 +24,12 @@ def connected_groups(links: DataFrame) -> DataFrame:
     (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions").
     Any split of the links is valid, so those of a hub need not fit in one task.
     """
-    shrunk_to = []
-    while not shrunk_to or not links.isEmpty():
+    shrunk_to, remaining = [], None
+    while remaining != 0:
+        if remaining is not None and 2 * remaining <= LINKS_PER_CHUNK:
+            # What is left between the representatives fits in one chunk, which settles it.
+            shrunk_to.append(_contract(links, len(shrunk_to), in_one_chunk=True))
+            break
         seen_as = _contract(links, seed=len(shrunk_to))
         chosen = seen_as.groupBy("node").agg(F.min_by("head", "head_rank").alias("head"))
         shrunk_to.append(chosen)
@@ -35,6 +39,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
             .select(F.col("head").alias("node"), "other")
             .distinct()
         )
+        remaining = links.count()
 
     heads = shrunk_to.pop()
     for level in reversed(shrunk_to):
@@ -92,7 +97,7 @@ def _double(unfinished: DataFrame, walks: DataFrame) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, seed: int) -> DataFrame:
+def _contract(links: DataFrame, seed: int, in_one_chunk: bool = False) -> DataFrame:
     """Each node with the ``head`` of its cluster, once for every chunk of links it occurs in."""
     chunk_size = LINKS_PER_CHUNK
 
@@ -128,9 +133,9 @@ def _contract(links: DataFrame, seed: int) -> DataFrame:
         F.struct("node", "other"),
         F.struct(F.col("other").alias("node"), F.col("node").alias("other")),
     )
-    ranked = (
-        links.select(F.inline(both_ways))
-        .hint("rebalance", "node")
-        .withColumns({f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("node", "other")})
+    doubled = links.select(F.inline(both_ways))
+    dealt = doubled.coalesce(1) if in_one_chunk else doubled.hint("rebalance", "node")
+    ranked = dealt.withColumns(
+        {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("node", "other")}
     )
     return checkpointed(ranked.mapInArrow(contract, "node long, head long, head_rank long"))
