@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from stayledger.plans.ordered import HOT_KEY_ROWS
 from stayledger.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.support import AWKWARD_SETTINGS, CLUSTER_SETTINGS
 
 
 def pytest_addoption(parser):
@@ -55,13 +55,7 @@ def configure(spark):
 @pytest.fixture
 def like_a_cluster(configure):
     """Keep tiny inputs in many partitions, join them by shuffling and cut their hot keys."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            HOT_KEY_ROWS: "1",
-        }
-    )
+    configure(CLUSTER_SETTINGS)
 
 
 @pytest.fixture(scope="session")
@@ -81,6 +75,5 @@ def extract(request, configure):
     """A folder with all tables: the supplied ones, then awkward ones under awkward settings."""
     if request.param == "supplied":
         return request.getfixturevalue("data_dir") / "sf0.01"
-    request.getfixturevalue("like_a_cluster")
-    configure({"spark.sql.session.timeZone": "America/New_York"})
+    configure(AWKWARD_SETTINGS)
     return request.getfixturevalue("awkward")

@@ -1,5 +1,7 @@
 """Building small tables, and comparing results whatever their row order."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -12,9 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stayledger.plans.ordered import HOT_KEY_ROWS
 from stayledger.sources.schemas import TABLES
 from stayledger.sources.snapshots import Snapshot
 
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    HOT_KEY_ROWS: "1",
+}
+AWKWARD_SETTINGS = CLUSTER_SETTINGS | {"spark.sql.session.timeZone": "America/New_York"}
+
+
+def concurrently(work: Callable, names: Iterable[str]) -> dict[str, Future]:
+    """The outcome of some work for each name. Tiny Spark jobs mostly wait, so they overlap well."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
 
 def day(number: float) -> datetime:
     """So many days into 2019, counted from 13:00 on its eve."""
@@ -65,14 +81,20 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text. ``explain`` only prints it, which does not suit threads."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def published(spark, folder: Path, name: str) -> DataFrame:
     return Snapshot(spark, folder).read(name)
 
 
 def run_sql(folder: Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
+        for table in folder.glob("*.parquet"):
+            if table.stem in sql:
+                connection.read_parquet(str(table)).create_view(table.stem)
         return pa.table(connection.sql(sql))
 
 

@@ -5,19 +5,34 @@ import re
 import pytest
 
 from stayledger.registry import all_jobs, defining_sql
-from tests.support import assert_matches_sql
+from tests.support import AWKWARD_SETTINGS, assert_matches_sql, concurrently, plan_of
 
 STATED = {name: job for name, job in all_jobs().items() if defining_sql(job)}
 
 NEVER_PLANNED = "CartesianProduct|NestedLoopJoin|EvalPython"
 
 
+@pytest.fixture(scope="module", params=["supplied", "awkward"])
+def comparisons(spark, request):
+    session = spark.newSession()
+    if request.param == "supplied":
+        folder = request.getfixturevalue("data_dir") / "sf0.01"
+    else:
+        folder = request.getfixturevalue("awkward")
+        for setting, value in AWKWARD_SETTINGS.items():
+            session.conf.set(setting, value)
+
+    def compare(name):
+        result = STATED[name](session, folder)
+        assert not re.search(NEVER_PLANNED, plan_of(result))
+        assert_matches_sql(result, folder, defining_sql(STATED[name]))
+
+    return concurrently(compare, STATED)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_with_a_plan_that_scales(spark, extract, capsys, name):
-    result = STATED[name](spark, extract)
-    result.explain()
-    assert not re.search(NEVER_PLANNED, capsys.readouterr().out)
-    assert_matches_sql(result, extract, defining_sql(STATED[name]))
+def test_job_matches_its_sql_with_a_plan_that_scales(comparisons, name):
+    comparisons[name].result()
 
 
 def test_filters_and_column_choices_reach_the_files(spark, data_dir, capsys):

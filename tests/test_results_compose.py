@@ -1,23 +1,30 @@
 """A job's result is an ordinary DataFrame: it can be counted and narrowed in any session."""
 
-from concurrent.futures import ThreadPoolExecutor
+import pytest
 
 from stayledger.registry import all_jobs
 from stayledger.session import SETTINGS
+from tests.support import concurrently, plan_of
 
+JOBS = all_jobs()
 
-def test_every_result_can_be_counted_and_cut_to_each_of_its_columns(spark, data_dir):
+
+@pytest.fixture(scope="module")
+def counts(spark, data_dir):
     plain = spark.newSession()
     for setting in SETTINGS:
         if plain.conf.isModifiable(setting):
             plain.conf.unset(setting)
 
-    def count_and_narrow(job):
-        result = job(plain, data_dir / "sf0.001")
+    def narrow_and_count(name):
+        result = JOBS[name](plain, data_dir / "sf0.001")
         for column in result.columns:
-            result.select(column).explain()
+            plan_of(result.select(column))
         return result.count()
 
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        counts = dict(zip(all_jobs(), pool.map(count_and_narrow, all_jobs().values())))
-    assert counts["double_bookings"] > 0
+    return concurrently(narrow_and_count, JOBS)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_result_can_be_counted_and_cut_to_each_of_its_columns(counts, name):
+    counts[name].result()

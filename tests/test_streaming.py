@@ -154,7 +154,7 @@ def daily_activity(folder, first_id: int, days: range, with_bookings: bool):
         "stream_room_searches",
     ],
 )
-def test_a_batch_opens_none_of_the_old_history(spark, tmp_path, monkeypatch, name):
+def test_a_batch_does_not_open_the_old_history(spark, tmp_path, monkeypatch, name):
     job, source, target = all_jobs()[name], tmp_path / "in", tmp_path / "out"
     room = {"product_id": 1, "warehouse_id": 1, "kind": "room", "active": True}
     arrive(source, "products", [room])
@@ -179,9 +179,9 @@ def test_a_batch_opens_none_of_the_old_history(spark, tmp_path, monkeypatch, nam
         source = tmp_path / "delivery"
         daily_activity(source, IDS_PER_RANGE, range(150, 151), with_bookings=False)
     job(spark, source, target)
-    # The one old row that may be read is the room's current spell.
     assert sum(old_rows.values()) >= 300 and Snapshot(spark, target).version == 2
-    assert sum(old_rows.get(file, 0) for file in opened) <= 1
+    # The batch ends the room's current spell, whose alert is filed with six others of its week.
+    assert sum(old_rows.get(file, 0) for file in opened) <= 7
 
 
 def test_a_stream_leaves_the_callers_settings_as_they_were(spark, data_dir):
