@@ -3,7 +3,6 @@
 import random
 from itertools import combinations
 
-import duckdb
 import pytest
 
 from stayledger.llm.minhash import drop_near_duplicates, near_duplicates
@@ -19,7 +18,7 @@ from tests.llm.support import (
     shingles_of,
     words_of,
 )
-from tests.support import in_order, tuples
+from tests.support import assert_matches_sql, in_order, tuples
 
 
 def hard_corpus() -> list[tuple]:
@@ -72,7 +71,4 @@ def test_no_rows(spark):
 
 def test_supplied_documents_match_the_sql(spark, data_dir):
     folder = data_dir / "sf0.01"
-    with duckdb.connect() as connection:
-        connection.read_parquet(str(folder / "documents.parquet")).create_view("documents")
-        expected = connection.sql(defining_sql(minhash_dedup)).fetchall()
-    assert tuples(minhash_dedup(spark, folder)) == sorted(expected)
+    assert_matches_sql(minhash_dedup(spark, folder), folder, defining_sql(minhash_dedup))
