@@ -81,17 +81,17 @@ def train_language_model(
     with Scratch(spark) as scratch:
         with Scratch(spark) as raw:
             blocks = raw.store(token_blocks(docs))
-            n_tokens, n_entries = _sizes(blocks)
-            word_shards = n_entries // shard_size + 1
-            vocabulary = write_table(count_words(blocks, word_shards), f"{path}/words")
-            blocks = scratch.store(resolve(blocks, vocabulary, word_shards))
+            n_blocks, n_tokens, n_entries = _sizes(blocks)
+            word_shards, lanes = n_entries // shard_size + 1, n_blocks // shard_size + 1
+            vocabulary = write_table(count_words(blocks, word_shards, lanes), f"{path}/words")
+            blocks = scratch.store(resolve(blocks, vocabulary, word_shards, lanes))
         frequent = max(shard_size // 2, int(n_tokens * _LEAST_WIDE_SHARE))
         n_words, wide = _frequent_words(vocabulary, frequent)
         orders = []
         for n, discount in enumerate(discounts, start=2):
             contexts, shards = sorted(wide), n_tokens // shard_size + 1
             order = Order(n, discount, shards, contexts, [wide[each] for each in contexts], [])
-            built = build_tries(blocks, order, frequent, _mapped_folder(path))
+            built = build_tries(blocks, order, frequent, _mapped_folder(path), lanes)
             tries = write_table(built, f"{path}/{n}-grams")
             orders.append(with_followers(order, tries))
             wide = dict(tries.select(F.inline("wide")).collect())
@@ -110,8 +110,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     spark, path = docs.sparkSession, model.path
 
-    def lanes(questions: int, shards: int) -> int:
-        return max(1, round(questions / (shards * model.shard_size)))
+    def lanes(n_blocks: int, questions: int, shards: int) -> int:
+        """Enough for a shard's share of the questions, and for one that every block asks."""
+        return max(1, round((questions / shards + n_blocks) / model.shard_size))
 
     def score(row: pa.RecordBatch, replies: pa.RecordBatch) -> Columns:
         block = ResolvedBlock(row)
@@ -132,21 +133,23 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     with Scratch(spark) as scratch:
         with Scratch(spark) as raw:
             blocks = raw.store(token_blocks(docs))
-            n_tokens, n_entries = _sizes(blocks)
+            n_blocks, n_tokens, n_entries = _sizes(blocks)
             vocabulary, shards = spark.read.parquet(f"{path}/words"), model.word_shards
-            blocks = scratch.store(resolve(blocks, vocabulary, shards, lanes(n_entries, shards)))
+            resolved = resolve(blocks, vocabulary, shards, lanes(n_blocks, n_entries, shards))
+            blocks = scratch.store(resolved)
         replies = []
         for order in model.orders:
             tries, files = spark.read.parquet(f"{path}/{order.n}-grams"), _mapped_folder(path)
-            found = look_up(blocks, order, tries, files, lanes(n_tokens, order.shards))
+            found = look_up(blocks, order, tries, files, lanes(n_blocks, n_tokens, order.shards))
             replies.append(scratch.store(found).withColumn("n", F.lit(order.n)))
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         return detached(deliver(union_all(*replies), blocks, ["block"], score, schema))
 
 
-def _sizes(blocks: DataFrame) -> tuple[int, int]:
-    tokens, entries = blocks.agg(F.sum("n_tokens"), F.sum("n_distinct")).first()
-    return tokens or 0, entries or 0
+def _sizes(blocks: DataFrame) -> tuple[int, int, int]:
+    """The number of blocks, of their tokens, and of the entries in their lists of words."""
+    rows, tokens, entries = blocks.agg(F.count("*"), F.sum("n_tokens"), F.sum("n_distinct")).first()
+    return rows, tokens or 0, entries or 0
 
 
 def _frequent_words(vocabulary: DataFrame, frequent: int) -> tuple[int, dict[int, int]]:

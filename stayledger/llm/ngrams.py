@@ -27,7 +27,7 @@ from stayledger.llm.arrays import (
     run_bounds,
 )
 from stayledger.llm.elias_fano import Trie, bundle, unbundle
-from stayledger.llm.parcels import address, ask, unwrap, wrap
+from stayledger.llm.parcels import address, ask, consolidate, unwrap, wrap
 from stayledger.llm.tasks import Columns, map_groups, map_rows
 from stayledger.llm.vocabulary import ResolvedBlock
 
@@ -63,20 +63,21 @@ def context_hashes(rows: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def build_tries(blocks: DataFrame, order: Order, frequent: int, files: str | None) -> DataFrame:
+def build_tries(
+    blocks: DataFrame, order: Order, frequent: int, files: str | None, lanes: int
+) -> DataFrame:
     """One row per ``shard``, with its trie as an ``image``, or in a ``file`` of the folder given.
 
     ``wide`` lists the shard's n-grams that occur more than ``frequent`` times, which are the wide
     contexts of the next order, and ``followed`` its part of the followers of this order's.
     """
 
-    def build(parcels: pa.RecordBatch) -> Columns:
-        rows, _ = unwrap(parcels["grams"], order.n + 1)
-        keys = _row_keys(rows[:, :-1])
-        ranked = np.argsort(keys)
-        runs = run_bounds(keys[ranked])
-        counts, grams = row_sums(rows[ranked, -1], runs), rows[ranked[runs[:-1]], :-1]
+    def merge(parcels: pa.RecordBatch) -> Columns:
+        rows = np.column_stack(_add_up(parcels, order.n))
+        return {"grams": wrap(rows, np.array([0, len(rows)]))}
 
+    def build(parcels: pa.RecordBatch) -> Columns:
+        grams, counts = _add_up(parcels, order.n)
         contexts = run_bounds(*grams.T[:-1])
         followers, totals = np.diff(contexts), row_sums(counts, contexts)
         hashes = context_hashes(grams[contexts[:-1], :-1])
@@ -103,7 +104,8 @@ def build_tries(blocks: DataFrame, order: Order, frequent: int, files: str | Non
 
     tally = "array<struct<context long, count long>>"
     schema = f"shard long, image binary, file string, wide {tally}, followed {tally}"
-    return map_groups(_gram_parcels(blocks, order, counted=True), ["shard"], build, schema)
+    parcels = consolidate(_gram_parcels(blocks, order, counted=True), lanes, merge)
+    return map_groups(parcels, ["shard"], build, schema)
 
 
 def with_followers(order: Order, tries: DataFrame) -> Order:
@@ -185,6 +187,15 @@ def _gram_parcels(blocks: DataFrame, order: Order, counted: bool) -> DataFrame:
     return map_rows(blocks.drop("doc_ids"), send, "shard long, sender long, grams binary")
 
 
+def _add_up(parcels: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of counted parcels, sorted, and their total counts."""
+    rows, _ = unwrap(parcels["grams"], n + 1)
+    keys = _row_keys(rows[:, :-1])
+    ranked = np.argsort(keys)
+    runs = run_bounds(keys[ranked])
+    return rows[ranked[runs[:-1]], :-1], row_sums(rows[ranked, -1], runs)
+
+
 def _row_keys(rows: np.ndarray) -> np.ndarray:
     """One integer per row of ids, which compares as the rows do."""
     keys = rows[:, 0]

@@ -39,6 +39,24 @@ def deliver(
     return map_groups(parcels.unionByName(receivers, allowMissingColumns=True), keys, split, schema)
 
 
+def consolidate(
+    parcels: DataFrame, lanes: int, merge: Callable[[pa.RecordBatch], Columns]
+) -> DataFrame:
+    """Merge each ``shard``'s parcels in so many lanes, if in more than one.
+
+    A word that every text has comes once from every sender. With very many senders, that alone
+    would be too much for the one task of its shard.
+    """
+
+    def one_parcel(lane: pa.RecordBatch) -> Columns:
+        return {"shard": lane["shard"][:1], "sender": lane["sender"][:1], **merge(lane)}
+
+    if lanes == 1:
+        return parcels
+    dealt = parcels.withColumn("sender", F.pmod(F.xxhash64("sender"), F.lit(lanes)))
+    return map_groups(dealt, ["shard", "sender"], one_parcel, parcels.schema.toDDL())
+
+
 def ask(
     parcels: DataFrame,
     table: DataFrame,

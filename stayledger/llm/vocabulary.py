@@ -19,7 +19,7 @@ from stayledger.llm.arrays import (
     row_sums,
     run_bounds,
 )
-from stayledger.llm.parcels import address, ask, deliver, unwrap, wrap
+from stayledger.llm.parcels import address, ask, consolidate, deliver, unwrap, wrap
 from stayledger.llm.tasks import CHUNK_BYTES, Columns, map_groups, map_rows, map_texts
 from stayledger.llm.words import Words
 
@@ -54,31 +54,32 @@ def token_blocks(docs: DataFrame) -> DataFrame:
     )
 
 
-def count_words(blocks: DataFrame, shards: int) -> DataFrame:
+def count_words(blocks: DataFrame, shards: int, lanes: int) -> DataFrame:
     """One row per ``shard`` with its sorted ``words``, their ``counts`` and their ``ids``.
 
     Ids start at 1 and interleave the shards' frequency ranks. Common words so get small ids, which
     take few bytes, without any global sort.
     """
 
-    def count(parcels: pa.RecordBatch) -> Columns:
+    def merge(parcels: pa.RecordBatch) -> Columns:
         (words, _), (seen, _) = from_lists(parcels["asked"]), from_lists(parcels["seen"])
         order = np.argsort(words)
         runs = run_bounds(words[order])
-        counts = row_sums(seen[order], runs)
-        ranks = np.argsort(np.argsort(-counts, kind="stable"))
-        return {
-            "shard": parcels["shard"][:1],
-            "words": one_list(words[order[runs[:-1]]]),
-            "counts": one_list(counts),
-            "ids": one_list(ranks * shards + parcels["shard"][0].as_py() + 1),
-        }
+        words, seen = words[order[runs[:-1]]], row_sums(seen[order], runs)
+        return {"asked": one_list(words), "seen": one_list(seen)}
+
+    def number(parcels: pa.RecordBatch) -> Columns:
+        shard, (words, counts) = parcels["shard"][:1], merge(parcels).values()
+        ranks = np.argsort(np.argsort(-from_lists(counts)[0], kind="stable"))
+        ids = one_list(ranks * shards + shard[0].as_py() + 1)
+        return {"shard": shard, "words": words, "counts": counts, "ids": ids}
 
+    parcels = consolidate(_word_parcels(blocks, shards), lanes, merge)
     schema = "shard long, words array<long>, counts array<long>, ids array<long>"
-    return map_groups(_word_parcels(blocks, shards), ["shard"], count, schema)
+    return map_groups(parcels, ["shard"], number, schema)
 
 
-def resolve(blocks: DataFrame, vocabulary: DataFrame, shards: int, lanes: int = 1) -> DataFrame:
+def resolve(blocks: DataFrame, vocabulary: DataFrame, shards: int, lanes: int) -> DataFrame:
     """Blocks whose words are replaced by ``entries`` of id and count, both 0 if unknown."""
 
     def answer(shard: pa.RecordBatch, parcels: pa.RecordBatch) -> pa.BinaryArray:

@@ -85,6 +85,15 @@ def test_scores_equal_counting(spark, like_a_cluster, tmp_path, discounts, shard
         assert sum(chances) == pytest.approx(1)
 
 
+def test_more_blocks_than_a_shard_holds_are_merged_in_lanes(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    texts = [chatter(random.Random(n), n % 9) for n in range(70)]
+    model = train_language_model(documents(spark, texts), discounts=[0.9], shard_size=30)
+    scored = in_id_order(score_texts(documents(spark, texts), model))
+    counted = CountedModel(texts, [0.9])
+    assert scored == [{"doc_id": n, **counted.scores(text)} for n, text in enumerate(texts)]
+
+
 def test_a_model_of_nothing_knows_nothing(spark):
     model = train_language_model(documents(spark, []), discounts=[0.5])
     scored = in_id_order(score_texts(documents(spark, ["two words"]), model))
