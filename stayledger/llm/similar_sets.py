@@ -33,6 +33,9 @@ from stayledger.llm.words import Words
 from stayledger.plans.graphs import connected_groups
 from stayledger.plans.joins import lookup
 
+# The columns of :func:`versioned` that identify a text.
+TEXT_KEY = ["doc_id", "version"]
+
 
 class Scheme(Protocol):
     """Which spans of a text are compared, and under which keys their sets are listed."""
@@ -78,11 +81,9 @@ def group_similar(docs: DataFrame, scheme: Scheme, sizes: TaskSizes = TaskSizes(
         members = scratch.store(_meet_leaders(nodes, sets, scheme.similarity))
         led = members.where("label != node").select("node", F.col("label").alias("other"))
         visits = _screen(members, scheme.similarity, sizes)
-        links = scratch.store(led.unionByName(_verify(visits, sets, scheme.similarity)))
+        groups = connected_groups(led.unionByName(_verify(visits, sets, scheme.similarity)))
 
-        linked = scratch.store(
-            connected_groups(links).join(nodes, "node").select("group", "digest", "doc_id")
-        )
+        linked = groups.join(nodes, "node").select("group", "digest", "doc_id")
         first = linked.groupBy("group").agg(F.min("doc_id").alias("doc_id"))
         components = (
             lookup(linked.drop("doc_id"), first, "group")
@@ -124,10 +125,11 @@ def _describe_spans(docs: DataFrame, scheme: Scheme) -> DataFrame:
 
 
 def _listed_nodes(spans: DataFrame, scheme: Scheme) -> DataFrame:
-    """The nodes that may link, with their least ``doc_id``, shortest ``lists`` and ``overlap``."""
+    """The nodes that may link, with their first text, shortest ``lists`` and ``overlap``."""
     distinct = spans.groupBy("digest", "keys").agg(F.min("node").alias("node"))
     postings = distinct.select("node", F.explode("keys").alias("key"))
-    lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
+    # Counting nodes rather than rows keeps both uses of the postings on one shuffle.
+    lengths = postings.groupBy("key").agg(F.count("node").alias("length")).where("length > 1")
     shared = (
         lookup(postings, lengths, "key", "inner")
         .groupBy("node")
@@ -140,12 +142,12 @@ def _listed_nodes(spans: DataFrame, scheme: Scheme) -> DataFrame:
     kept = F.size("shared") - scheme.least_shared(F.col("n_shingles")).cast("int") + 1
     lists = F.slice("shared.key", 1, kept).alias("lists")
     origins = spans.groupBy("digest", "n_shingles").agg(
-        F.min("node").alias("node"), F.min("doc_id").alias("doc_id")
+        F.min("node").alias("node"), F.min(F.struct(*TEXT_KEY)).alias("first")
     )
     return (
         shared.join(origins, "node")
         .where(kept > 0)
-        .select("node", "doc_id", "digest", "overlap", lists)
+        .select("node", "first.*", "digest", "overlap", lists)
     )
 
 
@@ -156,13 +158,13 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, scheme: Scheme) -> DataFrame:
         words = Words(batch["text"], lower=True)
         sets = ShingleSets.of(words, *scheme.spans(words)[1:], scheme.width)
         places = {digest: place for place, digest in enumerate(sets.digests())}
-        wanted = [row for row in batch["wanted"].flatten().to_pylist() if row["digest"] in places]
-        chosen = np.array([places[row["digest"]] for row in wanted], np.int64)
-        return {"node": [row["node"] for row in wanted], "shingles": sets.to_arrow().take(chosen)}
+        nodes, digests = batch["wanted"].flatten().flatten()
+        chosen = np.array([places[digest] for digest in digests.to_pylist()], np.int64)
+        return {"node": nodes, "shingles": sets.to_arrow().take(chosen)}
 
-    wanted = nodes.groupBy("doc_id").agg(F.collect_list(F.struct("node", "digest")).alias("wanted"))
-    sets = map_texts(docs.join(wanted, "doc_id"), shingle, "node long, shingles array<long>")
-    return sets.dropDuplicates(["node"])
+    wanted = nodes.groupBy(TEXT_KEY).agg(F.collect_list(F.struct("node", "digest")).alias("wanted"))
+    texts = docs.join(wanted, TEXT_KEY).dropDuplicates(TEXT_KEY)
+    return map_texts(texts, shingle, "node long, shingles array<long>")
 
 
 def _meet_leaders(nodes: DataFrame, sets: DataFrame, similarity: Jaccard) -> DataFrame:
