@@ -67,14 +67,20 @@ def local_to_utc(
     dst_format: str | None = None,
     keep_unparsable: bool = True,
 ) -> Column:
-    """A clock reading as UTC text. Empty text gives null; bad text gives itself, or null."""
+    """A clock reading as UTC text. Empty text gives null; bad text gives itself, or null.
+
+    A format that is left out is the standard one. If either is empty, the text is not converted.
+    """
+    unconverted = F.nullif(text, F.lit(""))
+    if "" in (src_format, dst_format):
+        return unconverted
     moment = to_utc(parse_wall_time(text, src_format), zone)
     converted = moment.cast("string")
     if dst_format is not None:
         # date_format would pass through the session's zone, which may skip this very time.
         document = F.to_json(F.struct(moment.alias("at")), {"timestampNTZFormat": dst_format})
         converted = F.get_json_object(document, "$.at")
-    return F.coalesce(converted, F.nullif(text, F.lit(""))) if keep_unparsable else converted
+    return F.coalesce(converted, unconverted) if keep_unparsable else converted
 
 
 def default_checkin(now: ColumnOrName, zone: ColumnOrName) -> Column:

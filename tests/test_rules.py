@@ -61,6 +61,8 @@ def test_clock_readings_in_any_session_zone(spark, configure, session_zone):
     other_layout = clocks.local_to_utc("text", zone, "d/M/yyyy H:mm", "HH:mm yyyy.MM.dd", False)
     cases = [("9/3/2019 21:30", "America/Bogota", "02:30 2019.03.10"), ("junk", "UTC", None)]
     check(spark, "text string, tz string", cases, other_layout)
+    cases = [("2019-03-09 21:30:00", "America/Bogota", "2019-03-09 21:30:00")]
+    check(spark, "text string, tz string", cases, clocks.local_to_utc("text", zone, dst_format=""))
 
 
 def test_default_checkout_is_not_moved_by_that_nights_clock_change(spark):
