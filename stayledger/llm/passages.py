@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 
 from stayledger.llm.arrays import owners, ranges, run_bounds
 from stayledger.llm.scratch import Scratch, detached
-from stayledger.llm.similar_sets import versioned
+from stayledger.llm.similar_sets import TEXT_KEY, versioned
 from stayledger.llm.tasks import Columns, map_texts
 from stayledger.llm.words import Words, window_minima
 from stayledger.plans.joins import lookup
 
-_TEXT = ["doc_id", "version"]
-
 
 def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """Spans that cover exactly the windows which also occur under a smaller ``doc_id``.
@@ -46,18 +44,17 @@ def repeated_passages(docs: DataFrame, least_words: int = 50) -> DataFrame:
 
         unsettled = (
             colliding.where(~F.col("copied"))
-            .groupBy(_TEXT)
+            .groupBy(TEXT_KEY)
             .agg(F.collect_list(F.struct("first_word", "windows", "least")).alias("stretches"))
         )
         expand = partial(_windows, least_words=least_words)
-        windows = scratch.store(map_texts(docs.join(unsettled, _TEXT), expand, schema))
+        windows = scratch.store(map_texts(docs.join(unsettled, TEXT_KEY), expand, schema))
         repeats = _with_first_doc(windows, ["least", "content"]).unionByName(
             colliding.where("copied"), allowMissingColumns=True
         )
         end = F.col("first_word") + F.col("windows") + (least_words - 1)
-        return detached(
-            repeats.where("doc_id > first_doc").select(*_TEXT, "first_word", end.alias("end_word"))
-        )
+        later = repeats.where("doc_id > first_doc")
+        return detached(later.select(*TEXT_KEY, "first_word", end.alias("end_word")))
 
 
 def _with_first_doc(rows: DataFrame, key: list[str], *more) -> DataFrame:
