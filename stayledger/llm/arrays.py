@@ -67,6 +67,16 @@ def factorize(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(zero_copy_only=False), encoded.indices.to_numpy()
 
 
+def row_order(rows: np.ndarray) -> np.ndarray:
+    """The order that sorts rows of non-negative integers, by 16-bit digits, which sort fastest."""
+    digits = [
+        (column >> shift).astype(np.uint16)
+        for column in rows.T[::-1]
+        for shift in range(0, int(column.max(initial=1)).bit_length(), 16)
+    ]
+    return np.lexsort(digits)
+
+
 def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value in a sorted array, or -1."""
     if not len(ordered):

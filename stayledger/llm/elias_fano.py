@@ -12,11 +12,6 @@ import numpy as np
 
 from stayledger.llm.arrays import bounds_of, eight_bytes, run_bounds, slices
 
-_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-# For each byte: how many of its bits are set, and the place of its first, second, ... set bit.
-_SET_BITS = _BITS.sum(1, dtype=np.uint8)
-_NTH_SET_BIT = np.argsort(1 - _BITS, axis=1, kind="stable").astype(np.uint8)
-
 
 def bundle(parts: Sequence[bytes]) -> bytes:
     """Several byte strings as one, behind a table of their sizes."""
@@ -33,7 +28,8 @@ class EliasFano:
     """A non-decreasing sequence in about ``2 + log2(largest / length)`` bits per value.
 
     The low bits of the values are packed side by side. The high parts are written in unary: value
-    ``i`` sets bit ``high + i``.
+    ``i`` sets bit ``high + i``. Questions come in large batches, so the index that finds the n-th
+    one or zero is not stored, but made when it is first needed.
     """
 
     def __init__(self, image: np.ndarray):
@@ -57,7 +53,7 @@ class EliasFano:
         return bundle([header, lows + bytes(8), highs])
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return (self._ones.select(places) - places) << self._width | self._low(places)
+        return (self._ones.take(places) - places) << self._width | self._low(places)
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value at or above each target, and whether it is the target."""
@@ -65,20 +61,16 @@ class EliasFano:
         targets = np.minimum(targets, self._largest)
         high, low = targets >> self._width, targets & ((1 << self._width) - 1)
         # The values with this high part lie between two successive zeros.
-        first = np.where(high > 0, self._zeros.select(np.maximum(high - 1, 0)) - high + 1, 0)
-        end = self._zeros.select(high) - high
-        equal = np.zeros(len(targets), bool)
+        first, end = self._zeros.take(high) - high + 1, self._zeros.take(high + 1) - high
         searching = np.flatnonzero(first < end)
-        start, end, low = first[searching], end[searching], low[searching]
+        start, count, wanted = first[searching], (end - first)[searching], low[searching]
         while len(searching):
-            middle = (start + end) >> 1
-            there = self._low(middle)
-            equal[searching[there == low]] = True
-            start = np.where(there < low, middle + 1, start)
-            end = np.where(there < low, end, middle)
+            half = count >> 1
+            start += (self._low(start + half) < wanted) * (count - half)
             first[searching] = start
-            going = np.flatnonzero(start < end)
-            searching, start, end, low = searching[going], start[going], end[going], low[going]
+            on = np.flatnonzero(half)
+            searching, start, count, wanted = searching[on], start[on], half[on], wanted[on]
+        equal = (first < end) & (self._low(first) == low)
         return np.where(beyond, self._length, first), equal & ~beyond
 
     def _low(self, places: np.ndarray) -> np.ndarray:
@@ -86,24 +78,13 @@ class EliasFano:
         return self._lows[bits >> 3].view(np.int64) >> (bits & 7) & ((1 << self._width) - 1)
 
     @cached_property
-    def _ones(self) -> "_BitIndex":
-        return _BitIndex(self._highs)
+    def _ones(self) -> np.ndarray:
+        return np.flatnonzero(np.unpackbits(self._highs, bitorder="little").view(bool))
 
     @cached_property
-    def _zeros(self) -> "_BitIndex":
-        return _BitIndex(~self._highs)
-
-
-class _BitIndex:
-    """Finds the n-th set bit of a byte array, by the number of set bits before each byte."""
-
-    def __init__(self, data: np.ndarray):
-        self._data, self._before = data, bounds_of(_SET_BITS[data])
-
-    def select(self, ranks: np.ndarray) -> np.ndarray:
-        byte = self._before.searchsorted(ranks, "right") - 1
-        inside = 8 * self._data[byte].astype(np.int64) + ranks - self._before[byte]
-        return 8 * byte + _NTH_SET_BIT.take(inside)
+    def _zeros(self) -> np.ndarray:
+        """The places of the zeros, after one that stands for the start."""
+        return np.append(-1, np.flatnonzero(np.unpackbits(~self._highs, bitorder="little")))
 
 
 class Trie:

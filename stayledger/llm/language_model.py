@@ -157,8 +157,8 @@ def _frequent_words(vocabulary: DataFrame, frequent: int) -> tuple[int, dict[int
     entries = vocabulary.select(F.inline(F.arrays_zip("ids", "counts")))
     wide = F.collect_list(F.when(F.col("counts") > frequent, F.array("ids", "counts")))
     n_words, found = entries.agg(F.count("*"), wide).first()
-    found = np.array(found, np.int64).reshape(-1, 2)
-    return n_words, dict(zip(context_hashes(found[:, :1]).tolist(), found[:, 1].tolist()))
+    ids, counts = np.array(found, np.int64).reshape(-1, 2).T
+    return n_words, dict(zip(context_hashes([ids]).tolist(), counts.tolist()))
 
 
 def _mapped_folder(path: str) -> str | None:

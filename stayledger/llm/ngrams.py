@@ -5,6 +5,7 @@ is a *wide* context, one so frequent that its n-grams would swamp a shard: these
 shards, and its total and back-off weight are kept in a small table beside them.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from pathlib import Path
 from uuid import uuid4
@@ -17,12 +18,11 @@ from pyspark.sql import functions as F
 from stayledger.llm.arrays import (
     as_binaries,
     bounds_of,
-    factorize,
     find,
     from_binaries,
-    mix,
     one_list,
     ranges,
+    row_order,
     row_sums,
     run_bounds,
 )
@@ -36,6 +36,8 @@ LOG_STEP = 0.05
 _ZERO = 255
 _DECODED = np.append(10 ** (-LOG_STEP * np.arange(_ZERO)), 0)
 
+_MULTIPLIER = 0x2545F4914F6CDD1D
+
 
 @dataclass(frozen=True)
 class Order:
@@ -53,14 +55,20 @@ class Order:
     followers: list[int]
 
     def find_wide(self, contexts: np.ndarray) -> np.ndarray:
-        return find(np.array(self.wide, np.int64), contexts)
+        """The place of each context among the wide ones, or -1. Top bits rule most out at once."""
+        wide, possible = np.array(self.wide, np.int64), np.zeros(1 << 20, bool)
+        possible[wide >> 44] = True
+        maybe = np.flatnonzero(possible.take(contexts >> 44))
+        places = np.full(len(contexts), -1, np.int32)
+        places[maybe] = find(wide, contexts[maybe])
+        return places
 
 
-def context_hashes(rows: np.ndarray) -> np.ndarray:
-    hashes = np.zeros(len(rows), np.uint64)
-    for ids in rows.T:
-        hashes = mix(hashes + ids.astype(np.uint64))
-    return hashes.view(np.int64)
+def context_hashes(columns: Iterable[np.ndarray], hashes: np.ndarray | int = 0) -> np.ndarray:
+    """A 64-bit hash of each row of some columns of ids, which may continue other ``hashes``."""
+    for ids in columns:
+        hashes = ((hashes >> 32) + hashes + ids) * _MULTIPLIER
+    return hashes
 
 
 def build_tries(
@@ -80,7 +88,7 @@ def build_tries(
         grams, counts = _add_up(parcels, order.n)
         contexts = run_bounds(*grams.T[:-1])
         followers, totals = np.diff(contexts), row_sums(counts, contexts)
-        hashes = context_hashes(grams[contexts[:-1], :-1])
+        hashes = context_hashes(grams[contexts[:-1]].T[:-1])
         wide = order.find_wide(hashes)
         totals[wide >= 0] = np.array(order.totals, np.int64)[wide[wide >= 0]]
         # An n-gram whose count is discounted away needs no entry, nor does a context of only such.
@@ -98,7 +106,7 @@ def build_tries(
             "shard": parcels["shard"][:1],
             "image": [None if files else image],
             "file": [name],
-            "wide": _tally(context_hashes(grams[counts > frequent]), counts[counts > frequent]),
+            "wide": _tally(context_hashes(grams[counts > frequent].T), counts[counts > frequent]),
             "followed": _tally(hashes[wide >= 0], followers[wide >= 0]),
         }
 
@@ -118,7 +126,7 @@ def with_followers(order: Order, tries: DataFrame) -> Order:
 def look_up(
     blocks: DataFrame, order: Order, tries: DataFrame, files: str | None, lanes: int
 ) -> DataFrame:
-    """Replies to each block, with two bytes per distinct n-gram: its share and its back-off."""
+    """Replies to each block, with two bytes per n-gram it sent: its share and its back-off."""
 
     def answer(shard: pa.RecordBatch, parcels: pa.RecordBatch) -> pa.BinaryArray:
         grams, bounds = unwrap(parcels["grams"], order.n)
@@ -127,11 +135,11 @@ def look_up(
         image = np.memmap(Path(files, name), mode="r") if name else from_binaries(shard["image"])[0]
         if len(image):
             trie, backoffs, shares = unbundle(np.asarray(image))
-            ranked = np.argsort(_row_keys(grams))
+            ranked = row_order(grams)
             *_, contexts, leaves = Trie(trie).find(grams.take(ranked, axis=0))
             codes[ranked[leaves >= 0], 0] = shares[leaves[leaves >= 0]]
             codes[ranked[contexts >= 0], 1] = backoffs[contexts[contexts >= 0]]
-        wide = order.find_wide(context_hashes(grams[:, :-1]))
+        wide = order.find_wide(context_hashes(grams.T[:-1]))
         spare = order.discount * np.array(order.followers) / np.array(order.totals)
         codes[wide >= 0, 1] = _quantise(spare[wide[wide >= 0]])
         return as_binaries(codes.ravel(), 2 * bounds)
@@ -145,14 +153,15 @@ def interpolate(
 ) -> None:
     """Raise the probabilities of a block's tokens, in place, from the order below to this one."""
     grams = _BlockGrams(block, order)
-    codes = np.empty(len(grams.dealt), "<u2")
-    codes[grams.dealt] = from_binaries(replies)[0].view("<u2")
-    shares, backoffs = (_DECODED[part] for part in np.divmod(codes[grams.codes], 256)[::-1])
+    codes = np.empty(len(grams.tokens), "<u2")
+    codes[grams.sent] = from_binaries(replies)[0].view("<u2")
+    codes = codes.take(grams.stand_ins)
+    shares, backoffs = _DECODED.take(codes & 0xFF), _DECODED.take(codes >> 8)
     probabilities[grams.tokens] = shares + backoffs * probabilities[grams.tokens]
 
 
 class _BlockGrams:
-    """The ``distinct`` n-grams that end at a block's ``tokens``, and how they are ``dealt``.
+    """The n-grams that end at a block's ``tokens``, as ``columns``, and those that are ``sent``.
 
     An end mark stands before every text, and no n-gram reaches further back than that.
     """
@@ -161,27 +170,38 @@ class _BlockGrams:
         skipped = order.n - 2
         starts = bounds_of(block.lengths)[:-1] + skipped
         self.tokens = ranges(starts, np.maximum(block.lengths - skipped, 0))
-        rows = np.array([block.ids[self.tokens - back] for back in reversed(range(order.n))]).T
-        keys, self.codes = factorize(_row_keys(rows))
-        example = np.zeros(len(keys), np.int64)
-        example[self.codes] = np.arange(len(rows))
-        self.distinct = rows[example]
-        hashes = context_hashes(self.distinct[:, :-1])
-        wide = order.find_wide(hashes) >= 0
-        hashes[wide] = context_hashes(self.distinct[wide])
-        self.dealt, self.bounds, self.shards = address(hashes, order.shards)
+        self.columns = [block.ids.take(self.tokens - back) for back in reversed(range(order.n))]
+        contexts = context_hashes(self.columns[:-1])
+        whole = context_hashes(self.columns[-1:], contexts)
+        self.stand_ins = _stand_ins(whole)
+        needed = np.flatnonzero(self.stand_ins == np.arange(len(whole)))
+        contexts, whole = contexts.take(needed), whole.take(needed)
+        routes = np.where(order.find_wide(contexts) >= 0, whole, contexts)
+        by_shard, self.bounds, self.shards = address(routes, order.shards)
+        self.sent = needed.take(by_shard)
+
+
+def _stand_ins(hashes: np.ndarray) -> np.ndarray:
+    """For each hash, the last place with its slot in a table if that is equal, or else its own.
+
+    This merges nearly all repeats of anything frequent, at a fraction of the cost of merging all.
+    """
+    places, bits = np.arange(len(hashes), dtype=np.int32), len(hashes).bit_length() + 1
+    slots = (hashes.view(np.uint64) >> (64 - bits)).view(np.int64)
+    table = np.zeros(1 << bits, np.int32)
+    np.maximum.at(table, slots, places)
+    last = table.take(slots)
+    return np.where(hashes.take(last) == hashes, last, places)
 
 
 def _gram_parcels(blocks: DataFrame, order: Order, counted: bool) -> DataFrame:
     def send(block: pa.RecordBatch) -> Columns:
         grams = _BlockGrams(ResolvedBlock(block), order)
-        rows = grams.distinct
-        if counted:
-            rows = np.column_stack([rows, np.bincount(grams.codes)])
+        columns = [*grams.columns, np.bincount(grams.stand_ins)] if counted else grams.columns
         return {
             "shard": grams.shards,
             "sender": pa.repeat(block["block"][0], len(grams.shards)),
-            "grams": wrap(rows.take(grams.dealt, axis=0), grams.bounds),
+            "grams": wrap(np.column_stack(columns).take(grams.sent, axis=0), grams.bounds),
         }
 
     return map_rows(blocks.drop("doc_ids"), send, "shard long, sender long, grams binary")
@@ -190,21 +210,9 @@ def _gram_parcels(blocks: DataFrame, order: Order, counted: bool) -> DataFrame:
 def _add_up(parcels: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of counted parcels, sorted, and their total counts."""
     rows, _ = unwrap(parcels["grams"], n + 1)
-    keys = _row_keys(rows[:, :-1])
-    ranked = np.argsort(keys)
-    runs = run_bounds(keys[ranked])
-    return rows[ranked[runs[:-1]], :-1], row_sums(rows[ranked, -1], runs)
-
-
-def _row_keys(rows: np.ndarray) -> np.ndarray:
-    """One integer per row of ids, which compares as the rows do."""
-    keys = rows[:, 0]
-    for ids in rows.T[1:]:
-        span = int(ids.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * span >= 2**63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * span + ids
-    return keys
+    rows = rows.take(row_order(rows[:, :-1]), axis=0)
+    runs = run_bounds(*rows.T[:-1])
+    return rows.take(runs[:-1], axis=0)[:, :-1], row_sums(rows[:, -1], runs)
 
 
 def _quantise(probabilities: np.ndarray) -> np.ndarray:
