@@ -84,7 +84,7 @@ def train_language_model(
             n_blocks, n_tokens, n_entries = _sizes(blocks)
             word_shards, lanes = n_entries // shard_size + 1, n_blocks // shard_size + 1
             vocabulary = write_table(count_words(blocks, word_shards, lanes), f"{path}/words")
-            blocks = scratch.store(resolve(blocks, vocabulary, word_shards, lanes))
+            blocks = scratch.store(resolve(blocks, vocabulary, word_shards, lanes, raw))
         frequent = max(shard_size // 2, int(n_tokens * _LEAST_WIDE_SHARE))
         n_words, wide = _frequent_words(vocabulary, frequent)
         orders = []
@@ -135,7 +135,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             blocks = raw.store(token_blocks(docs))
             n_blocks, n_tokens, n_entries = _sizes(blocks)
             vocabulary, shards = spark.read.parquet(f"{path}/words"), model.word_shards
-            resolved = resolve(blocks, vocabulary, shards, lanes(n_blocks, n_entries, shards))
+            resolved = resolve(blocks, vocabulary, shards, lanes(n_blocks, n_entries, shards), raw)
             blocks = scratch.store(resolved)
         replies = []
         for order in model.orders:

@@ -5,6 +5,8 @@ few megabytes of whole texts: their ``doc_ids`` and ``lengths``, the hashes of t
 ``words`` and how often each is ``seen``, and ``codes`` that spell the texts in these words.
 """
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +22,7 @@ from stayledger.llm.arrays import (
     run_bounds,
 )
 from stayledger.llm.parcels import address, ask, consolidate, deliver, unwrap, wrap
+from stayledger.llm.scratch import Scratch
 from stayledger.llm.tasks import CHUNK_BYTES, Columns, map_groups, map_rows, map_texts
 from stayledger.llm.words import Words
 
@@ -74,40 +77,48 @@ def count_words(blocks: DataFrame, shards: int, lanes: int) -> DataFrame:
         ids = one_list(ranks * shards + shard[0].as_py() + 1)
         return {"shard": shard, "words": words, "counts": counts, "ids": ids}
 
-    parcels = consolidate(_word_parcels(blocks, shards), lanes, merge)
+    parcels = consolidate(_word_parcels(blocks, shards).drop("places"), lanes, merge)
     schema = "shard long, words array<long>, counts array<long>, ids array<long>"
     return map_groups(parcels, ["shard"], number, schema)
 
 
-def resolve(blocks: DataFrame, vocabulary: DataFrame, shards: int, lanes: int) -> DataFrame:
+def resolve(
+    blocks: DataFrame, vocabulary: DataFrame, shards: int, lanes: int, scratch: Scratch
+) -> DataFrame:
     """Blocks whose words are replaced by ``entries`` of id and count, both 0 if unknown."""
 
     def answer(shard: pa.RecordBatch, parcels: pa.RecordBatch) -> pa.BinaryArray:
         words, ids, counts = (from_lists(shard[name])[0] for name in ("words", "ids", "counts"))
-        asked, bounds = from_lists(parcels["asked"])
-        entries = np.column_stack([np.append(ids, 0), np.append(counts, 0)])
-        return wrap(entries[find(words, asked)], bounds)
+        (asked, bounds), (places, _) = from_lists(parcels["asked"]), from_lists(parcels["places"])
+        found = find(words, asked)
+        entries = places, np.append(ids, 0)[found], np.append(counts, 0)[found]
+        return wrap(np.column_stack(entries), bounds)
 
     def fill_in(block: pa.RecordBatch, replies: pa.RecordBatch) -> Columns:
-        order, _, _ = address(from_lists(block["words"])[0], shards)
-        entries = np.empty((len(order), 2), np.int64)
-        entries[order], _ = unwrap(replies["reply"], 2)
+        rows, _ = unwrap(replies["reply"], 3)
+        entries = np.empty((len(rows), 2), np.int64)
+        entries[rows[:, 0]] = rows[:, 1:]
         kept = {name: block[name] for name in ("block", "doc_ids", "lengths", "codes")}
         return {**kept, "entries": wrap(entries, np.array([0, len(entries)]))}
 
-    replies = ask(_word_parcels(blocks, shards).drop("seen"), vocabulary, shards, lanes, answer)
+    parcels = _word_parcels(blocks, shards).drop("seen")
+    replies = scratch.store(ask(parcels, vocabulary, shards, lanes, answer))
     schema = "block long, doc_ids array<long>, lengths array<long>, codes binary, entries binary"
-    return deliver(replies, blocks.drop("seen"), ["block"], fill_in, schema)
+    return deliver(replies, blocks.drop("words", "seen"), ["block"], fill_in, schema)
 
 
 class ResolvedBlock:
     """The tokens of a resolved block: their ``ids``, and their ``counts`` in the vocabulary."""
 
     def __init__(self, row: pa.RecordBatch):
-        codes, entries = unwrap(row["codes"], 1)[0][:, 0], unwrap(row["entries"], 2)[0]
-        self.ids, self.counts = entries[:, 0].take(codes), entries[:, 1].take(codes)
+        self._codes, self._entries = unwrap(row["codes"], 1)[0][:, 0], unwrap(row["entries"], 2)[0]
+        self.ids = self._entries[:, 0].take(self._codes)
         self.lengths, _ = from_lists(row["lengths"])
 
+    @cached_property
+    def counts(self) -> np.ndarray:
+        return self._entries[:, 1].take(self._codes)
+
 
 def _word_parcels(blocks: DataFrame, shards: int) -> DataFrame:
     def send(block: pa.RecordBatch) -> Columns:
@@ -118,7 +129,8 @@ def _word_parcels(blocks: DataFrame, shards: int) -> DataFrame:
             "sender": pa.repeat(block["block"][0], len(receivers)),
             "asked": as_lists(words[order], bounds),
             "seen": as_lists(seen[order], bounds),
+            "places": as_lists(order.astype(np.int32), bounds),
         }
 
-    schema = "shard long, sender long, asked array<long>, seen array<long>"
+    schema = "shard long, sender long, asked array<long>, seen array<long>, places array<int>"
     return map_rows(blocks.select("block", "words", "seen"), send, schema)
