@@ -44,6 +44,7 @@ from stayledger.plans.joins import lookup
 from stayledger.plans.lineage import checkpointed
 from stayledger.plans.merges import apply_updates, replace_groups, union_all, with_fresh_ids
 from stayledger.plans.ordered import Ordered, latest, previous, running, total
+from stayledger.plans.parallel import side_by_side
 from stayledger.sources.tables import Tables
 
 IN_TIME = ["ts", "action_id"]
@@ -61,24 +62,29 @@ def replay(actions: DataFrame, tables: Tables, keep: Keeper | None = None) -> di
     """
     keep = keep or (lambda name, table: checkpointed(table) if name == "folio_lines" else table)
     deleted_folios = checkpointed(_folio_deletions(actions, tables))
-    deleted_vehicles = checkpointed(_vehicle_deletions(actions, tables.invoices))
-    timeline = checkpointed(_folio_timeline(actions, deleted_folios, tables))
+    timeline, deleted_vehicles = side_by_side(
+        tables.spark,
+        lambda: checkpointed(_folio_timeline(actions, deleted_folios, tables)),
+        lambda: checkpointed(_vehicle_deletions(actions, tables.invoices)),
+    )
     outcomes = checkpointed(_folio_outcomes(timeline, tables.folios))
-    lines = keep("folio_lines", _lines_after(outcomes, deleted_folios, tables))
+    lines, opened, products = side_by_side(
+        tables.spark,
+        lambda: keep("folio_lines", _lines_after(outcomes, deleted_folios, tables)),
+        lambda: _opened_folios(actions, timeline, tables),
+        lambda: _rooms_after(actions, outcomes, tables),
+    )
     repriced = with_totals_from_lines(outcomes, lines, where=F.col("now").isNotNull())
     changed = apply_updates(tables.folios, repriced.select(tables.folios.columns), "folio_id")
     printed = targets_of(actions, "print_receipt", "payment_id")
     invoiced = timeline.where(_is("create_invoice")).select("folio_id", "invoice_id").distinct()
     links = invoices.link_payments_to_invoices(tables.payments, invoiced).select(invoices.LINK)
     others = {
-        "folios": union_all(
-            changed.join(deleted_folios, "folio_id", "left_anti"),
-            _opened_folios(actions, timeline, tables),
-        ),
+        "folios": union_all(changed.join(deleted_folios, "folio_id", "left_anti"), opened),
         "payments": post_draft_payments(unique_payments(tables.payments), printed),
         "invoices": _rebilled_invoices(actions, deleted_vehicles, tables),
         "vehicles": tables.vehicles.join(deleted_vehicles, "vehicle_id", "left_anti"),
-        "products": _rooms_after(actions, outcomes, tables),
+        "products": products,
         invoices.LINKS: replace_groups(tables.find(invoices.LINKS), links, invoices.LINK),
     }
     return {"folio_lines": lines} | {name: keep(name, table) for name, table in others.items()}
