@@ -11,13 +11,13 @@ from tokenizers import Tokenizer
 
 from stayledger.llm import segments
 from stayledger.llm.arrays import slices
-from stayledger.llm.bpe import BytePairCodec, decode, encode
+from stayledger.llm.bpe import BytePairCodec, decode, encode, round_trip
 from stayledger.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
 from stayledger.llm.segments import read_tokenizer
 from tests.llm.support import ODD_TEXTS, documents, in_id_order
 from tests.support import stored, tuples
 
-FRAGMENTS = [*"aaeéß漢1.,.!' \n\t\x00\x1c\x85\xa0 　", "'s", "'ll", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"aaeéß漢1.,.!' \n\t\x00\x1c\x85\xa0\u2003\u3000", "'s", "'ll", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -73,10 +73,12 @@ def test_a_tiny_memory_of_segments_changes_nothing(tokenizer, library, monkeypat
 
 def test_odd_rows_make_the_round_trip(spark, tokenizer, library):
     rows = [(None, "no id"), *enumerate(ODD_TEXTS), (50, "twice"), (50, "twice")]
-    encoded = encode(documents(spark, rows, ids="mine", again="mine"), tokenizer)
-    for row, (_, text) in zip(in_id_order(decode(encoded, tokenizer, "again")), rows, strict=True):
+    docs = documents(spark, rows, ids="mine", decoded="mine")
+    in_two_steps = in_id_order(decode(encode(docs, tokenizer), tokenizer, "decoded"))
+    assert in_id_order(round_trip(docs, tokenizer)) == in_two_steps
+    for row, (_, text) in zip(in_two_steps, rows, strict=True):
         assert row["ids"] == library.encode(text or "", add_special_tokens=False).ids
-        assert row["again"] == (text or "")
+        assert row["decoded"] == (text or "")
     assert decode(encode(documents(spark, []), tokenizer), tokenizer).count() == 0
 
 

@@ -79,7 +79,7 @@ def test_exact_fills_beat_best_fit():
 @pytest.mark.parametrize("splits_words", [True, False])
 def test_odd_rows_are_packed_whole(spark, like_a_cluster, tokenizer, splits_words):
     rng = random.Random(2)
-    fragments = [*"aAΣİé́漢1.,!' \n\x1c\xa0　", "'s", "<|endoftext|>", "<|startoftext|>"]
+    fragments = [*"aAΣİé\u0301漢1.,!' \n\x1c\xa0\u3000", "'s", "<|endoftext|>", "<|startoftext|>"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(fragments, k=n)) for n in range(80))]
     texts += [" ".join(prose(rng, 3000)), *["the same length"] * 100]
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]
