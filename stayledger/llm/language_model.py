@@ -11,14 +11,16 @@ about, so neither the model nor the vocabulary is ever broadcast or gathered.
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayledger.functions.columns import is_true
 from stayledger.llm.arrays import bounds_of, row_sums
 from stayledger.llm.ngrams import (
     Order,
@@ -31,11 +33,20 @@ from stayledger.llm.ngrams import (
 from stayledger.llm.parcels import deliver
 from stayledger.llm.scratch import Scratch, detached, write_table
 from stayledger.llm.tasks import Columns
-from stayledger.llm.vocabulary import ResolvedBlock, count_words, resolve, token_blocks
+from stayledger.llm.vocabulary import (
+    ResolvedBlock,
+    count_words,
+    number_blocks,
+    resolve,
+    token_blocks,
+)
 from stayledger.plans.lineage import scratch_folder
 from stayledger.plans.merges import union_all
 from stayledger.sources.folders import Folder
 
+DISCOUNTS = (0.9, 1.0)
+SHARD_SIZE = 750_000
+
 # A wide context has at least this share of all tokens, which bounds how many there can be.
 _LEAST_WIDE_SHARE = 2**-16
 
@@ -61,8 +72,8 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     path: str | None = None,
-    discounts: Sequence[float] = (0.9, 1.0),
-    shard_size: int = 750_000,
+    discounts: Sequence[float] = DISCOUNTS,
+    shard_size: int = SHARD_SIZE,
 ) -> LanguageModel:
     """Count every token and n-gram of every ``text``, and write the model to a new folder.
 
@@ -74,30 +85,9 @@ def train_language_model(
     disk that all executors have mounted, each trie is a file there that tasks map into memory. In
     any other store the tries lie in a table and are searched in the buffers that Spark hands over.
     """
-    if not discounts or not all(0 < discount <= 1 for discount in discounts):
-        raise ValueError("need one or more discounts, each above 0 and at most 1")
-    spark = docs.sparkSession
-    path = path or scratch_folder(spark)
-    with Scratch(spark) as scratch:
-        with Scratch(spark) as raw:
-            blocks = raw.store(token_blocks(docs))
-            n_blocks, n_tokens, n_entries = _sizes(blocks)
-            word_shards, lanes = n_entries // shard_size + 1, n_blocks // shard_size + 1
-            vocabulary = write_table(count_words(blocks, word_shards, lanes), f"{path}/words")
-            blocks = scratch.store(resolve(blocks, vocabulary, word_shards, lanes, raw))
-        frequent = max(shard_size // 2, int(n_tokens * _LEAST_WIDE_SHARE))
-        n_words, wide = _frequent_words(vocabulary, frequent)
-        orders = []
-        for n, discount in enumerate(discounts, start=2):
-            contexts, shards = sorted(wide), n_tokens // shard_size + 1
-            order = Order(n, discount, shards, contexts, [wide[each] for each in contexts], [])
-            built = build_tries(blocks, order, frequent, _mapped_folder(path), lanes)
-            tries = write_table(built, f"{path}/{n}-grams")
-            orders.append(with_followers(order, tries))
-            wide = dict(tries.select(F.inline("wide")).collect())
-    model = LanguageModel(path, n_tokens, n_words, shard_size, word_shards, tuple(orders))
-    Folder(spark, path).create_text("model.json", json.dumps(asdict(model)))
-    return model
+    with Scratch(docs.sparkSession) as scratch:
+        learned = token_blocks(docs).withColumn("learned", F.lit(True))
+        return _train(learned, path, discounts, shard_size, scratch)[0]
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -108,12 +98,87 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     alone; all unknown words count as one. Every row is scored by itself, also a repeated one or one
     without an id. Other columns are ignored.
     """
-    spark, path = docs.sparkSession, model.path
+    spark, shards = docs.sparkSession, model.word_shards
+    with Scratch(spark) as scratch:
+        with Scratch(spark) as raw:
+            corpus = _Corpus.of(raw.store(number_blocks(token_blocks(docs))))
+            vocabulary = spark.read.parquet(f"{model.path}/words")
+            lanes = corpus.lanes(corpus.n_entries / shards, model.shard_size)
+            blocks = scratch.store(resolve(corpus.blocks, vocabulary, shards, lanes, raw))
+        return _score(corpus._replace(blocks=blocks), model, scratch)
+
+
+def train_and_score(
+    docs: DataFrame,
+    held_out: Column,
+    path: str | None = None,
+    discounts: Sequence[float] = DISCOUNTS,
+    shard_size: int = SHARD_SIZE,
+) -> tuple[LanguageModel, DataFrame]:
+    """Train on the rows that are not ``held_out`` and score all, reading their words only once."""
+    learned = ~is_true(held_out)
+    blocks = [
+        token_blocks(docs.where(learned == flag)).withColumn("learned", F.lit(flag))
+        for flag in (True, False)
+    ]
+    with Scratch(docs.sparkSession) as scratch:
+        model, corpus = _train(union_all(*blocks), path, discounts, shard_size, scratch)
+        return model, _score(corpus, model, scratch)
+
+
+class _Corpus(NamedTuple):
+    """Stored blocks and their sizes; an entry is a distinct word of one block."""
+
+    blocks: DataFrame
+    n_blocks: int
+    n_tokens: int
+    n_entries: int
+
+    @classmethod
+    def of(cls, blocks: DataFrame) -> "_Corpus":
+        sizes = blocks.agg(F.count("*"), F.sum("n_tokens"), F.sum("n_distinct")).first()
+        return cls(blocks, *(size or 0 for size in sizes))
+
+    def lanes(self, questions: float, shard_size: int) -> int:
+        """How many tasks a shard needs for its questions, and for one that every block asks."""
+        return max(1, round((questions + self.n_blocks) / shard_size))
+
+
+def _train(
+    blocks: DataFrame,
+    path: str | None,
+    discounts: Sequence[float],
+    shard_size: int,
+    scratch: Scratch,
+) -> tuple[LanguageModel, _Corpus]:
+    """A model of the blocks that are ``learned``, and all the blocks with its ids."""
+    if not discounts or not all(0 < discount <= 1 for discount in discounts):
+        raise ValueError("need one or more discounts, each above 0 and at most 1")
+    spark = blocks.sparkSession
+    path = path or scratch_folder(spark)
+    with Scratch(spark) as raw:
+        corpus = _Corpus.of(raw.store(number_blocks(blocks)))
+        learned, n_blocks, n_tokens, n_entries = _Corpus.of(corpus.blocks.where("learned"))
+        word_shards, lanes = n_entries // shard_size + 1, n_blocks // shard_size + 1
+        vocabulary = write_table(count_words(learned, word_shards, lanes), f"{path}/words")
+        asking = corpus.lanes(corpus.n_entries / word_shards, shard_size)
+        blocks = scratch.store(resolve(corpus.blocks, vocabulary, word_shards, asking, raw))
+    frequent = max(shard_size // 2, int(n_tokens * _LEAST_WIDE_SHARE))
+    n_words, wide = _frequent_words(vocabulary, frequent)
+    orders = []
+    for n, discount in enumerate(discounts, start=2):
+        contexts, shards = sorted(wide), n_tokens // shard_size + 1
+        order = Order(n, discount, shards, contexts, [wide[each] for each in contexts], [])
+        built = build_tries(blocks.where("learned"), order, frequent, _mapped_folder(path), lanes)
+        tries = write_table(built, f"{path}/{n}-grams")
+        orders.append(with_followers(order, tries))
+        wide = dict(tries.select(F.inline("wide")).collect())
+    model = LanguageModel(path, n_tokens, n_words, shard_size, word_shards, tuple(orders))
+    Folder(spark, path).create_text("model.json", json.dumps(asdict(model)))
+    return model, corpus._replace(blocks=blocks)
 
-    def lanes(n_blocks: int, questions: int, shards: int) -> int:
-        """Enough for a shard's share of the questions, and for one that every block asks."""
-        return max(1, round((questions / shards + n_blocks) / model.shard_size))
 
+def _score(corpus: _Corpus, model: LanguageModel, scratch: Scratch) -> DataFrame:
     def score(row: pa.RecordBatch, replies: pa.RecordBatch) -> Columns:
         block = ResolvedBlock(row)
         bounds = bounds_of(block.lengths)
@@ -130,26 +195,14 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "score": row_sums(np.log10(probabilities), bounds),
         }
 
-    with Scratch(spark) as scratch:
-        with Scratch(spark) as raw:
-            blocks = raw.store(token_blocks(docs))
-            n_blocks, n_tokens, n_entries = _sizes(blocks)
-            vocabulary, shards = spark.read.parquet(f"{path}/words"), model.word_shards
-            resolved = resolve(blocks, vocabulary, shards, lanes(n_blocks, n_entries, shards), raw)
-            blocks = scratch.store(resolved)
-        replies = []
-        for order in model.orders:
-            tries, files = spark.read.parquet(f"{path}/{order.n}-grams"), _mapped_folder(path)
-            found = look_up(blocks, order, tries, files, lanes(n_blocks, n_tokens, order.shards))
-            replies.append(scratch.store(found).withColumn("n", F.lit(order.n)))
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return detached(deliver(union_all(*replies), blocks, ["block"], score, schema))
-
-
-def _sizes(blocks: DataFrame) -> tuple[int, int, int]:
-    """The number of blocks, of their tokens, and of the entries in their lists of words."""
-    rows, tokens, entries = blocks.agg(F.count("*"), F.sum("n_tokens"), F.sum("n_distinct")).first()
-    return rows, tokens or 0, entries or 0
+    replies = []
+    for order in reversed(model.orders):
+        tries = corpus.blocks.sparkSession.read.parquet(f"{model.path}/{order.n}-grams")
+        lanes = corpus.lanes(corpus.n_tokens / order.shards, model.shard_size)
+        found = look_up(corpus.blocks, order, tries, _mapped_folder(model.path), lanes)
+        replies.append(scratch.store(found).withColumn("n", F.lit(order.n)))
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return detached(deliver(union_all(*replies), corpus.blocks, ["block"], score, schema))
 
 
 def _frequent_words(vocabulary: DataFrame, frequent: int) -> tuple[int, dict[int, int]]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stayledger.llm import bpe, packing
 from stayledger.llm.embeddings import link_embeddings
-from stayledger.llm.language_model import score_texts, train_language_model
+from stayledger.llm.language_model import train_and_score
 from stayledger.llm.licenses import scan_licenses
 from stayledger.llm.minhash import near_duplicates
 from stayledger.llm.quality import measure_quality
@@ -83,8 +83,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every text's log probability under a trigram model of all but a held-out seventh."""
     docs, held_out = _texts(spark, folder), _in_fold(2, of=7)
     with Scratch(spark) as scratch:
-        model = train_language_model(docs.where(~held_out), scratch.path("model"))
-        scores = score_texts(docs, model)
+        model, scores = train_and_score(docs, held_out, scratch.path("model"))
     return scores.select(
         "doc_id",
         held_out.alias("held_out"),

@@ -32,8 +32,6 @@ _END_MARK = 0
 
 
 def token_blocks(docs: DataFrame) -> DataFrame:
-    """The blocks of these texts. Store them before use, since their numbers are drawn anew."""
-
     def block(batch: pa.RecordBatch) -> Columns:
         words = Words(batch["text"], lower=True)
         tokens = np.insert(words.hashes.view(np.int64), words.bounds[1:], _END_MARK)
@@ -52,9 +50,12 @@ def token_blocks(docs: DataFrame) -> DataFrame:
         "seen array<long>, codes binary"
     )
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return map_texts(texts, block, schema, BLOCK_BYTES).withColumns(
-        {"block": F.monotonically_increasing_id(), "n_distinct": F.size("words")}
-    )
+    return map_texts(texts, block, schema, BLOCK_BYTES).withColumn("n_distinct", F.size("words"))
+
+
+def number_blocks(blocks: DataFrame) -> DataFrame:
+    """Give each ``block`` a number. Store the result, since every run draws the numbers anew."""
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def count_words(blocks: DataFrame, shards: int, lanes: int) -> DataFrame:
@@ -86,6 +87,7 @@ def resolve(
     blocks: DataFrame, vocabulary: DataFrame, shards: int, lanes: int, scratch: Scratch
 ) -> DataFrame:
     """Blocks whose words are replaced by ``entries`` of id and count, both 0 if unknown."""
+    wordless = blocks.drop("words", "seen")
 
     def answer(shard: pa.RecordBatch, parcels: pa.RecordBatch) -> pa.BinaryArray:
         words, ids, counts = (from_lists(shard[name])[0] for name in ("words", "ids", "counts"))
@@ -98,13 +100,13 @@ def resolve(
         rows, _ = unwrap(replies["reply"], 3)
         entries = np.empty((len(rows), 2), np.int64)
         entries[rows[:, 0]] = rows[:, 1:]
-        kept = {name: block[name] for name in ("block", "doc_ids", "lengths", "codes")}
+        kept = {name: block[name] for name in block.column_names}
         return {**kept, "entries": wrap(entries, np.array([0, len(entries)]))}
 
     parcels = _word_parcels(blocks, shards).drop("seen")
     replies = scratch.store(ask(parcels, vocabulary, shards, lanes, answer))
-    schema = "block long, doc_ids array<long>, lengths array<long>, codes binary, entries binary"
-    return deliver(replies, blocks.drop("words", "seen"), ["block"], fill_in, schema)
+    schema = f"{wordless.schema.toDDL()}, entries binary"
+    return deliver(replies, wordless, ["block"], fill_in, schema)
 
 
 class ResolvedBlock:
