@@ -102,7 +102,8 @@ def _telling_subwords(texts: DataFrame, vocabulary: int) -> tuple[np.ndarray, np
     clean, toxic = F.col("clean"), F.col("toxic")
     gain = entropy(F.lit(totals[0]), F.lit(totals[1])) - entropy(clean, toxic)
     gain -= entropy(totals[0] - clean, totals[1] - toxic)
-    ranked = presence.select("bucket", gain.alias("gain")).where("gain > 1e-6")
+    # Each partition passes on its best, so there are few partitions.
+    ranked = presence.select("bucket", gain.alias("gain")).where("gain > 1e-6").coalesce(tasks)
     best = ranked.orderBy(F.desc("gain"), "bucket").limit(vocabulary).toArrow().sort_by("bucket")
     return best["bucket"].to_numpy(), best["gain"].to_numpy()
 
