@@ -1,5 +1,6 @@
 """Learning from labelled documents which texts are toxic, and scoring a corpus by it."""
 
+import pickle
 from collections.abc import Iterator
 from functools import partial
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from stayledger.llm.arrays import as_lists, find, from_lists
 from stayledger.llm.scratch import Scratch
 from stayledger.llm.subwords import BUCKET_BITS, Examples, SubwordBags, SubwordModel, train
-from stayledger.llm.tasks import CHUNK_BYTES, Columns, fold_texts, map_texts, per_row
+from stayledger.llm.tasks import CHUNK_BYTES, Columns, fold_all, fold_texts, map_texts, per_row
 from stayledger.plans.joins import lookup
 
 # A subword counts as half present in a text when it makes up this share of the bag. A long text
@@ -34,9 +35,9 @@ def fit_toxicity(
     """Train on the whole texts of up to ``max_examples`` documents whose label ``toxic`` is known.
 
     The sample is drawn by a hash of ``doc_id``, and nothing but the text is an input. Spark counts
-    the subwords and picks the ``vocabulary`` that say most about the label; only the examples'
-    shares of those are gathered. Copies of a text count once, as toxic if any label says so. With
-    no examples at all, the model calls nothing toxic.
+    the subwords and picks the ``vocabulary`` that say most about the label, and one task fits the
+    model to the examples' shares of those. Copies of a text count once, as toxic if any label says
+    so. With no examples at all, the model calls nothing toxic.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -53,13 +54,9 @@ def fit_toxicity(
         schema = "position long, label int, subwords array<int>, shares array<float>"
         ordered = texts.withColumn("position", F.xxhash64("text"))
         bags = map_texts(ordered, partial(_bags, buckets=buckets), schema, _BAG_CHUNK_BYTES)
-        table = bags.toArrow().sort_by("position")
-    subwords, bounds = from_lists(table["subwords"].combine_chunks())
-    shares, _ = from_lists(table["shares"].combine_chunks())
-    examples = Examples(table["label"].to_numpy(), bounds, subwords, shares)
-    # The best sixteenth of the subwords learn at full pace, and weaker ones far more slowly.
-    strong = np.quantile(evidence, 15 / 16) if len(evidence) else 1
-    return train(examples, buckets, np.minimum(evidence / strong, 1) ** 4, dimensions, epochs)
+        learn = partial(_learn, buckets, evidence, dimensions, epochs)
+        fitted = fold_all(scratch.store(bags), learn, "model binary")
+        return pickle.loads(fitted.first()["model"])
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
@@ -134,3 +131,15 @@ def _bags(chunk: pa.RecordBatch, buckets: np.ndarray) -> Columns:
         "subwords": as_lists(subwords[kept].astype(np.int32), bounds),
         "shares": as_lists((counts[kept] / bags.sizes[rows[kept]]).astype(np.float32), bounds),
     }
+
+
+def _learn(
+    buckets: np.ndarray, evidence: np.ndarray, dimensions: int, epochs: int, bags: pa.RecordBatch
+) -> Columns:
+    bags = bags.sort_by("position")
+    (subwords, bounds), (shares, _) = from_lists(bags["subwords"]), from_lists(bags["shares"])
+    examples = Examples(bags["label"].to_numpy(), bounds, subwords, shares)
+    # The best sixteenth of the subwords learn at full pace, and weaker ones far more slowly.
+    strong = np.quantile(evidence, 15 / 16) if len(evidence) else 1
+    paces = np.minimum(evidence / strong, 1) ** 4
+    return {"model": [pickle.dumps(train(examples, buckets, paces, dimensions, epochs))]}
