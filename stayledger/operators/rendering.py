@@ -174,7 +174,7 @@ def render_invoices(invoices: DataFrame, catalogue: DataFrame) -> DataFrame:
     journals = F.sort_array(F.array_distinct(F.array_compact("payments.shown")))
     return (
         _with_captions(invoices.withColumn("reads_spanish", F.lit(False)), catalogue)
-        .withColumn("title", _caption("Invoice"))
+        .withColumn("title", F.coalesce(F.col("captions")["Invoice"], F.lit("Invoice")))
         .withColumn("lines", or_zero(F.array_size("charges")).cast("long"))
         .withColumn("paid_by", F.coalesce(journals, F.array().cast("array<string>")))
         .withColumn("html", fill(PAGE, body=body))
@@ -188,25 +188,23 @@ def _in_readers_language(documents: DataFrame, catalogue: DataFrame | None) -> D
 
 
 def _with_captions(documents: DataFrame, catalogue: DataFrame | None) -> DataFrame:
-    """Documents with a map of the ``captions`` that their hotel has in their language."""
+    """Documents with maps of their hotel's ``captions`` in their language, and the same as HTML."""
     if catalogue is None:
-        return documents.withColumn("captions", F.lit(None).cast("map<string,string>"))
+        return documents.withColumn("html_captions", F.lit(None).cast("map<string,string>"))
     reader = ["warehouse_id", "lang"]
     captions = (
         catalogue.where(F.col("msgid").isin(*SPANISH, *INVOICE_CAPTIONS))
+        .where(F.col("msgstr").isNotNull())
         .groupBy(reader)
         .agg(F.map_from_entries(F.collect_list(F.struct("msgid", "msgstr"))).alias("captions"))
+        .withColumn("html_captions", F.transform_values("captions", lambda _, it: html_text(it)))
     )
     return lookup(documents, captions, reader)
 
 
-def _caption(english: str) -> Column:
-    built_in = F.when(F.col("reads_spanish"), SPANISH.get(english, english)).otherwise(english)
-    return F.coalesce(F.col("captions")[english], built_in)
-
-
 def _worded(english: str) -> Column:
-    return html_text(_caption(english))
+    built_in = F.when(F.col("reads_spanish"), SPANISH.get(english, english)).otherwise(english)
+    return F.coalesce(F.col("html_captions")[english], built_in)
 
 
 def _row(label: str, value: Column) -> Column:
