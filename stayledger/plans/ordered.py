@@ -99,8 +99,11 @@ class Ordered:
     has_cuts: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
-        is_hot = in_hot_key(rows, keys, order, hot_key_rows(rows))
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], least_rows: int = 0
+    ) -> "Ordered":
+        """``least_rows`` replaces the session's setting, where keys are known to be few."""
+        is_hot = in_hot_key(rows, keys, order, least_rows or hot_key_rows(rows))
         sliced = rows.withColumn(SLICE, F.lit(UNCUT))
         if is_hot is not None:
             # Spark picks the cuts at random, so they are saved: every reader must see the same.
