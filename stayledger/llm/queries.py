@@ -1,7 +1,8 @@
 """Each operator applied to a folder of tables, with the settings used in production.
 
-The folder holds ``documents.parquet`` (doc_id, text), ``embeddings.parquet`` (vec_id, embedding,
-label) and ``labels.parquet`` (doc_id, toxic). Tokenizers are read from ``$TOKENIZER_DIR``.
+The folder holds ``documents.parquet`` (doc_id, text, source), ``embeddings.parquet`` (vec_id,
+embedding, label) and ``labels.parquet`` (doc_id, toxic). Tokenizers are read from
+``$TOKENIZER_DIR``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from stayledger.llm import bpe, packing
 from stayledger.llm.embeddings import link_embeddings
+from stayledger.llm.infilling import fill_in_middle, restore
 from stayledger.llm.language_model import train_and_score
 from stayledger.llm.licenses import scan_licenses
 from stayledger.llm.minhash import near_duplicates
+from stayledger.llm.mixing import Recipe, plan_mix, taken_per_document
 from stayledger.llm.quality import measure_quality
 from stayledger.llm.scratch import Scratch
 from stayledger.llm.segments import read_tokenizer
@@ -19,6 +22,7 @@ from stayledger.llm.sharding import assign_shards
 from stayledger.llm.substrings import remove_repeats
 from stayledger.llm.subwords import SubwordModel
 from stayledger.llm.toxicity import fit_toxicity, score_toxicity
+from stayledger.plans.ordered import position, running
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -96,6 +100,28 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def infilling_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """How every text is cut at its lines, with digests of the output and of the text restored."""
+    return restore(fill_in_middle(_texts(spark, folder), unit="line", seed=7)).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix takes of every document, the sources weighing 1, 2 and 3 in turn."""
+    docs = read_table(spark, folder, "documents")
+    sources = docs.select("source", F.col("source").isNull().alias("unnamed")).distinct()
+    in_turn = running(sources, [], ["unnamed", "source"], turn=position())
+    weights = in_turn.select("source", ((F.col("turn") - 1) % 3 + 1).alias("weight"))
+    return taken_per_document(plan_mix(docs, weights, Recipe(share=1.0, most_epochs=3)))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
