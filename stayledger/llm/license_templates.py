@@ -1,5 +1,12 @@
-"""The standard notices of common licenses, as their stewards publish them for others to copy."""
+"""The forms in which common licenses are stated, as their stewards publish them for others to copy.
 
+A license may appear as its whole ``text``, as the ``notice`` that heads a file, as a one-line
+``statement`` or as an SPDX ``tag``. The long texts lie verbatim in the folder ``license_texts``.
+"""
+
+from functools import cache
+from importlib.resources import files
+from pathlib import Path
 from typing import NamedTuple
 
 
@@ -33,6 +40,15 @@ _STATEMENTS = [
     ("LicenseRef-All-Rights-Reserved", "All rights reserved", ""),
 ]
 
+# SPDX ids and common choices of two that are recognised in tags, besides those with other forms.
+_TAGGED = """0BSD, AFL-3.0, Apache-1.1, Artistic-2.0, BSD-4-Clause, BSL-1.0, BUSL-1.1, CC-BY-3.0,
+CC-BY-SA-3.0, CDDL-1.0, CDDL-1.1, EPL-1.0, EPL-2.0, EUPL-1.2, MIT-0, MS-PL, ODbL-1.0, OFL-1.1,
+PostgreSQL, PSF-2.0, SSPL-1.0, WTFPL, Zlib, Apache-2.0 OR MIT, MIT OR Apache-2.0,
+GPL-2.0 OR BSD-2-Clause, GPL-2.0 OR BSD-3-Clause, GPL-2.0 OR MIT"""
+
+# Words that tell a long text from a close relative which has no text here: the GPL from the AGPL.
+_TELLING_WORDS = {"GPL-3.0": "concerning"}
+
 # The Creative Commons 4.0 licenses, and the words that their codes stand for.
 _COMMONS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
 _TERMS = {"BY": "Attribution", "SA": "ShareAlike", "ND": "NoDerivatives", "NC": "NonCommercial"}
@@ -79,6 +95,86 @@ free to copy, modify, publish, use, compile, sell, or distribute this software,
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
 means."""
 
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE {liable} BE LIABLE FOR ANY CLAIM, DAMAGES OR
+OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
+_UNLICENSE_DEDICATION = """In jurisdictions that recognize copyright laws, the author or authors of
+this software dedicate any and all copyright interest in the software to the public domain. We make
+this dedication for the benefit of the public at large and to the detriment of our heirs and
+successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all
+present and future rights to this software under copyright law."""
+
+
+@cache
+def standard_templates() -> tuple[Template, ...]:
+    mit_disclaimer = _MIT_DISCLAIMER.format(liable="AUTHORS OR COPYRIGHT HOLDERS")
+    unlicense = _UNLICENSE, _UNLICENSE_DEDICATION, _MIT_DISCLAIMER.format(liable="AUTHORS")
+    worded = [
+        *(_statement(*statement) for statement in _STATEMENTS),
+        *(template for code in _COMMONS for template in _commons_templates(code)),
+        Template("MIT", "notice", _MIT),
+        Template("ISC", "notice", _ISC),
+        Template("Apache-2.0", "notice", _APACHE, "Apache"),
+        _gnu_notice("GPL-2.0", "General", "2"),
+        _gnu_notice("GPL-3.0", "General", "3"),
+        _gnu_notice("LGPL-2.0", "Library General", "2"),
+        _gnu_notice("LGPL-2.1", "Lesser General", "2.1"),
+        _gnu_notice("LGPL-3.0", "Lesser General", "3"),
+        _gnu_notice("AGPL-3.0", "Affero General", "3"),
+        Template("BSD-2-Clause", "notice", _BSD),
+        Template("BSD-3-Clause", "notice", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse"),
+        Template("MPL-2.0", "notice", _MOZILLA, "Mozilla"),
+        Template("Unlicense", "notice", _UNLICENSE, "unencumbered"),
+        _text("MIT", _MIT, mit_disclaimer),
+        _text("ISC", _ISC, _ISC_DISCLAIMER, required="permission"),
+        _text("BSD-2-Clause", _BSD, _BSD_DISCLAIMER),
+        _text("BSD-3-Clause", _BSD, _BSD_THIRD_CLAUSE, _BSD_DISCLAIMER, required="endorse"),
+        _text("Unlicense", *unlicense, required="unencumbered"),
+        *read_templates(files(__package__) / "license_texts"),
+    ]
+    tagged = [*(template.license for template in worded), *map(str.strip, _TAGGED.split(","))]
+    tags = [Template(it, "tag", f"SPDX-License-Identifier: {it}", f"SPDX {it}") for it in tagged]
+    return (*worded, *dict.fromkeys(tags))
+
+
+def read_templates(folder: Path) -> list[Template]:
+    """The whole texts in a folder's files ``<license>.txt``, as the SPDX license list has them."""
+    texts = {
+        file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+        for file in folder.iterdir()
+        if file.name.endswith(".txt")
+    }
+    return [_text(it, texts[it], required=_TELLING_WORDS.get(it, "")) for it in sorted(texts)]
+
+
+def _text(license_id: str, *paragraphs: str, required: str = "") -> Template:
+    return Template(license_id, "text", "\n\n".join(paragraphs), required)
+
+
+def _statement(license_id: str, text: str, required: str) -> Template:
+    """Without its "under", a statement would match a mere mention of the license."""
+    return Template(license_id, "statement", text, required + " under" * ("under" in text))
+
 
 def _gnu_notice(license_id: str, name: str, version: str) -> Template:
     text = _GNU.format(name=name, version=version)
@@ -89,24 +185,6 @@ def _commons_templates(code: str) -> list[Template]:
     title = "-".join(_TERMS[term] for term in code.split("-"))
     notice = f"licensed under a Creative Commons {title} 4.0 International License"
     return [
-        Template(f"CC-{code}-4.0", "statement", f"Licensed under CC {code} 4.0", f"CC {code} 4"),
+        _statement(f"CC-{code}-4.0", f"Licensed under CC {code} 4.0", f"CC {code} 4"),
         Template(f"CC-{code}-4.0", "notice", notice, f"{title} 4"),
     ]
-
-
-STANDARD_TEMPLATES = (
-    *(Template(name, "statement", text, required) for name, text, required in _STATEMENTS),
-    *(template for code in _COMMONS for template in _commons_templates(code)),
-    Template("MIT", "notice", _MIT),
-    Template("ISC", "notice", _ISC),
-    Template("Apache-2.0", "notice", _APACHE, "Apache"),
-    _gnu_notice("GPL-2.0", "General", "2"),
-    _gnu_notice("GPL-3.0", "General", "3"),
-    _gnu_notice("LGPL-2.1", "Lesser General", "2.1"),
-    _gnu_notice("LGPL-3.0", "Lesser General", "3"),
-    _gnu_notice("AGPL-3.0", "Affero General", "3"),
-    Template("BSD-2-Clause", "notice", _BSD),
-    Template("BSD-3-Clause", "notice", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse"),
-    Template("MPL-2.0", "notice", _MOZILLA, "Mozilla"),
-    Template("Unlicense", "notice", _UNLICENSE, "unencumbered"),
-)

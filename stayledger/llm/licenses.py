@@ -1,8 +1,9 @@
-"""Finding license notices in texts, even when they are re-wrapped, commented out or edited.
+"""Finding licenses in texts, even when they are re-wrapped, commented out or edited.
 
 The templates are winnowed (Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for
 Document Fingerprinting") into an inverted index that is broadcast. A text's hits in it say which
 template may lie where, and a local alignment in a band around them says how much of it does.
+Bands have a fixed width, so a text that is full of hits needs no more memory than another.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,17 +11,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.llm.arrays import as_lists, bounds_of, owners, ranges, run_bounds, slices
-from stayledger.llm.license_templates import STANDARD_TEMPLATES, Template
+from stayledger.llm.arrays import as_lists, bounds_of, find, owners, ranges, run_bounds
+from stayledger.llm.license_templates import Template, standard_templates
 from stayledger.llm.tasks import Columns, per_row
 from stayledger.llm.words import Words, not_punctuation, window_minima
 
 # The words in one fingerprint, and the most text in all templates, which bounds the broadcast.
 GRAM_WORDS = 3
 MOST_TEMPLATE_CHARACTERS = 32 << 20
+MOST_TEMPLATE_WORDS = 20_000
+
+# Insertions and deletions may shift a match against its template by half its words, up to so many.
+# A band reaches a little beyond its outermost hits, for the edits that lie before or after them.
+MOST_DRIFT = 512
+_MOST_MARGIN = 64
 
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _FILTER_MASK = (1 << 20) - 1
@@ -30,16 +38,20 @@ _MATCHES = (
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = STANDARD_TEMPLATES, coverage: float = 0.7
+    docs: DataFrame, templates: Sequence[Template] | None = None, coverage: float = 0.7
 ) -> DataFrame:
     """Add the ``matches`` in each whole text and their distinct ``licenses``, replacing any such.
 
     A match has the template's ``license`` and ``form``, the ``coverage`` (the share of its words
     that were found in order, which must reach the argument), and its ``start`` and ``end`` in code
     points. ASCII case and punctuation are ignored. Of matches that overlap, the best aligned one is
-    reported, and in a tie the more complete one, then the earlier template. A null text has none.
-    Every row is scanned alone, whatever its other columns hold.
+    reported, and in a tie the more complete one, then the earlier template. So a whole license
+    hides the others that it mentions. The templates default to the standard ones.
+
+    A null or empty text has no matches, and an empty table gives an empty one. Every row is scanned
+    alone, however long it is and whatever its other columns hold.
     """
+    templates = standard_templates() if templates is None else templates
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates, coverage))
     matches = per_row(docs, "text", lambda texts: index.value.scan(texts), _MATCHES)["matches"]
     licenses = F.sort_array(F.array_distinct(matches["license"]))
@@ -54,34 +66,88 @@ class _Match(NamedTuple):
     last_word: int
 
 
+class _Pattern:
+    """One template's ``words``, its distinct ``fingerprints`` and their first ``places``."""
+
+    def __init__(self, template: Template, coverage: float):
+        words = _plain_words(pa.array([template.text, template.required]))
+        self.words, required = np.split(words.hashes, words.bounds[1:2])
+        if not GRAM_WORDS <= len(self.words) <= MOST_TEMPLATE_WORDS:
+            raise ValueError(f"need {GRAM_WORDS} words or more, up to {MOST_TEMPLATE_WORDS}")
+        # Winnowing keeps the n-grams that are least in some window. Short templates keep them all.
+        starts = np.arange(len(self.words) - GRAM_WORDS + 1)
+        grams = words.hash_runs(starts, starts + GRAM_WORDS)
+        chosen = np.unique(window_minima(grams, min(max(len(grams) // 32, 1), 4)))
+        self.fingerprints, first = np.unique(grams[chosen], return_index=True)
+        self.places = chosen[first]
+        # An edit spoils several fingerprints, so far fewer of them survive than words do.
+        self.least_hits = len(self.places) * coverage**GRAM_WORDS / 3
+        self._coverage, self._required = coverage, set(required.tolist())
+        self._drift = min(max(len(self.words) // 2, 2), MOST_DRIFT)
+
+    def alignments(
+        self, text: np.ndarray, starts: np.ndarray, grams: np.ndarray
+    ) -> Iterator[tuple[int, list[int]]]:
+        """The score and equal words of each match in a text with ``grams`` at some ``starts``.
+
+        Hits are dealt into bands of diagonals, twice the drift wide and overlapping by half, so
+        all those of one match share a band.
+        """
+        found = find(self.fingerprints, grams)
+        hits = np.array([starts, self.places[found]])[:, found >= 0]
+        strips = (hits[0] - hits[1]) // self._drift
+        order = np.argsort(strips, kind="stable")
+        hits, strips = hits[:, order], strips[order]
+        bands = np.union1d(strips, strips - 1)
+        spans = np.unique(strips.searchsorted([bands, bands + 2]), axis=1)
+        for first, end in spans.T[spans[1] - spans[0] >= self.least_hits]:
+            yield from self._in_band(text, hits[:, first:end])
+
+    def _in_band(self, text: np.ndarray, hits: np.ndarray) -> Iterator[tuple[int, list[int]]]:
+        """Align the best match around some hits, and then whatever lies before and after it."""
+        margin, stretches = min(self._drift, _MOST_MARGIN), [(0, len(text))]
+        while stretches:
+            first, end = stretches.pop()
+            starts, places = hits[:, (hits[0] >= first) & (hits[0] + GRAM_WORDS <= end)]
+            if len(np.unique(places)) < max(self.least_hits, 1):
+                continue
+            low, high = (starts - places).min() - margin, (starts - places).max() + margin
+            first, end = max(first, low), min(end, high + len(self.words))
+            near = text[first:end]
+            # Most false hits are ruled out by the words nearby, whatever their order.
+            if not self._suffice(self.words[np.isin(self.words, near)]):
+                continue
+            score, matched = banded_alignment(self.words, near, low - first, high - first)
+            matched = [first + place for place in matched]
+            if self._suffice(text[matched]):
+                yield score, matched
+            stretches += [(first, matched[0]), (matched[-1] + 1, end)]
+
+    def _suffice(self, found: np.ndarray) -> bool:
+        enough = len(found) / len(self.words) >= self._coverage
+        return enough and self._required <= set(found.tolist())
+
+
 class TemplateIndex:
-    """Where each fingerprint occurs in the templates."""
+    """The templates that each fingerprint occurs in."""
 
     def __init__(self, templates: Sequence[Template], coverage: float):
-        if sum(len(template.text) for template in templates) > MOST_TEMPLATE_CHARACTERS:
-            raise ValueError("too many templates for one scan; scan for them in several parts")
-        words = _plain_words(pa.array([template.text for template in templates], pa.string()))
-        if not len(templates) or words.counts.min() < GRAM_WORDS:
-            raise ValueError(f"need templates of {GRAM_WORDS} words or more")
-        required = _plain_words(pa.array([template.required for template in templates]))
-        self._templates, self._coverage = tuple(templates), coverage
-        self._words = [words.hashes[span] for span in slices(words.bounds)]
-        self._required = [set(required.hashes[span].tolist()) for span in slices(required.bounds)]
-        self._bands = np.clip(words.counts // 4, 2, 64)
-
-        chosen = [_winnow(words, span) for span in slices(words.bounds)]
-        self._sizes = np.array([len(starts) for starts in chosen])
-        starts = np.concatenate(chosen)
-        fingerprints = words.hash_runs(starts, starts + GRAM_WORDS)
-        order = np.argsort(fingerprints)
-        self._fingerprints, self._owners = fingerprints[order], owners(self._sizes)[order]
-        self._places = starts[order] - words.bounds[self._owners]
+        if not 0 < sum(len(template.text) for template in templates) <= MOST_TEMPLATE_CHARACTERS:
+            raise ValueError("need templates; if there are very many, scan for them in parts")
+        self._templates = [template._replace(text="") for template in templates]
+        self._patterns = [_Pattern(template, coverage) for template in templates]
+        self._least_hits = np.array([pattern.least_hits for pattern in self._patterns])
+        listed = np.concatenate([pattern.fingerprints for pattern in self._patterns])
+        order = np.argsort(listed)
+        self._postings = owners([len(pattern.places) for pattern in self._patterns])[order]
+        self._bounds = run_bounds(listed[order])
+        self._fingerprints = listed[order[self._bounds[:-1]]]
         self._filter = np.zeros(_FILTER_MASK + 1, bool)
-        self._filter[fingerprints & _FILTER_MASK] = True
+        self._filter[listed & _FILTER_MASK] = True
 
     def scan(self, texts: pa.Array) -> Columns:
         words = _plain_words(texts)
-        found = filter(None, (self._align(words, *hit) for hit in self._candidates(words)))
+        found = set(self._matches(words))
         taken, kept = np.zeros(len(words), bool), []
         for match in sorted(found, key=lambda it: (-it.score, -it.coverage, *it[2:])):
             span = taken[match.first_word : match.last_word + 1]
@@ -101,30 +167,25 @@ class TemplateIndex:
         bounds = bounds_of(np.bincount(rows, minlength=len(texts)))
         return {"matches": as_lists(pa.record_batch(fields).to_struct_array(), bounds)}
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Texts and templates with enough hits on nearby diagonals, and the outermost of those."""
+    def _matches(self, words: Words) -> Iterator[_Match]:
+        """Align each text with the templates that it has enough distinct fingerprints of."""
         starts = words.gram_starts(GRAM_WORDS)
         grams = words.hash_runs(starts, starts + GRAM_WORDS)
         maybe = self._filter[grams & _FILTER_MASK]
-        low, high = (self._fingerprints.searchsorted(grams[maybe], s) for s in ("left", "right"))
-        entries, starts = ranges(low, high - low), np.repeat(starts[maybe], high - low)
-        hits = np.array([starts - self._places[entries], self._owners[entries], words.rows[starts]])
-        diagonals, templates, rows = hits[:, np.lexsort(hits)]
-        apart = np.cumsum(np.diff(diagonals, prepend=0) > self._bands[templates])
-        for run in slices(run_bounds(rows, templates, apart)):
-            template = templates[run.start]
-            # An edit spoils several fingerprints, so far fewer of them survive than words do.
-            if run.stop - run.start >= self._sizes[template] * self._coverage**GRAM_WORDS / 3:
-                yield rows[run.start], template, diagonals[run.start], diagonals[run.stop - 1]
-
-    def _align(self, words: Words, row: int, template: int, low: int, high: int) -> _Match | None:
-        wanted, band, first = self._words[template], self._bands[template], words.bounds[row]
-        text = words.hashes[first : words.bounds[row + 1]]
-        score, matched = banded_alignment(wanted, text, low - first - band, high - first + band)
-        coverage = len(matched) / len(wanted)
-        if coverage < self._coverage or not self._required[template] <= set(text[matched].tolist()):
-            return None
-        return _Match(score, coverage, template, first + matched[0], first + matched[-1])
+        entries = find(self._fingerprints, grams[maybe])
+        starts, entries = starts[maybe][entries >= 0], entries[entries >= 0]
+        rows, distinct = np.divmod(np.unique(words.rows[starts] << 32 | entries), 1 << 32)
+        counts = np.diff(self._bounds)[distinct]
+        templates = self._postings[ranges(self._bounds[distinct], counts)]
+        pairs, hits = np.unique(np.repeat(rows, counts) << 32 | templates, return_counts=True)
+        pairs = np.column_stack(np.divmod(pairs, 1 << 32))
+        for row, template in pairs[hits >= self._least_hits[pairs[:, 1]]]:
+            (first, end), pattern = words.bounds[row : row + 2], self._patterns[template]
+            own = slice(*starts.searchsorted([first, end]))
+            text, grams = words.hashes[first:end], self._fingerprints[entries[own]]
+            for score, equal in pattern.alignments(text, starts[own] - first, grams):
+                coverage = len(equal) / len(pattern.words)
+                yield _Match(score, coverage, template, first + equal[0], first + equal[-1])
 
 
 def banded_alignment(
@@ -134,12 +195,12 @@ def banded_alignment(
 
     Smith-Waterman alignment where ``template[i]`` may only face ``text[i + low : i + high + 1]``.
     """
-    places = np.arange(len(template))[:, None] + np.arange(low, high + 1)
-    inside = (places >= 0) & (places < len(text))
-    equal = inside & (text.take(places, mode="clip") == template[:, None])
-    gains = np.where(equal, _MATCH, _MISMATCH)
-    scores = np.zeros((len(template) + 1, high - low + 2), np.int64)
-    slope = _GAP * np.arange(high - low + 1)
+    width, places = high - low + 1, np.arange(low, high + len(template))
+    equal = sliding_window_view(text.take(places, mode="clip"), width) == template[:, None]
+    equal &= sliding_window_view((places >= 0) & (places < len(text)), width)
+    gains = np.where(equal, np.int8(_MATCH), np.int8(_MISMATCH))
+    scores = np.zeros((len(template) + 1, width + 1), np.int32)
+    slope = _GAP * np.arange(width, dtype=np.int32)
     for above, here, gain in zip(scores, scores[1:], gains):
         entering = np.maximum(np.maximum(above[:-1] + gain, above[1:] + _GAP), 0)
         here[:-1] = np.maximum.accumulate(entering - slope) + slope
@@ -150,7 +211,7 @@ def banded_alignment(
         if score == scores[row - 1, column] + gains[row - 1, column]:
             row -= 1
             if equal[row, column]:
-                matched.append(int(places[row, column]))
+                matched.append(int(places[row + column]))
         elif score == scores[row - 1, column + 1] + _GAP:
             row, column = row - 1, column + 1
         else:
@@ -158,12 +219,5 @@ def banded_alignment(
     return best, matched[::-1]
 
 
-def _winnow(words: Words, span: slice) -> np.ndarray:
-    """The starts of the n-grams that are least in some window. Short templates keep them all."""
-    starts = np.arange(span.start, span.stop - GRAM_WORDS + 1)
-    window = min(max(len(starts) // 12, 1), 4)
-    return starts[np.unique(window_minima(words.hash_runs(starts, starts + GRAM_WORDS), window))]
-
-
 def _plain_words(texts: pa.Array) -> Words:
     return Words(texts, lower=True, inside=not_punctuation)

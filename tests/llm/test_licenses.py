@@ -1,17 +1,22 @@
-"""License notices planted in made-up prose, and the alignment against the full matrix."""
+"""Licenses planted in made-up prose, and the scan against aligning every template in full."""
 
 import random
+import re
 import textwrap
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from stayledger.llm.license_templates import STANDARD_TEMPLATES, Template
-from stayledger.llm.licenses import banded_alignment, scan_licenses
+from stayledger.llm.license_templates import Template, standard_templates
+from stayledger.llm.licenses import TemplateIndex, banded_alignment, scan_licenses
 from stayledger.llm.queries import license_scan
 from tests.llm.support import ODD_TEXTS, documents, edited, in_id_order, prose
 from tests.support import stored, tuples
 
+STANDARD_TEMPLATES = standard_templates()
+TEXTS = {it.license: it.text for it in STANDARD_TEMPLATES if it.form == "text"}
 NOTICES = {it.license: it.text for it in STANDARD_TEMPLATES if it.form == "notice"}
 
 
@@ -26,7 +31,7 @@ def test_every_template_is_told_from_its_relatives_and_located(spark):
     texts = [f"{head} {it.text}\n{tail}" for it, (head, tail) in zip(STANDARD_TEMPLATES, around)]
     for template, text, (match,) in zip(STANDARD_TEMPLATES, texts, matches_in(spark, texts)):
         assert (match["license"], match["form"], match["coverage"]) == (*template[:2], 1)
-        assert text[match["start"] : match["end"]] == template.text.rstrip("./")
+        assert text[match["start"] : match["end"]] == re.search(r"(?s)\w.*\w", template.text)[0]
 
 
 def test_edited_partial_and_repeated_notices(spark):
@@ -50,6 +55,87 @@ def test_edited_partial_and_repeated_notices(spark):
     assert matches_in(spark, texts[2:3], coverage=0.4)[0][0]["coverage"] == 40 / 87
 
 
+def test_license_files_as_projects_ship_them(spark):
+    terms = {name: text.partition("END OF TERMS")[0] for name, text in TEXTS.items()}
+    gpl = TEXTS["GPL-3.0"]
+    without_a_section = gpl[: gpl.index("10. Automatic")] + gpl[gpl.index("11. Patents") :]
+    network_variant = re.sub(r"(?s)13\. Use with.*?14\. Revised", "14. Revised", terms["GPL-3.0"])
+    expected = {
+        terms["Apache-2.0"]: ["Apache-2.0 text"],
+        terms["LGPL-2.0"]: ["LGPL-2.0 text"],
+        without_a_section: ["GPL-3.0 text"],
+        network_variant + NOTICES["AGPL-3.0"]: ["AGPL-3.0 notice"],
+        TEXTS["LGPL-3.0"] + gpl: ["LGPL-3.0 text", "GPL-3.0 text"],
+        f"{TEXTS['MIT']}\n" * 3: ["MIT text"] * 3,
+        TEXTS["BSD-3-Clause"].replace("COPYRIGHT HOLDER", "ACME"): ["BSD-3-Clause text"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;": ["GPL-2.0 tag"],
+        "It is not compatible with the GNU General Public License, version 2.": [],
+    }
+    found = matches_in(spark, expected)
+    names = [[f"{it['license']} {it['form']}" for it in matches] for matches in found]
+    assert names == list(expected.values())
+    for text, (match,) in zip(expected, found[:3]):
+        assert match["end"] - match["start"] > 0.99 * len(text) and 0.8 < match["coverage"] < 1
+
+
+def full_alignment(template: list[str], text: list[str]) -> tuple[int, tuple]:
+    """The best local alignment over the whole matrix: its score, then the text's equal words."""
+    best, above = (0, ()), [(0, ())] * (len(text) + 1)
+    for word in template:
+        here = [(0, ())]
+        for place, other in enumerate(text):
+            (along, equal), up, left = above[place], above[place + 1], here[-1]
+            step = (along + 2, (*equal, place)) if word == other else (along - 1, equal)
+            ways = (0, ()), step, (up[0] - 1, up[1]), (left[0] - 1, left[1])
+            here.append(max(ways, key=lambda way: way[0]))
+        above, best = here, max([best, *here], key=lambda way: way[0])
+    return best
+
+
+def test_edited_notices_match_as_in_a_full_alignment_with_every_template():
+    def plain(text):
+        return re.findall(r"[^\W_]+", text.lower())
+
+    rng, index, matched = random.Random(4), TemplateIndex(STANDARD_TEMPLATES, 0.7), 0
+    patterns = [(it, plain(it.text)) for it in STANDARD_TEMPLATES]
+    for original in [words for _, words in patterns if 30 <= len(words) <= 200] * 4:
+        words = edited(rng, original, rng.randrange(len(original) // 4))
+        for _ in range(rng.randrange(4)):
+            place = rng.randrange(len(words))
+            words[place : place + rng.randrange(4)] = prose(rng, rng.randrange(len(words) // 8))
+        words, expected = [*prose(rng, 9), *words, *prose(rng, 9)], []
+        for template, wanted in (it for it in patterns if 0.7 * len(it[1]) <= len(words)):
+            score, equal = full_alignment(wanted, words)
+            coverage = len(equal) / len(wanted)
+            if coverage >= 0.7 and set(plain(template.required)) <= {words[n] for n in equal}:
+                span = " ".join(words[equal[0] : equal[-1] + 1])
+                expected.append((-score, -coverage, len(expected), *template[:2], coverage, span))
+        text = " ".join(words)
+        found = index.scan(pa.array([text]))["matches"][0].as_py()
+        found = [(*list(it.values())[:3], text[it["start"] : it["end"]]) for it in found]
+        assert found == [match[3:] for match in sorted(expected)[:1]]
+        matched += len(found)
+    assert matched > 45
+
+
+def test_a_text_full_of_hits_needs_little_more_memory_than_prose():
+    index, peaks = TemplateIndex(STANDARD_TEMPLATES, 0.7), []
+    phrases = [NOTICES["MIT"].split()[:10], "the terms of this License".split() * 2]
+    for words in [prose(random.Random(5), 10), *phrases]:
+        text = pa.array([f"{' '.join(words * 20_000)} {TEXTS['MIT']} {TEXTS['GPL-3.0']}"])
+        tracemalloc.start()
+        found = index.scan(text)["matches"][0].as_py()
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert [(it["license"], it["coverage"]) for it in found] == [("MIT", 1), ("GPL-3.0", 1)]
+    assert max(peaks) < 1.5 * peaks[0] < 120e6
+
+
+def test_of_equal_matches_the_earlier_template_is_reported(spark):
+    twins = [Template(name, "statement", "for the house only") for name in ("B", "A")]
+    assert matches_in(spark, ["For the house only"], templates=twins)[0][0]["license"] == "B"
+
+
 def test_odd_rows_and_own_templates(spark):
     house = [Template("House", "statement", "for the eyes of the house only")]
     rows = [*ODD_TEXTS, (None, house[0].text), (None, house[0].text)]
