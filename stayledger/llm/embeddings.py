@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, found by searching small-world graphs that are built per shard.
 
 Equal vectors are first merged. Each label's distinct vectors are then dealt into shards of bounded
-size, and every shard's vectors query every graph of that label. A pair of shards meets in one task,
-from which only counts and a spanning forest of the links come back.
+size, and every shard's vectors query every graph of that label. A shard is stored once in the
+shared folder, and only the names of a pair are shuffled to the task in which they meet. From there
+come only counts and a spanning forest of the links.
 """
 
 import pickle
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm.arrays import batches, from_lists, least_linked, spanning_links
+from stayledger.llm.images import ImageStore
 from stayledger.llm.scratch import Scratch, detached
 from stayledger.llm.small_world import BATCH
 from stayledger.llm.tasks import Columns, map_groups, numpy_columns
@@ -39,7 +41,8 @@ def link_embeddings(
 
     A row links with nothing if its id or label is null, or its vector is null, zero, or holds a
     null or non-finite value. Vectors of different lengths do not link. A repeated row counts as one
-    more copy. Other columns are ignored. A task holds two shards of about ``shard_size`` vectors.
+    more copy, and a pair right at the threshold links. Other columns are ignored, and no rows give
+    none. A task holds two shards of about ``shard_size`` vectors.
     """
     embedding = F.col("embedding")
     usable = (
@@ -62,14 +65,15 @@ def link_embeddings(
             .groupBy("content", "cell", "embedding")
             .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         )
-        shards = scratch.store(_build_shards(nodes, threshold, shard_size))
-        found = scratch.store(_search_shards(shards, threshold, recall))
+        images = ImageStore.at(scratch.path("shards"))
+        shards = scratch.store(_build_shards(nodes, images, threshold, shard_size))
+        found = scratch.store(_search_shards(shards, images, threshold, recall))
         groups = connected_groups(found.where("node != other").select("node", "other"))
-        totals = found.groupBy("node").agg(
-            (F.sum("n_close") - 1).alias("n_links"),
-            F.max("beam").alias("beam"),
-            F.min("recall").alias("recall"),
+        audits = found.groupBy("shard").agg(
+            F.max("beam").alias("beam"), F.min("recall").alias("recall")
         )
+        totals = found.groupBy("node", "shard").agg((F.sum("n_close") - 1).alias("n_links"))
+        totals = totals.join(audits, "shard")
         answers = nodes.select("content", "node").join(totals, "node").join(groups, "node", "left")
         component = F.coalesce("group", "node", "vec_id")
         return detached(
@@ -84,12 +88,15 @@ def link_embeddings(
         )
 
 
-def _build_shards(nodes: DataFrame, threshold: float, shard_size: int) -> DataFrame:
+def _build_shards(
+    nodes: DataFrame, images: ImageStore, threshold: float, shard_size: int
+) -> DataFrame:
     def build(rows: pa.RecordBatch) -> Columns:
         rows = rows.sort_by("lot")
         values = from_lists(rows["embedding"])[0].reshape(len(rows), -1)
         image = pickle.dumps(Shard(*numpy_columns(rows, "node", "copies"), values, threshold))
-        return {"image": [image], **{key: rows[key][:1] for key in ("cell", "shard", "shards")}}
+        place = {key: rows[key][:1] for key in ("cell", "shard", "shards")}
+        return {**place, "image": [images.put(image)]}
 
     counts = nodes.groupBy("cell").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
     dealt = lookup(nodes.drop("content"), counts, "cell", "inner").withColumns(
@@ -99,23 +106,26 @@ def _build_shards(nodes: DataFrame, threshold: float, shard_size: int) -> DataFr
     return map_groups(dealt, ["cell", "shard"], build, schema)
 
 
-def _search_shards(shards: DataFrame, threshold: float, recall: float) -> DataFrame:
+def _search_shards(
+    shards: DataFrame, images: ImageStore, threshold: float, recall: float
+) -> DataFrame:
     others = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     meetings = shards.withColumn("other", others).withColumns(
         {"low": F.least("shard", "other"), "high": F.greatest("shard", "other")}
     )
-    schema = "node long, other long, n_close long, beam int, recall double"
-    meet = partial(_meet, threshold=threshold, recall=recall)
+    schema = "node long, shard long, other long, n_close long, beam int, recall double"
+    meet = partial(_meet, images=images, threshold=threshold, recall=recall)
     return map_groups(meetings, ["cell", "low", "high"], meet, schema)
 
 
-def _meet(rows: pa.RecordBatch, threshold: float, recall: float) -> Columns:
+def _meet(rows: pa.RecordBatch, images: ImageStore, threshold: float, recall: float) -> Columns:
     """Search two shards with each other's vectors, or one with its own, and verify all hits.
 
     ``n_close`` counts the rows close to each node, its own included, and ``other`` is connected
-    to it.
+    to it. Nodes that are close to none are left out, or the rows would grow with the number of
+    shards. A ``shard`` goes by the id of its first node, which always reports the audit.
     """
-    shards = [pickle.loads(image) for image in rows["image"].to_pylist()]
+    shards = [pickle.loads(images.get(handle)) for handle in rows["image"].to_pylist()]
     one, other = shards[0], shards[-1]
     searches = [host.search(guest, threshold, recall) for guest, host in zip(shards, shards[::-1])]
     hits, beams, recalls = zip(*searches)
@@ -130,12 +140,16 @@ def _meet(rows: pa.RecordBatch, threshold: float, recall: float) -> Columns:
         close[left] += linked @ other.copies[right]
         joined = spanning_links(linked, head[left], head[right + shift])
         head = least_linked(len(ids), *joined)[head]
+    close += one.copies if one is other else 0
+    firsts = np.concatenate([np.full(len(shard.ids), shard.ids[0]) for shard in shards])
+    shown = np.flatnonzero((close > 0) | (ids == firsts))
     return {
-        "node": ids,
-        "other": ids[head],
-        "n_close": close + one.copies if one is other else close,
-        "beam": np.full(len(ids), max(beams)),
-        "recall": np.full(len(ids), min(recalls)),
+        "node": ids[shown],
+        "shard": firsts[shown],
+        "other": ids[head[shown]],
+        "n_close": close[shown],
+        "beam": np.full(len(shown), max(beams)),
+        "recall": np.full(len(shown), min(recalls)),
     }
 
 

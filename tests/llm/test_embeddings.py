@@ -4,7 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stayledger.llm import embeddings
 from stayledger.llm.embeddings import link_embeddings
+from stayledger.llm.images import ImageStore
 from stayledger.llm.queries import embedding_dedup
 from stayledger.llm.vector_shards import FIRST_BEAM, Shard
 from tests.llm.support import least_reachable
@@ -59,6 +61,32 @@ def test_odd_vectors_link_with_nothing(spark):
     assert link_embeddings(table(spark, [])).count() == 0
 
 
+def test_a_pair_right_at_the_threshold_links(spark):
+    rows = table(spark, [(1, [1, 0, 0, 0], 0), (2, [1, 1, 1, 1], 0)])
+    assert tuples(link_embeddings(rows, 0.5), "n_links") == [(1,), (1,)]
+    assert tuples(link_embeddings(rows, np.nextafter(0.5, 1)), "n_links") == [(0,), (0,)]
+
+
+def test_pairs_of_shards_are_shuffled_without_their_vectors(spark, monkeypatch):
+    sizes, map_groups = [], embeddings.map_groups
+
+    def measuring(rows, *arguments):
+        results = map_groups(rows, *arguments)
+        sizes.append((rows.toArrow().nbytes, results.count()))
+        return results
+
+    monkeypatch.setattr(embeddings, "map_groups", measuring)
+    vectors = np.random.default_rng(3).normal(size=(400, 64)).tolist()
+    link_embeddings(table(spark, [(*row, 0) for row in enumerate(vectors)]), shard_size=50)
+    (dealt_bytes, shards), (paired_bytes, found_rows) = sizes
+    assert shards == 8 and paired_bytes < dealt_bytes / 10 and found_rows == 400 + 8 * 7
+
+
+def test_images_travel_in_rows_where_arrow_cannot_open_the_store():
+    store = ImageStore.at("unheard-of://host/folder")
+    assert store.folder is None and bytes(store.get(store.put(b"image"))) == b"image"
+
+
 def test_the_beam_widens_until_hard_links_are_found():
     rng = np.random.default_rng(2)
     stock = unit(rng.normal(size=(5000, 256)))
