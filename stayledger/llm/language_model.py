@@ -12,7 +12,6 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.columns import is_true
 from stayledger.llm.arrays import bounds_of, row_sums
+from stayledger.llm.images import ImageStore
 from stayledger.llm.ngrams import (
     Order,
     build_tries,
@@ -30,7 +30,7 @@ from stayledger.llm.ngrams import (
     look_up,
     with_followers,
 )
-from stayledger.llm.parcels import deliver
+from stayledger.llm.parcels import FAN_OUT, Parcels, Post, deliver
 from stayledger.llm.scratch import Scratch, detached, write_table
 from stayledger.llm.tasks import Columns
 from stayledger.llm.vocabulary import (
@@ -44,13 +44,22 @@ from stayledger.plans.lineage import scratch_folder
 from stayledger.plans.merges import union_all
 from stayledger.sources.folders import Folder
 
-DISCOUNTS = (0.9, 1.0)
-SHARD_SIZE = 750_000
+DISCOUNTS = (0.9, 0.9)
 
 # A wide context has at least this share of all tokens, which bounds how many there can be.
 _LEAST_WIDE_SHARE = 2**-16
 
 
+class Sizes(NamedTuple):
+    """About how many n-grams a ``shard`` holds, and the most rows that one sends in a shuffle.
+
+    Scores depend on neither.
+    """
+
+    shard: int = 750_000
+    fan_out: int = FAN_OUT
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A model in the folder ``path``, trained on ``n_tokens`` tokens of ``n_words`` kinds."""
@@ -58,36 +67,36 @@ class LanguageModel:
     path: str
     n_tokens: int
     n_words: int
-    shard_size: int
+    sizes: Sizes
     word_shards: int
     orders: tuple[Order, ...]
+    tries_in_files: bool
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
         saved = json.loads(Folder(spark, path).read_text("model.json"))
         orders = tuple(Order(**order) for order in saved["orders"])
-        return cls(**{**saved, "path": path, "orders": orders})
+        return cls(**{**saved, "path": path, "sizes": Sizes(*saved["sizes"]), "orders": orders})
 
 
 def train_language_model(
     docs: DataFrame,
     path: str | None = None,
     discounts: Sequence[float] = DISCOUNTS,
-    shard_size: int = SHARD_SIZE,
+    sizes: Sizes = Sizes(),
 ) -> LanguageModel:
-    """Count every token and n-gram of every ``text``, and write the model to a new folder.
+    """Count every token and n-gram of every whole ``text``, and write them all to a new folder.
 
-    There is one discount for bigrams, one for trigrams and so on. A discount of 1 gives all the
-    weight of n-grams seen once to the order below, and spares storing them. ``shard_size`` is about
-    how many n-grams a task holds; scores do not depend on it.
+    There is one discount, between 0 and 1, for bigrams, one for trigrams and so on. A null text is
+    empty, and a repeated row counts each time. With no rows, the model finds every token certain.
 
     The folder defaults to a new one under ``spark.checkpoint.dir``. If it is a ``file:`` URI, a
-    disk that all executors have mounted, each trie is a file there that tasks map into memory. In
-    any other store the tries lie in a table and are searched in the buffers that Spark hands over.
+    disk that all executors have mounted, each trie is a file there that tasks map into memory. From
+    other stores a task reads the trie of its shard.
     """
     with Scratch(docs.sparkSession) as scratch:
         learned = token_blocks(docs).withColumn("learned", F.lit(True))
-        return _train(learned, path, discounts, shard_size, scratch)[0]
+        return _train(learned, path, discounts, sizes, scratch)[0]
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -96,15 +105,15 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Tokens are the words, with A-Z lowered, and one end mark, so a null or empty text has one token.
     ``score`` is the log10 probability of the whole text, and ``base_score`` that under the unigram
     alone; all unknown words count as one. Every row is scored by itself, also a repeated one or one
-    without an id. Other columns are ignored.
+    without an id, and however long. Other columns are ignored, and no rows give none.
     """
-    spark, shards = docs.sparkSession, model.word_shards
+    spark = docs.sparkSession
     with Scratch(spark) as scratch:
         with Scratch(spark) as raw:
             corpus = _Corpus.of(raw.store(number_blocks(token_blocks(docs))))
             vocabulary = spark.read.parquet(f"{model.path}/words")
-            lanes = corpus.lanes(corpus.n_entries / shards, model.shard_size)
-            blocks = scratch.store(resolve(corpus.blocks, vocabulary, shards, lanes, raw))
+            post = corpus.post(model.word_shards, model.sizes, corpus.n_entries)
+            blocks = scratch.store(resolve(corpus.blocks, vocabulary, post, raw))
         return _score(corpus._replace(blocks=blocks), model, scratch)
 
 
@@ -113,16 +122,20 @@ def train_and_score(
     held_out: Column,
     path: str | None = None,
     discounts: Sequence[float] = DISCOUNTS,
-    shard_size: int = SHARD_SIZE,
+    sizes: Sizes = Sizes(),
 ) -> tuple[LanguageModel, DataFrame]:
-    """Train on the rows that are not ``held_out`` and score all, reading their words only once."""
+    """Train on the rows that are not ``held_out`` and score all, reading their words only once.
+
+    The results are those of :func:`train_language_model` and :func:`score_texts`, also for odd rows
+    and an empty table. A row for which ``held_out`` is null is learned from.
+    """
     learned = ~is_true(held_out)
     blocks = [
         token_blocks(docs.where(learned == flag)).withColumn("learned", F.lit(flag))
         for flag in (True, False)
     ]
     with Scratch(docs.sparkSession) as scratch:
-        model, corpus = _train(union_all(*blocks), path, discounts, shard_size, scratch)
+        model, corpus = _train(union_all(*blocks), path, discounts, sizes, scratch)
         return model, _score(corpus, model, scratch)
 
 
@@ -139,41 +152,42 @@ class _Corpus(NamedTuple):
         sizes = blocks.agg(F.count("*"), F.sum("n_tokens"), F.sum("n_distinct")).first()
         return cls(blocks, *(size or 0 for size in sizes))
 
-    def lanes(self, questions: float, shard_size: int) -> int:
-        """How many tasks a shard needs for its questions, and for one that every block asks."""
-        return max(1, round((questions + self.n_blocks) / shard_size))
+    def post(self, shards: int, sizes: Sizes, items: int) -> Post:
+        """With enough lanes for a shard's part of the items, and one item that every block has."""
+        lanes = max(1, round((items / shards + self.n_blocks) / sizes.shard))
+        return Post(self.n_blocks, shards, lanes, sizes.fan_out)
 
 
 def _train(
-    blocks: DataFrame,
-    path: str | None,
-    discounts: Sequence[float],
-    shard_size: int,
-    scratch: Scratch,
+    blocks: DataFrame, path: str | None, discounts: Sequence[float], sizes: Sizes, scratch: Scratch
 ) -> tuple[LanguageModel, _Corpus]:
     """A model of the blocks that are ``learned``, and all the blocks with its ids."""
-    if not discounts or not all(0 < discount <= 1 for discount in discounts):
-        raise ValueError("need one or more discounts, each above 0 and at most 1")
+    if not discounts or not all(0 < discount < 1 for discount in discounts):
+        raise ValueError("need one or more discounts, each above 0 and below 1")
+    if sizes.shard < 1 or sizes.fan_out < 2:
+        raise ValueError("need a shard size of 1 or more and a fan-out of 2 or more")
     spark = blocks.sparkSession
     path = path or scratch_folder(spark)
     with Scratch(spark) as raw:
         corpus = _Corpus.of(raw.store(number_blocks(blocks)))
-        learned, n_blocks, n_tokens, n_entries = _Corpus.of(corpus.blocks.where("learned"))
-        word_shards, lanes = n_entries // shard_size + 1, n_blocks // shard_size + 1
-        vocabulary = write_table(count_words(learned, word_shards, lanes), f"{path}/words")
-        asking = corpus.lanes(corpus.n_entries / word_shards, shard_size)
-        blocks = scratch.store(resolve(corpus.blocks, vocabulary, word_shards, asking, raw))
-    frequent = max(shard_size // 2, int(n_tokens * _LEAST_WIDE_SHARE))
+        learned = _Corpus.of(corpus.blocks.where("learned"))
+        word_shards = learned.n_entries // sizes.shard + 1
+        counting, asking = (it.post(word_shards, sizes, it.n_entries) for it in (learned, corpus))
+        vocabulary = write_table(count_words(learned.blocks, counting), f"{path}/words")
+        blocks = scratch.store(resolve(corpus.blocks, vocabulary, asking, raw))
+    n_tokens, images, orders = learned.n_tokens, ImageStore.at(f"{path}/tries"), []
+    frequent = max(sizes.shard // 2, int(n_tokens * _LEAST_WIDE_SHARE))
     n_words, wide = _frequent_words(vocabulary, frequent)
-    orders = []
+    post = learned.post(n_tokens // sizes.shard + 1, sizes, n_tokens)
     for n, discount in enumerate(discounts, start=2):
-        contexts, shards = sorted(wide), n_tokens // shard_size + 1
-        order = Order(n, discount, shards, contexts, [wide[each] for each in contexts], [])
-        built = build_tries(blocks.where("learned"), order, frequent, _mapped_folder(path), lanes)
+        totals = [wide[context] for context in sorted(wide)]
+        order = Order(n, n_tokens, discount, post.shards, sorted(wide), totals, [])
+        built = build_tries(blocks.where("learned"), order, frequent, images, post)
         tries = write_table(built, f"{path}/{n}-grams")
         orders.append(with_followers(order, tries))
         wide = dict(tries.select(F.inline("wide")).collect())
-    model = LanguageModel(path, n_tokens, n_words, shard_size, word_shards, tuple(orders))
+    in_files = images.folder is not None
+    model = LanguageModel(path, n_tokens, n_words, sizes, word_shards, tuple(orders), in_files)
     Folder(spark, path).create_text("model.json", json.dumps(asdict(model)))
     return model, corpus._replace(blocks=blocks)
 
@@ -185,8 +199,8 @@ def _score(corpus: _Corpus, model: LanguageModel, scratch: Scratch) -> DataFrame
         probabilities = (block.counts + 1) / (model.n_tokens + model.n_words + 1)
         base_score = row_sums(np.log10(probabilities), bounds)
         for order in model.orders:
-            own = replies["reply"].filter(pc.equal(replies["n"], order.n))
-            interpolate(probabilities, block, order, own)
+            own = Parcels.in_crates(replies.filter(pc.equal(replies["n"], order.n)))
+            interpolate(probabilities, block, order, own.content)
         return {
             "doc_id": row["doc_ids"].flatten(),
             "n_tokens": block.lengths,
@@ -195,14 +209,14 @@ def _score(corpus: _Corpus, model: LanguageModel, scratch: Scratch) -> DataFrame
             "score": row_sums(np.log10(probabilities), bounds),
         }
 
-    replies = []
+    replies, images = [], ImageStore(f"{model.path}/tries" if model.tries_in_files else None)
     for order in reversed(model.orders):
         tries = corpus.blocks.sparkSession.read.parquet(f"{model.path}/{order.n}-grams")
-        lanes = corpus.lanes(corpus.n_tokens / order.shards, model.shard_size)
-        found = look_up(corpus.blocks, order, tries, _mapped_folder(model.path), lanes)
+        post = corpus.post(order.shards, model.sizes, corpus.n_tokens)
+        found = look_up(corpus.blocks, order, tries, images, post)
         replies.append(scratch.store(found).withColumn("n", F.lit(order.n)))
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return detached(deliver(union_all(*replies), corpus.blocks, ["block"], score, schema))
+    return detached(deliver(union_all(*replies), corpus.blocks, "block", score, schema))
 
 
 def _frequent_words(vocabulary: DataFrame, frequent: int) -> tuple[int, dict[int, int]]:
@@ -212,8 +226,3 @@ def _frequent_words(vocabulary: DataFrame, frequent: int) -> tuple[int, dict[int
     n_words, found = entries.agg(F.count("*"), wide).first()
     ids, counts = np.array(found, np.int64).reshape(-1, 2).T
     return n_words, dict(zip(context_hashes([ids]).tolist(), counts.tolist()))
-
-
-def _mapped_folder(path: str) -> str | None:
-    address = urlparse(path)
-    return f"{address.path}/tries" if address.scheme == "file" else None

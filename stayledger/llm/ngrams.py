@@ -7,8 +7,8 @@ shards, and its total and back-off weight are kept in a small table beside them.
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from pathlib import Path
-from uuid import uuid4
+from functools import partial
+from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -27,33 +27,46 @@ from stayledger.llm.arrays import (
     run_bounds,
 )
 from stayledger.llm.elias_fano import Trie, bundle, unbundle
-from stayledger.llm.parcels import address, ask, consolidate, unwrap, wrap
-from stayledger.llm.tasks import Columns, map_groups, map_rows
+from stayledger.llm.images import ImageStore
+from stayledger.llm.parcels import Post, address, unwrap, wrap
+from stayledger.llm.tasks import Columns
 from stayledger.llm.vocabulary import ResolvedBlock
 
 # A probability is stored in a byte, as so many steps of log10 below 1. The last code means zero.
 LOG_STEP = 0.05
 _ZERO = 255
-_DECODED = np.append(10 ** (-LOG_STEP * np.arange(_ZERO)), 0)
 
 _MULTIPLIER = 0x2545F4914F6CDD1D
 
 
 @dataclass(frozen=True)
 class Order:
-    """How the n-grams of length ``n`` are smoothed and dealt.
+    """How the n-grams of length ``n`` among ``n_tokens`` tokens are smoothed and dealt.
 
     ``wide`` holds the sorted hashes of the wide contexts; ``totals`` and ``followers`` say how many
     tokens and how many distinct ones follow each.
     """
 
     n: int
+    n_tokens: int
     discount: float
     shards: int
     wide: list[int]
     totals: list[int]
     followers: list[int]
 
+    @property
+    def log_step(self) -> float:
+        """The step between codes, wider if the least possible probability would else have none."""
+        least = min(self.discount, 1 - self.discount) / max(self.n_tokens, 1)
+        return max(LOG_STEP, -log10(least) / (_ZERO - 1))
+
+    def encode(self, probabilities: np.ndarray) -> np.ndarray:
+        return np.rint(np.log10(probabilities) / -self.log_step).astype(np.uint8)
+
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        return np.append(10 ** (-self.log_step * np.arange(_ZERO)), 0).take(codes)
+
     def find_wide(self, contexts: np.ndarray) -> np.ndarray:
         """The place of each context among the wide ones, or -1. Top bits rule most out at once."""
         wide, possible = np.array(self.wide, np.int64), np.zeros(1 << 20, bool)
@@ -72,48 +85,40 @@ def context_hashes(columns: Iterable[np.ndarray], hashes: np.ndarray | int = 0)
 
 
 def build_tries(
-    blocks: DataFrame, order: Order, frequent: int, files: str | None, lanes: int
+    blocks: DataFrame, order: Order, frequent: int, images: ImageStore, post: Post
 ) -> DataFrame:
-    """One row per ``shard``, with its trie as an ``image``, or in a ``file`` of the folder given.
+    """One row per ``shard``, with the handle of the ``image`` of a trie of all its n-grams.
 
     ``wide`` lists the shard's n-grams that occur more than ``frequent`` times, which are the wide
     contexts of the next order, and ``followed`` its part of the followers of this order's.
     """
 
-    def merge(parcels: pa.RecordBatch) -> Columns:
+    def merge(parcels: pa.BinaryArray) -> pa.BinaryArray:
         rows = np.column_stack(_add_up(parcels, order.n))
-        return {"grams": wrap(rows, np.array([0, len(rows)]))}
+        return wrap(rows, np.array([0, len(rows)]))
 
-    def build(parcels: pa.RecordBatch) -> Columns:
+    def build(shard: int, parcels: pa.BinaryArray) -> Columns:
         grams, counts = _add_up(parcels, order.n)
         contexts = run_bounds(*grams.T[:-1])
         followers, totals = np.diff(contexts), row_sums(counts, contexts)
         hashes = context_hashes(grams[contexts[:-1]].T[:-1])
         wide = order.find_wide(hashes)
         totals[wide >= 0] = np.array(order.totals, np.int64)[wide[wide >= 0]]
-        # An n-gram whose count is discounted away needs no entry, nor does a context of only such.
-        kept = counts > order.discount
-        shares = ((counts - order.discount) / np.repeat(totals, followers))[kept]
-        backoffs = (order.discount * followers / totals)[row_sums(kept, contexts) > 0]
-        parts = Trie.encode(grams[kept]), _quantise(backoffs).tobytes(), _quantise(shares).tobytes()
-        image, name = bundle(parts), None
-        if files:
-            # A new name for every attempt: only the one in a committed row is ever read.
-            name = f"{uuid4().hex}.trie"
-            Path(files).mkdir(parents=True, exist_ok=True)
-            Path(files, name).write_bytes(image)
+        shares = order.encode((counts - order.discount) / np.repeat(totals, followers))
+        backoffs = order.encode(order.discount * followers / totals)
+        image = bundle([Trie.encode(grams), backoffs.tobytes(), shares.tobytes()])
         return {
-            "shard": parcels["shard"][:1],
-            "image": [None if files else image],
-            "file": [name],
+            "shard": [shard],
+            "image": [images.put(image)],
+            "n_grams": [len(grams)],
             "wide": _tally(context_hashes(grams[counts > frequent].T), counts[counts > frequent]),
             "followed": _tally(hashes[wide >= 0], followers[wide >= 0]),
         }
 
     tally = "array<struct<context long, count long>>"
-    schema = f"shard long, image binary, file string, wide {tally}, followed {tally}"
-    parcels = consolidate(_gram_parcels(blocks, order, counted=True), lanes, merge)
-    return map_groups(parcels, ["shard"], build, schema)
+    schema = f"shard long, image binary, n_grams long, wide {tally}, followed {tally}"
+    send = partial(_send_grams, order=order, counted=True)
+    return post.gather(blocks.drop("doc_ids"), send, merge, build, schema)
 
 
 def with_followers(order: Order, tries: DataFrame) -> Order:
@@ -124,28 +129,26 @@ def with_followers(order: Order, tries: DataFrame) -> Order:
 
 
 def look_up(
-    blocks: DataFrame, order: Order, tries: DataFrame, files: str | None, lanes: int
+    blocks: DataFrame, order: Order, tries: DataFrame, images: ImageStore, post: Post
 ) -> DataFrame:
     """Replies to each block, with two bytes per n-gram it sent: its share and its back-off."""
 
-    def answer(shard: pa.RecordBatch, parcels: pa.RecordBatch) -> pa.BinaryArray:
-        grams, bounds = unwrap(parcels["grams"], order.n)
+    def answer(shard: pa.RecordBatch, parcels: pa.BinaryArray) -> pa.BinaryArray:
+        grams, bounds = unwrap(parcels, order.n)
         codes = np.tile(np.array([_ZERO, 0], np.uint8), (len(grams), 1))
-        name = shard["file"][0].as_py()
-        image = np.memmap(Path(files, name), mode="r") if name else from_binaries(shard["image"])[0]
-        if len(image):
-            trie, backoffs, shares = unbundle(np.asarray(image))
+        if handle := shard["image"][0].as_py():
+            trie, backoffs, shares = unbundle(images.get(handle))
             ranked = row_order(grams)
             *_, contexts, leaves = Trie(trie).find(grams.take(ranked, axis=0))
             codes[ranked[leaves >= 0], 0] = shares[leaves[leaves >= 0]]
             codes[ranked[contexts >= 0], 1] = backoffs[contexts[contexts >= 0]]
         wide = order.find_wide(context_hashes(grams.T[:-1]))
         spare = order.discount * np.array(order.followers) / np.array(order.totals)
-        codes[wide >= 0, 1] = _quantise(spare[wide[wide >= 0]])
+        codes[wide >= 0, 1] = order.encode(spare[wide[wide >= 0]])
         return as_binaries(codes.ravel(), 2 * bounds)
 
-    parcels = _gram_parcels(blocks, order, counted=False)
-    return ask(parcels, tries.select("shard", "image", "file"), order.shards, lanes, answer)
+    send = partial(_send_grams, order=order, counted=False)
+    return post.ask(blocks.drop("doc_ids"), send, tries.select("shard", "image"), answer)
 
 
 def interpolate(
@@ -156,7 +159,7 @@ def interpolate(
     codes = np.empty(len(grams.tokens), "<u2")
     codes[grams.sent] = from_binaries(replies)[0].view("<u2")
     codes = codes.take(grams.stand_ins)
-    shares, backoffs = _DECODED.take(codes & 0xFF), _DECODED.take(codes >> 8)
+    shares, backoffs = order.decode(codes & 0xFF), order.decode(codes >> 8)
     probabilities[grams.tokens] = shares + backoffs * probabilities[grams.tokens]
 
 
@@ -194,30 +197,21 @@ def _stand_ins(hashes: np.ndarray) -> np.ndarray:
     return np.where(hashes.take(last) == hashes, last, places)
 
 
-def _gram_parcels(blocks: DataFrame, order: Order, counted: bool) -> DataFrame:
-    def send(block: pa.RecordBatch) -> Columns:
-        grams = _BlockGrams(ResolvedBlock(block), order)
-        columns = [*grams.columns, np.bincount(grams.stand_ins)] if counted else grams.columns
-        return {
-            "shard": grams.shards,
-            "sender": pa.repeat(block["block"][0], len(grams.shards)),
-            "grams": wrap(np.column_stack(columns).take(grams.sent, axis=0), grams.bounds),
-        }
-
-    return map_rows(blocks.drop("doc_ids"), send, "shard long, sender long, grams binary")
+def _send_grams(
+    block: pa.RecordBatch, order: Order, counted: bool
+) -> tuple[np.ndarray, pa.BinaryArray]:
+    grams = _BlockGrams(ResolvedBlock(block), order)
+    columns = [*grams.columns, np.bincount(grams.stand_ins)] if counted else grams.columns
+    return grams.shards, wrap(np.column_stack(columns).take(grams.sent, axis=0), grams.bounds)
 
 
-def _add_up(parcels: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
+def _add_up(parcels: pa.BinaryArray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of counted parcels, sorted, and their total counts."""
-    rows, _ = unwrap(parcels["grams"], n + 1)
+    rows, _ = unwrap(parcels, n + 1)
     rows = rows.take(row_order(rows[:, :-1]), axis=0)
     runs = run_bounds(*rows.T[:-1])
     return rows.take(runs[:-1], axis=0)[:, :-1], row_sums(rows[:, -1], runs)
 
 
-def _quantise(probabilities: np.ndarray) -> np.ndarray:
-    return np.minimum(np.rint(np.log10(probabilities) / -LOG_STEP), _ZERO - 1).astype(np.uint8)
-
-
 def _tally(contexts: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return one_list(pa.StructArray.from_arrays([contexts, counts], ["context", "count"]))

@@ -1,86 +1,185 @@
 """Shuffling integers in bulk. A Spark row per n-gram would be ten times the size of the n-gram.
 
-A *parcel* is one row that holds all that a ``sender`` has for one receiver, such as a block of
-texts for a shard of a model.
+A *parcel* is all that one sender has for one receiver, such as a block of texts for a shard of a
+model. Blocks and shards both grow with the corpus, so parcels grow with its square. They therefore
+travel in *crates*, the rows of a shuffle, and no sender has more than about ``fan_out`` of those.
+With more receivers than that, a crate goes to a relay for a group of them, which repacks the crates
+of many senders for smaller groups. The rows of a hop so grow in proportion to the corpus.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.llm.arrays import as_binaries, bounds_of, from_binaries, run_bounds
-from stayledger.llm.tasks import Columns, map_groups
+from stayledger.llm.arrays import as_binaries, bounds_of, from_binaries, mix, run_bounds
+from stayledger.llm.tasks import Columns, map_groups, map_rows
 
+FAN_OUT = 512
 
-def address(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Deal items by hash: their order by shard, the bounds of the parcels, and each one's shard."""
-    chosen = ((hashes.view(np.uint64) >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
-    order = np.argsort(chosen, kind="stable")
-    bounds = run_bounds(chosen[order])
-    return order, bounds, chosen[order[bounds[:-1]]].astype(np.int64)
+_CRATES = "to long, origin long, labels binary, content binary"
 
+# Gives the shards that a block has something for, and the content of each one's parcel.
+Sender = Callable[[pa.RecordBatch], tuple[np.ndarray, pa.BinaryArray]]
 
-def deliver(
-    parcels: DataFrame,
-    receivers: DataFrame,
-    keys: Sequence[str],
-    receive: Callable[[pa.RecordBatch, pa.RecordBatch], Columns],
-    schema: str,
-) -> DataFrame:
-    """Call ``receive`` with the one row of each receiver, and its parcels ordered by ``sender``."""
 
-    def split(group: pa.RecordBatch) -> Columns:
-        group = group.sort_by("sender")
-        return receive(group[-1:], group[:-1])
+class Parcels(NamedTuple):
+    to: np.ndarray
+    sender: np.ndarray
+    content: pa.BinaryArray
 
-    return map_groups(parcels.unionByName(receivers, allowMissingColumns=True), keys, split, schema)
+    @classmethod
+    def in_crates(cls, crates: pa.RecordBatch) -> "Parcels":
+        """What some crates hold, ordered by sender."""
+        to, sender, sizes = unwrap(crates["labels"], 3)[0].T
+        content = as_binaries(from_binaries(crates["content"])[0], bounds_of(sizes))
+        return cls(to, sender, content).sorted_by(sender)
 
+    def sorted_by(self, keys: np.ndarray) -> "Parcels":
+        order = np.argsort(keys, kind="stable")
+        return Parcels(*(field.take(order) for field in self))
 
-def consolidate(
-    parcels: DataFrame, lanes: int, merge: Callable[[pa.RecordBatch], Columns]
-) -> DataFrame:
-    """Merge each ``shard``'s parcels in so many lanes, if in more than one.
 
-    A word that every text has comes once from every sender. With very many senders, that alone
-    would be too much for the one task of its shard.
-    """
+@dataclass(frozen=True)
+class _Route:
+    """The hops from so many senders to so many receivers."""
 
-    def one_parcel(lane: pa.RecordBatch) -> Columns:
-        return {"shard": lane["shard"][:1], "sender": lane["sender"][:1], **merge(lane)}
+    senders: int
+    receivers: int
+    fan_out: int
 
-    if lanes == 1:
-        return parcels
-    dealt = parcels.withColumn("sender", F.pmod(F.xxhash64("sender"), F.lit(lanes)))
-    return map_groups(dealt, ["shard", "sender"], one_parcel, parcels.schema.toDDL())
+    @property
+    def relays(self) -> int:
+        return next(hops for hops in count() if self.fan_out ** (hops + 1) >= self.receivers)
 
+    def pack(self, parcels: Parcels, hop: int = 0) -> Columns:
+        """A crate per receiver on the last hop, and before that per group of receivers."""
+        stops = parcels.to
+        if hop < self.relays:
+            stops = (mix(stops.astype(np.uint64)) % self.fan_out ** (hop + 1)).astype(np.int64)
+        (to, sender, content), stops = parcels.sorted_by(stops), np.sort(stops)
+        (data, byte_bounds), bounds = from_binaries(content), run_bounds(stops)
+        return {
+            "to": stops[bounds[:-1]],
+            "origin": sender[bounds[:-1]],
+            "labels": wrap(np.column_stack([to, sender, np.diff(byte_bounds)]), bounds),
+            "content": as_binaries(data, byte_bounds[bounds]),
+        }
 
-def ask(
-    parcels: DataFrame,
-    table: DataFrame,
-    shards: int,
-    lanes: int,
-    answer: Callable[[pa.RecordBatch, pa.RecordBatch], pa.BinaryArray],
-) -> DataFrame:
-    """Have each ``shard`` of a table ``reply`` to its parcels, addressed to their ``block``.
+    def relay(self, crates: DataFrame) -> DataFrame:
+        """Take crates as far as the last hop. A relay holds no more than a sender or receiver."""
+
+        def repack(hop: int, arrived: pa.RecordBatch) -> Columns:
+            return self.pack(Parcels.in_crates(arrived), hop)
+
+        for hop in range(1, self.relays + 1):
+            per_group = max(self.senders, self.receivers) // self.fan_out**hop + 1
+            dealt = crates.withColumn("origin", F.pmod(F.xxhash64("origin"), F.lit(per_group)))
+            crates = map_groups(dealt, ["to", "origin"], partial(repack, hop), _CRATES)
+        return crates
+
+
+@dataclass(frozen=True)
+class Post:
+    """Traffic between so many ``blocks`` and ``shards``, each shard served by ``lanes`` tasks.
 
-    A shard that the table lacks answers from a row of nulls. Each shard is copied to ``lanes``
-    tasks that share its parcels, so a small table can serve a large corpus.
+    A word that every text has comes once from every block. With very many blocks that alone would
+    be too much for one task, as would all the questions of a large corpus to a small model.
     """
 
-    def reply(shard: pa.RecordBatch, own: pa.RecordBatch) -> Columns:
-        return {"block": own["sender"], "sender": own["shard"], "reply": answer(shard, own)}
-
-    every = table.sparkSession.range(shards).toDF("shard")
-    absent = every.join(table.select("shard"), "shard", "left_anti")
-    receivers = table.unionByName(absent, allowMissingColumns=True).withColumn(
-        "lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-    )
-    dealt = parcels.withColumn("lane", F.pmod(F.hash("sender"), F.lit(lanes)))
-    schema = "block long, sender long, reply binary"
-    return deliver(dealt, receivers, ["shard", "lane"], reply, schema)
+    blocks: int
+    shards: int
+    lanes: int
+    fan_out: int = FAN_OUT
+
+    def gather(
+        self,
+        blocks: DataFrame,
+        send: Sender,
+        merge: Callable[[pa.BinaryArray], pa.BinaryArray],
+        build: Callable[[int, pa.BinaryArray], Columns],
+        schema: str,
+    ) -> DataFrame:
+        """Rows that ``build`` makes of each shard's parcels. Lanes ``merge`` theirs into one."""
+        direct = _Route(self.lanes, 1, self.fan_out)
+
+        def merge_lane(crates: pa.RecordBatch) -> Columns:
+            to, sender, content = Parcels.in_crates(crates)
+            return direct.pack(Parcels(to[:1] // self.lanes, sender[:1], merge(content)))
+
+        def build_shard(crates: pa.RecordBatch) -> Columns:
+            return build(crates["to"][0].as_py(), Parcels.in_crates(crates).content)
+
+        crates = self._send(blocks, send)
+        if self.lanes > 1:
+            crates = map_groups(crates, ["to"], merge_lane, _CRATES)
+        return map_groups(crates, ["to"], build_shard, schema)
+
+    def ask(
+        self,
+        blocks: DataFrame,
+        send: Sender,
+        table: DataFrame,
+        answer: Callable[[pa.RecordBatch, pa.BinaryArray], pa.BinaryArray],
+    ) -> DataFrame:
+        """Crates for :func:`deliver`, with the ``answer`` of a table's ``shard`` to each parcel.
+
+        A shard that the table lacks answers from a row of nulls.
+        """
+        back = _Route(self.shards * self.lanes, self.blocks, self.fan_out)
+
+        def reply(shard: pa.RecordBatch, crates: pa.RecordBatch) -> Columns:
+            to, sender, content = Parcels.in_crates(crates)
+            return back.pack(Parcels(sender, to, answer(shard, content)))
+
+        every = table.sparkSession.range(self.shards).toDF("shard")
+        absent = every.join(table.select("shard"), "shard", "left_anti")
+        first = F.col("shard") * self.lanes
+        lanes = F.explode(F.sequence(first, first + self.lanes - 1))
+        receivers = table.unionByName(absent, allowMissingColumns=True).withColumn("lane", lanes)
+        return back.relay(deliver(self._send(blocks, send), receivers, "lane", reply, _CRATES))
+
+    def _send(self, blocks: DataFrame, send: Sender) -> DataFrame:
+        route = _Route(self.blocks, self.shards * self.lanes, self.fan_out)
+
+        def pack(block: pa.RecordBatch) -> Columns:
+            shards, content = send(block)
+            sender = np.full(len(shards), block["block"][0].as_py())
+            lane = (mix(sender.astype(np.uint64)) % self.lanes).astype(np.int64)
+            return route.pack(Parcels(shards * self.lanes + lane, sender, content))
+
+        return route.relay(map_rows(blocks, pack, _CRATES))
+
+
+def deliver(
+    crates: DataFrame,
+    receivers: DataFrame,
+    key: str,
+    receive: Callable[[pa.RecordBatch, pa.RecordBatch], Columns],
+    schema: str,
+) -> DataFrame:
+    """Call ``receive`` with the one row of each receiver, and the crates sent to its ``key``."""
+    names = receivers.columns
+
+    def split(group: pa.RecordBatch) -> Columns:
+        return receive(group.select(names).filter(group[key].is_valid()), group)
+
+    rows = crates.unionByName(receivers.withColumn("to", F.col(key)), allowMissingColumns=True)
+    return map_groups(rows, ["to"], split, schema)
+
+
+def address(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Deal items by hash: their order by shard, the bounds of the parcels, and each one's shard."""
+    chosen = ((hashes.view(np.uint64) >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+    order = np.argsort(chosen, kind="stable")
+    bounds = run_bounds(chosen[order])
+    return order, bounds, chosen[order[bounds[:-1]]].astype(np.int64)
 
 
 def wrap(rows: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:

@@ -13,23 +13,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm.arrays import (
-    as_lists,
+    as_binaries,
     factorize,
     find,
+    from_binaries,
     from_lists,
     one_list,
     row_sums,
     run_bounds,
 )
-from stayledger.llm.parcels import address, ask, consolidate, deliver, unwrap, wrap
+from stayledger.llm.parcels import Parcels, Post, address, deliver, unwrap, wrap
 from stayledger.llm.scratch import Scratch
-from stayledger.llm.tasks import CHUNK_BYTES, Columns, map_groups, map_rows, map_texts
+from stayledger.llm.tasks import CHUNK_BYTES, Columns, map_texts
 from stayledger.llm.words import Words
 
 BLOCK_BYTES = 4 * CHUNK_BYTES
 
 _END_MARK = 0
 
+# A word in a parcel: its hash, with how often it was seen or with its place in the asking block.
+_COUNTED = np.dtype([("word", "<i8"), ("seen", "<i8")])
+_ASKED = np.dtype([("word", "<i8"), ("place", "<i4")])
+
 
 def token_blocks(docs: DataFrame) -> DataFrame:
     def block(batch: pa.RecordBatch) -> Columns:
@@ -58,55 +63,62 @@ def number_blocks(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def count_words(blocks: DataFrame, shards: int, lanes: int) -> DataFrame:
+def count_words(blocks: DataFrame, post: Post) -> DataFrame:
     """One row per ``shard`` with its sorted ``words``, their ``counts`` and their ``ids``.
 
     Ids start at 1 and interleave the shards' frequency ranks. Common words so get small ids, which
     take few bytes, without any global sort.
     """
 
-    def merge(parcels: pa.RecordBatch) -> Columns:
-        (words, _), (seen, _) = from_lists(parcels["asked"]), from_lists(parcels["seen"])
-        order = np.argsort(words)
-        runs = run_bounds(words[order])
-        words, seen = words[order[runs[:-1]]], row_sums(seen[order], runs)
-        return {"asked": one_list(words), "seen": one_list(seen)}
+    def send(block: pa.RecordBatch) -> tuple[np.ndarray, pa.BinaryArray]:
+        (words, _), (seen, _) = from_lists(block["words"]), from_lists(block["seen"])
+        return _by_shard(np.rec.fromarrays([words, seen], _COUNTED), post.shards)
+
+    def add_up(parcels: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        entries = from_binaries(parcels)[0].view(_COUNTED)
+        entries = entries.take(np.argsort(entries["word"]))
+        runs = run_bounds(entries["word"])
+        return entries["word"][runs[:-1]], row_sums(entries["seen"], runs)
 
-    def number(parcels: pa.RecordBatch) -> Columns:
-        shard, (words, counts) = parcels["shard"][:1], merge(parcels).values()
-        ranks = np.argsort(np.argsort(-from_lists(counts)[0], kind="stable"))
-        ids = one_list(ranks * shards + shard[0].as_py() + 1)
-        return {"shard": shard, "words": words, "counts": counts, "ids": ids}
+    def merge(parcels: pa.BinaryArray) -> pa.BinaryArray:
+        return pa.array([np.rec.fromarrays(add_up(parcels), _COUNTED).tobytes()])
+
+    def number(shard: int, parcels: pa.BinaryArray) -> Columns:
+        words, counts = add_up(parcels)
+        ranks = np.argsort(np.argsort(-counts, kind="stable"))
+        lists = {"words": words, "counts": counts, "ids": ranks * post.shards + shard + 1}
+        return {"shard": [shard], **{name: one_list(values) for name, values in lists.items()}}
 
-    parcels = consolidate(_word_parcels(blocks, shards).drop("places"), lanes, merge)
     schema = "shard long, words array<long>, counts array<long>, ids array<long>"
-    return map_groups(parcels, ["shard"], number, schema)
+    return post.gather(blocks.select("block", "words", "seen"), send, merge, number, schema)
 
 
-def resolve(
-    blocks: DataFrame, vocabulary: DataFrame, shards: int, lanes: int, scratch: Scratch
-) -> DataFrame:
+def resolve(blocks: DataFrame, vocabulary: DataFrame, post: Post, scratch: Scratch) -> DataFrame:
     """Blocks whose words are replaced by ``entries`` of id and count, both 0 if unknown."""
     wordless = blocks.drop("words", "seen")
 
-    def answer(shard: pa.RecordBatch, parcels: pa.RecordBatch) -> pa.BinaryArray:
+    def send(block: pa.RecordBatch) -> tuple[np.ndarray, pa.BinaryArray]:
+        words, _ = from_lists(block["words"])
+        return _by_shard(np.rec.fromarrays([words, np.arange(len(words))], _ASKED), post.shards)
+
+    def answer(shard: pa.RecordBatch, parcels: pa.BinaryArray) -> pa.BinaryArray:
         words, ids, counts = (from_lists(shard[name])[0] for name in ("words", "ids", "counts"))
-        (asked, bounds), (places, _) = from_lists(parcels["asked"]), from_lists(parcels["places"])
-        found = find(words, asked)
-        entries = places, np.append(ids, 0)[found], np.append(counts, 0)[found]
-        return wrap(np.column_stack(entries), bounds)
+        data, bounds = from_binaries(parcels)
+        asked = data.view(_ASKED)
+        found = find(words, asked["word"])
+        entries = asked["place"], np.append(ids, 0)[found], np.append(counts, 0)[found]
+        return wrap(np.column_stack(entries), bounds // _ASKED.itemsize)
 
     def fill_in(block: pa.RecordBatch, replies: pa.RecordBatch) -> Columns:
-        rows, _ = unwrap(replies["reply"], 3)
+        rows, _ = unwrap(Parcels.in_crates(replies).content, 3)
         entries = np.empty((len(rows), 2), np.int64)
         entries[rows[:, 0]] = rows[:, 1:]
         kept = {name: block[name] for name in block.column_names}
         return {**kept, "entries": wrap(entries, np.array([0, len(entries)]))}
 
-    parcels = _word_parcels(blocks, shards).drop("seen")
-    replies = scratch.store(ask(parcels, vocabulary, shards, lanes, answer))
+    replies = scratch.store(post.ask(blocks.select("block", "words"), send, vocabulary, answer))
     schema = f"{wordless.schema.toDDL()}, entries binary"
-    return deliver(replies, wordless, ["block"], fill_in, schema)
+    return deliver(replies, wordless, "block", fill_in, schema)
 
 
 class ResolvedBlock:
@@ -122,17 +134,6 @@ class ResolvedBlock:
         return self._entries[:, 1].take(self._codes)
 
 
-def _word_parcels(blocks: DataFrame, shards: int) -> DataFrame:
-    def send(block: pa.RecordBatch) -> Columns:
-        (words, _), (seen, _) = from_lists(block["words"]), from_lists(block["seen"])
-        order, bounds, receivers = address(words, shards)
-        return {
-            "shard": receivers,
-            "sender": pa.repeat(block["block"][0], len(receivers)),
-            "asked": as_lists(words[order], bounds),
-            "seen": as_lists(seen[order], bounds),
-            "places": as_lists(order.astype(np.int32), bounds),
-        }
-
-    schema = "shard long, sender long, asked array<long>, seen array<long>, places array<int>"
-    return map_rows(blocks.select("block", "words", "seen"), send, schema)
+def _by_shard(entries: np.ndarray, shards: int) -> tuple[np.ndarray, pa.BinaryArray]:
+    order, bounds, receivers = address(entries["word"], shards)
+    return receivers, as_binaries(entries.take(order).view(np.uint8), bounds * entries.itemsize)

@@ -7,14 +7,23 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from stayledger.llm import parcels
 from stayledger.llm.elias_fano import EliasFano, Trie
-from stayledger.llm.language_model import LanguageModel, score_texts, train_language_model
-from stayledger.llm.ngrams import LOG_STEP
-from stayledger.llm.parcels import unwrap, wrap
+from stayledger.llm.language_model import (
+    DISCOUNTS,
+    LanguageModel,
+    Sizes,
+    score_texts,
+    train_and_score,
+    train_language_model,
+)
+from stayledger.llm.ngrams import LOG_STEP, Order
+from stayledger.llm.parcels import Post, unwrap, wrap
 from stayledger.llm.queries import language_model_scores
 from tests.llm.support import ODD_TEXTS, documents, in_id_order, words_of
-from tests.support import by_id, stored
+from tests.support import by_id, stored, tuples
 
 END = None
 
@@ -64,15 +73,18 @@ def chatter(rng: random.Random, count: int) -> str:
 
 
 @pytest.mark.parametrize(
-    ("discounts", "shard_size", "scheme"), [((0.9, 1.0), 400, "file://"), ((1, 0.5, 0.7), 1000, "")]
+    ("discounts", "sizes", "scheme"),
+    [(DISCOUNTS, Sizes(400, fan_out=3), "file://"), ((0.99, 0.5, 0.7), Sizes(1000), "")],
 )
-def test_scores_equal_counting(spark, like_a_cluster, tmp_path, discounts, shard_size, scheme):
+def test_scores_equal_counting(spark, like_a_cluster, tmp_path, discounts, sizes, scheme):
     rng, path = random.Random(1), f"{scheme}{tmp_path}/model"
     learned = [*ODD_TEXTS, *(chatter(rng, n) for n in range(100))]
-    train_language_model(documents(spark, learned), path, discounts, shard_size)
+    train_language_model(documents(spark, learned), path, discounts, sizes)
     model, counted = LanguageModel.load(spark, path), CountedModel(learned, discounts)
     assert model.orders[0].shards > 1 and model.orders[0].wide
     assert any(tmp_path.glob("model/tries/*")) == bool(scheme)
+    trigrams = sum(len(after) for context, after in counted.after.items() if len(context) == 2)
+    assert tuples(spark.read.parquet(f"{path}/3-grams").agg(F.sum("n_grams"))) == [(trigrams,)]
 
     natural = chatter(rng, 9000)
     shuffled = " ".join(rng.sample(natural.split(), 9000))
@@ -88,12 +100,46 @@ def test_scores_equal_counting(spark, like_a_cluster, tmp_path, discounts, shard
 def test_more_blocks_than_a_shard_holds_are_merged_in_lanes(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
     texts = [chatter(random.Random(n), n % 9) for n in range(70)]
-    model = train_language_model(documents(spark, texts), discounts=[0.9], shard_size=30)
+    model = train_language_model(documents(spark, texts), discounts=[0.9], sizes=Sizes(30, 5))
     scored = in_id_order(score_texts(documents(spark, texts), model))
     counted = CountedModel(texts, [0.9])
     assert scored == [{"doc_id": n, **counted.scores(text)} for n, text in enumerate(texts)]
 
 
+def test_one_pass_over_odd_and_long_rows_equals_counting(spark):
+    long = chatter(random.Random(2), 150_000)
+    rows = [(None, "w0 no id"), *enumerate([*ODD_TEXTS, long]), *[(11, "w0 w1 twice")] * 2]
+    docs, held_out = documents(spark, rows, learned="mine", block=1), F.col("doc_id") % 2 == 0
+    counted = CountedModel([text for key, text in rows if key is None or key % 2], DISCOUNTS)
+    scored = in_id_order(train_and_score(docs, held_out)[1])
+    assert scored == [{"doc_id": doc_id, **counted.scores(text)} for doc_id, text in rows]
+    assert train_and_score(documents(spark, []), held_out)[1].count() == 0
+
+
+def test_the_rows_of_a_hop_grow_with_the_blocks_and_not_with_their_square(spark, monkeypatch):
+    shuffled, map_groups = [], parcels.map_groups
+
+    def counting(rows, *arguments):
+        shuffled.append(rows.count())
+        return map_groups(rows, *arguments)
+
+    def send(block):
+        return np.arange(500), wrap(np.ones((500, 1), int), np.arange(501))
+
+    def build(shard, content):
+        return {"received": [unwrap(content, 1)[0].sum()]}
+
+    monkeypatch.setattr(parcels, "map_groups", counting)
+    post, blocks = Post(blocks=500, shards=500, lanes=1, fan_out=8), spark.range(500).toDF("block")
+    assert tuples(post.gather(blocks, send, None, build, "received long")) == [(500,)] * 500
+    assert len(shuffled) == 3 and max(shuffled) <= 1.1 * 500 * 8
+
+
+def test_the_rarest_n_gram_of_any_corpus_has_a_code():
+    order = Order(3, 10**14, 0.9, 1, [], [], [])
+    assert order.decode(order.encode(np.array([1, 1e-15]))) == pytest.approx([1, 1e-15], 1e-6, 0)
+
+
 def test_a_model_of_nothing_knows_nothing(spark):
     model = train_language_model(documents(spark, []), discounts=[0.5])
     scored = in_id_order(score_texts(documents(spark, ["two words"]), model))
@@ -104,7 +150,7 @@ def test_a_model_of_nothing_knows_nothing(spark):
 def test_supplied_documents(spark, data_dir):
     texts = {doc["doc_id"]: doc["text"] for doc in stored(data_dir / "sf0.001", "documents")}
     held_out = {key: crc32(b"%d" % key) % 7 == 2 for key in texts}
-    counted = CountedModel([texts[key] for key in texts if not held_out[key]], (0.9, 1.0))
+    counted = CountedModel([texts[key] for key in texts if not held_out[key]], DISCOUNTS)
     scored = by_id(language_model_scores(spark, data_dir / "sf0.001").drop("perplexity"))
     for key, text in texts.items():
         known = {"doc_id": key, "held_out": held_out[key], "train_tokens": counted.totals[()]}
