@@ -33,7 +33,10 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
     Only the submitting machine needs the file; operators broadcast its content.
     """
-    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"pass the folder that holds {name}, or name it in TOKENIZER_DIR")
+    return Path(folder, name).read_text(encoding="utf-8")
 
 
 class SegmentEncoder:
