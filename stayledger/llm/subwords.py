@@ -6,12 +6,12 @@ of its n-grams, so a misspelling that was never seen still shares most vectors w
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from stayledger.llm.arrays import bounds_of, factorize, owners, ranges, row_sums, run_bounds
+from stayledger.llm.arrays import bounds_of, factorize, ranges, row_sums, run_bounds
 from stayledger.llm.words import Words, not_punctuation
 
 GRAM_LENGTHS = range(3, 9)
@@ -21,114 +21,89 @@ BUCKET_BITS = 22
 _MEAN_SCALE = 100
 
 
+class SparseRows(NamedTuple):
+    """A matrix as the ``columns`` of each row's entries, whose ``values`` default to 1."""
+
+    columns: np.ndarray
+    bounds: np.ndarray
+    values: np.ndarray | None = None
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return row_sums(self.weighted(vector.take(self.columns)), self.bounds)
+
+    def weighted(self, by_entry: np.ndarray) -> np.ndarray:
+        return by_entry if self.values is None else by_entry * self.values
+
+    def renumbered(self, numbers: np.ndarray) -> "SparseRows":
+        return self._replace(columns=numbers.take(self.columns))
+
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        """Some rows of a matrix without values."""
+        counts = np.diff(self.bounds)[rows]
+        return SparseRows(self.columns[ranges(self.bounds[rows], counts)], bounds_of(counts))
+
+
 class SubwordBags:
-    """The bags of many texts, in two steps: texts hold words, and distinct words hold subwords.
+    """The bags of many texts, in two steps: texts hold words, and ``distinct`` words hold subwords.
 
     Words are runs of letters and digits in lower case, with a blank at either end. Subwords are
     hashed into buckets.
     """
 
     def __init__(self, texts: pa.Array):
-        words = Words(texts, lower=True, inside=not_punctuation)
-        distinct, self._words = factorize(words.hashes)
-        example = np.zeros(len(distinct), np.int64)
-        example[self._words] = np.arange(len(words))
-        self._buckets, self._word_bounds = _subwords(words, example)
-        self._text_bounds = words.bounds
-        self._lengths = np.diff(self._word_bounds)[self._words]
-        self.sizes = row_sums(self._lengths, words.bounds)
+        self._words = Words(texts, lower=True, inside=not_punctuation)
+        self.distinct, self._codes = factorize(self._words.hashes)
+        example = np.zeros(len(self.distinct), np.int64)
+        example[self._codes] = np.arange(len(self._words))
+        self.spellings = SparseRows(*_subwords(self._words, example))
+        self.sizes = row_sums(np.diff(self.spellings.bounds)[self._codes], self._words.bounds)
 
     def average(self, values: np.ndarray) -> np.ndarray:
         """For each text, the mean over its bag of a value per bucket; 0 if the bag is empty."""
-        by_word = row_sums(values[self._buckets], self._word_bounds).astype(np.float64)
-        return row_sums(by_word[self._words], self._text_bounds) / np.maximum(self.sizes, 1)
+        by_word = self.spellings.times(values).astype(np.float64)
+        return row_sums(by_word[self._codes], self._words.bounds) / np.maximum(self.sizes, 1)
 
-    def counts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every text with each bucket in its bag and how often it is there, ordered by text."""
-        buckets = self._buckets[ranges(self._word_bounds[self._words], self._lengths)]
-        pairs = np.sort(owners(self.sizes) << BUCKET_BITS | buckets)
+    def word_weights(self) -> SparseRows:
+        """For each text, its distinct words and what each of their subwords weighs in the mean."""
+        pairs = np.sort(self._words.rows << 32 | self._codes)
         runs = run_bounds(pairs)
-        return *np.divmod(pairs[runs[:-1]], 1 << BUCKET_BITS), np.diff(runs)
+        rows, words = np.divmod(pairs[runs[:-1]], 1 << 32)
+        bounds = np.searchsorted(rows, np.arange(len(self.sizes) + 1))
+        weights = _MEAN_SCALE * np.diff(runs) / self.sizes[rows]
+        return SparseRows(words, bounds, weights.astype(np.float32))
 
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """``embeddings`` of some ``buckets``, all others being zero, and a two-class softmax layer."""
+    """``embeddings`` of the ``buckets`` seen in training, and a two-class softmax layer."""
 
     buckets: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The probability of class 1 for each text."""
-        margins = _MEAN_SCALE * SubwordBags(texts).average(self._margins)
-        return _second_class(margins + self.bias[1] - self.bias[0])
+    def margins(self) -> np.ndarray:
+        """Each embedding as the layer sees it. Averaging is linear, so a score needs no more."""
+        return self.embeddings @ (self.weights[1] - self.weights[0])
 
-    @cached_property
-    def _margins(self) -> np.ndarray:
-        """Averaging and the layer are both linear, so each embedding is projected only once."""
+    def scorer(self) -> "Scorer":
         margins = np.zeros(1 << BUCKET_BITS, np.float32)
-        margins[self.buckets] = self.embeddings @ (self.weights[1] - self.weights[0])
-        return margins
+        margins[self.buckets] = self.margins()
+        return Scorer(margins, float(self.bias[1] - self.bias[0]))
 
 
-@dataclass(frozen=True)
-class Examples:
-    """Labelled bags. Entry ``i`` is the ``shares[i]`` that ``subwords[i]`` has of its bag."""
+class Scorer(NamedTuple):
+    """A model reduced to one number per bucket, so its size does not depend on the data."""
 
-    labels: np.ndarray
-    bounds: np.ndarray
-    subwords: np.ndarray
-    shares: np.ndarray
+    margins: np.ndarray
+    bias: float
 
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """The probability of class 1 for each text."""
+        return second_class(_MEAN_SCALE * SubwordBags(texts).average(self.margins) + self.bias)
 
-def train(
-    examples: Examples, buckets: np.ndarray, paces: np.ndarray, dimensions: int, epochs: int
-) -> SubwordModel:
-    """Minimise cross-entropy over embeddings and layer together, by Adam on all examples at once.
 
-    ``paces`` scales each subword's steps, which keeps those with little evidence near zero.
-    """
-    labels, counts = examples.labels, np.diff(examples.bounds)
-    embeddings = np.zeros((len(buckets), dimensions))
-    weights = np.random.default_rng(0).normal(scale=dimensions**-0.5, size=(2, dimensions))
-    bias = np.log(np.bincount(labels, minlength=2) + [1.0, 0.5])
-    steps = [_Adam(embeddings, 0.1 * paces[:, None]), _Adam(weights, 0.05), _Adam(bias, 0.05)]
-    signs = np.array([-1.0, 1.0])
-    for _ in range(epochs):
-        direction = signs @ weights
-        entries = (embeddings @ direction)[examples.subwords] * examples.shares
-        margins = _MEAN_SCALE * row_sums(entries, examples.bounds) + signs @ bias
-        errors = (_second_class(margins) - labels) / max(len(labels), 1)
-        blame = np.repeat(_MEAN_SCALE * errors, counts) * examples.shares
-        by_subword = np.bincount(examples.subwords, blame, len(buckets))
-        gradients = (
-            np.outer(by_subword, direction),
-            np.outer(signs, by_subword @ embeddings),
-            signs * errors.sum(),
-        )
-        for step, gradient in zip(steps, gradients):
-            step(gradient)
-    return SubwordModel(buckets, embeddings, weights, bias)
-
-
-class _Adam:
-    """Moves parameters in place (Kingma and Ba, "Adam: A Method for Stochastic Optimization")."""
-
-    def __init__(self, parameters: np.ndarray, rate: np.ndarray | float):
-        self._parameters, self._rate = parameters, rate
-        self._mean = self._square = self._steps = 0
-
-    def __call__(self, gradient: np.ndarray) -> None:
-        self._steps += 1
-        self._mean = 0.9 * self._mean + 0.1 * gradient
-        self._square = 0.99 * self._square + 0.01 * gradient**2
-        mean, square = self._mean / (1 - 0.9**self._steps), self._square / (1 - 0.99**self._steps)
-        self._parameters -= self._rate * mean / (np.sqrt(square) + 1e-10)
-
-
-def _second_class(margins: np.ndarray) -> np.ndarray:
+def second_class(margins: np.ndarray) -> np.ndarray:
     """The softmax of two logits, from their difference."""
     return np.exp(-np.logaddexp(0, -margins))
 

@@ -73,17 +73,6 @@ def fold_texts(
     return rows.mapInArrow(run, schema)
 
 
-def fold_all(rows: DataFrame, compute: Step, schema: str) -> DataFrame:
-    """Give one task all rows, even if there are none. Only for a sample of bounded size."""
-    layout, given = _prepare(rows.sparkSession, schema), to_arrow_schema(rows.schema)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        everything = list(batches) or [pa.RecordBatch.from_pylist([], given)]
-        yield _batch(compute(pa.concat_batches(everything)), layout)
-
-    return rows.coalesce(1).mapInArrow(run, schema)
-
-
 def map_rows(rows: DataFrame, compute: Step, schema: str) -> DataFrame:
     """Turn each row, which holds a whole block of data, into rows of ``schema``."""
     layout = _prepare(rows.sparkSession, schema)

@@ -2,43 +2,35 @@
 
 import pickle
 from collections.abc import Iterator
-from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.llm.arrays import as_lists, find, from_lists
 from stayledger.llm.scratch import Scratch
-from stayledger.llm.subwords import BUCKET_BITS, Examples, SubwordBags, SubwordModel, train
-from stayledger.llm.tasks import CHUNK_BYTES, Columns, fold_all, fold_texts, map_texts, per_row
+from stayledger.llm.subword_training import Examples, train
+from stayledger.llm.subwords import SubwordModel
+from stayledger.llm.tasks import Columns, fold_texts, per_row
 from stayledger.plans.joins import lookup
 
-# A subword counts as half present in a text when it makes up this share of the bag. A long text
-# thus does not hold every subword just by chance.
-_HALF_PRESENT = 1 / 5000
-
-# Listing every subword of a chunk takes about five times the memory that its words do.
-_BAG_CHUNK_BYTES = CHUNK_BYTES // 4
-_EXAMPLES_PER_TASK = 4000
-
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    vocabulary: int = 4096,
-    dimensions: int = 16,
-    epochs: int = 100,
+    dimensions: int = 4,
+    epochs: int = 80,
 ) -> SubwordModel:
     """Train on the whole texts of up to ``max_examples`` documents whose label ``toxic`` is known.
 
-    The sample is drawn by a hash of ``doc_id``, and nothing but the text is an input. Spark counts
-    the subwords and picks the ``vocabulary`` that say most about the label, and one task fits the
-    model to the examples' shares of those. Copies of a text count once, as toxic if any label says
-    so. With no examples at all, the model calls nothing toxic.
+    The sample is drawn by a hash of ``doc_id``, and nothing but the text is an input. One task
+    fits an embedding for every subword in it. Copies of a text count once, as toxic if any label
+    says so, and a null text is empty. With no examples at all, the model calls nothing toxic.
     """
+
+    def learn(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        yield {"model": [pickle.dumps(train(Examples(chunks), dimensions, epochs))]}
+
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     present = lookup(verdicts, docs.select("doc_id"), "doc_id", "left_semi")
@@ -50,19 +42,16 @@ def fit_toxicity(
             .groupBy("text")
             .agg(F.max("toxic").cast("int").alias("label"))
         )
-        buckets, evidence = _telling_subwords(texts, vocabulary)
-        schema = "position long, label int, subwords array<int>, shares array<float>"
-        ordered = texts.withColumn("position", F.xxhash64("text"))
-        bags = map_texts(ordered, partial(_bags, buckets=buckets), schema, _BAG_CHUNK_BYTES)
-        learn = partial(_learn, buckets, evidence, dimensions, epochs)
-        fitted = fold_all(scratch.store(bags), learn, "model binary")
+        in_order = texts.coalesce(1).sortWithinPartitions(F.xxhash64("text"))
+        fitted = scratch.store(fold_texts(in_order, learn, "model binary"))
         return pickle.loads(fitted.first()["model"])
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, 1 from 0.5 up, in place of any such columns.
 
-    Every whole text is scored alone. A null text, or one without words, gets the model's bias.
+    Every whole text is scored alone, however long it is and however often it comes. A null text, or
+    one without words, gets the model's bias. An empty table gives an empty one.
     """
     score = _score(docs, model)
     return docs.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
@@ -74,72 +63,9 @@ def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = 0.5) ->
 
 
 def _score(docs: DataFrame, model: SubwordModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model.scorer())
 
     def score(texts: pa.Array) -> Columns:
         return {"score": shared.value.probabilities(texts)}
 
     return per_row(docs, "text", score, "score double")["score"]
-
-
-def _telling_subwords(texts: DataFrame, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose presence gains the most information on the label, and that gain."""
-    totals = {0: 0, 1: 0, **dict(texts.groupBy("label").count().collect())}
-    tasks = sum(totals.values()) // _EXAMPLES_PER_TASK + 1
-    schema = "bucket int, clean float, toxic float"
-    presence = (
-        fold_texts(texts.repartition(tasks), _presence, schema, _BAG_CHUNK_BYTES)
-        .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    )
-
-    def entropy(*counts: Column) -> Column:
-        return -sum(F.when(n > 0, n * F.log(n / sum(counts))).otherwise(0) for n in counts)
-
-    clean, toxic = F.col("clean"), F.col("toxic")
-    gain = entropy(F.lit(totals[0]), F.lit(totals[1])) - entropy(clean, toxic)
-    gain -= entropy(totals[0] - clean, totals[1] - toxic)
-    # Each partition passes on its best, so there are few partitions.
-    ranked = presence.select("bucket", gain.alias("gain")).where("gain > 1e-6").coalesce(tasks)
-    best = ranked.orderBy(F.desc("gain"), "bucket").limit(vocabulary).toArrow().sort_by("bucket")
-    return best["bucket"].to_numpy(), best["gain"].to_numpy()
-
-
-def _presence(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    totals = np.zeros(2 << BUCKET_BITS, np.float32)
-    for chunk in chunks:
-        bags = SubwordBags(chunk["text"])
-        rows, buckets, counts = bags.counts()
-        present = counts / (counts + 0.5 + _HALF_PRESENT * bags.sizes[rows])
-        # Sums of sixty-fourths are exact, so the order of the rows makes no difference.
-        rounded = (np.round(64 * present) / 64).astype(np.float32)
-        np.add.at(totals, 2 * buckets + chunk["label"].to_numpy()[rows], rounded)
-    clean, toxic = totals[::2], totals[1::2]
-    seen = np.flatnonzero(clean + toxic)
-    yield {"bucket": seen, "clean": clean[seen], "toxic": toxic[seen]}
-
-
-def _bags(chunk: pa.RecordBatch, buckets: np.ndarray) -> Columns:
-    bags = SubwordBags(chunk["text"])
-    rows, found, counts = bags.counts()
-    subwords = find(buckets, found)
-    kept = subwords >= 0
-    bounds = np.searchsorted(rows[kept], np.arange(len(chunk) + 1))
-    return {
-        "position": chunk["position"],
-        "label": chunk["label"],
-        "subwords": as_lists(subwords[kept].astype(np.int32), bounds),
-        "shares": as_lists((counts[kept] / bags.sizes[rows[kept]]).astype(np.float32), bounds),
-    }
-
-
-def _learn(
-    buckets: np.ndarray, evidence: np.ndarray, dimensions: int, epochs: int, bags: pa.RecordBatch
-) -> Columns:
-    bags = bags.sort_by("position")
-    (subwords, bounds), (shares, _) = from_lists(bags["subwords"]), from_lists(bags["shares"])
-    examples = Examples(bags["label"].to_numpy(), bounds, subwords, shares)
-    # The best sixteenth of the subwords learn at full pace, and weaker ones far more slowly.
-    strong = np.quantile(evidence, 15 / 16) if len(evidence) else 1
-    paces = np.minimum(evidence / strong, 1) ** 4
-    return {"model": [pickle.dumps(train(examples, buckets, paces, dimensions, epochs))]}

@@ -1,6 +1,8 @@
 """The subword classifier on held-out labels, on misspellings and on odd rows."""
 
 import random
+from dataclasses import replace
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
@@ -8,7 +10,8 @@ import pyarrow as pa
 import pytest
 
 from stayledger.llm.queries import toxicity_scores
-from stayledger.llm.subwords import GRAM_LENGTHS, SubwordBags
+from stayledger.llm.subword_training import Examples, gradient
+from stayledger.llm.subwords import GRAM_LENGTHS, SubwordBags, SubwordModel
 from stayledger.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, documents, in_id_order, prose
 from tests.support import by_id, stored, tuples
@@ -44,16 +47,63 @@ def test_unseen_misspellings_are_caught_and_clean_texts_are_not(spark, model):
     assert [row["predicted"] for row in scored] == [1] * 3 + [0] * 50 + [1]
 
 
+def test_hundreds_of_rare_insults_are_all_learned(spark):
+    rng = random.Random(3)
+    insults = ["".join(rng.choices(ascii_lowercase, k=rng.randint(6, 9))) for _ in range(600)]
+    toxic = np.arange(17_000) % 4 == 0
+    texts = [remark(rng, *rng.choices(insults, k=int(flag))) for flag in toxic]
+    known = labels(spark, list(enumerate(map(int, toxic[:15_000]))))
+    model = fit_toxicity(documents(spark, texts), known)
+    seen = np.unique(SubwordBags(pa.array(texts[:15_000])).spellings.columns)
+    assert np.array_equal(model.buckets, seen) and model.embeddings.any(axis=1).all()
+    called = model.scorer().probabilities(pa.array(texts[15_000:])) >= 0.5
+    assert called[toxic[15_000:]].mean() >= 0.95 and called[~toxic[15_000:]].mean() <= 0.002
+
+
+def bag_of(text: str) -> list[int]:
+    words = (SubwordBags(pa.array([word])).spellings.columns for word in text.split())
+    return [bucket for buckets in words for bucket in buckets]
+
+
+def chances(model: SubwordModel, text: str) -> np.ndarray:
+    """Both classes' probabilities, from every subword's embedding in double precision."""
+    bag, vectors = bag_of(text), dict(zip(model.buckets, model.embeddings.astype(float)))
+    mean = sum(vectors.get(bucket, 0) for bucket in bag) / len(bag)
+    odds = np.exp(model.weights @ (100 * mean) + model.bias)
+    return odds / odds.sum()
+
+
 def test_scores_are_the_softmax_of_the_mean_embedding(model):
-    texts = pa.array(["Quaxjowl, ÉCOLE école! " + "ba " * 150])
-    _, buckets, counts = SubwordBags(texts).counts()
+    text = "Quaxjowl, ÉCOLE école! " + "ba " * 150
     marked = [" quaxjowl ", " école ", " école ", *[" ba "] * 150]
     grams = [w[at : at + n] for w in marked for n in GRAM_LENGTHS for at in range(len(w) - n + 1)]
-    assert (len(buckets), counts.sum()) == (len(set(grams)), len(grams))
-    held = dict(zip(buckets, counts))
-    mean = np.array([held.get(bucket, 0) for bucket in model.buckets]) @ model.embeddings
-    odds = np.exp(model.weights @ (100 * mean / len(grams)) + model.bias)
-    assert model.probabilities(texts) == pytest.approx([odds[1] / odds.sum()], rel=1e-4)
+    assert (len(set(bag_of(text))), len(bag_of(text))) == (len(set(grams)), len(grams))
+    found = model.scorer().probabilities(pa.array([text]))
+    assert found == pytest.approx(chances(model, text)[1:], rel=1e-4)
+
+
+def test_the_gradient_is_the_slope_of_the_plain_loss():
+    texts, toxic = ["ab abc ab", "abc b", "école ab", "b b b b b b"], [1, 0, 1, 0]
+    chunk, rng = pa.record_batch({"text": texts, "label": toxic}), np.random.default_rng(4)
+    examples = Examples([chunk[:1], chunk[1:]])
+    shapes = {"embeddings": (len(examples.buckets), 3), "weights": (2, 3), "bias": 2}
+    model = SubwordModel(examples.buckets, *(rng.normal(0, 0.1, it) for it in shapes.values()))
+
+    def loss(name: str, nudge: np.ndarray) -> float:
+        nudged = replace(model, **{name: getattr(model, name) + nudge})
+        return -np.log([chances(nudged, t)[y] for t, y in zip(texts, toxic)]) @ examples.influence
+
+    blame, *others = gradient(model, examples)
+    for name, slopes in zip(shapes, [np.outer(blame, np.diff(model.weights, axis=0)), *others]):
+        nudge = rng.normal(0, 1e-5, shapes[name])
+        rise = (loss(name, nudge) - loss(name, -nudge)) / 2
+        assert (slopes * nudge).sum() == pytest.approx(rise, rel=1e-3)
+
+
+def test_a_score_of_exactly_one_half_counts_as_toxic(spark, model):
+    undecided, docs = replace(model, bias=np.zeros(2)), documents(spark, [""])
+    assert tuples(score_toxicity(docs, undecided), "score", "predicted") == [(0.5, 1)]
+    assert drop_toxic(docs, undecided).isEmpty()
 
 
 def test_odd_rows_are_scored_and_kept(spark, model):
