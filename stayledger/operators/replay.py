@@ -7,6 +7,7 @@ Each action sees the effects of the earlier ones:
 * ``add_day`` moves the current check-out, and ``checkout`` ends the stay unless the folio is
   invoiced by then. Either way the lines follow and the totals are refreshed.
 * ``duplicate`` copies the folio as it is then, and ``new_folio`` opens one with default dates.
+  The new folio's id follows from the action's alone, and later actions can name it like any other.
 * ``delete_folio`` removes a folio without payments, and its lines. Later actions on it do nothing.
 * ``print_receipt`` posts a draft payment.
 * ``set_vehicle`` bills the vehicle's driver, or nobody if the vehicle has been deleted by then.
@@ -18,9 +19,12 @@ Searches and the buttons that only open a form change nothing.
 No record's actions are stepped through one by one. Each column's final value follows from the last
 action that sets it outright and the number of relative changes after that, and those are
 aggregates and ordered scans, which Spark can spread even when one record has most of the actions.
+Only a copy must wait for its original, so copies that have actions are worked out a generation at a
+time, from just those actions.
 """
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +46,7 @@ from stayledger.operators.housekeeping import status_reports
 from stayledger.operators.payments import post_draft_payments
 from stayledger.plans.joins import lookup
 from stayledger.plans.lineage import checkpointed
-from stayledger.plans.merges import apply_updates, replace_groups, union_all, with_fresh_ids
+from stayledger.plans.merges import apply_updates, replace_groups, union_all
 from stayledger.plans.ordered import Ordered, latest, previous, running, total
 from stayledger.plans.parallel import side_by_side
 from stayledger.sources.tables import Tables
@@ -51,36 +55,46 @@ IN_TIME = ["ts", "action_id"]
 FOLIO_ACTIONS = ("set_state", "print_card", "edit_folio", "add_day", "checkout", "duplicate")
 REBUILT_TABLES = ("folios", "folio_lines", "payments", "invoices", "vehicles", "products")
 
+# A folio that an action opens has that action's id with this bit flipped. That is clear of the ids
+# that hotels and other jobs give out, and still exact as a double.
+OPENED_FOLIO_BIT = 1 << 52
+
 # Stores a finished table under its name, and returns it as stored.
 Keeper = Callable[[str, DataFrame], DataFrame]
 
 
+class _Histories(NamedTuple):
+    """Folios as they begin, when each is deleted, and the actions that reach them in between."""
+
+    folios: DataFrame
+    deleted: DataFrame
+    timeline: DataFrame
+
+
 def replay(actions: DataFrame, tables: Tables, keep: Keeper | None = None) -> dict[str, DataFrame]:
     """Apply ``actions``, which may repeat and come in any order, to ``tables``.
 
     Returns the rebuilt tables by name, with ``payment_invoices``.
     """
     keep = keep or (lambda name, table: checkpointed(table) if name == "folio_lines" else table)
-    deleted_folios = checkpointed(_folio_deletions(actions, tables))
-    timeline, deleted_vehicles = side_by_side(
+    (all_folios, deleted_folios, timeline), deleted_vehicles = side_by_side(
         tables.spark,
-        lambda: checkpointed(_folio_timeline(actions, deleted_folios, tables)),
+        lambda: _folio_histories(actions, tables),
         lambda: checkpointed(_vehicle_deletions(actions, tables.invoices)),
     )
-    outcomes = checkpointed(_folio_outcomes(timeline, tables.folios))
-    lines, opened, products = side_by_side(
+    outcomes = checkpointed(_folio_outcomes(timeline, all_folios))
+    lines, products = side_by_side(
         tables.spark,
         lambda: keep("folio_lines", _lines_after(outcomes, deleted_folios, tables)),
-        lambda: _opened_folios(actions, timeline, tables),
         lambda: _rooms_after(actions, outcomes, tables),
     )
     repriced = with_totals_from_lines(outcomes, lines, where=F.col("now").isNotNull())
-    changed = apply_updates(tables.folios, repriced.select(tables.folios.columns), "folio_id")
+    changed = apply_updates(all_folios, repriced.select(all_folios.columns), "folio_id")
     printed = targets_of(actions, "print_receipt", "payment_id")
     invoiced = timeline.where(_is("create_invoice")).select("folio_id", "invoice_id").distinct()
     links = invoices.link_payments_to_invoices(tables.payments, invoiced).select(invoices.LINK)
     others = {
-        "folios": union_all(changed.join(deleted_folios, "folio_id", "left_anti"), opened),
+        "folios": changed.join(deleted_folios, "folio_id", "left_anti"),
         "payments": post_draft_payments(unique_payments(tables.payments), printed),
         "invoices": _rebilled_invoices(actions, deleted_vehicles, tables),
         "vehicles": tables.vehicles.join(deleted_vehicles, "vehicle_id", "left_anti"),
@@ -124,26 +138,63 @@ def _moment() -> Column:
     return F.struct(*IN_TIME)
 
 
-def _folio_deletions(actions: DataFrame, tables: Tables) -> DataFrame:
+def _folio_histories(actions: DataFrame, tables: Tables) -> _Histories:
+    """Follow the stored and the blank folios, then their copies, then the copies of those."""
+
+    def opened(folios_by_action: DataFrame) -> DataFrame:
+        values = {"folio_id": _opened_id(), "opened_at": _moment(), **folios.new_folio_values()}
+        new = union_all(tables.folios.limit(0), folios_by_action).withColumns(values).drop(*IN_TIME)
+        # An extract may hold such a folio already. Its action then opens nothing.
+        return new.join(tables.folios, "folio_id", "left_anti")
+
+    copy_ids = actions.where(_is("duplicate")).select(_opened_id().alias("folio_id")).distinct()
+    generation, on_copies = side_by_side(
+        tables.spark,
+        lambda: union_all(tables.folios, checkpointed(opened(_blanks(actions, tables.hotels)))),
+        lambda: checkpointed(lookup(actions, copy_ids, "folio_id", "left_semi")),
+    )
+    generations, deletions, timelines = [generation], [], []
+    while not timelines or not lookup(actions, generation, "folio_id", "left_semi").isEmpty():
+        deletions.append(checkpointed(_folio_deletions(actions, generation, tables.payments)))
+        timelines.append(checkpointed(_folio_timeline(actions, generation, deletions[-1], tables)))
+        generation, actions = checkpointed(opened(_copies(timelines[-1], generation))), on_copies
+        generations.append(generation)
+    all_folios = union_all(*generations).drop("opened_at")
+    return _Histories(all_folios, union_all(*deletions), union_all(*timelines))
+
+
+def _opened_id() -> Column:
+    return F.col("action_id").bitwiseXOR(OPENED_FOLIO_BIT)
+
+
+def _is_open() -> Column:
+    """Whether an action's folio has been opened by then; a stored one always has."""
+    return F.col("opened_at").isNull() | (F.col("opened_at") < _moment())
+
+
+def _folio_deletions(actions: DataFrame, known: DataFrame, payments: DataFrame) -> DataFrame:
     """When each folio is deleted. No action adds a payment, so the first request decides."""
+    requests = actions.where(_is("delete_folio")).select("folio_id", *IN_TIME)
     return (
-        actions.where(_is("delete_folio"))
+        lookup(requests, known.select("folio_id", "opened_at"), "folio_id", "inner")
+        .where(_is_open())
         .groupBy("folio_id")
         .agg(F.min(_moment()).alias("deleted_at"))
-        .join(tables.folios, "folio_id", "left_semi")
-        .join(tables.payments.select("folio_id").distinct(), "folio_id", "left_anti")
+        .join(payments.select("folio_id").distinct(), "folio_id", "left_anti")
     )
 
 
-def _folio_timeline(actions: DataFrame, deleted: DataFrame, tables: Tables) -> DataFrame:
-    """Each action on a folio that still exists, with the settings and check-out that it leaves."""
+def _folio_timeline(
+    actions: DataFrame, known: DataFrame, deleted: DataFrame, tables: Tables
+) -> DataFrame:
+    """Each action on a folio that exists then, with the settings and check-out that it leaves."""
     described = actions.select(*IN_TIME, "kind", "folio_id", "invoice_id", "new_value")
     known_invoices = tables.invoices.select("invoice_id")
     relevant = union_all(
         described.where(F.col("kind").isin(*FOLIO_ACTIONS)),
         lookup(described.where(_is("create_invoice")), known_invoices, "invoice_id", "left_semi"),
     ).distinct()
-    stored = tables.folios.select("folio_id", "checkout_date", "invoice_status")
+    stored = known.select("folio_id", "checkout_date", "invoice_status", "opened_at")
     has_checkout = F.col("checkout_date").isNotNull()
     departs, extends = _is("checkout") & has_checkout, _is("add_day") & has_checkout
 
@@ -153,7 +204,7 @@ def _folio_timeline(actions: DataFrame, deleted: DataFrame, tables: Tables) -> D
 
     events = (
         lookup(relevant, stored.join(deleted, "folio_id", "left"), "folio_id", "inner")
-        .where(~is_true(F.col("deleted_at") < _moment()))
+        .where(_is_open() & ~is_true(F.col("deleted_at") < _moment()))
         .transform(folios.with_edit_settings)
         .withColumns(also_sets("hotel_policy", CHECKED_OUT, departs))
         .withColumns(also_sets("invoice_status", "invoiced", _is("create_invoice")))
@@ -214,27 +265,24 @@ def _lines_after(outcomes: DataFrame, deleted: DataFrame, tables: Tables) -> Dat
     return stays.follow_moves(remaining).select(tables.folio_lines.columns)
 
 
-def _opened_folios(actions: DataFrame, timeline: DataFrame, tables: Tables) -> DataFrame:
-    copies = (
-        lookup(timeline.where(_is("duplicate")), tables.folios, "folio_id", "inner")
+def _copies(timeline: DataFrame, originals: DataFrame) -> DataFrame:
+    return (
+        lookup(timeline.where(_is("duplicate")), originals, "folio_id", "inner")
         .withColumns({**_values_after(), "copied_from": F.col("folio_id")})
         .select(*IN_TIME, *folios.COPIED_COLUMNS, "companion_ids", "copied_from")
     )
+
+
+def _blanks(actions: DataFrame, hotels: DataFrame) -> DataFrame:
     requests = actions_of(actions, "new_folio", "ts", "warehouse_id", "wall_time", "tz")
-    blanks = lookup(
-        stays.default_stay_dates(requests),
-        tables.hotels.select("warehouse_id", "currency"),
-        "warehouse_id",
-    ).select(
+    currencies = hotels.select("warehouse_id", "currency")
+    return lookup(stays.default_stay_dates(requests), currencies, "warehouse_id").select(
         *IN_TIME,
         "warehouse_id",
         "currency",
         F.col("default_checkin").alias("checkin_date"),
         F.col("default_checkout").alias("checkout_date"),
     )
-    taken = tables.ids_in_use("folios")
-    opened = union_all(copies, blanks).withColumns(folios.new_folio_values())
-    return with_fresh_ids(checkpointed(opened), "folio_id", IN_TIME, taken).drop(*IN_TIME)
 
 
 def _vehicle_deletions(actions: DataFrame, stored_invoices: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """The set-based replay against a clerk who really does apply one action after another."""
 
+import random
+
 import pytest
 
 from stayledger.jobs.front_desk.documents import print_receipts
 from stayledger.jobs.front_desk.replay import replay_front_desk
-from stayledger.operators.replay import REBUILT_TABLES
-from stayledger.plans.merges import FIRST_FRESH_ID
+from stayledger.operators.replay import OPENED_FOLIO_BIT, REBUILT_TABLES
 from stayledger.sources.schemas import TABLES
 from stayledger.sources.snapshots import Draft, Snapshot
 from stayledger.sources.tables import Tables
@@ -22,7 +23,6 @@ class Desk:
             for key, payment in self.payments.items()
             for invoice_id in set(payment["invoice_ids"] or []) - {None}
         }
-        self.last_folio_id = FIRST_FRESH_ID - 1
         self.blank_folio = dict.fromkeys(next(iter(self.folios.values())))
         for action in brute_force.in_time_order(list(self.desk_actions.values())):
             folio = self.folios.get(action["folio_id"])
@@ -50,10 +50,10 @@ class Desk:
             folio["amount_tax"] += tax
 
     def open_folio(self, action, **values):
-        self.last_folio_id += 1
+        key = action["action_id"] ^ OPENED_FOLIO_BIT
         fresh = {"state": "draft", "invoice_status": "no", "amount_untaxed": 0, "amount_tax": 0}
-        self.folios[self.last_folio_id] = self.blank_folio | fresh | values
-        self.folios[self.last_folio_id].update(folio_id=self.last_folio_id, date_order=action["ts"])
+        fresh |= {"folio_id": key, "date_order": action["ts"]}
+        self.folios.setdefault(key, self.blank_folio | fresh | values)
 
     def folio_set_state(self, action, folio):
         if action["new_value"] in ("sent", "sale", "done", "cancel"):
@@ -155,6 +155,49 @@ def test_replay_equals_one_action_at_a_time(spark, extract, tmp_path):
     assert tuples(replay_front_desk(spark, extract)) == tuples(result)
 
 
+def test_actions_reach_opened_folios_and_copies_of_copies(spark, awkward, tmp_path):
+    rng, tables = random.Random(3), {name: stored(awkward, name) for name in TABLES}
+    opened = []
+    for action in brute_force.in_time_order(tables["desk_actions"]):
+        if opened and rng.random() < 0.8:
+            action["folio_id"] = rng.choice(opened[-3:])
+        if action["kind"] == "duplicate" or action["kind"] == "new_folio" and rng.random() < 0.5:
+            opened.append(action["action_id"] ^ OPENED_FOLIO_BIT)
+    for name, count in [("payments", 30), ("folio_lines", 200), ("desk_actions", 200)]:
+        for row in rng.sample(tables[name], count):
+            row["folio_id"] = rng.choice(opened)
+    source = write_extract(tmp_path / "in", **tables)
+    replay_front_desk(spark, source, tmp_path / "out")
+    assert_holds_the_desks_tables(spark, tmp_path / "out", Desk(source))
+
+
+def test_a_published_folio_keeps_its_id_and_takes_later_actions(spark, tmp_path):
+    def replayed(actions, **others):
+        dated = [action | {"action_id": n, "ts": day(when)} for n, when, action in actions]
+        source = write_extract(tmp_path / "in", desk_actions=dated, **others)
+        result = replay_front_desk(spark, source, tmp_path / "out").where("record_type = 'folio'")
+        return tuples(result, "record_id", "state", "copied_from")
+
+    actions = [(5, 2, {"kind": "new_folio"})]
+    ((key, _, _),) = replayed(actions)
+    actions += [
+        (6, 1, {"kind": "new_folio"}),
+        (7, 3, {"kind": "set_state", "folio_id": key, "new_value": "sale"}),
+        (8, 4, {"kind": "delete_folio", "folio_id": key}),
+        (9, 5, {"kind": "duplicate", "folio_id": key}),
+        (10, 6, {"kind": "duplicate", "folio_id": key + 4}),
+        (11, 5, {"kind": "delete_folio", "folio_id": key + 5}),
+        (12, 7, {"kind": "print_card", "folio_id": key + 5}),
+    ]
+    in_extract = [{"folio_id": key + 1, "state": "done"}]
+    assert replayed(actions, payments=[{"payment_id": 1, "folio_id": key}], folios=in_extract) == [
+        (key, "sale", None),
+        (key + 1, "done", None),
+        (key + 4, "draft", key),
+        (key + 5, "sent", key + 4),
+    ]
+
+
 def test_a_stopped_replay_keeps_the_tables_it_finished(spark, awkward, tmp_path, monkeypatch):
     replace = Draft.replace
 
