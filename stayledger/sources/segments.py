@@ -1,8 +1,15 @@
-"""Ways to cut a growing table into numbered segments, so that a batch opens only a few of them.
+"""Filing a growing table so that a batch opens only the few files that concern it.
 
-Each way has a few thousand numbers at most, whatever the data, so a set of them is small.
+A table is cut into numbered *segments*, such as weeks, of which there are a few thousand at most.
+Within a segment its files are sorted by an id and bounded in size, so more data makes more files
+and not larger ones.
 """
 
+from bisect import bisect_right
+from collections.abc import Container, Sequence
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,19 +17,63 @@ from stayledger.functions.columns import ColumnOrName, or_zero
 from stayledger.functions.dates import SECONDS_PER_DAY, epoch_seconds
 from stayledger.plans.periods import Period
 
+LEAST_ID, GREATEST_ID = -(2**63), 2**63 - 1
+
+# A batch's ids are summed up in at most so many ranges, and a scan is filtered by at most so many.
+MOST_RANGES = 4096
+MOST_FILTERED_RANGES = 64
+
 # Weeks are counted from 1970. Earlier times share the first, and those after 2126 the last.
 WEEKS = 8192
 
-# Ids rise with time, so a batch's ids lie in few ranges. The ranges take turns in the segments.
-IDS_PER_RANGE = 1 << 20
-ID_SEGMENTS = 4096
-
 # A period is filed by the first of these cell lengths, in weeks, in which it takes three cells or
 # fewer. Ordinary stays are so not mixed with those that a mistyped year makes long.
 PERIOD_CELLS = (1, 32, WEEKS)
 CELLS_PER_PERIOD = 3
 
 
+class Reach(NamedTuple):
+    """What a batch needs of a table: ascending ``ranges`` of ids, in some or all ``segments``."""
+
+    ranges: Sequence[tuple[int, int]]
+    segments: Container[int] | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str, segments: Container[int] | None = None) -> "Reach":
+        """Cover the ids in a column, null as 0: each alone if they are few, else in wider cells."""
+        for bits in range(0, 64, 8):
+            cell = F.shiftright(or_zero(column).cast("long"), bits)
+            cells = sorted(cell for (cell,) in rows.select(cell).distinct().take(MOST_RANGES + 1))
+            if len(cells) <= MOST_RANGES:
+                break
+        return cls([(cell << bits, (cell + 1 << bits) - 1) for cell in cells], segments)
+
+    def meets(self, segment: int, low: int, high: int) -> bool:
+        """Whether a file of this segment, with ids from ``low`` to ``high``, may be needed."""
+        begun = bisect_right(self.ranges, (high, GREATEST_ID))
+        in_range = begun > 0 and self.ranges[begun - 1][1] >= low
+        return in_range and (self.segments is None or segment in self.segments)
+
+    def covers(self, column: str) -> Column:
+        """A loose test of an id, by which Parquet skips most pages of the files that are opened."""
+        ids, step = F.col(column), len(self.ranges) // MOST_FILTERED_RANGES + 1
+        spans = (self.ranges[start : start + step] for start in range(0, len(self.ranges), step))
+        tests = (ids.between(span[0][0], span[-1][1]) for span in spans)
+        return reduce(lambda either, test: either | test, tests, ids.isNull())
+
+
+class Filing(NamedTuple):
+    """The id that a table's files are sorted ``by``, and a row's ``segment`` if it has segments."""
+
+    by: str
+    segment: Column | None = None
+
+    def reach_of(self, rows: DataFrame) -> Reach:
+        """Where these rows are filed."""
+        segments = None if self.segment is None else segments_of(rows, self.segment)
+        return Reach.of(rows, self.by, segments)
+
+
 def segments_of(rows: DataFrame, segment: Column) -> set[int]:
     return {number for (number,) in rows.select(segment).distinct().collect()}
 
@@ -32,10 +83,6 @@ def week_of(moment: ColumnOrName) -> Column:
     return F.least(F.greatest(week, F.lit(0)), F.lit(WEEKS - 1))
 
 
-def id_range(column: str) -> Column:
-    return F.pmod(F.expr(f"{column} div {IDS_PER_RANGE}"), F.lit(ID_SEGMENTS))
-
-
 def period_segment(period: Period) -> Column:
     """The segment of a period: its class of length and the cell that it begins in."""
     choices = []

@@ -5,32 +5,44 @@ a new subfolder and then adds one small manifest that names the folders of every
 
     _manifests/00000002.json
     v00000002-5f1c09aa/folios/part-*.parquet
-    v00000002-5f1c09aa/live_folio_balances/segment=12/part-*.parquet
+    v00000002-5f1c09aa/live_shift_takings/segment=2560/part-00003.parquet
 
-Readers follow the highest manifest, and a table is simply the rows in its folders. A run that stops
+Readers follow the highest manifest, and a table is simply the rows at its paths. A run that stops
 early leaves no manifest, and so no trace. A folder takes one writer at a time.
 
-A table that takes many small changes is kept in numbered *segments*, such as weeks, with a folder
-for each. A change rewrites the segments that it touches and does not open the others.
+A table that takes many small changes is *filed* (see :mod:`stayledger.sources.segments`): the
+manifest names each of its files, with the segment and the range of ids in it. A change rewrites the
+files that it touches and does not open the others.
 """
 
 import json
-from collections.abc import Container, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stayledger.functions.columns import or_zero
 from stayledger.plans.joins import lookup
 from stayledger.plans.lineage import checkpointed
 from stayledger.plans.merges import union_all
 from stayledger.sources.folders import Folder
-from stayledger.sources.segments import segments_of
+from stayledger.sources.segments import Filing, Reach
 
 MANIFESTS = "_manifests"
 SEGMENT = "segment"
 
+# The most rows in a file of a filed table, and so about the most that changing one row costs.
+FILE_ROWS = "spark.stayledger.rowsPerFile"
+DEFAULT_FILE_ROWS = 100_000
+PAGE_ROWS = 1024
+
+# Once a segment has so many files that are less than half full, the next write merges them.
+MOST_SMALL_FILES = 16
+
 
 class Snapshot:
     """The tables last published in a folder, and the progress ``marks`` saved with them."""
@@ -49,21 +61,21 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def read(
-        self, name: str, like: DataFrame | None = None, segments: Container[int] | None = None
-    ) -> DataFrame:
-        """A table's rows, or some segments'. Before its first write, none, shaped as ``like``."""
+    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
+        """A table's rows. Before its first write, none, shaped as ``like``."""
         if name in self:
-            parts = self.tables[name]["parts"]
-            if segments is not None:
-                parts = [part for part in parts if part[SEGMENT] in segments]
-            return self._read(name, parts)
+            return self._read(name, self.tables[name]["parts"])
         if like is None:
             raise KeyError(f"{self.folder.location} holds no table {name!r}")
         return like.limit(0)
 
+    def read_near(self, name: str, reach: Reach) -> DataFrame:
+        """The rows of a filed table that are within reach, and perhaps some more."""
+        rows = self._read(name, self._within(name, reach))
+        return rows.where(reach.covers(self.tables[name]["by"]))
+
     def paths(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table."""
+        """The Parquet folders or files that make up a table."""
         return [self.folder.path(part["path"]) for part in self.tables[name]["parts"]]
 
     def unused_paths(self) -> list[str]:
@@ -77,6 +89,12 @@ class Snapshot:
             if name < _version_prefix(self.version) and name not in used
         ]
 
+    def _within(self, name: str, reach: Reach) -> list[dict]:
+        table = self.tables[name]
+        if "by" not in table:
+            raise ValueError(f"table {name!r} is not filed by an id; start a new target")
+        return [part for part in table["parts"] if reach.meets(part[SEGMENT], *part["ids"])]
+
     def _read(self, name: str, parts: list[dict]) -> DataFrame:
         schema = StructType.fromJson(self.tables[name]["schema"])
         reader = self.spark.read.schema(schema)
@@ -124,31 +142,55 @@ class Draft(Snapshot):
             rows = lookup(rows, self.read(name).select(*key), key, "left_anti")
         return self.append(name, rows, split_by)
 
+    def revise(self, name: str, rows: DataFrame, groups: DataFrame) -> None:
+        """Make ``rows`` all that a table holds for some ``groups``, given by their key columns.
+
+        Usually that only adds rows, which are appended. Otherwise the table is written anew.
+        """
+        if name not in self:
+            self.append(name, rows)
+            return
+        stored = self.read(name)
+        held = lookup(stored, groups, groups.columns, "left_semi")
+        if held.exceptAll(rows).isEmpty():
+            self.append(name, rows.exceptAll(held))
+        else:
+            self.replace(name, lookup(stored, groups, groups.columns, "left_anti").union(rows))
+
+    def extend(self, name: str, rows: DataFrame, filing: Filing) -> DataFrame:
+        """Add rows to a filed table that only grows, in files of their own."""
+        rows = checkpointed(rows)
+        self._file(name, rows, filing)
+        return rows
+
     def upsert(
         self,
         name: str,
         rows: DataFrame,
         key: Sequence[str],
-        segment: Column,
+        filing: Filing,
         remove: DataFrame | None = None,
     ) -> DataFrame:
-        """Take the rows in ``remove`` out of a segmented table, then add or replace ``rows``.
+        """Take the rows in ``remove`` out of a filed table, then add or replace ``rows``.
 
-        ``segment`` must give the same number for all rows that ever have the same key.
+        A row replaces one with its key only if both are filed alike; otherwise remove the old one.
         """
-        parts, merged, touched = self._parts(name, rows, ()), rows, set()
-        if has_history := bool(parts):
-            rows = checkpointed(rows)
+        rows = merged = checkpointed(rows)
+        touched = []
+        if self._parts(name, rows, ()):
             changed = rows if remove is None else union_all(rows, checkpointed(remove))
-            touched = segments_of(changed, segment)
-            stored = self.read(name, segments=touched)
-            merged = lookup(stored, changed.select(*key), key, "left_anti").unionByName(rows)
-        path = self._write(name, merged.withColumn(SEGMENT, segment), [SEGMENT])
-        parts[:] = [part for part in parts if part[SEGMENT] not in touched] + [
-            {"path": f"{path}/{folder}", SEGMENT: int(folder.partition("=")[2])}
-            for folder in self.folder.names_like(rf"{SEGMENT}=\d+", path)
-        ]
-        return rows if has_history else self.read(name)
+            touched = self._within(name, filing.reach_of(changed))
+            staying = lookup(self._read(name, touched), changed.select(*key), key, "left_anti")
+            merged = staying.unionByName(rows)
+        self._file(name, merged, filing, replacing=touched)
+        return rows
+
+    def mirror(self, name: str, rows: DataFrame, filing: Filing, edition: str) -> None:
+        """Keep a filed copy of a table that stands still, made anew if its ``edition`` changes."""
+        if self.marks.get(name) != edition:
+            self.drop(name)
+            self._file(name, rows, filing)
+            self.marks[name] = edition
 
     def publish(self) -> None:
         manifest = {"version": self.version, "tables": self.tables, "marks": self.marks}
@@ -161,6 +203,30 @@ class Draft(Snapshot):
             raise ValueError(f"table {name!r} was published with other columns")
         return table["parts"]
 
+    def _file(
+        self, name: str, rows: DataFrame, filing: Filing, replacing: Sequence[dict] = ()
+    ) -> None:
+        """Write rows in sorted files, and list those in the manifest instead of some others."""
+        file_rows = int(self.spark.conf.get(FILE_ROWS, str(DEFAULT_FILE_ROWS)))
+        parts = _without(self._parts(name, rows, ()), replacing)
+        if crumbs := _crumbs(parts, file_rows):
+            rows, parts = rows.unionByName(self._read(name, crumbs)), _without(parts, crumbs)
+        segment = F.lit(0) if filing.segment is None else filing.segment
+        rows = rows.withColumn(SEGMENT, segment.cast("long"))
+        path, ids = f"{self._subfolder}/{name}", or_zero(filing.by)
+        # The hash lets one id's rows be spread over several tasks.
+        dealt = rows.repartitionByRange(SEGMENT, ids, F.xxhash64(*rows.columns))
+        options = {"maxRecordsPerFile": file_rows, "parquet.page.row.count.limit": PAGE_ROWS}
+        writer = dealt.sortWithinPartitions(SEGMENT, ids).write.options(**options)
+        writer.partitionBy(SEGMENT).parquet(self.folder.path(path))
+
+        written = self.spark.read.schema(rows.schema).parquet(self.folder.path(path))
+        files = written.groupBy(SEGMENT, "_metadata.file_name")
+        for number, file, count, *span in files.agg(F.count("*"), F.min(ids), F.max(ids)).collect():
+            place = f"{path}/{SEGMENT}={number}/{file}"
+            parts.append({"path": place, SEGMENT: number, "rows": count, "ids": span})
+        self.tables[name].update(parts=parts, by=filing.by)
+
     def _write(self, name: str, rows: DataFrame, split_by: Sequence[str]) -> str:
         path = f"{self._subfolder}/{name}"
         receipt = f"{path}.finished"
@@ -194,5 +260,19 @@ def deliver(
         return out.replace(name, rows, split_by)
 
 
+def _crumbs(parts: list[dict], file_rows: int) -> list[dict]:
+    """The small files of the segments that have too many."""
+    small = defaultdict(list)
+    for part in parts:
+        if 2 * part["rows"] < file_rows:
+            small[part[SEGMENT]].append(part)
+    return [part for files in small.values() if len(files) >= MOST_SMALL_FILES for part in files]
+
+
+def _without(parts: list[dict], others: Sequence[dict]) -> list[dict]:
+    paths = {part["path"] for part in others}
+    return [part for part in parts if part["path"] not in paths]
+
+
 def _version_prefix(version: int) -> str:
     return f"v{version:08d}-"

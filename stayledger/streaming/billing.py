@@ -10,11 +10,14 @@ from stayledger.operators.payments import non_draft_payments, takings
 from stayledger.plans.joins import lookup
 from stayledger.plans.merges import union_all
 from stayledger.plans.ordered import running, total
-from stayledger.sources.segments import segments_of, week_of
+from stayledger.sources.segments import Filing, Reach, segments_of, week_of
 from stayledger.sources.snapshots import Draft
 from stayledger.sources.tables import Source, Tables
 from stayledger.streaming.runner import CATCH_UP, LiveTable, Pace, maintain
 
+SAVED_TOTALS = "saved_folio_totals"
+CHECKOUT_EVENTS = "checkout_events"
+
 SHIFT_HOURS = 8
 
 # A payment belongs to a check-out if it is at most this many hours before or after it.
@@ -51,13 +54,20 @@ CHECKOUTS = LiveTable(
 def stream_folio_balance(
     spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the balance of every folio with a payment current as payments arrive."""
+    """Keep the balance of every folio with a payment current as payments arrive.
+
+    The folios' totals are filed by id in the target, anew whenever a run finds their files changed,
+    and a batch reads only the ranges of ids that it pays to.
+    """
     tables = Tables(spark, source)
+    edition = tables.fingerprint("folios")
     totals = tables.folios.select("folio_id", stored_total().alias("total"))
 
     def update_balances(paid: DataFrame, out: Draft) -> None:
+        out.mirror(SAVED_TOTALS, totals, Filing("folio_id"), edition)
+        arrived = BALANCES.staged(paid, out)
+        known = arrived.join(out.read_near(SAVED_TOTALS, Reach.of(arrived, "folio_id")), "folio_id")
         balance = money(F.col("total") - F.col("amount_payments")).alias("amount_balance")
-        known = BALANCES.staged(paid, out).join(totals, "folio_id")
         BALANCES.upsert(known.select(*paid.columns, balance), out)
 
     payments = tables.stream("payments", pace.files_per_batch).where(F.col("folio_id").isNotNull())
@@ -114,7 +124,7 @@ def stream_checkout_payments(
     """Match check-outs to the payments taken within two hours, and flag those with none.
 
     A stream-to-stream outer join could not take its flag back when a payment comes late. Both
-    feeds are therefore kept by week, and the check-outs near each batch are matched again.
+    feeds are therefore logged by week and folio, and the check-outs near a batch are matched again.
     """
     tables = Tables(spark, source)
     actions = tables.stream("desk_actions", pace.files_per_batch)
@@ -129,14 +139,15 @@ def stream_checkout_payments(
 
 def _match_checkouts(events: DataFrame, out: Draft) -> None:
     """Match again the check-outs within a block of time of a new row, a block being the reach."""
-    arrived = out.upsert("checkout_events", events, ["action_id", "payment_id"], week_of("ts"))
+    arrived = out.extend(CHECKOUT_EVENTS, events, Filing("folio_id", week_of("ts")))
     block, step = block_start("ts", CHECKOUT_REACH_HOURS), F.col("step")
     nearby = (
         arrived.withColumn("step", F.explode(F.sequence(F.lit(-2), F.lit(2))))
         .groupBy("folio_id", (block + hours(CHECKOUT_REACH_HOURS) * step).alias("block"))
         .agg(F.min(F.abs(step)).alias("distance"))
     )
-    recent = out.read("checkout_events", segments=segments_of(nearby, week_of("block")))
+    weeks = segments_of(nearby, week_of("block"))
+    recent = out.read_near(CHECKOUT_EVENTS, Reach.of(arrived, "folio_id", weeks))
     # Those check-outs need the payments of one block more on either side.
     affected = lookup(recent.withColumn("block", block), nearby, ["folio_id", "block"], "inner")
     needed = affected.where("distance <= 1 OR action_id IS NULL")

@@ -12,16 +12,20 @@ from stayledger.operators.availability import (
     room_searches,
 )
 from stayledger.operators.feeds import presses_of
+from stayledger.operators.rooms import rooms_of
 from stayledger.operators.stays import extend_stays
 from stayledger.plans.conflict_counts import count_earlier_conflicts
 from stayledger.plans.joins import lookup
 from stayledger.plans.lineage import checkpointed
-from stayledger.sources.segments import period_segment, segments_meeting, segments_of
+from stayledger.sources.segments import Filing, Reach, period_segment, segments_meeting
 from stayledger.sources.snapshots import Draft
 from stayledger.sources.tables import Source, Tables
 from stayledger.streaming.runner import CATCH_UP, LiveTable, Pace, maintain
 
 SEARCHED_BOOKINGS = "searched_bookings"
+SEARCHED_ROOMS = "searched_rooms"
+PLANNED_STAYS = "planned_stays"
+LATE_HOURS = "late_hours"
 CLAIMS = "room_claims"
 
 ANSWERS = LiveTable(
@@ -46,20 +50,24 @@ def stream_room_searches(
 ) -> DataFrame:
     """Answer each room search once, with the number of free rooms and their lowest price.
 
-    The bookings are filed by date in the target, anew whenever a run finds their files changed, and
-    a batch reads only the dates that it asks about.
+    Rooms and bookings are filed by hotel and date in the target, anew whenever a run finds their
+    files changed, and a batch reads only the hotels and dates that it asks about.
     """
     tables = Tables(spark, source)
-    edition, claims = tables.fingerprint("bookings"), _claims(tables.bookings)
+    edition = tables.fingerprint("bookings", "products")
+    rooms = tables.products.where(F.col("kind") == "room")
+    hotels = rooms_of(rooms).select("room_id", "warehouse_id")
+    claims = lookup(_claims(tables.bookings), hotels, "room_id", "inner")
 
     def answer(searches: DataFrame, out: Draft) -> None:
-        if out.marks.get(SEARCHED_BOOKINGS) != edition:
-            out.drop(SEARCHED_BOOKINGS)
-            out.upsert(SEARCHED_BOOKINGS, claims, ["booking_id"], period_segment(BOOKED))
-            out.marks[SEARCHED_BOOKINGS] = edition
+        out.mirror(SEARCHED_ROOMS, rooms, Filing("warehouse_id"), edition)
+        by_date = Filing("warehouse_id", period_segment(BOOKED))
+        out.mirror(SEARCHED_BOOKINGS, claims, by_date, edition)
         arrived = ANSWERS.staged(searches, out)
-        nearby = out.read(SEARCHED_BOOKINGS, segments=segments_meeting(arrived, WANTED))
-        ANSWERS.upsert(free_room_counts(arrived, tables.products, nearby), out)
+        asked = Reach.of(arrived, "warehouse_id", segments_meeting(arrived, WANTED))
+        offered = out.read_near(SEARCHED_ROOMS, Reach(asked.ranges))
+        nearby = out.read_near(SEARCHED_BOOKINGS, asked).drop("warehouse_id")
+        ANSWERS.extend(free_room_counts(arrived, offered, nearby), out)
 
     searches = room_searches(tables.stream("desk_actions", pace.files_per_batch))
     return maintain(ANSWERS, searches, target, pace, answer)
@@ -68,12 +76,22 @@ def stream_room_searches(
 def stream_stay_extensions(
     spark: SparkSession, source: Source, target: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Move check-outs as add-a-day presses arrive, each press taking effect exactly once."""
+    """Move check-outs as add-a-day presses arrive, each press taking effect exactly once.
+
+    The folios' dates are filed by id in the target, and a batch reads only those near its presses.
+    """
     tables = Tables(spark, source)
+    edition = tables.fingerprint("folios", "hotels")
+    stays = tables.folios.select("folio_id", "warehouse_id", *WANTED)
+    thresholds = tables.hotels.select("warehouse_id", "additional_hours")
 
     def extend(presses: DataFrame, out: Draft) -> None:
+        out.mirror(PLANNED_STAYS, stays, Filing("folio_id"), edition)
+        out.mirror(LATE_HOURS, thresholds, Filing("warehouse_id"), edition)
         arrived = EXTENSIONS.staged(presses, out)
-        moved = extend_stays(arrived, tables.folios, tables.hotels).folios
+        folios = out.read_near(PLANNED_STAYS, Reach.of(arrived, "folio_id"))
+        hotels = out.read_near(LATE_HOURS, Reach.of(folios, "warehouse_id"))
+        moved = extend_stays(arrived, folios, hotels).folios
         days_added = F.col("presses").alias("days_added")
         EXTENSIONS.upsert(moved.select("folio_id", days_added, "checkout_date", "nights"), out)
 
@@ -103,10 +121,11 @@ def _alert(claims: DataFrame, out: Draft) -> None:
     arrived = ALERTS.staged(claims, out)
     compared = arrived.withColumn("sign", F.lit(1))
     if CLAIMS in out:
-        earlier = out.read(CLAIMS, segments=segments_meeting(arrived, BOOKED))
+        dates = segments_meeting(arrived, BOOKED)
+        earlier = out.read_near(CLAIMS, Reach.of(arrived, "room_id", dates))
         twice = _neighbours(earlier, arrived).withColumn("sign", F.explode(F.lit([1, -1])))
         compared = compared.unionByName(twice)
-    out.upsert(CLAIMS, arrived, ["booking_id"], period_segment(BOOKED))
+    out.extend(CLAIMS, arrived, Filing("room_id", period_segment(BOOKED)))
     added = checkpointed(
         count_earlier_conflicts(compared, BOOKED, ["room_id", "sign"], "booking_id")
         .groupBy("booking_id", "room_id")
@@ -116,7 +135,9 @@ def _alert(claims: DataFrame, out: Draft) -> None:
         )
         .where(F.col("conflicts") > 0)
     )
-    raised = out.read(ALERTS.name, like=added, segments=segments_of(added, ALERTS.segment()))
+    raised = added.limit(0)
+    if ALERTS.name in out:
+        raised = out.read_near(ALERTS.name, ALERTS.filing().reach_of(added))
     before = raised.select("booking_id", F.struct("conflicts", "first_booking_id").alias("before"))
     alerts = added.join(before, "booking_id", "left").withColumns(
         {

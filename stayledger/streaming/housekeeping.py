@@ -3,17 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.functions.dates import hours, timestamp
+from stayledger.functions.dates import epoch_seconds, hours, timestamp
 from stayledger.operators.housekeeping import status_reports
+from stayledger.sources.segments import LEAST_ID, Filing, Reach
 from stayledger.sources.snapshots import Draft
 from stayledger.sources.tables import Source, Tables
 from stayledger.streaming.runner import CATCH_UP, LiveTable, Pace, maintain
-from stayledger.streaming.status_history import CURRENT, KEY, SPELLS, record_reports
+from stayledger.streaming.status_history import KEY, record_reports
 
 # A room that stays dirty for longer than this raises an alert.
 CLEANING_HOURS = 4
 
 LATEST_REPORT = "latest_status_report"
+WAITING = "rooms_waiting_for_cleaning"
+
+# Many rooms may fall due in one second, so each is filed under one of its ticks.
+_TICKS_PER_SECOND = 1 << 16
 
 STATUSES = LiveTable(
     "live_room_statuses",
@@ -51,20 +56,32 @@ def stream_dirty_room_alerts(
 
 
 def _alert(reports: DataFrame, out: Draft) -> None:
+    """Check the spells that a batch rebuilds, and those whose time has run out since the last.
+
+    Dirty rooms that are not overdue yet wait in a table that is filed by when they will be.
+    """
     arrived, changes = record_reports(reports, out, prefix="watched_")
-    time_before = out.marks.get(LATEST_REPORT)
-    latest = F.greatest(F.max("ts"), timestamp(time_before))
-    out.marks[LATEST_REPORT] = arrived.agg(latest.cast("string")).first()[0]
-    now = timestamp(out.marks[LATEST_REPORT])
-
-    to_check = changes.rebuilt
-    if time_before is not None:
-        not_due_before = F.col("valid_from") >= timestamp(time_before) - hours(CLEANING_HOURS)
-        waiting = out.read(f"watched_{SPELLS}", segments=[CURRENT]).where(not_due_before)
-        to_check = waiting.unionByName(to_check).dropDuplicates(KEY)
-    dirty_for = F.coalesce("cleared_at", now) - F.col("dirty_since")
-    overdue = _dirty_spells(to_check).where(dirty_for > hours(CLEANING_HOURS))
-    ALERTS.upsert(overdue, out, remove=_dirty_spells(changes.outdated))
+    latest = F.greatest(F.max("ts"), timestamp(out.marks.get(LATEST_REPORT)))
+    clock, second = arrived.agg(latest.cast("string"), epoch_seconds(latest)).first()
+    out.marks[LATEST_REPORT] = clock
+
+    outdated, to_check = map(_dirty_spells, changes)
+    settled = outdated
+    if WAITING in out and clock:
+        by_now = Reach([(LEAST_ID, (second + 1) * _TICKS_PER_SECOND)])
+        due = out.read_near(WAITING, by_now).drop("due")
+        to_check = to_check.unionByName(due.join(outdated, KEY, "left_anti"))
+        settled = outdated.unionByName(due)
+    deadline = F.col("dirty_since") + hours(CLEANING_HOURS)
+    overdue = F.coalesce("cleared_at", timestamp(clock)) > deadline
+    ALERTS.upsert(to_check.where(overdue), out, remove=outdated)
+
+    def waiting(spells: DataFrame) -> DataFrame:
+        tick = F.pmod(F.xxhash64("room_id"), F.lit(_TICKS_PER_SECOND))
+        due_at = epoch_seconds(deadline) * _TICKS_PER_SECOND + tick
+        return spells.where(F.isnull("cleared_at")).withColumn("due", due_at)
+
+    out.upsert(WAITING, waiting(to_check.where(~overdue)), KEY, Filing("due"), waiting(settled))
 
 
 def _dirty_spells(spells: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from stayledger.plans.lineage import scratch_folder
 from stayledger.session import shuffles_fitted_to_machine
-from stayledger.sources.segments import id_range, week_of
+from stayledger.sources.segments import Filing, week_of
 from stayledger.sources.snapshots import Draft, Snapshot
 
 BatchHandler = Callable[[DataFrame, Draft], None]
@@ -31,15 +31,15 @@ CATCH_UP = Pace()
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The table that a stream keeps current, in segments by the week of ``dated_by`` or by id."""
+    """A stream's table, filed by the first column of its key and by the week of ``dated_by``."""
 
     name: str
     columns: str
     key: Sequence[str]
     dated_by: str | None = None
 
-    def segment(self) -> Column:
-        return week_of(self.dated_by) if self.dated_by else id_range(self.key[0])
+    def filing(self) -> Filing:
+        return Filing(self.key[0], week_of(self.dated_by) if self.dated_by else None)
 
     def staged(self, batch: DataFrame, out: Draft) -> DataFrame:
         """A batch, stored before it is joined to a static table.
@@ -49,8 +49,14 @@ class LiveTable:
         return out.replace(f"{self.name}_last_batch", batch)
 
     def upsert(self, rows: DataFrame, out: Draft, remove: DataFrame | None = None) -> None:
-        shown = rows.select(StructType.fromDDL(self.columns).names)
-        out.upsert(self.name, shown, self.key, self.segment(), remove)
+        out.upsert(self.name, self._shown(rows), self.key, self.filing(), remove)
+
+    def extend(self, rows: DataFrame, out: Draft) -> None:
+        """Add rows whose keys are known to be new."""
+        out.extend(self.name, self._shown(rows), self.filing())
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return rows.select(StructType.fromDDL(self.columns).names)
 
 
 def maintain(

@@ -1,14 +1,15 @@
 """The stored history of room statuses, which new reports are merged into.
 
-Reports are filed by their week, and spells by the week in which they ended. The current spells, one
-per room, have the last segment to themselves. A batch reads nothing from before its earliest week.
+Reports are filed by their week, and spells by the week in which they ended, both sorted by room.
+The current spells, one per room, have the last segment to themselves. A batch reads only the files
+of its own rooms, and nothing from before its earliest week.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.operators.housekeeping import SpellChanges, merge_reports, status_spells
-from stayledger.sources.segments import WEEKS, segments_of, week_of
+from stayledger.sources.segments import WEEKS, Filing, Reach, segments_of, week_of
 from stayledger.sources.snapshots import Draft
 
 REPORTS = "room_status_reports"
@@ -24,8 +25,7 @@ def unseen_reports(reports: DataFrame, out: Draft) -> DataFrame:
     """Those of the reports that the history does not hold yet."""
     if REPORTS not in out:
         return reports
-    same_weeks = out.read(REPORTS, segments=segments_of(reports, week_of("ts")))
-    return reports.join(same_weeks, KEY, "left_anti")
+    return reports.join(out.read_near(REPORTS, _by_week().reach_of(reports)), KEY, "left_anti")
 
 
 def record_reports(
@@ -37,14 +37,19 @@ def record_reports(
     apart by a ``prefix`` to the table names.
     """
     reports, spells = prefix + REPORTS, prefix + SPELLS
-    arrived = out.upsert(reports, new_reports, KEY, week_of("ts"))
+    arrived = out.extend(reports, new_reports, _by_week())
     if spells in out:
         since = range(min(segments_of(arrived, week_of("ts")), default=CURRENT), CURRENT + 1)
-        recent = (out.read(name, segments=since) for name in (spells, reports))
+        own_rooms = Reach.of(arrived, "room_id", since)
+        recent = (out.read_near(name, own_rooms) for name in (spells, reports))
         outdated, rebuilt = merge_reports(*recent, arrived)
     else:
         rebuilt = status_spells(arrived)
         outdated = rebuilt.limit(0)
     ended_in = F.when(F.col("valid_to").isNull(), CURRENT).otherwise(week_of("valid_to"))
-    stored = out.upsert(spells, rebuilt, KEY, ended_in, remove=outdated)
+    stored = out.upsert(spells, rebuilt, KEY, Filing("room_id", ended_in), remove=outdated)
     return arrived, SpellChanges(outdated, stored)
+
+
+def _by_week() -> Filing:
+    return Filing("room_id", week_of("ts"))

@@ -5,7 +5,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stayledger.sources.snapshots import Draft, Snapshot, deliver, publishing
+from stayledger.sources.segments import GREATEST_ID, LEAST_ID, MOST_RANGES, Filing, Reach
+from stayledger.sources.snapshots import (
+    FILE_ROWS,
+    MOST_SMALL_FILES,
+    Draft,
+    Snapshot,
+    deliver,
+    publishing,
+)
 from stayledger.sources.tables import Tables
 from tests.support import published, tuples, write_extract
 
@@ -42,21 +50,43 @@ def test_rows_of_another_shape_cannot_be_appended(spark, tmp_path):
         Draft(spark, tmp_path).append("ids", spark.range(1).toDF("number"))
 
 
-def test_upserts_rewrite_only_the_segments_they_touch(spark, tmp_path):
-    rng, keys, expected, before = random.Random(1), [None, *range(11)], {}, {}
-    for version in range(7):
-        removed, changed = rng.sample(keys, 2), dict.fromkeys(rng.sample(keys, 2), version)
+def test_upserts_rewrite_only_the_files_they_touch(spark, configure, tmp_path):
+    configure({FILE_ROWS: "4"})
+    rng, keys = random.Random(1), [None, LEAST_ID, GREATEST_ID, *range(-5, 60)]
+    filing, expected, before = Filing("key", F.expr("coalesce(pmod(key, 2), 0)")), {}, set()
+    for version in range(6):
+        removed = rng.sample(keys, 1)
+        changed = dict.fromkeys([keys[version - 1], rng.choice(keys)] if version else keys, version)
         expected = {key: value for key, value in expected.items() if key not in removed} | changed
         with publishing(spark, tmp_path) as out:
             rows = spark.createDataFrame(list(changed.items()), "key long, value long")
             remove = spark.createDataFrame([(key,) for key in removed], "key long")
-            out.upsert("table", rows, ["key"], F.expr("coalesce(key div 2, 0)"), remove)
+            out.upsert("table", rows, ["key"], filing, remove)
         current = tuples(spark.read.parquet(*out.paths("table")))
         assert len(current) == len(expected) and dict(current) == expected
-        after = {int(path.rpartition("=")[2]): path for path in out.paths("table")}
-        untouched = set(before) - {(key or 0) // 2 for key in [*removed, *changed]}
-        assert all(after[segment] == before[segment] for segment in untouched)
-        before = after
+        assert len(before - set(out.paths("table"))) <= 8 < len(out.paths("table")) / 2
+        before = set(out.paths("table"))
+
+
+def test_a_log_is_appended_to_and_its_small_files_are_merged(spark, tmp_path):
+    files = []
+    for batch in range(MOST_SMALL_FILES + 1):
+        with publishing(spark, tmp_path) as out:
+            out.extend("log", spark.range(batch, batch + 1, numPartitions=1), Filing("id"))
+        files.append(len(out.paths("log")))
+    assert files == [*range(1, MOST_SMALL_FILES + 1), 1]
+    assert tuples(out.read("log")) == tuples(spark.range(MOST_SMALL_FILES + 1))
+
+
+def test_a_reach_covers_any_number_of_ids_with_few_ranges(spark, configure, tmp_path):
+    configure({FILE_ROWS: "20000"})
+    with publishing(spark, tmp_path) as out:
+        out.extend("ids", spark.range(-200_000, 200_000), Filing("id"))
+    wanted = spark.range(-30_000, 0, 3).union(spark.sql(f"SELECT {GREATEST_ID} UNION SELECT 99999"))
+    reach = Reach.of(wanted, "id")
+    near = out.read_near("ids", reach)
+    assert len(reach.ranges) <= MOST_RANGES and near.count() < 100_000
+    assert tuples(wanted.exceptAll(near)) == [(GREATEST_ID,)]
 
 
 def test_a_target_overrides_the_records_it_knows_and_lets_new_ones_through(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Streams end in the batch result, however their input is split and wherever they are stopped."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -11,8 +12,7 @@ from pyspark.sql import DataFrameReader
 
 from stayledger.registry import all_jobs, defining_sql
 from stayledger.sources.schemas import TABLES
-from stayledger.sources.segments import IDS_PER_RANGE
-from stayledger.sources.snapshots import Draft, Snapshot
+from stayledger.sources.snapshots import FILE_ROWS, Draft, Snapshot
 from stayledger.streaming.billing import stream_checkout_payments
 from stayledger.streaming.housekeeping import stream_dirty_room_alerts, stream_room_status
 from stayledger.streaming.runner import Pace
@@ -122,66 +122,83 @@ def test_a_silent_room_raises_an_alert_and_a_late_report_withdraws_it(spark, tmp
     assert alerts_after(4, 10, 3, "available") == []
 
 
-def daily_activity(folder, first_id: int, days: range, with_bookings: bool):
-    """On each of these days, a search, a check-out, a payment, two reports and two bookings."""
-    actions, payments, bookings = [], [], []
-    for number, when in enumerate(days):
-        key, stay = first_id + 10 * number, (day(when), day(when + 1))
-        at_desk = {"ts": day(when), "folio_id": 1, "room_id": 1, "warehouse_id": 1}
-        kinds = [("search_rooms", None), ("checkout", None)]
-        kinds += [("room_status", "available"), ("room_status", "dirty")]
-        for offset, (kind, status) in enumerate(kinds):
-            actions.append(at_desk | {"action_id": key + offset, "kind": kind, "new_value": status})
-        payments.append(
-            {"payment_id": key, "folio_id": 1, "payment_type": "inbound", "create_date": day(when)}
-        )
-        for offset in range(2):
-            claim = {"booking_id": key + offset, "room_id": 1}
-            bookings.append(claim | dict(zip(("check_in", "check_out"), stay)))
-    arrive(folder, "desk_actions", actions)
-    arrive(folder, "payments", payments)
-    if with_bookings:
-        arrive(folder, "bookings", bookings)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "room_status_history",
-        "stream_dirty_room_alerts",
-        "stream_checkout_payments",
-        "stream_double_booking_alerts",
-        "stream_room_searches",
-    ],
-)
-def test_a_batch_does_not_open_the_old_history(spark, tmp_path, monkeypatch, name):
-    job, source, target = all_jobs()[name], tmp_path / "in", tmp_path / "out"
-    room = {"product_id": 1, "warehouse_id": 1, "kind": "room", "active": True}
-    arrive(source, "products", [room])
-    daily_activity(source, 0, range(100), with_bookings=True)
+def arrive_for_hotels(folder, hotels: range, days: range, first_id: int, tables: set[str]):
+    """Per hotel, with its one room and folio: on each day a few actions, a payment and bookings."""
+    rows = {name: [] for name in TABLES}
+    kinds = [("search_rooms", None), ("checkout", None), ("add_day", None)]
+    kinds += [("room_status", "available"), ("room_status", "dirty")]
+    for hotel in hotels:
+        own = dict.fromkeys(["warehouse_id", "folio_id", "room_id", "product_id"], hotel)
+        rows["hotels"].append(own)
+        rows["folios"].append(own | {"checkout_date": day(1)})
+        rows["products"].append(own | {"kind": "room", "active": True})
+        for when in days:
+            key = first_id + 10 * len(rows["payments"])
+            dated = own | dict.fromkeys(["ts", "create_date", "check_in", "check_out"], day(when))
+            rows["payments"].append(dated | {"payment_id": key, "payment_type": "inbound"})
+            rows["bookings"] += [dated | {"booking_id": key + n} for n in range(2)]
+            rows["desk_actions"] += [
+                dated | {"action_id": key + n, "kind": kind, "new_value": status}
+                for n, (kind, status) in enumerate(kinds)
+            ]
+    for name in tables:
+        arrive(folder, name, rows[name])
+
+
+def cost_of_a_small_batch(spark, folder, monkeypatch, name: str, hotels: int) -> tuple[int, int]:
+    """The rows in the old files that one hotel's late batch opens, and the rows that it writes."""
+    job, source, target = all_jobs()[name], folder / "in", folder / "out"
+    arrive_for_hotels(source, range(hotels), range(12), 0, set(TABLES))
     job(spark, source, target)
-    old_rows = {file: pq.read_metadata(file).num_rows for file in target.glob("v*/**/*.parquet")}
+    old_files = set(folder.glob("*/*/**/*.parquet"))
 
     opened, read = set(), DataFrameReader.parquet
 
     def note_files(reader, *paths):
-        opened.update(file for path in paths for file in Path(path).rglob("*.parquet"))
+        opened.update(file for path in paths for file in (Path(path), *Path(path).rglob("*")))
         return read(reader, *paths)
 
     def stop_noting(draft, publish=Draft.publish):
         monkeypatch.undo()
         publish(draft)
 
+    feeds = {"bookings"} if name == "stream_double_booking_alerts" else {"desk_actions", "payments"}
+    # Reading a table that stands still would now fail, though its files look unchanged.
+    for file in (source / f"{table}.parquet/0.parquet" for table in set(TABLES) - feeds):
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+        old_files.remove(file)
+    source = folder / "delivery" if name == "room_status_history" else source
+    arrive_for_hotels(source, range(3, 4), range(8, 9), 10**6, feeds)
     monkeypatch.setattr(DataFrameReader, "parquet", note_files)
     monkeypatch.setattr(Draft, "publish", stop_noting)
-    daily_activity(source, IDS_PER_RANGE, range(150, 151), name == "stream_double_booking_alerts")
-    if name == "room_status_history":
-        source = tmp_path / "delivery"
-        daily_activity(source, IDS_PER_RANGE, range(150, 151), with_bookings=False)
     job(spark, source, target)
-    assert sum(old_rows.values()) >= 300 and Snapshot(spark, target).version == 2
-    # The batch ends the room's current spell, whose alert is filed with six others of its week.
-    assert sum(old_rows.get(file, 0) for file in opened) <= 7
+    written = set(target.glob("v00000002-*/**/*.parquet"))
+    return tuple(
+        sum(pq.read_metadata(file).num_rows for file in files)
+        for files in (opened & old_files, written)
+    )
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "room_status_history",
+        "stream_dirty_room_alerts",
+        "stream_checkout_payments",
+        "stream_double_booking_alerts",
+        "stream_room_searches",
+        "stream_stay_extensions",
+        "stream_folio_balance",
+    ],
+)
+def test_a_batch_in_a_full_week_costs_a_few_files(spark, configure, tmp_path, monkeypatch, name):
+    file_rows, hotels = 250, 3000
+    configure({FILE_ROWS: str(file_rows)})
+    opened, written = cost_of_a_small_batch(spark, tmp_path, monkeypatch, name, hotels)
+    # Each table has a row per hotel at least, and a full week has seven or more.
+    assert 0 < opened <= 8 * file_rows and 0 < written <= 6 * file_rows
 
 
 def test_a_stream_leaves_the_callers_settings_as_they_were(spark, data_dir):
