@@ -1,6 +1,6 @@
 """Checking and loading the room, menu, id and label files that hotels send in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.columns import first_that_applies
@@ -8,34 +8,45 @@ from stayledger.functions.records import split_ids
 from stayledger.operators.rooms import room_defaults
 from stayledger.plans.joins import lookup
 from stayledger.plans.merges import apply_updates, union_all, with_fresh_ids
-from stayledger.sources.hotel_files import READABLE, is_unreadable, raw_field, records, typed_field
+from stayledger.sources.hotel_files import (
+    FILE,
+    READABLE,
+    is_unreadable,
+    raw_field,
+    records,
+    typed_field,
+    with_delivery_ids,
+)
 from stayledger.sources.schemas import FILE_LAYOUTS
 
 LINE = ["line_id", "warehouse_id", "file_name", "line_no", "raw_line"]
 
 # The fields of a room record that are kept in the products table.
 ROOM_FIELDS = ["name", "active", "capacity", "list_price", "isroom", "rental"]
+MENU_FLAGS = ("available_in_pos", "iscategid")
+
+
+def record_error(kind: str) -> Column:
+    """Why the import of a kind of file refuses a line with these ``fields``, or null."""
+    faults = {"field_count": F.col("fields").isNull()}
+    if kind == "rooms":
+        missing, unreadable = _bad_room_fields()
+        faults |= {"missing_value": missing.isNotNull(), "bad_value": unreadable.isNotNull()}
+    elif kind == "menu":
+        faults["no_name"] = F.trim(raw_field("menu", "name")) == ""
+        faults["bad_flag"] = F.greatest(*(is_unreadable("menu", flag) for flag in MENU_FLAGS))
+        faults["bad_price"] = is_unreadable("menu", "price")
+    elif kind == "ids":
+        faults["bad_value"] = ~raw_field("ids", "res_id").rlike(r"\A[0-9]{1,18}\z")
+    return first_that_applies(faults)
 
 
 def load_rooms(import_lines: DataFrame) -> DataFrame:
     """Every line of the room files: its typed ``record``, or an ``error`` and ``bad_field``."""
-    layout = FILE_LAYOUTS["rooms"]
-    missing = first_that_applies({name: raw_field("rooms", name) == "" for name in ("id", "name")})
-    unreadable = first_that_applies(
-        {name: is_unreadable("rooms", name) for name in layout if layout[name] in READABLE}
-    )
-    error = first_that_applies(
-        {
-            "field_count": F.col("fields").isNull(),
-            "missing_value": F.col("bad_field").isin("id", "name"),
-            "bad_value": F.col("bad_field").isNotNull(),
-        }
-    )
-    record = F.struct(*(typed_field("rooms", name).alias(name) for name in layout))
+    record = F.struct(*(typed_field("rooms", name).alias(name) for name in FILE_LAYOUTS["rooms"]))
     return (
         records(import_lines, "rooms")
-        .withColumn("bad_field", F.coalesce(missing, unreadable))
-        .withColumn("error", error)
+        .withColumns({"error": record_error("rooms"), "bad_field": F.coalesce(*_bad_room_fields())})
         .withColumn("record", F.when(F.col("error").isNull(), record))
         .select(*LINE, "error", "bad_field", "record")
     )
@@ -75,31 +86,29 @@ def upsert_rooms(products: DataFrame, imported: DataFrame, ids_in_use: DataFrame
     return union_all(apply_updates(products, rooms.where(~is_new), "product_id"), added)
 
 
-def load_menu(import_lines: DataFrame) -> DataFrame:
+def load_menu(import_lines: DataFrame, *carried: str) -> DataFrame:
     """Every line of the menu files: its typed ``entry``, or else its ``error``."""
-    name = F.trim(raw_field("menu", "name"))
-    flags = ("available_in_pos", "iscategid")
-    error = first_that_applies(
-        {
-            "field_count": F.col("fields").isNull(),
-            "no_name": name == "",
-            "bad_flag": F.greatest(*(is_unreadable("menu", flag) for flag in flags)),
-            "bad_price": is_unreadable("menu", "price"),
-        }
-    )
     entry = F.struct(
-        name.alias("name"),
-        *(typed_field("menu", field).alias(field) for field in ("price", *flags)),
+        F.trim(raw_field("menu", "name")).alias("name"),
+        *(typed_field("menu", field).alias(field) for field in ("price", *MENU_FLAGS)),
         typed_field("menu", "pos_categ_id/id").alias("pos_category_ref"),
         typed_field("menu", "categ_id/id").alias("category_ref"),
     )
     return (
         records(import_lines, "menu")
-        .withColumn("error", error)
-        .select(*LINE, "error", F.when(F.col("error").isNull(), entry).alias("entry"))
+        .withColumn("error", record_error("menu"))
+        .select(*LINE, *carried, "error", F.when(F.col("error").isNull(), entry).alias("entry"))
     )
 
 
+def current_menus(import_lines: DataFrame) -> DataFrame:
+    """The good entries of each menu file, from the last delivery under its name that has any."""
+    delivered = with_delivery_ids(import_lines.where(F.col("kind") == "menu"))
+    good = load_menu(delivered, "delivery_id").where(F.col("error").isNull())
+    last = good.groupBy(FILE).agg(F.max("delivery_id").alias("delivery_id"))
+    return lookup(good, last, last.columns, "left_semi").select(*FILE, "line_no", "entry.*")
+
+
 def external_references(import_lines: DataFrame) -> DataFrame:
     """Each distinct external id in each ``.../id`` field of the room and menu files."""
 
@@ -124,7 +133,7 @@ def external_id_map(import_lines: DataFrame) -> DataFrame:
     record_id = raw_field("ids", "res_id")
     return (
         records(import_lines, "ids")
-        .where(record_id.rlike(r"\A[0-9]{1,18}\z"))
+        .where(record_error("ids").isNull())
         .groupBy("warehouse_id", raw_field("ids", "id").alias("external_id"))
         .agg(F.max_by(record_id.try_cast("long"), "line_id").alias("record_id"))
     )
@@ -144,3 +153,12 @@ def label_catalogue(import_lines: DataFrame) -> DataFrame:
         .groupBy("warehouse_id", *(raw_field("labels", f).alias(f) for f in ("lang", "msgid")))
         .agg(F.max_by(typed_field("labels", "msgstr"), "line_id").alias("msgstr"))
     )
+
+
+def _bad_room_fields() -> tuple[Column, Column]:
+    """The names of a room record's first missing field and of its first unreadable one."""
+    typed = [name for name, declared in FILE_LAYOUTS["rooms"].items() if declared in READABLE]
+    return (
+        first_that_applies({name: raw_field("rooms", name) == "" for name in ("id", "name")}),
+        first_that_applies({name: is_unreadable("rooms", name) for name in typed}),
+    )

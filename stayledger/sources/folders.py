@@ -1,11 +1,14 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
 import re
-from collections.abc import Iterator
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# How Hadoop describes a folder or a file.
+_FILE_STATUS = r"\{path=(.*?); isDirectory=(?:true|false; length=(\d+));"
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -31,11 +34,17 @@ class Folder:
         paths = self._arrays.toString(self._hadoop.FileUtil.stat2Paths(entries))
         return sorted(re.findall(rf"/({pattern})(?=,|}}$)", paths))
 
-    def files(self, name: str = "") -> Iterator[str]:
-        """The path of every file at or below a name, hidden ones too."""
-        found = self._files.listFiles(self._resolve(name), True)
-        while found.hasNext():
-            yield found.next().getPath().toString()
+    def file_sizes(self) -> dict[str, int]:
+        """The path and size of every file at or below this location, hidden ones too."""
+        sizes, folders, files = {}, [self._resolve("")], _without_checksums(self._files)
+        while folders:
+            entries = self._arrays.toString(files.listStatus(folders.pop()))
+            for path, size in re.findall(_FILE_STATUS, entries, re.DOTALL):
+                if size:
+                    sizes[path] = int(size)
+                else:
+                    folders.append(self._hadoop.Path(path))
+        return sizes
 
     def describe(self, name: str) -> str:
         """A text that changes when the files at or below a name do."""
@@ -45,13 +54,18 @@ class Folder:
         return f"{sorted(details)} {summary.getFileCount()} {summary.getLength()}"
 
     def qualified(self, name: str = "") -> str:
-        """A path as :meth:`files` gives it: absolute, and with its file system."""
+        """A path as :meth:`file_sizes` gives it: absolute, and with its file system."""
         return self._files.makeQualified(self._resolve(name)).toString()
 
-    def copy_here(self, path: str, name: str) -> str:
-        """Copy a file, from any file system, to a new name in this folder."""
+    def copy_here(self, path: str, name: str) -> str | None:
+        """Copy a file, from any file system, to a new name here. None if it cannot be opened."""
         original, settings = self._hadoop.Path(path), self._files.getConf()
-        ends = original.getFileSystem(settings), original, self._files, self._resolve(name)
+        origin = _without_checksums(original.getFileSystem(settings))
+        try:
+            origin.open(original).close()
+        except Py4JJavaError:
+            return None
+        ends = origin, original, self._files, self._resolve(name)
         moves = overwrites = False
         self._hadoop.FileUtil.copy(*ends, moves, overwrites, settings)
         return self.qualified(name)
@@ -76,3 +90,8 @@ class Folder:
 
     def _resolve(self, name: str):
         return self._hadoop.Path(self.path(name))
+
+
+def _without_checksums(files):
+    """A local file system hides its checksum files, and cannot name one for a name with a colon."""
+    return files.getRawFileSystem() if "getChecksumFile" in dir(files) else files
