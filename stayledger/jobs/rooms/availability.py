@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayledger.operators import availability, seating
+from stayledger.operators import availability, room_calendar, seating
 from stayledger.operators.feeds import presses_of
 from stayledger.plans.lineage import checkpointed
 from stayledger.sources.snapshots import deliver
@@ -68,6 +68,20 @@ def assign_rooms(spark: SparkSession, source: Source, target: str | None = None)
     return deliver(seats, target, "room_assignments")
 
 
+def reconcile_bookings(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Bring the room calendar in line with the folios: move, add and release bookings.
+
+    Publishes the whole ``bookings`` table. Run on that result, it finds every booking ``kept``.
+    """
+    tables = Tables(spark, source)
+    outcomes = room_calendar.reconcile_bookings(tables.folio_lines, tables.folios, tables.bookings)
+    if target:
+        outcomes = checkpointed(outcomes)
+        calendar = room_calendar.rebook(tables.bookings, outcomes, tables.ids_in_use("bookings"))
+        deliver(calendar, target, "bookings")
+    return outcomes.drop("state")
+
+
 def _searches(tables: Tables) -> DataFrame:
     """The searches, picked out of the feed once for the several steps that need them."""
     return checkpointed(availability.room_searches(tables.desk_actions))
