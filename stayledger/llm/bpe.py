@@ -34,7 +34,8 @@ def encode(docs: DataFrame, tokenizer: str, output: str = "ids") -> DataFrame:
 
     ``tokenizer`` is the content of a tokenizers JSON file. Nothing is truncated, padded or added,
     but a special token written in a text gets its id. A null text is empty, and bytes that are not
-    UTF-8 count as U+FFFD. Every row is encoded alone, whatever its other columns hold.
+    UTF-8 count as U+FFFD. Every row is encoded alone, whatever its other columns hold, and an empty
+    table gives an empty one.
     """
     return docs.withColumn(output, _encoded(docs, tokenizer, and_back=False)["ids"])
 

@@ -50,7 +50,8 @@ def near_duplicates(
     that links lead to, and that document is ``kept``.
 
     A null or blank text has an empty set. It links with nothing and is kept, as is a row without an
-    id. Repeated rows each get the same answer. Other columns are ignored.
+    id. A very long text is shingled whole and compared on its full set. Repeated rows each get the
+    same answer. Other columns are ignored, and an empty table gives an empty one.
     """
     found = group_similar(docs, BottomK(width, Jaccard(threshold, sketch_size)), sizes)
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))

@@ -30,7 +30,7 @@ def cut_pieces(
     white space or from a word into punctuation, pass ``splits_words=False``, which is slower.
 
     A null or empty text is one piece that holds ``end_id``. Every row is cut alone, also a repeated
-    one or one without an id. Other columns are ignored.
+    one or one without an id. Other columns are ignored, and an empty table has no pieces.
     """
     shared = docs.sparkSession.sparkContext.broadcast(_Tokenizer(tokenizer, splits_words))
 

@@ -2,7 +2,8 @@
 
 Words are runs of anything but ASCII white space, and are compared with their case. A null text is
 empty, has all measures 0 and is rejected. Every row is judged alone and whole, so ids, repeated
-rows and other columns play no part.
+rows and other columns play no part. A measure right at its limit passes, and an empty table gives
+an empty one.
 """
 
 from collections.abc import Iterator, Mapping

@@ -52,7 +52,8 @@ def assign_shards(
     """Add each row's ``slot`` and ``shard``, in place of any such columns, without a shuffle.
 
     The place depends on the key alone, so repeated rows stay together, as do rows with a null key,
-    and a hot source or text is spread like any other. Keep ``table_size`` when the shards change.
+    and a hot source or a long text is spread like any other. An empty table gives an empty one.
+    Keep ``table_size`` when the shards change.
     """
     owners = F.from_json(F.lit(json.dumps(lookup_table(shards, table_size))), "array<int>")
     table = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(owners))

@@ -40,6 +40,7 @@ def remove_repeats(
     ``n_words`` (before the cuts), ``n_removed_words`` and ``removed_spans`` (code points of the old
     text, end excluded) are added in place of any such columns. Repeats within one document stay,
     and repeated rows get the same answer. Null texts and rows without an id are left as they are.
+    A very long text is searched whole, and an empty table gives an empty one.
     """
     paragraphs = repeated_paragraphs(docs, least_words, width, threshold, recall, sizes)
     marked, cut, spans = _mark(docs, paragraphs, repeated_passages(docs, least_words))

@@ -81,7 +81,7 @@ def test_odd_rows_are_packed_whole(spark, like_a_cluster, tokenizer, splits_word
     rng = random.Random(2)
     fragments = [*"aAΣİé\u0301漢1.,!' \n\x1c\xa0\u3000", "'s", "<|endoftext|>", "<|startoftext|>"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(fragments, k=n)) for n in range(80))]
-    texts += [" ".join(prose(rng, 3000)), *["the same length"] * 100]
+    texts += [" ".join(prose(rng, 100_000)), *["the same length"] * 100]
     rows = [*enumerate(texts), (3, "one"), (None, "no id")]
     pieces = cut_pieces(documents(spark, rows, length="mine"), tokenizer, 32, 0, splits_words)
     placed = pack(pieces.selectExpr("*", "'mine' AS offset", "7 AS rank", "8 AS row"), 32)

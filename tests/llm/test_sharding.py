@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pytest
+import xxhash
 
 from stayledger.llm.queries import shard_placement
 from stayledger.llm.sharding import assign_shards, lookup_table, write_shards
@@ -40,6 +42,25 @@ def test_every_odd_row_gets_the_shard_of_its_slot(spark):
     assert assign_shards(documents(spark, []), 5).count() == 0
 
 
+def test_rows_are_placed_as_by_listing_every_preference(spark):
+    size, shards, table = 101, [3, 8, 20, 21], {}
+    wishes = {}
+    for shard in shards:
+        step, first = divmod(int(sha256(b"%d" % shard).hexdigest(), 16), size)
+        wishes[shard] = [(first + n * (step % (size - 1) + 1)) % size for n in range(size)]
+        assert sorted(wishes[shard]) == list(range(size))
+    for shard in (shards * size)[:size]:
+        table[[slot for slot in wishes[shard] if slot not in table][0]] = shard
+
+    def slot_of(key: int) -> int:
+        digest = xxhash.xxh64_digest(key.to_bytes(8, "little", signed=True), seed=42)
+        return int.from_bytes(digest, "big", signed=True) % size
+
+    keys = range(-200, 800)
+    placed = assign_shards(documents(spark, [(key, "") for key in keys]), shards, table_size=size)
+    assert tuples(placed, "doc_id", "shard") == [(key, table[slot_of(key)]) for key in keys]
+
+
 def test_placement_is_even_and_needs_neither_shuffle_nor_python(spark, data_dir, capsys):
     placed = shard_placement(spark, data_dir / "sf0.1")
     placed.explain()
