@@ -29,6 +29,7 @@ from stayledger.functions.columns import or_zero
 from stayledger.plans.joins import lookup
 from stayledger.plans.lineage import checkpointed
 from stayledger.plans.merges import union_all
+from stayledger.session import SHUFFLE_WIDTH
 from stayledger.sources.folders import Folder
 from stayledger.sources.segments import Filing, Reach
 
@@ -40,7 +41,7 @@ FILE_ROWS = "spark.stayledger.rowsPerFile"
 DEFAULT_FILE_ROWS = 100_000
 PAGE_ROWS = 1024
 
-# Once a segment has so many files that are less than half full, the next write merges them.
+# Once a segment has so many files that are under a quarter full, the next write merges them.
 MOST_SMALL_FILES = 16
 
 
@@ -90,10 +91,13 @@ class Snapshot:
         ]
 
     def _within(self, name: str, reach: Reach) -> list[dict]:
+        return [file for file in self._files(name) if reach.meets(file[SEGMENT], *file["ids"])]
+
+    def _files(self, name: str) -> list[dict]:
         table = self.tables[name]
-        if "by" not in table:
+        if table["parts"] and "by" not in table:
             raise ValueError(f"table {name!r} is not filed by an id; start a new target")
-        return [part for part in table["parts"] if reach.meets(part[SEGMENT], *part["ids"])]
+        return table["parts"]
 
     def _read(self, name: str, parts: list[dict]) -> DataFrame:
         schema = StructType.fromJson(self.tables[name]["schema"])
@@ -175,14 +179,13 @@ class Draft(Snapshot):
 
         A row replaces one with its key only if both are filed alike; otherwise remove the old one.
         """
-        rows = merged = checkpointed(rows)
-        touched = []
-        if self._parts(name, rows, ()):
-            changed = rows if remove is None else union_all(rows, checkpointed(remove))
-            touched = self._within(name, filing.reach_of(changed))
-            staying = lookup(self._read(name, touched), changed.select(*key), key, "left_anti")
-            merged = staying.unionByName(rows)
-        self._file(name, merged, filing, replacing=touched)
+        rows = checkpointed(rows)
+        if not self._parts(name, rows, ()):
+            self._file(name, rows, filing)
+            return rows
+        changed = rows if remove is None else union_all(rows, checkpointed(remove))
+        touched = self._within(name, filing.reach_of(changed))
+        self._file(name, rows, filing, touched, outdated=changed.select(*key))
         return rows
 
     def mirror(self, name: str, rows: DataFrame, filing: Filing, edition: str) -> None:
@@ -204,18 +207,29 @@ class Draft(Snapshot):
         return table["parts"]
 
     def _file(
-        self, name: str, rows: DataFrame, filing: Filing, replacing: Sequence[dict] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        filing: Filing,
+        touched: Sequence[dict] = (),
+        outdated: DataFrame | None = None,
     ) -> None:
-        """Write rows in sorted files, and list those in the manifest instead of some others."""
+        """Write rows in sorted files, with those of the ``touched`` files that are not outdated."""
         file_rows = int(self.spark.conf.get(FILE_ROWS, str(DEFAULT_FILE_ROWS)))
-        parts = _without(self._parts(name, rows, ()), replacing)
-        if crumbs := _crumbs(parts, file_rows):
-            rows, parts = rows.unionByName(self._read(name, crumbs)), _without(parts, crumbs)
+        self._parts(name, rows, ())
+        merged = [*touched, *_crumbs(_without(self._files(name), touched), file_rows)]
+        parts, size = _without(self._files(name), merged), rows.count()
+        if merged:
+            old = self._read(name, merged)
+            old = lookup(old, outdated, outdated.columns, "left_anti") if touched else old
+            rows, size = old.unionByName(rows), size + sum(file["rows"] for file in merged)
         segment = F.lit(0) if filing.segment is None else filing.segment
         rows = rows.withColumn(SEGMENT, segment.cast("long"))
         path, ids = f"{self._subfolder}/{name}", or_zero(filing.by)
-        # The hash lets one id's rows be spread over several tasks.
-        dealt = rows.repartitionByRange(SEGMENT, ids, F.xxhash64(*rows.columns))
+        # Files start two thirds full. The hash lets one id's rows be spread over several tasks.
+        tasks = 1 if size <= file_rows else 3 * size // (2 * file_rows) + 1
+        tasks = min(tasks, int(self.spark.conf.get(SHUFFLE_WIDTH)))
+        dealt = rows.repartitionByRange(tasks, SEGMENT, ids, F.xxhash64(*rows.columns))
         options = {"maxRecordsPerFile": file_rows, "parquet.page.row.count.limit": PAGE_ROWS}
         writer = dealt.sortWithinPartitions(SEGMENT, ids).write.options(**options)
         writer.partitionBy(SEGMENT).parquet(self.folder.path(path))
@@ -264,7 +278,7 @@ def _crumbs(parts: list[dict], file_rows: int) -> list[dict]:
     """The small files of the segments that have too many."""
     small = defaultdict(list)
     for part in parts:
-        if 2 * part["rows"] < file_rows:
+        if 4 * part["rows"] < file_rows:
             small[part[SEGMENT]].append(part)
     return [part for files in small.values() if len(files) >= MOST_SMALL_FILES for part in files]
 

@@ -197,8 +197,9 @@ def test_a_batch_in_a_full_week_costs_a_few_files(spark, configure, tmp_path, mo
     file_rows, hotels = 250, 3000
     configure({FILE_ROWS: str(file_rows)})
     opened, written = cost_of_a_small_batch(spark, tmp_path, monkeypatch, name, hotels)
-    # Each table has a row per hotel at least, and a full week has seven or more.
-    assert 0 < opened <= 8 * file_rows and 0 < written <= 6 * file_rows
+    # Each table has a row per hotel at least, and a full week has seven or more. A late report
+    # rewrites the most: its own few rows, and a file in each of six segments of three tables.
+    assert 0 < opened <= 8 * file_rows and 0 < written <= 6 * file_rows + 10
 
 
 def test_a_stream_leaves_the_callers_settings_as_they_were(spark, data_dir):
