@@ -115,14 +115,19 @@ def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
 
     ``docs`` are the rows that the mix was planned from.
     """
-    same_row = ["source", "doc_id", "content"]
-    contents = _tokenized(docs, mix.recipe).dropDuplicates(same_row)
-    pieces = _pieces(lookup(mix.documents, contents, same_row, "inner"), mix.recipe)
+    # Structs as keys are never null, so each join can share the shuffle of the grouping before it.
+    same_row, same_block = F.struct("doc_id", "content").alias("id"), F.struct(_BLOCK).alias("id")
+    contents = _tokenized(docs, mix.recipe).select(same_row, "tokens").dropDuplicates(["id"])
+    pieces = _pieces(mix.documents.select("*", same_row).join(contents, "id"), mix.recipe)
     tokens = F.slice("tokens", (F.col("first") + 1).cast("int"), F.col("piece_length").cast("int"))
-    piece = F.struct("offset", "doc_id", tokens.alias("tokens"))
-    blocks = pieces.groupBy(_BLOCK).agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    piece = F.struct("offset", "doc_id", tokens.alias("tokens")).alias("piece")
+    blocks = (
+        pieces.select(same_block, piece)
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+    )
     used = F.filter("pieces", lambda each: each["offset"] < F.col("length"))
-    return lookup(mix.slots, blocks, _BLOCK, "inner").select(
+    return blocks.join(mix.slots.select("*", same_block), "id").select(
         "shard",
         "slot",
         "source",
@@ -132,6 +137,12 @@ def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
+def write_mix(docs: DataFrame, mix: Mix, path: str) -> None:
+    """Write :func:`mixed_blocks` to a new path, a Parquet folder ``shard=<n>`` each, by slot."""
+    blocks = mixed_blocks(docs, mix).repartition("shard").sortWithinPartitions("shard", "slot")
+    blocks.write.partitionBy("shard").parquet(path)
+
+
 def permuted(index: Column, size: Column, key: Column) -> Column:
     """Where a permutation of ``0 .. size - 1``, chosen by the key, takes an index.
 

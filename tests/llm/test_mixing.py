@@ -6,10 +6,18 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stayledger.llm.mixing import Recipe, mixed_blocks, permuted, plan_mix, taken_per_document
+from stayledger.llm.mixing import (
+    Recipe,
+    mixed_blocks,
+    permuted,
+    plan_mix,
+    taken_per_document,
+    write_mix,
+)
 from stayledger.llm.queries import source_mix
 from tests.llm.support import ODD_TEXTS, words_of
 from tests.support import dicts, in_order, plan_of, stored, tuples
@@ -64,7 +72,7 @@ def assert_meets_targets(result, rows, weights, share=1):
     return targets
 
 
-def test_blocks_hold_what_the_documents_are_said_to_give(spark, like_a_cluster):
+def test_blocks_hold_what_the_documents_are_said_to_give(spark, like_a_cluster, tmp_path):
     rows = numbered_words(hot=300, plain=60, scarce=12, rare=3, unwanted=9)
     weights = {"hot": 1.0, "plain": 1.0, "scarce": 0.4, "rare": 3.0}
     recipe, docs = Recipe(block_tokens=8, shard_blocks=50), table(spark, rows)
@@ -87,6 +95,10 @@ def test_blocks_hold_what_the_documents_are_said_to_give(spark, like_a_cluster):
     counted = Counter(int(token.split("/")[0]) for tokens in read.values() for token in tokens)
     assert tuples(taken_per_document(mix), "doc_id", "taken") == [(n, counted[n]) for n, *_ in rows]
 
+    write_mix(docs, mix, str(tmp_path / "mix"))
+    second_shard = pq.read_table(tmp_path / "mix/shard=1")["tokens"].to_pylist()
+    assert second_shard == [block[-1] for block in blocks[50:100]]
+
 
 def test_only_the_seed_changes_a_mix(spark, configure):
     rows, weights = numbered_words(a=90, b=30), weighing(spark, [("a", 1.0), ("b", 1.0)])
