@@ -132,10 +132,11 @@ def toxicity_model(docs: DataFrame, folder: str) -> SubwordModel:
     return fit_toxicity(docs, labels.where(~_unseen_label()))
 
 
-def place_pieces(docs: DataFrame) -> DataFrame:
-    """Pack documents, carrying a checksum of each piece's ids instead of the ids."""
+def place_pieces(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
+    """Pack documents, carrying a checksum of each piece's ids, and the ids only if asked to."""
     pieces = packing.cut_pieces(docs, read_tokenizer(WORD_TOKENIZER), SEQUENCE_TOKENS, END_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack(checked if keep_ids else checked.drop("ids"), SEQUENCE_TOKENS)
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
