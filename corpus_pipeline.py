@@ -1,46 +1,67 @@
 """From raw documents to packed training sequences: filter, deduplicate, pack.
 
 A stage is a function of a session, the documents that the stage before it kept, and the folder of
-tables. All but the last return the columns they were given. Null and empty texts go at the quality
-stage, and an empty table passes through as one.
+tables. All but the last return the columns they were given, whatever those are called. Every stage
+works on whole texts of any length, and passes an empty table through as one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.llm.minhash import drop_near_duplicates
+from stayledger.llm.packing import build_sequences
 from stayledger.llm.quality import drop_low_quality
-from stayledger.llm.queries import place_pieces, read_table, toxicity_model
+from stayledger.llm.queries import SHARDS, place_pieces, read_table, toxicity_model
 from stayledger.llm.scratch import Scratch, write_table
+from stayledger.llm.sharding import write_shards
 from stayledger.llm.substrings import drop_repeats
 from stayledger.llm.toxicity import drop_toxic
 from stayledger.plans.lineage import scratch_folder
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the folder's labels finds toxic."""
+    """Drop the documents that a model trained on the folder's labels finds toxic.
+
+    A score of exactly 0.5 is toxic. Null texts are scored as empty, and repeated rows alike.
+    """
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repeat themselves or are full of symbols."""
+    """Drop the documents that are too short, repeat themselves or are full of symbols.
+
+    Null and empty texts are too short. A text right at a limit stays, and repeated rows fare alike.
+    """
     return drop_low_quality(docs)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80 % of its five-word shingles."""
+    """Keep the first document of each group that shares 80 % of its five-word shingles.
+
+    Exactly 80 % is enough, and the first is the one with the least id. Of repeated rows one stays.
+    Rows without an id or without words are in no group.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def dedup_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out paragraphs and passages of 50 words or more that an earlier document has."""
+    """Cut out paragraphs and passages of 50 words or more that an earlier document has.
+
+    Earlier means of a smaller id, so rows that share an id, or have none, lose nothing to each
+    other. ``n_chars`` is counted again, and is null for a null text.
+    """
     cleaned = drop_repeats(docs, least_words=50)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).to(docs.schema.toNullable())
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
-    return place_pieces(docs)
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, keep_ids: bool = False
+) -> DataFrame:
+    """Give every piece of every document its place in a sequence of 2,048 tokens.
+
+    A long text makes several pieces, a null one just the end mark, and a repeated row its own.
+    """
+    return place_pieces(docs, keep_ids)
 
 
 STAGES = [
@@ -55,13 +76,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, each reading the Parquet that the last wrote.
 
-    With a ``target``, every stage's table stays in a new subfolder of it, named after the stage.
-    Otherwise only the last one stays, under ``spark.checkpoint.dir``.
+    Returns the places of the pieces. With a ``target``, every stage's table stays in a new folder
+    there, named after the stage, and ``sequences`` gets the packed token ids in shards, ready for
+    training. Otherwise only the places stay, under ``spark.checkpoint.dir``.
     """
     docs = read_table(spark, sf_dir, "documents")
+    *filters, (packed, pack) = STAGES
     with Scratch(spark) as scratch:
-        for name, stage in STAGES:
-            last = name == STAGES[-1][0]
-            folder = target or (scratch_folder(spark) if last else scratch.location)
-            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+        for name, stage in filters:
+            docs = write_table(stage(spark, docs, sf_dir), f"{target or scratch.location}/{name}")
+        placed = pack(spark, docs, sf_dir, keep_ids=bool(target))
+        placed = write_table(placed, f"{target or scratch_folder(spark)}/{packed}")
+    if target:
+        write_shards(build_sequences(placed), f"{target}/sequences", SHARDS, key=["sequence_id"])
+    return placed.drop("ids")
