@@ -2,13 +2,19 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, run
+from stayledger.llm.queries import END_ID, WORD_TOKENIZER
+from stayledger.llm.segments import read_tokenizer
 from tests.llm.support import edited, prose
 from tests.support import tuples
 
+PLACE = ("doc_id", "piece", "sequence_id", "offset", "length")
+
 
 def write_corpus(folder, texts, toxic):
     """Documents whose extra columns are named like those that the operators use."""
@@ -26,7 +32,7 @@ def write_corpus(folder, texts, toxic):
 
 def test_each_stage_removes_its_own_kind(spark, tmp_path):
     rng = random.Random(1)
-    words = [prose(rng, rng.randint(100, 200)) for _ in range(200)] + [prose(rng, 4000)]
+    words = [prose(rng, rng.randint(100, 200)) for _ in range(200)] + [prose(rng, 60_000)]
     clean = list(map(" ".join, words))
     # The insult is made up for the test.
     toxic = [" ".join([*prose(rng, 80), "quaxjowl", "quaxjowl"]) for _ in range(40)]
@@ -51,6 +57,17 @@ def test_each_stage_removes_its_own_kind(spark, tmp_path):
         assert kept.where("n_chars != length(text)").isEmpty()
     assert tuples(placed.where("piece = 0"), "doc_id") == tuples(kept, "doc_id")
 
+    shards = spark.read.parquet(str(tmp_path / "out/sequences"))
+    sequences, read_back = dict(tuples(shards, "sequence_id", "ids")), {}
+    for key, _, sequence, offset, length in tuples(placed, *PLACE):
+        ids = np.frombuffer(sequences[sequence], "<u4")[offset : offset + length]
+        read_back.setdefault(key, []).extend(ids.tolist())
+    library = Tokenizer.from_str(read_tokenizer(WORD_TOKENIZER))
+    assert read_back == {
+        key: [*library.encode(text, add_special_tokens=False).ids, END_ID]
+        for key, text in tuples(kept, "doc_id", "text")
+    }
+
 
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(tmp_path, [], [])
