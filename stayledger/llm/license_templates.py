@@ -41,7 +41,7 @@ _STATEMENTS = [
 ]
 
 # SPDX ids and common choices of two that are recognised in tags, besides those with other forms.
-_TAGGED = """0BSD, AFL-3.0, Apache-1.1, Artistic-2.0, BSD-4-Clause, BSL-1.0, BUSL-1.1, CC-BY-3.0,
+_TAGGED = """AFL-3.0, Apache-1.1, Artistic-2.0, BSD-4-Clause, BSL-1.0, BUSL-1.1, CC-BY-3.0,
 CC-BY-SA-3.0, CDDL-1.0, CDDL-1.1, EPL-1.0, EPL-2.0, EUPL-1.2, MIT-0, MS-PL, ODbL-1.0, OFL-1.1,
 PostgreSQL, PSF-2.0, SSPL-1.0, WTFPL, Zlib, Apache-2.0 OR MIT, MIT OR Apache-2.0,
 GPL-2.0 OR BSD-2-Clause, GPL-2.0 OR BSD-3-Clause, GPL-2.0 OR MIT"""
@@ -147,6 +147,7 @@ def standard_templates() -> tuple[Template, ...]:
         Template("Unlicense", "notice", _UNLICENSE, "unencumbered"),
         _text("MIT", _MIT, mit_disclaimer),
         _text("ISC", _ISC, _ISC_DISCLAIMER, required="permission"),
+        _text("0BSD", _ISC.partition(", provided")[0], _ISC_DISCLAIMER, required="permission"),
         _text("BSD-2-Clause", _BSD, _BSD_DISCLAIMER),
         _text("BSD-3-Clause", _BSD, _BSD_THIRD_CLAUSE, _BSD_DISCLAIMER, required="endorse"),
         _text("Unlicense", *unlicense, required="unencumbered"),

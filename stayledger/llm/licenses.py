@@ -6,7 +6,9 @@ template may lie where, and a local alignment in a band around them says how muc
 Bands have a fixed width, so a text that is full of hits needs no more memory than another.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from heapq import heappop, heappush
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.llm.arrays import as_lists, bounds_of, find, owners, ranges, run_bounds
+from stayledger.llm.arrays import as_lists, bounds_of, find, owners, ranges, run_bounds, slices
 from stayledger.llm.license_templates import Template, standard_templates
 from stayledger.llm.tasks import Columns, per_row
 from stayledger.llm.words import Words, not_punctuation, window_minima
@@ -59,13 +61,22 @@ def scan_licenses(
 
 
 class _Match(NamedTuple):
-    score: int
     coverage: float
     template: int
     first_word: int
     last_word: int
 
 
+class _Band(NamedTuple):
+    """Diagonals around some ``hits``, in a ``stretch`` of text with so many words ``in_common``."""
+
+    hits: np.ndarray
+    low: int
+    high: int
+    stretch: slice
+    in_common: int
+
+
 class _Pattern:
     """One template's ``words``, its distinct ``fingerprints`` and their first ``places``."""
 
@@ -81,17 +92,16 @@ class _Pattern:
         self.fingerprints, first = np.unique(grams[chosen], return_index=True)
         self.places = chosen[first]
         # An edit spoils several fingerprints, so far fewer of them survive than words do.
-        self.least_hits = len(self.places) * coverage**GRAM_WORDS / 3
+        self.least_hits = max(len(self.places) * coverage**GRAM_WORDS / 3, 1)
         self._coverage, self._required = coverage, set(required.tolist())
+        self._vocabulary, self._counts = np.unique(self.words, return_counts=True)
         self._drift = min(max(len(self.words) // 2, 2), MOST_DRIFT)
 
-    def alignments(
-        self, text: np.ndarray, starts: np.ndarray, grams: np.ndarray
-    ) -> Iterator[tuple[int, list[int]]]:
-        """The score and equal words of each match in a text with ``grams`` at some ``starts``.
+    def clusters(self, starts: np.ndarray, grams: np.ndarray) -> Iterator[np.ndarray]:
+        """Groups of hits, as places in text and template, among a text's ``grams`` at ``starts``.
 
         Hits are dealt into bands of diagonals, twice the drift wide and overlapping by half, so
-        all those of one match share a band.
+        all those of one match share a group.
         """
         found = find(self.fingerprints, grams)
         hits = np.array([starts, self.places[found]])[:, found >= 0]
@@ -101,29 +111,26 @@ class _Pattern:
         bands = np.union1d(strips, strips - 1)
         spans = np.unique(strips.searchsorted([bands, bands + 2]), axis=1)
         for first, end in spans.T[spans[1] - spans[0] >= self.least_hits]:
-            yield from self._in_band(text, hits[:, first:end])
-
-    def _in_band(self, text: np.ndarray, hits: np.ndarray) -> Iterator[tuple[int, list[int]]]:
-        """Align the best match around some hits, and then whatever lies before and after it."""
-        margin, stretches = min(self._drift, _MOST_MARGIN), [(0, len(text))]
-        while stretches:
-            first, end = stretches.pop()
-            starts, places = hits[:, (hits[0] >= first) & (hits[0] + GRAM_WORDS <= end)]
-            if len(np.unique(places)) < max(self.least_hits, 1):
-                continue
-            low, high = (starts - places).min() - margin, (starts - places).max() + margin
-            first, end = max(first, low), min(end, high + len(self.words))
-            near = text[first:end]
-            # Most false hits are ruled out by the words nearby, whatever their order.
-            if not self._suffice(self.words[np.isin(self.words, near)]):
-                continue
-            score, matched = banded_alignment(self.words, near, low - first, high - first)
-            matched = [first + place for place in matched]
-            if self._suffice(text[matched]):
-                yield score, matched
-            stretches += [(first, matched[0]), (matched[-1] + 1, end)]
-
-    def _suffice(self, found: np.ndarray) -> bool:
+            yield hits[:, first:end]
+
+    def band(self, text: np.ndarray, hits: np.ndarray, first: int, end: int) -> _Band | None:
+        """The band around the hits in a part of the text, unless its words cannot make a match."""
+        starts, places = hits = hits[:, (hits[0] >= first) & (hits[0] + GRAM_WORDS <= end)]
+        if len(np.unique(places)) < self.least_hits:
+            return None
+        margin = min(self._drift, _MOST_MARGIN)
+        low, high = (starts - places).min() - margin, (starts - places).max() + margin
+        stretch = slice(max(first, low), min(end, high + len(self.words)))
+        found = np.bincount(find(self._vocabulary, text[stretch]) + 1, None, len(self._counts) + 1)
+        in_common = self._vocabulary.repeat(np.minimum(found[1:], self._counts))
+        return _Band(hits, low, high, stretch, len(in_common)) if self.met_by(in_common) else None
+
+    def align(self, text: np.ndarray, band: _Band) -> tuple[int, np.ndarray]:
+        near, first = text[band.stretch], band.stretch.start
+        score, equal = banded_alignment(self.words, near, band.low - first, band.high - first)
+        return score, first + np.array(equal)
+
+    def met_by(self, found: np.ndarray) -> bool:
         enough = len(found) / len(self.words) >= self._coverage
         return enough and self._required <= set(found.tolist())
 
@@ -147,14 +154,7 @@ class TemplateIndex:
 
     def scan(self, texts: pa.Array) -> Columns:
         words = _plain_words(texts)
-        found = set(self._matches(words))
-        taken, kept = np.zeros(len(words), bool), []
-        for match in sorted(found, key=lambda it: (-it.score, -it.coverage, *it[2:])):
-            span = taken[match.first_word : match.last_word + 1]
-            if not span.any():
-                span[:] = True
-                kept.append(match)
-        kept.sort(key=lambda match: match.first_word)
+        kept = sorted(self._matches(words), key=lambda match: match.first_word)
         first, last = np.array([match[-2:] for match in kept], np.int64).reshape(-1, 2).T
         rows = words.rows[first]
         fields = {
@@ -178,14 +178,48 @@ class TemplateIndex:
         counts = np.diff(self._bounds)[distinct]
         templates = self._postings[ranges(self._bounds[distinct], counts)]
         pairs, hits = np.unique(np.repeat(rows, counts) << 32 | templates, return_counts=True)
-        pairs = np.column_stack(np.divmod(pairs, 1 << 32))
-        for row, template in pairs[hits >= self._least_hits[pairs[:, 1]]]:
-            (first, end), pattern = words.bounds[row : row + 2], self._patterns[template]
+        rows, templates = np.divmod(pairs, 1 << 32)
+        rows, templates = np.array([rows, templates])[:, hits >= self._least_hits[templates]]
+        for run in slices(run_bounds(rows)):
+            first, end = words.bounds[rows[run.start] :][:2]
             own = slice(*starts.searchsorted([first, end]))
-            text, grams = words.hashes[first:end], self._fingerprints[entries[own]]
-            for score, equal in pattern.alignments(text, starts[own] - first, grams):
-                coverage = len(equal) / len(pattern.words)
-                yield _Match(score, coverage, template, first + equal[0], first + equal[-1])
+            found = starts[own], self._fingerprints[entries[own]]
+            groups = ((n, it) for n in templates[run] for it in self._patterns[n].clusters(*found))
+            yield from self._best_first(words.hashes, first, end, groups)
+
+    def _best_first(
+        self, text: np.ndarray, first: int, end: int, groups: Iterable[tuple[int, np.ndarray]]
+    ) -> Iterator[_Match]:
+        """The matches among one text's words that no better one overlaps.
+
+        A band waits in the queue with the best score that it could reach. Once a whole license has
+        been found, the bands of its relatives lie under it and need not be aligned.
+        """
+        queue, taken, arrivals = [], np.zeros(end - first, bool), count()
+
+        def offer(template: int, score: int, equal: int, entry: _Band | np.ndarray) -> None:
+            rank = -score, -equal / len(self._patterns[template].words), template
+            heappush(queue, (rank, isinstance(entry, _Band), next(arrivals), entry))
+
+        def offer_band(template: int, hits: np.ndarray, start: int, stop: int) -> None:
+            if band := self._patterns[template].band(text, hits, start, stop):
+                offer(template, _MATCH * band.in_common, band.in_common, band)
+
+        for group in groups:
+            offer_band(*group, first, end)
+        while queue:
+            (*_, template), is_band, _, entry = heappop(queue)
+            pattern = self._patterns[template]
+            if not is_band:
+                if not (span := taken[entry[0] - first : entry[-1] + 1 - first]).any():
+                    span[:] = True
+                    yield _Match(len(entry) / len(pattern.words), template, entry[0], entry[-1])
+            elif np.count_nonzero(~taken[entry.hits[0] - first]) >= pattern.least_hits:
+                score, equal = pattern.align(text, entry)
+                if pattern.met_by(text[equal]):
+                    offer(template, score, len(equal), equal)
+                offer_band(template, entry.hits, entry.stretch.start, equal[0])
+                offer_band(template, entry.hits, equal[-1] + 1, entry.stretch.stop)
 
 
 def banded_alignment(
