@@ -49,6 +49,9 @@ DISCOUNTS = (0.9, 0.9)
 # A wide context has at least this share of all tokens, which bounds how many there can be.
 _LEAST_WIDE_SHARE = 2**-16
 
+# Blocks are scored in so many waves, so that only a part of the traffic is on disk with the model.
+_SCORING_WAVES = 2
+
 
 class Sizes(NamedTuple):
     """About how many n-grams a ``shard`` holds, and the most rows that one sends in a shuffle.
@@ -114,7 +117,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             vocabulary = spark.read.parquet(f"{model.path}/words")
             post = corpus.post(model.word_shards, model.sizes, corpus.n_entries)
             blocks = scratch.store(resolve(corpus.blocks, vocabulary, post, raw))
-        return _score(corpus._replace(blocks=blocks), model, scratch)
+        return _score(corpus._replace(blocks=blocks), model)
 
 
 def train_and_score(
@@ -136,7 +139,7 @@ def train_and_score(
     ]
     with Scratch(docs.sparkSession) as scratch:
         model, corpus = _train(union_all(*blocks), path, discounts, sizes, scratch)
-        return model, _score(corpus, model, scratch)
+        return model, _score(corpus, model)
 
 
 class _Corpus(NamedTuple):
@@ -192,7 +195,16 @@ def _train(
     return model, corpus._replace(blocks=blocks)
 
 
-def _score(corpus: _Corpus, model: LanguageModel, scratch: Scratch) -> DataFrame:
+def _score(corpus: _Corpus, model: LanguageModel) -> DataFrame:
+    scores = []
+    for wave in range(_SCORING_WAVES):
+        blocks = corpus.blocks.where(F.pmod(F.hash("block", F.lit(0)), _SCORING_WAVES) == wave)
+        with Scratch(blocks.sparkSession) as scratch:
+            scores.append(_score_wave(corpus._replace(blocks=blocks), model, scratch))
+    return union_all(*scores)
+
+
+def _score_wave(corpus: _Corpus, model: LanguageModel, scratch: Scratch) -> DataFrame:
     def score(row: pa.RecordBatch, replies: pa.RecordBatch) -> Columns:
         block = ResolvedBlock(row)
         bounds = bounds_of(block.lengths)
