@@ -16,12 +16,17 @@ from stayledger.llm.arrays import find, row_sums
 from stayledger.llm.subwords import BUCKET_BITS, SparseRows, SubwordBags, SubwordModel, second_class
 
 # The final strength of the penalty, and the margin of a subword at which half of it has faded.
-_PENALTY = 0.4
+_PENALTY = 0.7
 _FADES_AT = 0.4
 # A subword is penalised as if it occurred in so many texts more, which restrains the rarest.
 _PRIOR_TEXTS = 3
 # A step's penalty leaves at least this share of an embedding, so none becomes zero.
 _LEAST_LEFT = 0.01
+# A subword with this weight in the average text takes half steps, since it moves all texts at once.
+_COMMON_WEIGHT = 0.01
+
+# Examples of class 1 are trained to clear the boundary by so much, to leave room for misspellings.
+HEADROOM = 2.0
 
 _SIGNS = np.array([-1, 1], np.float32)
 
@@ -36,7 +41,7 @@ class Examples:
     def __init__(self, chunks: Iterable[pa.RecordBatch]):
         self._texts, self._spellings, labels = [], [], []
         known, numbers = np.zeros(0, np.uint64), np.zeros(0, np.int32)
-        seen = np.zeros(1 << BUCKET_BITS, bool)
+        seen = np.zeros(1 << BUCKET_BITS, np.int32)
         for chunk in chunks:
             bags = SubwordBags(chunk["text"])
             new = np.flatnonzero(find(known, bags.distinct) < 0)
@@ -46,10 +51,13 @@ class Examples:
             known = np.insert(known, places, bags.distinct[new])
             self._texts.append(bags.word_weights().renumbered(numbers[find(known, bags.distinct)]))
             self._spellings.append(bags.spellings.take(new))
-            seen[self._spellings[-1].columns] = True
+            np.add.at(seen, self._spellings[-1].columns, np.int32(1))
             labels += chunk["label"].to_pylist()
-        self.labels, self.buckets = np.array(labels, np.int8), np.flatnonzero(seen).astype(np.int32)
-        ranks, self._n_words = np.cumsum(seen, dtype=np.int32) - 1, len(known)
+        self.labels, self._n_words = np.array(labels, np.int8), len(known)
+        # With the common buckets side by side, most look-ups stay in the processor's cache.
+        buckets, ranks = np.flatnonzero(seen).astype(np.int32), np.empty_like(seen)
+        self.buckets = buckets[np.argsort(-seen[buckets], kind="stable")]
+        ranks[self.buckets] = np.arange(len(buckets))
         for rows in self._spellings:
             rows.columns[:] = ranks[rows.columns]
         swings = np.sqrt(_joined(row_sums(rows.values**2, rows.bounds) for rows in self._texts))
@@ -86,6 +94,7 @@ class Gradient(NamedTuple):
 def gradient(model: SubwordModel, examples: Examples) -> Gradient:
     """The gradient of the examples' cross-entropy, each weighed by its influence."""
     logits = examples.means(model.margins()) + _SIGNS @ model.bias
+    logits -= np.float32(HEADROOM) * examples.labels
     errors = (second_class(logits) - examples.labels) * examples.influence
     blame = examples.blame(errors)
     return Gradient(blame, np.outer(_SIGNS, blame @ model.embeddings), _SIGNS * errors.sum())
@@ -94,18 +103,20 @@ def gradient(model: SubwordModel, examples: Examples) -> Gradient:
 def train(examples: Examples, dimensions: int, epochs: int) -> SubwordModel:
     """Take proximal steps of Adam on all examples at once.
 
-    The penalty starts so high that nothing can grow, and falls during the first half of the epochs.
-    The clearest subwords so explain the labels before chance likenesses can.
+    The penalty starts so high that nothing can grow, and falls during most of the epochs. The
+    clearest subwords so explain the labels before chance likenesses can.
     """
     layer = np.random.default_rng(0).normal(scale=dimensions**-0.5, size=(2, dimensions))
     prior = np.log(np.bincount(examples.labels, minlength=2) + [1.0, 0.5])
     weights, bias = layer.astype(np.float32), prior.astype(np.float32)
     by_dimension = np.zeros((dimensions, len(examples.buckets)), np.float32)
     model = SubwordModel(examples.buckets, by_dimension.T, weights, bias)
-    chance, steps = examples.chance_blame(), (_Adam(0.25), _Adam(0.01), _Adam(0.05))
+    commonness = examples.blame(examples.influence / examples.influence.sum()) / _COMMON_WEIGHT
+    chance = examples.chance_blame()
+    steps = _Adam(0.5 / (1 + commonness)), _Adam(0.04), _Adam(0.035)
     first_penalty = float(np.abs(gradient(model, examples).blame / chance).max(initial=_PENALTY))
     for epoch in range(epochs):
-        penalty = _PENALTY * (first_penalty / _PENALTY) ** max(1 - 2 * epoch / epochs, 0)
+        penalty = _PENALTY * (first_penalty / _PENALTY) ** max(1 - 1.6 * epoch / epochs, 0)
         margins, direction = model.margins(), _SIGNS @ weights
         moves = [step(part) for step, part in zip(steps, gradient(model, examples))]
         pull = steps[0].pace * penalty * chance / (1 + np.square(np.square(margins / _FADES_AT)))
@@ -122,7 +133,7 @@ def train(examples: Examples, dimensions: int, epochs: int) -> SubwordModel:
 class _Adam:
     """Turns gradients into steps (Kingma and Ba, "Adam: A Method for Stochastic Optimization")."""
 
-    rate: float
+    rate: np.ndarray | float
     pace: np.ndarray | float = 0
     _mean = _square = _steps = 0
 

@@ -19,7 +19,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 20_000,
     dimensions: int = 4,
-    epochs: int = 80,
+    epochs: int = 40,
 ) -> SubwordModel:
     """Train on the whole texts of up to ``max_examples`` documents whose label ``toxic`` is known.
 

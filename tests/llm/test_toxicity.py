@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from stayledger.llm.queries import toxicity_scores
-from stayledger.llm.subword_training import Examples, gradient
+from stayledger.llm.subword_training import HEADROOM, Examples, gradient
 from stayledger.llm.subwords import GRAM_LENGTHS, SubwordBags, SubwordModel
 from stayledger.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, documents, in_id_order, prose
@@ -55,7 +55,7 @@ def test_hundreds_of_rare_insults_are_all_learned(spark):
     known = labels(spark, list(enumerate(map(int, toxic[:15_000]))))
     model = fit_toxicity(documents(spark, texts), known)
     seen = np.unique(SubwordBags(pa.array(texts[:15_000])).spellings.columns)
-    assert np.array_equal(model.buckets, seen) and model.embeddings.any(axis=1).all()
+    assert np.array_equal(np.sort(model.buckets), seen) and model.embeddings.any(axis=1).all()
     called = model.scorer().probabilities(pa.array(texts[15_000:])) >= 0.5
     assert called[toxic[15_000:]].mean() >= 0.95 and called[~toxic[15_000:]].mean() <= 0.002
 
@@ -65,11 +65,11 @@ def bag_of(text: str) -> list[int]:
     return [bucket for buckets in words for bucket in buckets]
 
 
-def chances(model: SubwordModel, text: str) -> np.ndarray:
+def chances(model: SubwordModel, text: str, headroom: float = 0) -> np.ndarray:
     """Both classes' probabilities, from every subword's embedding in double precision."""
     bag, vectors = bag_of(text), dict(zip(model.buckets, model.embeddings.astype(float)))
     mean = sum(vectors.get(bucket, 0) for bucket in bag) / len(bag)
-    odds = np.exp(model.weights @ (100 * mean) + model.bias)
+    odds = np.exp(model.weights @ (100 * mean) + model.bias - [0, headroom])
     return odds / odds.sum()
 
 
@@ -91,7 +91,8 @@ def test_the_gradient_is_the_slope_of_the_plain_loss():
 
     def loss(name: str, nudge: np.ndarray) -> float:
         nudged = replace(model, **{name: getattr(model, name) + nudge})
-        return -np.log([chances(nudged, t)[y] for t, y in zip(texts, toxic)]) @ examples.influence
+        right = [chances(nudged, text, HEADROOM * flag)[flag] for text, flag in zip(texts, toxic)]
+        return -np.log(right) @ examples.influence
 
     blame, *others = gradient(model, examples)
     for name, slopes in zip(shapes, [np.outer(blame, np.diff(model.weights, axis=0)), *others]):
