@@ -2,11 +2,13 @@
 
 import pickle
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.llm.images import ImageStore
 from stayledger.llm.scratch import Scratch
 from stayledger.llm.subword_training import Examples, train
 from stayledger.llm.subwords import SubwordModel
@@ -28,8 +30,9 @@ def fit_toxicity(
     says so, and a null text is empty. With no examples at all, the model calls nothing toxic.
     """
 
-    def learn(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        yield {"model": [pickle.dumps(train(Examples(chunks), dimensions, epochs))]}
+    def learn(images: ImageStore, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        model = train(Examples(chunks), dimensions, epochs)
+        yield {"model": [images.put(pickle.dumps(model, pickle.HIGHEST_PROTOCOL))]}
 
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -43,8 +46,9 @@ def fit_toxicity(
             .agg(F.max("toxic").cast("int").alias("label"))
         )
         in_order = texts.coalesce(1).sortWithinPartitions(F.xxhash64("text"))
-        fitted = scratch.store(fold_texts(in_order, learn, "model binary"))
-        return pickle.loads(fitted.first()["model"])
+        images = ImageStore.at(scratch.path("model"))
+        fitted = scratch.store(fold_texts(in_order, partial(learn, images), "model binary"))
+        return pickle.loads(images.get(fitted.first()["model"]))
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
