@@ -75,6 +75,14 @@ class Snapshot:
         rows = self._read(name, self._within(name, reach))
         return rows.where(reach.covers(self.tables[name]["by"]))
 
+    def not_held(self, name: str, rows: DataFrame, key: Sequence[str], filing: Filing) -> DataFrame:
+        """Those of the rows whose key a filed table lacks in the place where they belong."""
+        if name not in self:
+            return rows
+        rows = checkpointed(rows)
+        held = self.read_near(name, filing.reach_of(rows))
+        return lookup(rows, held.select(*key), key, "left_anti")
+
     def paths(self, name: str) -> list[str]:
         """The Parquet folders or files that make up a table."""
         return [self.folder.path(part["path"]) for part in self.tables[name]["parts"]]
@@ -146,21 +154,6 @@ class Draft(Snapshot):
             rows = lookup(rows, self.read(name).select(*key), key, "left_anti")
         return self.append(name, rows, split_by)
 
-    def revise(self, name: str, rows: DataFrame, groups: DataFrame) -> None:
-        """Make ``rows`` all that a table holds for some ``groups``, given by their key columns.
-
-        Usually that only adds rows, which are appended. Otherwise the table is written anew.
-        """
-        if name not in self:
-            self.append(name, rows)
-            return
-        stored = self.read(name)
-        held = lookup(stored, groups, groups.columns, "left_semi")
-        if held.exceptAll(rows).isEmpty():
-            self.append(name, rows.exceptAll(held))
-        else:
-            self.replace(name, lookup(stored, groups, groups.columns, "left_anti").union(rows))
-
     def extend(self, name: str, rows: DataFrame, filing: Filing) -> DataFrame:
         """Add rows to a filed table that only grows, in files of their own."""
         rows = checkpointed(rows)
@@ -188,6 +181,22 @@ class Draft(Snapshot):
         self._file(name, rows, filing, touched, outdated=changed.select(*key))
         return rows
 
+    def revise(self, name: str, rows: DataFrame, groups: DataFrame, filing: Filing) -> None:
+        """Make ``rows`` all that a filed table holds for some ``groups``, given by their keys.
+
+        Often that only adds rows, which are appended. Otherwise the groups' files are rewritten.
+        """
+        rows = checkpointed(rows)
+        if not self._parts(name, rows, ()):
+            self._file(name, rows, filing)
+            return
+        reach = filing.reach_of(groups)
+        held = lookup(self.read_near(name, reach), groups, groups.columns, "left_semi")
+        if held.exceptAll(rows).isEmpty():
+            self.extend(name, rows.exceptAll(held), filing)
+        else:
+            self._file(name, rows, filing, self._within(name, reach), outdated=groups)
+
     def mirror(self, name: str, rows: DataFrame, filing: Filing, edition: str) -> None:
         """Keep a filed copy of a table that stands still, made anew if its ``edition`` changes."""
         if self.marks.get(name) != edition:
