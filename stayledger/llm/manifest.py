@@ -151,6 +151,39 @@ def verify(docs: DataFrame, manifest: Manifest) -> DataFrame:
     )
 
 
+def differences(spark: SparkSession, old: Manifest, new: Manifest) -> DataFrame:
+    """What sets two versions of a dataset apart, told from their manifests without reading a text.
+
+    One row per ``doc_id`` and ``source`` that differ, with the number of leaves that it ``lost``
+    and ``gained``. Its ``status`` is ``missing`` if it only lost, ``added`` if it only gained, and
+    otherwise ``changed``. A row that moves is so missing in one source and added in the other.
+    Nulls are ids and sources like any other, and a repeated row counts each time.
+
+    The leaves of a source whose subroot is the same in both are not compared.
+    """
+    if old.fields != new.fields:
+        raise ValueError("the manifests hash different fields")
+    tops = [_subroots(spark, it).select("source", "digest") for it in (old, new)]
+    untouched = tops[0].intersect(tops[1]).select("source")
+    leaves = union_all(
+        _leaves(spark, old).withColumn("net", F.lit(-1)),
+        _leaves(spark, new).withColumn("net", F.lit(1)),
+    )
+    lost, gained = (F.sum(F.greatest(sign * F.col("net"), F.lit(0))) for sign in (-1, 1))
+    status = first_that_applies(
+        {"missing": F.col("gained") == 0, "added": F.col("lost") == 0, "changed": F.lit(True)}
+    )
+    return (
+        lookup(leaves, untouched, "source", "left_anti")
+        .groupBy("doc_id", "source", "digest")
+        .agg(F.sum("net").alias("net"))
+        .where(F.col("net") != 0)
+        .groupBy("doc_id", "source")
+        .agg(lost.alias("lost"), gained.alias("gained"))
+        .withColumn("status", status)
+    )
+
+
 def _hashed(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Rows as digests. ``row`` tells repeated ones apart; store the result, for it to stay put."""
     return docs.select(
@@ -165,11 +198,6 @@ def _indexed(nodes: Ordered) -> DataFrame:
     return nodes.scan(index=position()).rows.withColumn("index", F.col("index") - 1)
 
 
-def _as_one_tree(subroots: DataFrame) -> DataFrame:
-    """Subroots as the leaves of a single tree, each with the source that it stands for."""
-    return subroots.withColumns({"stands_for": F.col("source"), "source": F.lit("")})
-
-
 def _grow(leaves: DataFrame, arity: int, folder: str) -> tuple[DataFrame, int]:
     """Write a table per level. Returns each tree's top with its ``level``, and the highest one."""
     nodes, tops, level = leaves.select("source", "index", "digest"), [], 0
@@ -214,9 +242,13 @@ def _leaves(spark: SparkSession, manifest: Manifest) -> DataFrame:
     return spark.read.schema(f"{_NODES}, doc_id long").parquet(f"{manifest.path}/leaves")
 
 
+def _subroots(spark: SparkSession, manifest: Manifest) -> DataFrame:
+    reader = spark.read.schema(f"{_NODES}, level int, proof {_PROOF}")
+    return reader.parquet(f"{manifest.path}/subroots")
+
+
 def _with_proofs(leaves: DataFrame, manifest: Manifest, *carried: str) -> DataFrame:
-    reader = leaves.sparkSession.read.schema(f"{_NODES}, level int, proof {_PROOF}")
-    subroots = reader.parquet(f"{manifest.path}/subroots")
+    subroots = _subroots(leaves.sparkSession, manifest)
     proven = _descend(leaves, subroots, manifest.arity, f"{manifest.path}/sources", manifest.levels)
     return proven.select(
         "doc_id",

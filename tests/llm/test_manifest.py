@@ -1,11 +1,20 @@
 """Merkle manifests against trees built in lists, and what verifying finds."""
 
 import random
+from collections import Counter
+from dataclasses import replace
 from hashlib import sha256
 
 import pytest
 
-from stayledger.llm.manifest import FIELDS, Manifest, build_manifest, inclusion_proofs, verify
+from stayledger.llm.manifest import (
+    FIELDS,
+    Manifest,
+    build_manifest,
+    differences,
+    inclusion_proofs,
+    verify,
+)
 from tests.llm.support import ODD_TEXTS
 from tests.support import dicts, in_order, stored, tuples
 
@@ -95,6 +104,32 @@ def test_verifying_tells_changed_missing_and_added_rows(spark, tmp_path):
     assert tuples(checked.where("doc_id = 0"), "folded_root") == [(with_first_edit,)]
 
 
+def test_differences_equal_those_of_the_rows_counted_plainly(spark, like_a_cluster):
+    rng = random.Random(3)
+    ids, sources, texts = [None, *range(8)], [None, "a"], [None, "", "x"]
+    steady = [(n, "steady", "en", 1, "x") for n in range(5)]
+    before, after = (
+        steady + [(*map(rng.choice, (ids, sources)), "en", 1, rng.choice(texts)) for _ in range(30)]
+        for _ in range(2)
+    )
+    after.append((1, "new", "en", 1, "x"))
+    lost, gained = (
+        Counter(row[:2] for row in (Counter(one) - Counter(other)).elements())
+        for one, other in [(before, after), (after, before)]
+    )
+    status = {(True, False): "missing", (False, True): "added", (True, True): "changed"}
+    expected = in_order(
+        (*key, lost[key], gained[key], status[key in lost, key in gained]) for key in lost | gained
+    )
+    assert {row[-1] for row in expected} == set(status.values())
+
+    old, new = (build_manifest(spark.createDataFrame(rows, SCHEMA)) for rows in (before, after))
+    assert tuples(differences(spark, old, new)) == expected
+    assert differences(spark, old, old).isEmpty()
+    with pytest.raises(ValueError, match="fields"):
+        differences(spark, old, replace(new, fields=("text",)))
+
+
 def test_one_row_is_its_own_root_and_no_rows_have_none(spark):
     row = (1, "a", "en", 1, "x")
     one, none = spark.createDataFrame([row], SCHEMA), spark.createDataFrame([], SCHEMA)
@@ -102,6 +137,7 @@ def test_one_row_is_its_own_root_and_no_rows_have_none(spark):
     assert tuples(verify(one, single), "root", "proof", "verified") == [(leaf_of(row), [], True)]
     assert empty.root is None and verify(none, empty).count() == 0
     assert tuples(verify(one, empty), "status") == [("added",)]
+    assert tuples(differences(spark, single, empty)) == [(1, "a", 1, 0, "missing")]
     with pytest.raises(ValueError, match="arity"):
         build_manifest(one, arity=1)
 
