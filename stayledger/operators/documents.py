@@ -11,7 +11,7 @@ from stayledger.operators.feeds import unique_payments
 from stayledger.operators.guests import folio_adults
 from stayledger.operators.payments import with_company_currency
 from stayledger.operators.stays import first_room_line, stay_duration
-from stayledger.plans.joins import lookup
+from stayledger.plans.joins import lookup, sparse_lookup
 
 
 def with_partner_lang(rows: DataFrame, partners: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def registration_cards(
     return (
         stay_duration(folio_adults(folios), hotels)
         .join(first_room_line(folio_lines), "folio_id", "left")
-        .transform(lookup, lookup(guests, firms, "company_id"), "partner_id")
+        .transform(lookup, sparse_lookup(guests, firms, "company_id"), "partner_id")
         .select(
             "folio_id",
             "state",

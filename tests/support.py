@@ -86,6 +86,19 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_sizes(collected: DataFrame) -> list[list[int]]:
+    """For each shuffle of a frame that has been collected, the bytes in each of its partitions."""
+    sizes, nodes = [], [collected._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined():
+            sizes.append(list(node.mapStats().get().bytesByPartitionId()))
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return sizes
+
+
 def published(spark, folder: Path, name: str) -> DataFrame:
     return Snapshot(spark, folder).read(name)
 

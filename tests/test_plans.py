@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stayledger.plans import conflict_counts, graphs, ordered, spelling
-from stayledger.plans.joins import lookup, salted_join
+from stayledger.plans.joins import lookup, salted_join, sparse_lookup
 from stayledger.plans.merges import FIRST_FRESH_ID, apply_updates, replace_groups, with_fresh_ids
 from stayledger.plans.periods import Period, condense, conflict_join
 from tests.brute_force import components, conflict, edit_distance
@@ -187,6 +187,33 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark, configu
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("for_null", [[], [(None, "n")]])
+def test_sparse_lookup_finds_what_lookup_finds(spark, for_null):
+    keys = [None, None, 0, 1, 1, 2, 3]
+    rows = spark.createDataFrame([(key, "row") for key in keys], "key long, own string")
+    details = spark.createDataFrame(
+        [(0, "z"), (1, "a"), (2, "b"), (2, "c"), (4, "d"), *for_null], "key long, detail string"
+    )
+    found, expected = sparse_lookup(rows, details, "key"), lookup(rows, details, "key")
+    assert found.schema == expected.schema
+    assert tuples(found) == tuples(expected)
+
+
+def test_sparse_lookup_lets_spark_split_a_hot_key_beside_the_nulls(spark, configure, capsys):
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("if(id % 3 = 0, 1L, NULL) key", "hash(id) own")
+    found = sparse_lookup(rows, spark.range(100).selectExpr("id key", "-id detail"), "key")
+    assert Counter(row.detail for row in found.collect()) == {-1: 13_334, None: 26_666}
+    found.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_salted_join_spreads_the_matches_of_one_key(spark):
     rows = spark.range(2000).selectExpr("id * 0 key", "id")
     others = spark.range(30).selectExpr("id * 0 key", "id other")
