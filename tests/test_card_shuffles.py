@@ -44,3 +44,13 @@ def test_printing_gathers_no_crowd_of_guests_without_a_firm(spark, private_guest
     found = sorted((card.folio_id, card.guest_name, card.company) for card in cards.collect())
     assert found == [(n, NAMES[n], NAMES.get(FIRM_OF.get(n))) for n in GUESTS]
     assert_evenly_shuffled(cards)
+
+
+def test_rendering_gathers_no_crowd_of_guests_without_a_firm(spark, private_guests):
+    pages = documents.render_registration_cards(spark, private_guests)
+    found = sorted((page.folio_id, page.html) for page in pages.collect())
+    assert [folio_id for folio_id, _ in found] == list(GUESTS)
+    for n, html in found:
+        assert f"<th>Guest</th><td>{NAMES[n]}</td>" in html
+        assert f"<th>Firm</th><td>{NAMES.get(FIRM_OF.get(n), '')}</td>" in html
+    assert_evenly_shuffled(pages)
