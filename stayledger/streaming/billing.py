@@ -8,10 +8,11 @@ from stayledger.functions.money import line_net, line_tax, money, money_sum, sto
 from stayledger.operators.feeds import actions_of, unique_payments
 from stayledger.operators.payments import non_draft_payments, takings
 from stayledger.plans.joins import lookup
+from stayledger.plans.lineage import checkpointed
 from stayledger.plans.merges import union_all
 from stayledger.plans.ordered import running, total
 from stayledger.sources.segments import Filing, Reach, segments_of, week_of
-from stayledger.sources.snapshots import Draft
+from stayledger.sources.snapshots import Draft, Snapshot
 from stayledger.sources.tables import Source, Tables
 from stayledger.streaming.runner import CATCH_UP, LiveTable, Pace, maintain
 
@@ -138,20 +139,35 @@ def stream_checkout_payments(
 
 
 def _match_checkouts(events: DataFrame, out: Draft) -> None:
-    """Match again the check-outs within a block of time of a new row, a block being the reach."""
+    """Match a batch's check-outs, and match again the earlier ones that lie near its rows."""
+    before = Snapshot(out.spark, out.folder.location)
     arrived = out.extend(CHECKOUT_EVENTS, events, Filing("folio_id", week_of("ts")))
-    block, step = block_start("ts", CHECKOUT_REACH_HOURS), F.col("step")
-    nearby = (
-        arrived.withColumn("step", F.explode(F.sequence(F.lit(-2), F.lit(2))))
-        .groupBy("folio_id", (block + hours(CHECKOUT_REACH_HOURS) * step).alias("block"))
-        .agg(F.min(F.abs(step)).alias("distance"))
+    # The running totals read their input more than once, which would repeat the join.
+    earlier = checkpointed(_logged_near(arrived, before))
+    CHECKOUTS.upsert(_payments_around_checkouts(union_all(arrived, earlier)), out)
+
+
+def _logged_near(arrived: DataFrame, log: Snapshot) -> DataFrame:
+    """The logged rows near the span of time that their folio's new rows cover, day by day.
+
+    A check-out is near within one reach, and needs the payments of one reach more on either side.
+    Rows without a time are near each other.
+    """
+    ts, reach = F.col("ts"), hours(CHECKOUT_REACH_HOURS)
+    days = F.array(block_start(ts - 2 * reach, 24), block_start(ts + 2 * reach, 24))
+    spans = (
+        arrived.withColumn("day", F.explode(F.array_distinct(days)))
+        .groupBy("folio_id", "day")
+        .agg(F.min(ts).alias("first"), F.max(ts).alias("last"))
+    )
+    weeks = segments_of(spans, week_of("day"))
+    recent = log.read_near(CHECKOUT_EVENTS, Reach.of(arrived, "folio_id", weeks), like=arrived)
+    margin = F.when(F.col("action_id").isNull(), 2 * reach).otherwise(reach)
+    return (
+        lookup(recent.withColumn("day", block_start(ts, 24)), spans, ["folio_id", "day"], "inner")
+        .where(ts.isNull() | ts.between(F.col("first") - margin, F.col("last") + margin))
+        .select(arrived.columns)
     )
-    weeks = segments_of(nearby, week_of("block"))
-    recent = out.read_near(CHECKOUT_EVENTS, Reach.of(arrived, "folio_id", weeks))
-    # Those check-outs need the payments of one block more on either side.
-    affected = lookup(recent.withColumn("block", block), nearby, ["folio_id", "block"], "inner")
-    needed = affected.where("distance <= 1 OR action_id IS NULL")
-    CHECKOUTS.upsert(_payments_around_checkouts(needed), out)
 
 
 def _payments_around_checkouts(events: DataFrame) -> DataFrame:

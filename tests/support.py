@@ -1,10 +1,14 @@
 """Building small tables, and comparing results whatever their row order."""
 
-from collections.abc import Callable, Iterable
+import json
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from tempfile import TemporaryDirectory
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -99,6 +103,35 @@ def shuffle_sizes(collected: DataFrame) -> list[list[int]]:
     return sizes
 
 
+class ShuffleWrite(NamedTuple):
+    rows: int
+    size: int
+
+
+@contextmanager
+def shuffle_writes(spark) -> Iterator[list[ShuffleWrite]]:
+    """A list that, after the block, has what each of its tasks shuffled, from an event log."""
+    context, jvm, writes = spark.sparkContext._jsc.sc(), spark._jvm, []
+    plain = jvm.SparkConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(*place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield writes
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
+            if sent := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
+                rows, size = sent["Shuffle Records Written"], sent["Shuffle Bytes Written"]
+                writes.append(ShuffleWrite(rows, size))
+
+
 def published(spark, folder: Path, name: str) -> DataFrame:
     return Snapshot(spark, folder).read(name)
 
