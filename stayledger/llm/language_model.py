@@ -24,6 +24,7 @@ from stayledger.llm.arrays import bounds_of, row_sums
 from stayledger.llm.images import ImageStore
 from stayledger.llm.ngrams import (
     Order,
+    build_and_look_up,
     build_tries,
     context_hashes,
     interpolate,
@@ -138,17 +139,21 @@ def train_and_score(
         for flag in (True, False)
     ]
     with Scratch(docs.sparkSession) as scratch:
-        model, corpus = _train(union_all(*blocks), path, discounts, sizes, scratch)
+        model, corpus = _train(union_all(*blocks), path, discounts, sizes, scratch, to_score=True)
         return model, _score(corpus, model)
 
 
 class _Corpus(NamedTuple):
-    """Stored blocks and their sizes; an entry is a distinct word of one block."""
+    """Stored blocks and their sizes; an entry is a distinct word of one block.
+
+    ``answered`` has the highest order's replies to the ``learned`` blocks, if training gave them.
+    """
 
     blocks: DataFrame
     n_blocks: int
     n_tokens: int
     n_entries: int
+    answered: DataFrame | None = None
 
     @classmethod
     def of(cls, blocks: DataFrame) -> "_Corpus":
@@ -162,9 +167,18 @@ class _Corpus(NamedTuple):
 
 
 def _train(
-    blocks: DataFrame, path: str | None, discounts: Sequence[float], sizes: Sizes, scratch: Scratch
+    blocks: DataFrame,
+    path: str | None,
+    discounts: Sequence[float],
+    sizes: Sizes,
+    scratch: Scratch,
+    to_score: bool = False,
 ) -> tuple[LanguageModel, _Corpus]:
-    """A model of the blocks that are ``learned``, and all the blocks with its ids."""
+    """A model of the blocks that are ``learned``, and all the blocks with its ids.
+
+    For blocks that are ``to_score``, the highest order replies as it is built. The lower ones do
+    not, since their replies would lie on disk beside the largest shuffle.
+    """
     if not discounts or not all(0 < discount < 1 for discount in discounts):
         raise ValueError("need one or more discounts, each above 0 and below 1")
     if sizes.shard < 1 or sizes.fan_out < 2:
@@ -182,28 +196,38 @@ def _train(
     frequent = max(sizes.shard // 2, int(n_tokens * _LEAST_WIDE_SHARE))
     n_words, wide = _frequent_words(vocabulary, frequent)
     post = learned.post(n_tokens // sizes.shard + 1, sizes, n_tokens)
+    taught, answered = blocks.where("learned"), None
     for n, discount in enumerate(discounts, start=2):
         totals = [wide[context] for context in sorted(wide)]
         order = Order(n, n_tokens, discount, post.shards, sorted(wide), totals, [])
-        built = build_tries(blocks.where("learned"), order, frequent, images, post)
+        if to_score and n == len(discounts) + 1:
+            built, answered = build_and_look_up(taught, order, frequent, images, post, scratch)
+        else:
+            built = build_tries(taught, order, frequent, images, post)
         tries = write_table(built, f"{path}/{n}-grams")
         orders.append(with_followers(order, tries))
         wide = dict(tries.select(F.inline("wide")).collect())
     in_files = images.folder is not None
     model = LanguageModel(path, n_tokens, n_words, sizes, word_shards, tuple(orders), in_files)
     Folder(spark, path).create_text("model.json", json.dumps(asdict(model)))
-    return model, corpus._replace(blocks=blocks)
+    return model, corpus._replace(blocks=blocks, answered=answered)
 
 
 def _score(corpus: _Corpus, model: LanguageModel) -> DataFrame:
     scores = []
     for wave in range(_SCORING_WAVES):
-        blocks = corpus.blocks.where(F.pmod(F.hash("block", F.lit(0)), _SCORING_WAVES) == wave)
-        with Scratch(blocks.sparkSession) as scratch:
-            scores.append(_score_wave(corpus._replace(blocks=blocks), model, scratch))
+        part = corpus._replace(blocks=corpus.blocks.where(_wave_of("block") == wave))
+        if corpus.answered is not None:
+            part = part._replace(answered=corpus.answered.where(_wave_of("to") == wave))
+        with Scratch(part.blocks.sparkSession) as scratch:
+            scores.append(_score_wave(part, model, scratch))
     return union_all(*scores)
 
 
+def _wave_of(block: str) -> Column:
+    return F.pmod(F.hash(block, F.lit(0)), _SCORING_WAVES)
+
+
 def _score_wave(corpus: _Corpus, model: LanguageModel, scratch: Scratch) -> DataFrame:
     def score(row: pa.RecordBatch, replies: pa.RecordBatch) -> Columns:
         block = ResolvedBlock(row)
@@ -225,7 +249,11 @@ def _score_wave(corpus: _Corpus, model: LanguageModel, scratch: Scratch) -> Data
     for order in reversed(model.orders):
         tries = corpus.blocks.sparkSession.read.parquet(f"{model.path}/{order.n}-grams")
         post = corpus.post(order.shards, model.sizes, corpus.n_tokens)
-        found = look_up(corpus.blocks, order, tries, images, post)
+        asking = corpus.blocks
+        if corpus.answered is not None and order is model.orders[-1]:
+            replies.append(corpus.answered.withColumn("n", F.lit(order.n)))
+            asking = asking.where(~F.col("learned"))
+        found = look_up(asking, order, tries, images, post)
         replies.append(scratch.store(found).withColumn("n", F.lit(order.n)))
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     return detached(deliver(union_all(*replies), corpus.blocks, "block", score, schema))

@@ -29,6 +29,7 @@ from stayledger.llm.arrays import (
 from stayledger.llm.elias_fano import Trie, bundle, unbundle
 from stayledger.llm.images import ImageStore
 from stayledger.llm.parcels import Post, address, unwrap, wrap
+from stayledger.llm.scratch import Scratch
 from stayledger.llm.tasks import Columns
 from stayledger.llm.vocabulary import ResolvedBlock
 
@@ -38,6 +39,9 @@ _ZERO = 255
 
 _MULTIPLIER = 0x2545F4914F6CDD1D
 
+_TALLY = "array<struct<context long, count long>>"
+_TRIES = f"shard long, image binary, n_grams long, wide {_TALLY}, followed {_TALLY}"
+
 
 @dataclass(frozen=True)
 class Order:
@@ -97,28 +101,24 @@ def build_tries(
         rows = np.column_stack(_add_up(parcels, order.n))
         return wrap(rows, np.array([0, len(rows)]))
 
-    def build(shard: int, parcels: pa.BinaryArray) -> Columns:
-        grams, counts = _add_up(parcels, order.n)
-        contexts = run_bounds(*grams.T[:-1])
-        followers, totals = np.diff(contexts), row_sums(counts, contexts)
-        hashes = context_hashes(grams[contexts[:-1]].T[:-1])
-        wide = order.find_wide(hashes)
-        totals[wide >= 0] = np.array(order.totals, np.int64)[wide[wide >= 0]]
-        shares = order.encode((counts - order.discount) / np.repeat(totals, followers))
-        backoffs = order.encode(order.discount * followers / totals)
-        image = bundle([Trie.encode(grams), backoffs.tobytes(), shares.tobytes()])
-        return {
-            "shard": [shard],
-            "image": [images.put(image)],
-            "n_grams": [len(grams)],
-            "wide": _tally(context_hashes(grams[counts > frequent].T), counts[counts > frequent]),
-            "followed": _tally(hashes[wide >= 0], followers[wide >= 0]),
-        }
-
-    tally = "array<struct<context long, count long>>"
-    schema = f"shard long, image binary, n_grams long, wide {tally}, followed {tally}"
     send = partial(_send_grams, order=order, counted=True)
-    return post.gather(blocks.drop("doc_ids"), send, merge, build, schema)
+    build = partial(_build_trie, order=order, frequent=frequent, images=images)
+    return post.gather(blocks.drop("doc_ids"), send, merge, build, _TRIES)
+
+
+def build_and_look_up(
+    blocks: DataFrame, order: Order, frequent: int, images: ImageStore, post: Post, scratch: Scratch
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of :func:`build_tries`, and the replies of :func:`look_up` to the same blocks.
+
+    There are no replies if lanes merge the parcels on their way; the blocks then have to ask.
+    """
+    if post.lanes > 1:
+        return build_tries(blocks, order, frequent, images, post), None
+    send = partial(_send_grams, order=order, counted=True)
+    build = partial(_build_trie, order=order, frequent=frequent, images=images)
+    answer = partial(_answer, order=order, images=images, counted=True)
+    return post.gather_and_answer(blocks.drop("doc_ids"), send, build, answer, _TRIES, scratch)
 
 
 def with_followers(order: Order, tries: DataFrame) -> Order:
@@ -132,41 +132,33 @@ def look_up(
     blocks: DataFrame, order: Order, tries: DataFrame, images: ImageStore, post: Post
 ) -> DataFrame:
     """Replies to each block, with two bytes per n-gram it sent: its share and its back-off."""
-
-    def answer(shard: pa.RecordBatch, parcels: pa.BinaryArray) -> pa.BinaryArray:
-        grams, bounds = unwrap(parcels, order.n)
-        codes = np.tile(np.array([_ZERO, 0], np.uint8), (len(grams), 1))
-        if handle := shard["image"][0].as_py():
-            trie, backoffs, shares = unbundle(images.get(handle))
-            ranked = row_order(grams)
-            *_, contexts, leaves = Trie(trie).find(grams.take(ranked, axis=0))
-            codes[ranked[leaves >= 0], 0] = shares[leaves[leaves >= 0]]
-            codes[ranked[contexts >= 0], 1] = backoffs[contexts[contexts >= 0]]
-        wide = order.find_wide(context_hashes(grams.T[:-1]))
-        spare = order.discount * np.array(order.followers) / np.array(order.totals)
-        codes[wide >= 0, 1] = order.encode(spare[wide[wide >= 0]])
-        return as_binaries(codes.ravel(), 2 * bounds)
-
     send = partial(_send_grams, order=order, counted=False)
+    answer = partial(_answer, order=order, images=images, counted=False)
     return post.ask(blocks.drop("doc_ids"), send, tries.select("shard", "image"), answer)
 
 
 def interpolate(
     probabilities: np.ndarray, block: ResolvedBlock, order: Order, replies: pa.BinaryArray
 ) -> None:
-    """Raise the probabilities of a block's tokens, in place, from the order below to this one."""
+    """Raise the probabilities of a block's tokens, in place, from the order below to this one.
+
+    A shard sees only a part of a wide context, so that back-off comes from ``order`` instead.
+    """
     grams = _BlockGrams(block, order)
     codes = np.empty(len(grams.tokens), "<u2")
     codes[grams.sent] = from_binaries(replies)[0].view("<u2")
-    codes = codes.take(grams.stand_ins)
-    shares, backoffs = order.decode(codes & 0xFF), order.decode(codes >> 8)
+    shares, backoffs = codes & 0xFF, codes >> 8
+    spare = order.discount * np.array(order.followers) / np.array(order.totals)
+    backoffs[grams.after_wide] = order.encode(spare[grams.wide])
+    shares, backoffs = (order.decode(it.take(grams.stand_ins)) for it in (shares, backoffs))
     probabilities[grams.tokens] = shares + backoffs * probabilities[grams.tokens]
 
 
 class _BlockGrams:
     """The n-grams that end at a block's ``tokens``, as ``columns``, and those that are ``sent``.
 
-    An end mark stands before every text, and no n-gram reaches further back than that.
+    An end mark stands before every text, and no n-gram reaches further back than that. Of those
+    sent, the ones ``after_wide`` have the contexts at the places ``wide`` among the wide ones.
     """
 
     def __init__(self, block: ResolvedBlock, order: Order):
@@ -179,7 +171,9 @@ class _BlockGrams:
         self.stand_ins = _stand_ins(whole)
         needed = np.flatnonzero(self.stand_ins == np.arange(len(whole)))
         contexts, whole = contexts.take(needed), whole.take(needed)
-        routes = np.where(order.find_wide(contexts) >= 0, whole, contexts)
+        wide = order.find_wide(contexts)
+        self.after_wide, self.wide = needed[wide >= 0], wide[wide >= 0]
+        routes = np.where(wide >= 0, whole, contexts)
         by_shard, self.bounds, self.shards = address(routes, order.shards)
         self.sent = needed.take(by_shard)
 
@@ -205,6 +199,42 @@ def _send_grams(
     return grams.shards, wrap(np.column_stack(columns).take(grams.sent, axis=0), grams.bounds)
 
 
+def _build_trie(
+    shard: int, parcels: pa.BinaryArray, order: Order, frequent: int, images: ImageStore
+) -> Columns:
+    grams, counts = _add_up(parcels, order.n)
+    contexts = run_bounds(*grams.T[:-1])
+    followers, totals = np.diff(contexts), row_sums(counts, contexts)
+    hashes = context_hashes(grams[contexts[:-1]].T[:-1])
+    wide = order.find_wide(hashes)
+    totals[wide >= 0] = np.array(order.totals, np.int64)[wide[wide >= 0]]
+    shares = order.encode((counts - order.discount) / np.repeat(totals, followers))
+    backoffs = order.encode(order.discount * followers / totals)
+    image = bundle([Trie.encode(grams), backoffs.tobytes(), shares.tobytes()])
+    return {
+        "shard": [shard],
+        "image": [images.put(image)],
+        "n_grams": [len(grams)],
+        "wide": _tally(context_hashes(grams[counts > frequent].T), counts[counts > frequent]),
+        "followed": _tally(hashes[wide >= 0], followers[wide >= 0]),
+    }
+
+
+def _answer(
+    shard: pa.RecordBatch, parcels: pa.BinaryArray, order: Order, images: ImageStore, counted: bool
+) -> pa.BinaryArray:
+    grams, bounds = unwrap(parcels, order.n + counted)
+    codes = np.tile(np.array([_ZERO, 0], np.uint8), (len(grams), 1))
+    if handle := shard["image"][0].as_py():
+        trie, backoffs, shares = unbundle(images.get(handle))
+        ranked = row_order(grams[:, : order.n])
+        grams = grams[ranked, : order.n]
+        *_, contexts, leaves = Trie(trie).find(grams)
+        codes[ranked[leaves >= 0], 0] = shares[leaves[leaves >= 0]]
+        codes[ranked[contexts >= 0], 1] = backoffs[contexts[contexts >= 0]]
+    return as_binaries(codes.ravel(), 2 * bounds)
+
+
 def _add_up(parcels: pa.BinaryArray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of counted parcels, sorted, and their total counts."""
     rows, _ = unwrap(parcels, n + 1)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm.arrays import as_binaries, bounds_of, from_binaries, mix, run_bounds
+from stayledger.llm.scratch import Scratch
 from stayledger.llm.tasks import Columns, map_groups, map_rows
 
 FAN_OUT = 512
@@ -121,6 +122,36 @@ class Post:
             crates = map_groups(crates, ["to"], merge_lane, _CRATES)
         return map_groups(crates, ["to"], build_shard, schema)
 
+    def gather_and_answer(
+        self,
+        blocks: DataFrame,
+        send: Sender,
+        build: Callable[[int, pa.BinaryArray], Columns],
+        answer: Callable[[pa.RecordBatch, pa.BinaryArray], pa.BinaryArray],
+        schema: str,
+        scratch: Scratch,
+    ) -> tuple[DataFrame, DataFrame]:
+        """What :meth:`gather` and then :meth:`ask` give, with the parcels sent only once.
+
+        Each shard answers the parcels that it was built from, so it must have only one lane.
+        """
+        back = _Route(self.shards, self.blocks, self.fan_out)
+
+        def build_and_reply(crates: pa.RecordBatch) -> Columns:
+            to, sender, content = Parcels.in_crates(crates)
+            shard = pa.record_batch(build(crates["to"][0].as_py(), content))
+            replies = back.pack(Parcels(sender, to, answer(shard, content)))
+            rows = pa.concat_tables([pa.table(shard), pa.table(replies)], promote_options="default")
+            return {name: rows[name].combine_chunks() for name in rows.column_names}
+
+        crates = self._send(blocks, send)
+        rows = scratch.store(map_groups(crates, ["to"], build_and_reply, f"{schema}, {_CRATES}"))
+        is_reply, of_crates = F.col("to").isNotNull(), crates.columns
+        replies = rows.where(is_reply).select(of_crates)
+        if back.relays:
+            replies = scratch.store(back.relay(replies))
+        return rows.where(~is_reply).drop(*of_crates), replies
+
     def ask(
         self,
         blocks: DataFrame,

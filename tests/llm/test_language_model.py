@@ -23,7 +23,7 @@ from stayledger.llm.ngrams import LOG_STEP, Order
 from stayledger.llm.parcels import Post, unwrap, wrap
 from stayledger.llm.queries import language_model_scores
 from tests.llm.support import ODD_TEXTS, documents, in_id_order, words_of
-from tests.support import by_id, stored, tuples
+from tests.support import by_id, shuffle_writes, stored, tuples
 
 END = None
 
@@ -116,6 +116,33 @@ def test_one_pass_over_odd_and_long_rows_equals_counting(spark):
     assert train_and_score(documents(spark, []), held_out)[1].count() == 0
 
 
+@pytest.mark.parametrize(
+    ("sizes", "scheme"),
+    [(Sizes(100, fan_out=4), "file://"), (Sizes(12), "")],
+    ids=["relays", "lanes"],
+)
+def test_one_pass_over_many_blocks_equals_counting(spark, configure, tmp_path, sizes, scheme):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    texts = [None, "", *(chatter(random.Random(n), n) for n in range(45))]
+    rows = [(None, "w0 no id"), *enumerate(texts), *[(99, "w0 w1 twice")] * 2]
+    docs, held_out = documents(spark, rows), F.col("doc_id") % 5 == 0
+    model, scores = train_and_score(docs, held_out, f"{scheme}{tmp_path}/model", sizes=sizes)
+    counted = CountedModel([text for key, text in rows if key is None or key % 5], DISCOUNTS)
+    assert model.orders[-1].shards > 1 and model.orders[-1].wide
+    assert in_id_order(scores) == [{"doc_id": key, **counted.scores(text)} for key, text in rows]
+
+
+def test_learned_trigrams_are_not_sent_again_to_be_scored(spark, tmp_path):
+    rng, n_tokens = random.Random(3), 200_000
+    words = [f"w{n}" for n in range(3000)]
+    docs = documents(spark, [" ".join(rng.choices(words, k=n_tokens))])
+    with shuffle_writes(spark) as writes:
+        train_and_score(docs, F.lit(False), f"file://{tmp_path}/model")
+    # Ids take two bytes. Counting takes 5 + 7 a token, asking for bigrams 4, the replies 2 + 2 and
+    # the text itself 2 + 2. Asking for trigrams would take 6 more.
+    assert 0 < sum(write.size for write in writes) < 26 * n_tokens
+
+
 def test_the_rows_of_a_hop_grow_with_the_blocks_and_not_with_their_square(spark, monkeypatch):
     shuffled, map_groups = [], parcels.map_groups
 
