stream_checkout_payments: shuffle only what a match needs

Symptom: Matching check-outs to payments shuffled more than it read from the two feeds.
Evidence: Each reading carried two ids and two times into the running totals, a first batch gathered its folio ids to search a log that did not exist, and rows without a folio were dropped only after a shuffle.
Fix: A reading carries one id and one time, the log is searched only if there is one, and rows without a folio are dropped at the scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1117 -> 703 s, shuffle 2.68 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.25 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 218 -> 102 MB; at 6 GB of input CPU 4087 -> 1100 s, shuffle 15.88 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 1.47 GB, longest task 29 -> 4 s, peak JVM execution memory of a task 403 -> 110 MB; with hot keys, at 1 GB of input CPU 1154 -> 555 s, shuffle 2.65 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.25 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 218 -> 103 MB.

@@ -131,20 +131,23 @@ def stream_checkout_payments(
     actions = tables.stream("desk_actions", pace.files_per_batch)
     payments = tables.stream("payments", pace.files_per_batch)
     received = payments.where("payment_type = 'inbound'").withColumnRenamed("create_date", "ts")
+    # Spark moves no filter below a stream's removal of repeats.
+    has_folio = F.col("folio_id").isNotNull()
     events = union_all(
-        actions_of(actions, "checkout", "folio_id", "ts"),
-        unique_payments(received, "folio_id", "ts", "amount"),
-    ).where(F.col("folio_id").isNotNull())
+        actions_of(actions.where(has_folio), "checkout", "folio_id", "ts"),
+        unique_payments(received.where(has_folio), "folio_id", "ts", "amount"),
+    )
     return maintain(CHECKOUTS, events, target, pace, _match_checkouts)
 
 
 def _match_checkouts(events: DataFrame, out: Draft) -> None:
     """Match a batch's check-outs, and match again the earlier ones that lie near its rows."""
     before = Snapshot(out.spark, out.folder.location)
-    arrived = out.extend(CHECKOUT_EVENTS, events, Filing("folio_id", week_of("ts")))
-    # The running totals read their input more than once, which would repeat the join.
-    earlier = checkpointed(_logged_near(arrived, before))
-    CHECKOUTS.upsert(_payments_around_checkouts(union_all(arrived, earlier)), out)
+    to_match = out.extend(CHECKOUT_EVENTS, events, Filing("folio_id", week_of("ts")))
+    if CHECKOUT_EVENTS in before:
+        # The running totals read their input more than once, which would repeat the join.
+        to_match = union_all(to_match, checkpointed(_logged_near(to_match, before)))
+    CHECKOUTS.upsert(_payments_around_checkouts(to_match), out)
 
 
 def _logged_near(arrived: DataFrame, log: Snapshot) -> DataFrame:
@@ -174,6 +177,7 @@ def _payments_around_checkouts(events: DataFrame) -> DataFrame:
     """Read the folio's running takings at both edges of each check-out's reach, and subtract.
 
     Check-outs and payments are never paired, which would be quadratic on the house account.
+    A reading is shuffled with one id and one time; its sign tells the rest.
     """
 
     def reading(moment: Column, sign: int) -> Column:
@@ -183,16 +187,18 @@ def _payments_around_checkouts(events: DataFrame) -> DataFrame:
     readings = F.when(F.col("action_id").isNull(), F.array(reading(ts, 0))).otherwise(
         F.array(reading(ts - reach, -1), reading(ts + reach, 1))
     )
+    event_id = F.coalesce("action_id", "payment_id").alias("event_id")
     metered = running(
-        events.select("folio_id", "action_id", "payment_id", "ts", "amount", F.inline(readings)),
+        events.select("folio_id", event_id, "amount", F.inline(readings)),
         ["folio_id"],
-        ["at", "sign", "action_id", "payment_id"],
+        ["at", "sign", "event_id"],
         count=total((sign == 0).cast("int")),
         paid=total("amount"),
     )
+    checkout_at = (F.col("at") - sign * reach).alias("checkout_at")
     return (
         metered.where(sign != 0)
-        .groupBy("action_id", "folio_id", ts.alias("checkout_at"))
+        .groupBy(F.col("event_id").alias("action_id"), "folio_id", checkout_at)
         .agg(
             F.sum(sign * F.col("count")).alias("payments"),
             money_sum(sign * F.col("paid")).alias("amount_paid"),

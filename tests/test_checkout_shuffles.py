@@ -39,6 +39,20 @@ def test_a_batch_is_shuffled_only_a_few_times(spark, tmp_path):
     assert 0 < sum(write.rows for write in second) < 15 * len(folios)
 
 
+def test_a_first_batch_shuffles_nothing_that_no_match_needs(spark, tmp_path):
+    source, folios = tmp_path / "in", range(1000)
+    arrive(source, "desk_actions", [checkout(n, n, day(1)) for n in folios])
+    # A payment may have the same id as a check-out, and most of these have no folio.
+    arrive(source, "payments", [payment(n, None if n else 0, day(1)) for n in folios] * 2)
+    with shuffle_writes(spark) as writes:
+        result = stream_checkout_payments(spark, source, tmp_path / "out")
+
+    unpaid = [(n, n, day(1), 0, 0, True) for n in folios[1:]]
+    assert tuples(result) == [(0, 0, day(1), 1, 1, False), *unpaid]
+    # Once to drop repeats, once into the log, twice to be metered and once into the table.
+    assert 0 < sum(write.rows for write in writes) < 5.5 * len(folios)
+
+
 def test_late_and_odd_rows_match_across_days_and_weeks(spark, like_a_cluster, tmp_path):
     source, target, rng = tmp_path / "in", tmp_path / "out", random.Random(3)
     # Whole hours, so that many rows lie exactly a reach apart, around the start of a week.
